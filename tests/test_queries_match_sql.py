@@ -1,0 +1,23 @@
+"""Every query whose result SQL can state is compared with that SQL, row for row."""
+
+import pytest
+
+from purser.queries.catalog import all_queries, expected_sql
+from tests.support import assert_matches_sql
+
+STATED = [pytest.param(q, id=name) for name, q in all_queries().items() if expected_sql(q)]
+
+
+@pytest.mark.parametrize("query", STATED)
+def test_on_sample_tables(spark, data_dir, query):
+    assert_matches_sql(query(spark, data_dir), data_dir, expected_sql(query))
+
+
+@pytest.mark.parametrize("query", STATED)
+def test_on_awkward_tables(spark, awkward_dir, many_partitions, query):
+    assert_matches_sql(query(spark, awkward_dir), awkward_dir, expected_sql(query))
+
+
+@pytest.mark.parametrize("query", STATED)
+def test_on_empty_tables(spark, empty_dir, query):
+    assert_matches_sql(query(spark, empty_dir), empty_dir, expected_sql(query))
