@@ -62,5 +62,6 @@ def normal_density(z: Column) -> Column:
 
 def normal_cdf(z: Column) -> Column:
     """P(Z <= z). The argument is used many times, so pass a plain column, not a long expression."""
-    tail = normal_density(z) * mills_ratio(F.abs(z))
-    return F.when(z < 0, tail).when(z > 0, 1.0 - tail).when(z == 0, 0.5)
+    # Without branches Spark can share the polynomial's common parts, which keeps the code compact.
+    side = F.signum(z)
+    return (side + 1) * 0.5 - side * normal_density(z) * mills_ratio(F.abs(z))

@@ -25,17 +25,6 @@ def zero_below(value: Column, smallest: float) -> Column:
     return F.when(value < smallest, 0.0).otherwise(value)
 
 
-def leading_bits(value: Column, bits: int) -> Column:
-    """An order-preserving cell for a number, needing no knowledge of the column's range.
-
-    Veltkamp's splitting keeps the leading bits, which gives 2**(bits - 1) cells for each power of
-    two. Scaling down first avoids overflow, and each infinity stays a cell of its own.
-    """
-    scaled = value * 2.0**-64
-    spread = scaled * (2.0 ** (53 - bits) + 1)
-    return F.nanvl(spread - (spread - scaled), scaled)
-
-
 @dataclass(frozen=True)
 class Bins:
     """Labelled intervals between consecutive edges, open on the left and closed on the right."""

@@ -33,10 +33,7 @@ class Classifier:
     def train(
         cls, df: DataFrame, label: str, features: Sequence[str], links: Sequence[str] = tuple(LINKS)
     ) -> Classifier:
-        """Prepare the features and fit the models on all rows whose label is 0 or 1.
-
-        `df` is scanned several times, so cache it unless it comes straight from columnar files.
-        """
+        """Prepare the features and fit the models on all rows whose label is 0 or 1."""
         design = Design.fit(labelled_rows(df, label), features)
         specs = {link: Spec(link) for link in links}
         return cls(label, design, fit_models(df, label, design.terms(df), specs))

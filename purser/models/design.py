@@ -89,7 +89,8 @@ def add_intercept(terms: Terms) -> Terms:
 
 def wide_matrix(df: DataFrame, key: str, terms: Terms) -> DataFrame:
     """The key and one column of doubles per term."""
-    return df.select(column(key), *(term.cast("double").alias(name) for name, term in terms.items()))
+    columns = (term.cast("double").alias(name) for name, term in terms.items())
+    return df.select(column(key), *columns)
 
 
 def long_matrix(df: DataFrame, key: str, terms: Terms, value_type: str = "double") -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from purser.functions.columns import column, is_present
-from purser.functions.numeric import leading_bits
 from purser.models.roles import label_value, labelled_rows
 from purser.operators.joins import Lookup
 from purser.runtime import checkpoint
@@ -22,7 +21,7 @@ THRESHOLD = 0.5
 # The four cells of a confusion matrix as (actual, predicted).
 CELLS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
 
-_SCORE_BITS = 10
+_SCORE_DIGITS = 3
 
 
 def predict_class(probability: Column, threshold: float = THRESHOLD) -> Column:
@@ -88,7 +87,8 @@ def roc_auc_approx(
     scored = _scored(df, label, score, by)
     positives, negatives = F.sum("_positive"), F.count_if(F.col("_positive") == 0)
     ties = positives * (negatives / 2)
-    cells = scored.groupBy(*keys, leading_bits(F.col("_score"), _SCORE_BITS).alias("_part")).agg(
+    cells = scored.groupBy(*keys, _score_cell(F.col("_score"))).agg(
+        F.min("_score").alias("_part"),
         positives.alias("_positives"),
         negatives.alias("_negatives"),
         ties.alias("_wins"),
@@ -118,6 +118,16 @@ def _scored(df: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFra
     )
 
 
+def _score_cell(score: Column) -> Column:
+    """A cell for each number of three significant digits, and one for each stretch between two.
+
+    Heavy ties come from rounded scores, and in a cell of their own they leave no doubt.
+    """
+    unit = F.pow(F.lit(10.0), F.floor(F.log10(F.abs(score))) - (_SCORE_DIGITS - 1.0))
+    digits = F.try_divide(score, unit).cast("float")
+    return F.nanvl((F.floor(digits) + F.ceil(digits)) * unit, score)
+
+
 def _exact_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     keys = [column(name) for name in by]
     positives, negatives = F.col("_positives"), F.col("_negatives")

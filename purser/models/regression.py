@@ -1,8 +1,8 @@
 """Unpenalised maximum-likelihood logit and probit regression by distributed Newton steps.
 
 One step is one scan: each task sums the log-likelihood, gradient and observed information of its
-rows, and Spark adds up the tasks. Several models of the same rows share every scan. The first scan
-pools a rough fit from each partition, after which two or three exact steps usually finish the job.
+rows, and Spark adds up the tasks. Several models of the same rows share every scan. An early scan
+pools a rough fit from each partition, after which about three exact steps finish the job.
 
 Spark's own generalised linear regression fits one model at a time, gives the expected rather than
 the observed information for probit, and names neither redundant nor separating terms.
@@ -12,31 +12,23 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator, Mapping, Sequence
-from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from purser.models import newton
 from purser.models.design import INTERCEPT, Terms, add_intercept
 from purser.models.fit import Fit
 from purser.models.links import LINKS
 from purser.models.roles import label_value, labelled_rows
-from purser.operators.blocks import combine_partitions
+from purser.operators.blocks import combine_partitions, packed
+from purser.runtime import cached
 
 log = logging.getLogger(__name__)
 
-MAX_ITERATIONS = 35
-
-# A fit has converged once a step moves no row's linear predictor by this much through any term.
-_SETTLED_SHIFT = 1e-7
-# A term separates the outcomes if it still moves this far while the likelihood gains next to none.
-_DIVERGING_SHIFT, _NEGLIGIBLE_GAIN = 0.02, 1e-8
-# A term is redundant if the earlier ones leave less than this share of its variance unexplained.
-_REDUNDANT_SHARE = 1e-10
-# The rough fit of a partition holds at most this many numbers, and a faint ridge keeps it finite.
-_ROUGH_FIT_CELLS, _ROUGH_FIT_RIDGE = 2**20, 1e-7
+# The rough fit of a partition holds about this many of its numbers in memory.
+ROUGH_FIT_CELLS = 2**20
 
 
 class Spec(NamedTuple):
@@ -49,239 +41,170 @@ class Spec(NamedTuple):
 BOTH_LINKS = {link: Spec(link) for link in LINKS}
 
 
+class _Sample(NamedTuple):
+    """The size of the data, and the centres and scales that put every term within -1 and 1."""
+
+    n: int
+    n_positive: int
+    centres: np.ndarray
+    scales: np.ndarray
+
+    def signed_rows(self, block: np.ndarray) -> np.ndarray:
+        """Scale a block that has the label in the intercept's place; negate its rows of label 0."""
+        rows = (block - self.centres) / self.scales
+        rows[:, 0] = 1.0
+        rows *= 2 * block[:, :1] - 1
+        return rows
+
+
+class _Model(NamedTuple):
+    """A fit in progress. Terms are given by position, with the intercept at 0."""
+
+    link: str
+    asked: list[int]
+    used: list[int]
+    search: newton.Search
+
+
 def fit_models(
     df: DataFrame, label: str, terms: Terms, specs: Mapping[str, Spec] = BOTH_LINKS
 ) -> dict[str, Fit]:
-    """Fit each model, with an intercept, on the rows whose label is 0 or 1.
+    """Fit each model, with an intercept, on the rows whose label is 0 or 1. `df` is read once.
 
     Redundant terms, separation and failure to converge are logged and recorded, not raised.
     """
     unknown = {spec.link for spec in specs.values()} - set(LINKS)
     if unknown:
         raise ValueError(f"unknown links {sorted(unknown)}; choose from {list(LINKS)}")
-    sample = _Sample.of(df, label, terms)
-    searches = _start_searches(sample, list(specs.values()))
-    for _ in range(MAX_ITERATIONS if sample.n else 1):
-        running = [search for search in searches if not search.finished]
-        if not running:
-            break
-        for search, sums in zip(running, _scan(sample, running)):
-            search.advance(sums)
-
-    fits = {name: sample.report(search) for name, search in zip(specs, searches)}
+    values = {**add_intercept(terms), INTERCEPT: label_value(df, label).cast("byte")}
+    names = list(values)
+    plans = [
+        (link, [0, *map(names.index, terms if own is None else own)])
+        for link, own in specs.values()
+    ]
+    columns = (value.alias(f"x{i}") for i, value in enumerate(values.values()))
+
+    with cached(packed(labelled_rows(df, label).select(*columns))) as blocks:
+        sample = _measure(blocks, names)
+        running = models = _start(blocks, sample, plans)
+        while running:
+            _step(blocks, sample, running)
+            running = [model for model in running if not model.search.finished]
+
+    fits = {name: _report(model, sample, names) for name, model in zip(specs, models)}
     for name, fit in fits.items():
         for problem in fit.problems:
             log.warning("%s model of %s: %s", name, label, problem)
     return fits
 
 
-class _Search:
-    """Newton's method with step halving for one model, on standardised terms."""
-
-    def __init__(
-        self, link: str, asked: list[int], used: list[int], start: np.ndarray, reach: np.ndarray
-    ) -> None:
-        self.link, self.asked, self.used, self.reach = link, asked, used, reach[used]
-        self.trial = start
-        self.accepted: np.ndarray | None = None
-        self.log_likelihood = -np.inf
-        self.covariance = np.zeros((len(used), len(used)))
-        self.step = np.zeros(len(used))
-        self.iterations = 0
-        self.converged = self.separated = False
-
-    @property
-    def finished(self) -> bool:
-        return self.converged or self.separated
-
-    def advance(self, sums: np.ndarray) -> None:
-        """Take in the `_likelihood_sums` at the trial point and choose the next one."""
-        self.iterations += 1
-        n, log_likelihood, gradient = sums[0, 1], sums[0, 0], sums[1:, 0]
-        if self.accepted is None and not log_likelihood >= n * np.log(0.5) * (1 + 1e-9):
-            # The rough start is worse than guessing, as when partitions hold one outcome each.
-            self.trial = np.zeros_like(self.trial)
-            return
-        if not log_likelihood >= self.log_likelihood * (1 + 1e-9):
-            self.trial = (self.trial + self.accepted) / 2
-            return
-
-        self.accepted, self.log_likelihood = self.trial, log_likelihood
-        self.covariance = _inverse(sums[1:, 1:])
-        self.step = self.covariance @ gradient
-        self.trial = self.accepted + self.step
-        shift = np.abs(self.step * self.reach).max()
-        self.converged = bool(n and shift < _SETTLED_SHIFT)
-        self.separated = bool(shift > _DIVERGING_SHIFT and gradient @ self.step < _NEGLIGIBLE_GAIN)
-
-
-@dataclass(frozen=True)
-class _Scaling:
-    """Centres and scales that keep the information matrix well conditioned, intercept first."""
+def _measure(blocks: DataFrame, names: list[str]) -> _Sample:
+    shape = (4, len(names))
 
-    centres: np.ndarray
-    scales: np.ndarray
-    reach: np.ndarray
-
-    def signed_rows(self, block: np.ndarray) -> np.ndarray:
-        """Standardise a block of label and terms, and negate its rows of label 0."""
-        rows = (block - self.centres) / self.scales
-        rows[:, 0] = 1.0
-        rows *= 2 * block[:, :1] - 1
-        return rows
+    def summarise(partition: Iterator[np.ndarray]) -> np.ndarray:
+        summary = np.zeros(shape)
+        summary[2:] = -np.inf
+        for block in partition:
+            summary[0] += len(block)
+            summary[1] += block.sum(axis=0)
+            summary[2:] = np.maximum(summary[2:], [block.max(axis=0), -block.min(axis=0)])
+        return summary
 
-    def unscaler(self, used: list[int]) -> np.ndarray:
-        """The matrix that turns coefficients of standardised terms into those of the raw ones."""
-        matrix = np.diag(1 / self.scales[used])
-        matrix[0] -= self.centres[used] / self.scales[used]
-        return matrix
+    combined = combine_partitions(blocks, summarise, shape)
+    n, totals = int(combined.sums[0, 0]), combined.sums[1]
+    highs, lows = combined.maxima[2], -combined.maxima[3]
+    unusable = [name for name, total in zip(names, totals) if not np.isfinite(total)]
+    if unusable:
+        raise ValueError(f"terms with gaps or infinite values: {unusable}")
 
+    centres = totals / max(n, 1)
+    scales = np.where(lows < highs, np.maximum(highs - centres, centres - lows), 1.0)
+    # A constant term must come out as exactly 0, whatever rounding did to its mean.
+    centres = np.where(lows == highs, lows, centres)
+    centres[0], scales[0] = 0.0, 1.0
+    return _Sample(n, int(totals[0]), centres, scales)
 
-@dataclass(frozen=True)
-class _Sample:
-    """The rows to fit: the label, in the intercept's place, followed by the terms."""
 
-    rows: DataFrame
-    names: list[str]
-    n: int
-    n_positive: int
-    scaling: _Scaling
-
-    @classmethod
-    def of(cls, df: DataFrame, label: str, terms: Terms) -> _Sample:
-        values = {**add_intercept(terms), INTERCEPT: label_value(df, label).cast("byte")}
-        names = list(values)
-        rows = labelled_rows(df, label).select(
-            *(value.alias(f"x{i}") for i, value in enumerate(values.values()))
-        )
-        cells = F.posexplode(F.array(*rows.columns).cast("array<double>")).alias("index", "x")
-        measures = (F.count("*"), F.count("x"), F.sum("x"), F.std("x"), F.min("x"), F.max("x"))
-        facts = np.zeros((len(names), len(measures)))
-        for index, *row in rows.select(cells).groupBy("index").agg(*measures).collect():
-            facts[index] = [0 if fact is None else fact for fact in row]
-        n, present, totals, deviations, lows, highs = facts.T
-
-        unusable = np.flatnonzero((present < n) | ~np.isfinite(facts).all(axis=1))
-        if unusable.size:
-            raise ValueError(f"terms with gaps or infinite values: {[names[i] for i in unusable]}")
-        varies = lows < highs
-        centres = np.where(varies, totals / n.clip(min=1), lows)
-        scales = np.where(varies, deviations, 1.0)
-        reach = np.maximum(highs - centres, centres - lows) / scales
-        centres[0], scales[0], reach[0] = 0.0, 1.0, 1.0
-        return cls(rows, names, int(n[0]), int(totals[0]), _Scaling(centres, scales, reach))
-
-    def report(self, search: _Search) -> Fit:
-        names = [self.names[i] for i in search.used]
-        unscaler = self.scaling.unscaler(search.used)
-        point = search.trial if search.converged else search.accepted
-        variances = np.diag(unscaler @ search.covariance @ unscaler.T)
-        shifts = np.abs(unscaler @ search.step) * self.scaling.scales[search.used] * search.reach
-        moving = [name for name, shift in zip(names, shifts) if shift > _DIVERGING_SHIFT]
-        return Fit(
-            link=search.link,
-            n=self.n,
-            n_positive=self.n_positive,
-            estimates=dict(zip(names, (unscaler @ point).tolist())),
-            std_errors={n: float(np.sqrt(v)) if v > 0 else None for n, v in zip(names, variances)},
-            log_likelihood=float(search.log_likelihood),
-            iterations=search.iterations,
-            converged=search.converged,
-            redundant=[self.names[i] for i in search.asked if i not in search.used],
-            diverging=moving if search.separated else [],
-        )
-
-
-def _start_searches(sample: _Sample, specs: list[Spec]) -> list[_Search]:
-    """One scan that finds the redundant terms and a starting point for each model.
+def _start(blocks: DataFrame, sample: _Sample, plans: list[tuple[str, list[int]]]) -> list[_Model]:
+    """One scan that finds each model's redundant terms and a starting point.
 
     The start is the average of the partitions' rough fits, weighted by their information (Lin and
     Xi, 2011). It only saves steps: every step after it, and so the result, uses every row.
     """
-    scaling, width = sample.scaling, len(sample.names)
-    models = [
-        (link, [0, *map(sample.names.index, sample.names[1:] if terms is None else terms)])
-        for link, terms in specs
-    ]
-    shape = (len(models) + 1, width, width + 1)
+    width, capacity = len(sample.centres), ROUGH_FIT_CELLS
+    shape = (len(plans) + 1, width, width + 1)
 
-    def summarise(blocks: Iterator[np.ndarray]) -> np.ndarray:
+    def summarise(partition: Iterator[np.ndarray]) -> np.ndarray:
         summary = np.zeros(shape)
         held: list[np.ndarray] = []
-        for rows in map(scaling.signed_rows, blocks):
+        for rows in map(sample.signed_rows, partition):
             summary[-1, :, :width] += rows.T @ rows
-            if sum(part.size for part in held) < _ROUGH_FIT_CELLS:
+            if sum(block.size for block in held) < capacity:
                 held.append(rows)
-        for own, (link, asked) in zip(summary, models if held else []):
-            point, information = _rough_fit(link, np.vstack(held)[:, asked], scaling.reach[asked])
-            own[np.ix_(asked, asked)], own[asked, width] = information, information @ point
+        if not held:
+            return summary
+        rows = np.vstack(held)
+        for own, (link, asked) in zip(summary, plans):
+            usable = newton.independent_terms(rows.T @ rows, asked)
+            point = np.zeros(width)
+            for stage in (held[0], rows):
+                point[usable] = newton.rough_fit(link, stage[:, usable], point[usable])
+            own[:, :width] = newton.likelihood_sums(link, rows, point)[1:, 1:]
+            own[:, width] = own[:, :width] @ point
         return summary
 
-    *pooled, products = combine_partitions(sample.rows, summarise, shape).sums
-    searches = []
-    for own, (link, asked) in zip(pooled, models):
-        used = _independent(products, asked)
-        start = _inverse(own[np.ix_(used, used)]) @ own[used, width]
-        searches.append(_Search(link, asked, used, start, scaling.reach))
-    return searches
+    *pooled, products = combine_partitions(blocks, summarise, shape).sums
+    models = []
+    for own, (link, asked) in zip(pooled, plans):
+        used = newton.independent_terms(products, asked)
+        start = newton.inverse(own[np.ix_(used, used)]) @ own[used, width]
+        models.append(_Model(link, asked, used, newton.Search(start)))
+    return models
 
 
-def _scan(sample: _Sample, searches: list[_Search]) -> list[np.ndarray]:
-    """The `_likelihood_sums` over all rows at the trial point of each search."""
-    scaling, size = sample.scaling, len(sample.names) + 1
-    trials = [(search.link, search.used, search.trial) for search in searches]
-    corners = [np.s_[i, : len(used) + 1, : len(used) + 1] for i, (_, used, _) in enumerate(trials)]
-    shape = (len(trials), size, size)
+def _step(blocks: DataFrame, sample: _Sample, models: list[_Model]) -> None:
+    """One scan that advances every model from its trial point."""
+    size = len(sample.centres) + 1
+    shape = (len(models), size, size)
+    corners = [np.s_[i, : len(m.used) + 1, : len(m.used) + 1] for i, m in enumerate(models)]
+    trials = [(model.link, model.used, model.search.trial) for model in models]
 
-    def summarise(blocks: Iterator[np.ndarray]) -> np.ndarray:
+    def summarise(partition: Iterator[np.ndarray]) -> np.ndarray:
         summary = np.zeros(shape)
-        for rows in map(scaling.signed_rows, blocks):
+        for rows in map(sample.signed_rows, partition):
             for corner, (link, used, point) in zip(corners, trials):
-                summary[corner] += _likelihood_sums(link, rows[:, used], point)
+                summary[corner] += newton.likelihood_sums(link, rows[:, used], point)
         return summary
 
-    sums = combine_partitions(sample.rows, summarise, shape).sums
-    return [sums[corner] for corner in corners]
-
-
-def _likelihood_sums(link: str, rows: np.ndarray, point: np.ndarray) -> np.ndarray:
-    """One additive matrix: log-likelihood and row count on top, gradient beside the information."""
-    terms = LINKS[link].row_terms(rows @ point)
-    sums = np.zeros((len(point) + 1, len(point) + 1))
-    sums[0, :2] = terms.log_likelihood.sum(), len(rows)
-    sums[1:, 0] = terms.slope @ rows
-    sums[1:, 1:] = (rows.T * terms.curvature) @ rows
-    return sums
-
-
-def _rough_fit(link: str, rows: np.ndarray, reach: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    everything = list(range(len(reach)))
-    search = _Search(link, everything, everything, np.zeros(len(reach)), reach)
-    while True:
-        point = search.trial
-        sums = _likelihood_sums(link, rows, point)
-        sums[0, 0] -= _ROUGH_FIT_RIDGE * (point @ point) / 2
-        sums[1:, 0] -= _ROUGH_FIT_RIDGE * point
-        sums[1:, 1:] += _ROUGH_FIT_RIDGE * np.eye(len(point))
-        search.advance(sums)
-        if sums[1:, 0] @ search.step < _NEGLIGIBLE_GAIN or search.iterations >= MAX_ITERATIONS:
-            return search.trial, sums[1:, 1:]
-
-
-def _independent(products: np.ndarray, asked: list[int]) -> list[int]:
-    """The intercept, and each term that is not a linear combination of the ones before it."""
-    unexplained = products[np.ix_(asked, asked)]
-    used = [0]
-    for position, term in enumerate(asked):
-        pivot = unexplained[position]
-        if pivot[position] > _REDUNDANT_SHARE * products[term, term]:
-            unexplained = unexplained - np.outer(pivot, pivot) / pivot[position]
-            used += [term] if term else []
-    return used
-
-
-def _inverse(information: np.ndarray) -> np.ndarray:
-    try:
-        return np.linalg.inv(information)
-    except np.linalg.LinAlgError:
-        return np.linalg.pinv(information, hermitian=True)
+    sums = combine_partitions(blocks, summarise, shape).sums
+    for model, corner in zip(models, corners):
+        model.search.advance(sums[corner])
+
+
+def _report(model: _Model, sample: _Sample, all_names: list[str]) -> Fit:
+    """Turn the result for the scaled terms into that for the raw ones."""
+    search, names = model.search, [all_names[i] for i in model.used]
+    centres, scales = sample.centres[model.used], sample.scales[model.used]
+    unscale = np.diag(1 / scales)
+    unscale[0] -= centres / scales
+
+    estimates = unscale @ (search.trial if search.settled else search.accepted)
+    variances, earlier = (
+        np.diag(unscale @ covariance @ unscale.T)
+        for covariance in (search.covariance, search.earlier_covariance)
+    )
+    # At a finite maximum variances hold still. Under separation each step multiplies them by e.
+    steady = np.isclose(variances, earlier, rtol=0.5, atol=0)
+    diverging = [name for name, ok in zip(names, steady) if search.levelled_off and not ok]
+    return Fit(
+        link=model.link,
+        n=sample.n,
+        n_positive=sample.n_positive,
+        estimates=dict(zip(names, estimates.tolist())),
+        std_errors={name: float(v**0.5) if v > 0 else None for name, v in zip(names, variances)},
+        log_likelihood=float(search.log_likelihood),
+        iterations=search.iterations,
+        converged=sample.n > 0 and (search.settled or search.levelled_off) and not diverging,
+        redundant=[all_names[i] for i in model.asked if i not in model.used],
+        diverging=diverging,
+    )

@@ -54,7 +54,7 @@ def detect_binary_target(df: DataFrame, preferred: str | None = None) -> Target:
 
 def describe_target(df: DataFrame, target: Target) -> DataFrame:
     """One row with the target and its numbers of ones, zeros and gaps, null if there is none."""
-    names = [F.lit(target.name).cast("string").alias("target"), F.lit(target.reason).alias("reason")]
+    names = F.lit(target.name).cast("string").alias("target"), F.lit(target.reason).alias("reason")
     labels = ("n_positive", "n_negative", "n_missing")
     if target.name is None:
         unknown = (F.lit(None).cast("long").alias(label) for label in labels)

@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_PACKED = "_arrow_batch"
+
 
 class Combined(NamedTuple):
     """The partitions' summaries, combined entry by entry."""
@@ -18,17 +20,36 @@ class Combined(NamedTuple):
     maxima: np.ndarray
 
 
+def packed(df: DataFrame) -> DataFrame:
+    """`df` with each Arrow batch as one binary cell.
+
+    Converting rows to Arrow costs several times more than the arithmetic on them, so a table that
+    `combine_partitions` reads repeatedly is best cached in this form.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            cell = pa.BufferOutputStream()
+            with pa.ipc.new_stream(cell, batch.schema) as writer:
+                writer.write_batch(batch)
+            yield pa.record_batch({_PACKED: [cell.getvalue().to_pybytes()]})
+
+    return df.mapInArrow(pack, f"{_PACKED} binary")
+
+
 def combine_partitions(
     df: DataFrame, summarise: Callable[[Iterator[np.ndarray]], np.ndarray], shape: tuple[int, ...]
 ) -> Combined:
     """Reduce each partition to an array of `shape` and combine the arrays in a shuffle.
 
-    `summarise` receives the partition as a stream of float matrices, one per Arrow batch, with NaN
-    for null. One array's worth of numbers is collected, however many partitions there are.
+    `df` holds numbers, plain or `packed`. `summarise` receives a partition as a stream of float
+    matrices with NaN for null. One array's worth of numbers is collected, however many partitions
+    there are.
     """
+    is_packed = df.columns == [_PACKED]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        summary = summarise(map(_matrix, batches)).ravel()
+        summary = summarise(map(_matrix, _unpack(batches) if is_packed else batches)).ravel()
         yield pa.record_batch({"entry": np.arange(summary.size), "value": summary})
 
     entries = df.mapInArrow(run, "entry bigint, value double").groupBy("entry")
@@ -38,6 +59,12 @@ def combine_partitions(
     return combined
 
 
+def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for cell in batch[_PACKED]:
+            yield from pa.ipc.open_stream(cell.as_buffer())
+
+
 def _matrix(batch: pa.RecordBatch) -> np.ndarray:
     matrix = np.empty((batch.num_rows, batch.num_columns), order="F")
     for index, values in enumerate(batch.columns):

@@ -33,7 +33,9 @@ def drop_duplicates(df: DataFrame, columns: Sequence[str], key: str) -> DataFram
     require_columns(df, [key])
     first = column(key)
     carried = [name for name in df.columns if name not in (key, *columns)]
-    kept = df.groupBy(*_keys(df, columns)).agg(
+    keys = _keys(df, columns)
+    # To carry text Spark sorts each partition, and a leading hash settles most comparisons at once.
+    kept = df.groupBy(F.hash(*keys), *keys).agg(
         F.min(first).alias(key),
         *(F.min_by(column(name), first).alias(name) for name in carried),
         F.count("*").alias("n_copies"),

@@ -25,7 +25,7 @@ def replace_invalid(
 
 
 def valid_means(df: DataFrame, name: str, keys: Sequence[str]) -> Lookup:
-    """The `mean` of a column's non-negative values in each group that has some."""
+    """The mean of a column's non-negative values in each group that has some."""
     return Lookup.of(group_mean_where(df, observed(df, name) >= 0, keys, name))
 
 

@@ -12,15 +12,16 @@ import logging
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purser.functions.columns import all_present, column
+from purser.functions.columns import all_present, column, computed_once, observed
 from purser.operators.blocks import combine_partitions
+from purser.operators.moments import products_by_gap_pattern
 from purser.operators.profile import per_column
 from purser.operators.relational import cast_columns
 from purser.runtime import small_table
@@ -59,8 +60,7 @@ class IterativeImputer:
 
     columns: list[str]
     means: np.ndarray
-    steps: list[Step]
-    n_rounds: int
+    rounds: list[list[Step]]
     settled: bool
     history: list[Fills]
 
@@ -79,11 +79,10 @@ class IterativeImputer:
             raise ValueError(f"cannot regress on infinite values in {names}")
         n_gaps = {target: row.n_gaps for target, row in enumerate(facts, start=1) if row.n_gaps}
         if not n_gaps:
-            return cls(names, means, [], 0, True, [])
+            return cls(names, means, [], True, [])
 
-        centred = df.select(
-            *((column(row.column_name) - row.mean).alias(f"x{i}") for i, row in enumerate(facts))
-        )
+        deviations = (observed(df, row.column_name).cast("double") - row.mean for row in facts)
+        centred = df.select(*(x.alias(f"x{i}") for i, x in enumerate(deviations, start=1)))
         targets = sorted(n_gaps, key=n_gaps.get)
         threshold = tolerance * max(row.magnitude for row in facts)
         rounds, sums, settled = _run_rounds(centred, targets, max_rounds, threshold)
@@ -96,28 +95,25 @@ class IterativeImputer:
                 spread = np.sqrt(max(squares[target] / n - shift**2, 0.0))
                 mean = means[target - 1] + shift
                 history.append(Fills(round_no, names[target - 1], n, float(mean), float(spread)))
-        return cls(names, means, _flat(rounds), len(rounds), settled, history)
+        return cls(names, means, rounds, settled, history)
 
     def transform(self, df: DataFrame) -> DataFrame:
         """Fill the gaps of the fitted columns, which become doubles. Observed values stay."""
-        if not self.columns:
-            return df
-        means, steps = self.means, self.steps
-        fields = [f"x{i}" for i in range(len(self.columns))]
-
-        @F.pandas_udf(", ".join(f"{field} double" for field in fields))
-        def complete(row: pd.DataFrame) -> pd.DataFrame:
-            values, gaps = _start(row.to_numpy(dtype=float) - means)
-            _replay(values, gaps, steps)
-            return pd.DataFrame(values[:, 1:] + means, columns=fields)
-
-        doubles = cast_columns(df, dict.fromkeys(self.columns, "double"))
-        completed = doubles.withColumn("_complete", complete(F.struct(*map(column, self.columns))))
-        filled = {
-            name: F.coalesce(column(name), F.col("_complete")[field])
-            for name, field in zip(self.columns, fields)
-        }
-        return completed.withColumns(filled).drop("_complete")
+        df = cast_columns(df, dict.fromkeys(self.columns, "double"))
+        slots = list(zip(count(1), self.columns, self.means.tolist()))
+        gaps = {f"_gap{i}": column(name).isNull() for i, name, _ in slots}
+        current = {f"_x{i}": F.coalesce(column(name) - mean, F.lit(0.0)) for i, name, mean in slots}
+        df = df.withColumns(gaps | current)
+        for steps in self.rounds:
+            for target, weights in steps:
+                terms = (f"{w!r}d * _x{i}" for i, w in enumerate(weights.tolist()) if i and w)
+                prediction = " + ".join([f"{float(weights[0])!r}d", *terms])
+                value = F.expr(f"if(_gap{target}, {prediction}, _x{target})")
+                # A later filter must not be expanded through the whole chain of regressions.
+                ends_round = target == steps[-1].target
+                df = df.withColumn(f"_x{target}", computed_once(value) if ends_round else value)
+        filled = {name: F.coalesce(column(name), F.col(f"_x{i}") + mean) for i, name, mean in slots}
+        return df.withColumns(filled).drop(*gaps, *current)
 
     def trace(self, spark: SparkSession) -> DataFrame:
         """Mean and population deviation of each incomplete column's fills after each round."""
@@ -160,31 +156,18 @@ def _run_rounds(
                 return rounds[:kept], sums[:kept], bool(calm.size)
 
 
-def _gap_pattern(centred: DataFrame) -> Column:
-    bits = (f"if(isnull({x}) or isnan({x}), {2 << i}, 0)" for i, x in enumerate(centred.columns))
-    return F.expr(" + ".join(bits)).alias("pattern")
-
-
 def _has_few_patterns(centred: DataFrame, n_incomplete: int) -> bool:
     if len(centred.columns) > MAX_PATTERN_COLUMNS:
         return False
     if 2**n_incomplete <= MAX_PATTERNS:
         return True
-    return centred.select(_gap_pattern(centred)).distinct().count() <= MAX_PATTERNS
+    return centred.select(*map(F.isnull, centred.columns)).distinct().count() <= MAX_PATTERNS
 
 
 def _tabulate_products(centred: DataFrame) -> Callable[[list[Step], int], np.ndarray]:
     """Aggregate cross-products per gap pattern, and return what `_scan_products` would compute."""
-    terms = ["1d", *(f"coalesce(nanvl({x}, 0d), 0d)" for x in centred.columns)]
-    width = len(terms)
-    upper = np.triu_indices(width)
-    sums = ", ".join(f"sum({terms[i]} * {terms[j]})" for i, j in zip(*upper))
-    table = centred.groupBy(_gap_pattern(centred)).agg(F.expr(f"array({sums})").alias("sums"))
-    patterns, totals = zip(*sorted(table.collect()))
-
-    gaps = (np.array(patterns)[:, None] >> np.arange(width)) % 2 == 1
-    products = np.zeros((len(patterns), width, width))
-    products[:, upper[0], upper[1]] = products[:, upper[1], upper[0]] = totals
+    gaps, products = map(np.array, zip(*sorted(products_by_gap_pattern(centred).collect())))
+    width = gaps.shape[1]
 
     def products_after(steps: list[Step], target: int) -> np.ndarray:
         # Filling is linear, so replaying it on an identity matrix gives a pattern's affine map.
@@ -254,17 +237,17 @@ def _flat(rounds: list[list[Step]]) -> list[Step]:
 def _regress(products: np.ndarray, target: int) -> Step:
     """Bayesian ridge regression from cross-products, by MacKay's (1992) evidence updates."""
     n, means = products[0, 0], products[0] / products[0, 0]
-    scatter = products - n * np.outer(means, means)
+    rows = _rows_with_scatter(products - n * np.outer(means, means))
     others = [i for i in range(1, len(means)) if i != target]
-    strengths, axes = np.linalg.eigh(scatter[np.ix_(others, others)])
-    strengths, pulls = strengths.clip(min=0), axes.T @ scatter[others, target]
-    variation = max(scatter[target, target], 0.0)
+    x, y = rows[:, others], rows[:, target]
+    left, lengths, axes = np.linalg.svd(x, full_matrices=False)
+    strengths, pulls = lengths**2, lengths * (y @ left)
 
     # The penalty is the weight precision over the noise precision.
-    penalty = variation / n + np.finfo(float).eps
+    penalty = y @ y / n + np.finfo(float).eps
     for _ in range(_EVIDENCE_UPDATES):
-        slopes = pulls / (strengths + penalty)
-        residual = max(variation - slopes @ (2 * pulls - strengths * slopes), 0.0)
+        slopes = (pulls / (strengths + penalty)) @ axes
+        residual = ((y - x @ slopes) ** 2).sum()
         determined = (strengths / (strengths + penalty)).sum()
         weight_precision = (determined + 2 * _PRIOR) / (slopes @ slopes + 2 * _PRIOR)
         noise_precision = (n - determined + 2 * _PRIOR) / (residual + 2 * _PRIOR)
@@ -273,6 +256,14 @@ def _regress(products: np.ndarray, target: int) -> Step:
             break
 
     weights = np.zeros(len(means))
-    weights[others] = axes @ (pulls / (strengths + penalty))
+    weights[others] = slopes
     weights[0] = means[target] - means @ weights
     return Step(target, weights)
+
+
+def _rows_with_scatter(scatter: np.ndarray) -> np.ndarray:
+    """A few rows whose cross-products are `scatter`, precise however column scales differ."""
+    scales = np.sqrt(np.diag(scatter).clip(min=0))
+    divisors = np.where(scales > 0, scales, np.inf)
+    variances, axes = np.linalg.eigh(scatter / np.outer(divisors, divisors))
+    return (axes * np.sqrt(variances.clip(min=0))).T * scales

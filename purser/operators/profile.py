@@ -11,9 +11,9 @@ from pyspark.sql.types import IntegralType, StringType
 from purser.functions.columns import all_present, observed, type_of
 from purser.functions.numeric import percentage
 from purser.operators.frequencies import by_level, frequencies
-from purser.operators.quantiles import QUARTILES, quantiles, sketch_quantiles
+from purser.operators.quantiles import QUARTILES, quantiles
 from purser.operators.relational import kind_of
-from purser.runtime import small_table
+from purser.runtime import small_table, together
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -55,28 +55,27 @@ def column_info(df: DataFrame) -> DataFrame:
 def describe(df: DataFrame, columns: Sequence[str], rank_error: float = 0.0) -> DataFrame:
     """Count, mean, sample deviation, extremes and quartiles of numeric columns.
 
-    Quartiles are exact, unless a `rank_error` is allowed; then everything comes from one scan.
+    Quartiles are exact, unless a `rank_error` lets their ranks be off by that share of the values.
     """
-    exact = {} if rank_error else quantiles(df, columns, QUARTILES)
 
-    def measures(name: str, value: Column) -> dict[str, Column]:
+    def measures(_: str, value: Column) -> dict[str, Column]:
         value = value.cast("double")
-        if rank_error:
-            quartiles = sketch_quantiles(value, QUARTILES, rank_error)
-        else:
-            quartiles = F.lit(exact[name].values).cast("array<double>")
-        return {
-            "n": F.count(value),
-            "mean": F.avg(value),
-            "std": F.stddev_samp(value),
-            "min_value": F.min(value),
-            "q1": quartiles[0],
-            "median": quartiles[1],
-            "q3": quartiles[2],
-            "max_value": F.max(value),
-        }
+        return {"mean": F.avg(value), "std": F.std(value), "min": F.min(value), "max": F.max(value)}
 
-    return per_column(df, columns, measures)
+    quartiles, moments = together(
+        df.sparkSession,
+        lambda: quantiles(df, columns, QUARTILES, rank_error),
+        lambda: per_column(df, columns, measures).collect(),
+    )
+    return small_table(
+        df.sparkSession,
+        [
+            (name, quartiles[name].count, mean, std, low, *quartiles[name].values, high)
+            for name, mean, std, low, high in moments
+        ],
+        "column_name string, n bigint, mean double, std double, min_value double, q1 double, "
+        "median double, q3 double, max_value double",
+    )
 
 
 def missing_percent(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
@@ -123,23 +122,13 @@ def has_missing(df: DataFrame, columns: Sequence[str]) -> bool:
 
 def distinct_counts_approx(df: DataFrame) -> DataFrame:
     """The exact `n_present` and an estimated `n_distinct` of each column, from one scan."""
-    values = [observed(df, name) for name in df.columns]
-    hashes = F.array(*(F.when(value.isNotNull(), F.xxhash64(value)) for value in values))
-    stacked = df.select(F.posexplode(hashes).alias("index", "hash"))
-    placeholders = df.sparkSession.range(len(values), numPartitions=1).select(
-        F.col("id").cast("int"), F.lit(None)
-    )
-    estimate = F.hll_sketch_estimate(F.hll_sketch_agg("hash", _SKETCH_BITS))
-    return (
-        stacked.union(placeholders)
-        .groupBy("index")
-        .agg(F.count("hash").alias("n_present"), estimate.alias("estimate"))
-        .select(
-            F.get(F.lit(df.columns), "index").alias("column_name"),
-            "n_present",
-            F.least("estimate", "n_present").alias("n_distinct"),
-        )
-    )
+
+    def measures(_: str, value: Column) -> dict[str, Column]:
+        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
+        n_present, estimate = F.count(value), F.hll_sketch_estimate(sketch)
+        return {"n_present": n_present, "n_distinct": F.least(estimate, n_present)}
+
+    return per_column(df, df.columns, measures)
 
 
 def screen_columns(df: DataFrame, max_missing: float = 0.7) -> DataFrame:

@@ -18,8 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from purser.functions.columns import all_present, any_of, column, observed
-from purser.functions.numeric import leading_bits
+from purser.functions.columns import all_present, column, observed
 from purser.operators.ranking import running_totals
 
 QUARTILES = (0.25, 0.5, 0.75)
@@ -28,6 +27,8 @@ QUARTILES = (0.25, 0.5, 0.75)
 # they zoom into. Only these cells are collected, so their number does not grow with the rows.
 _LEADING_BITS = 8
 _FINE_CELLS = 4096
+# Estimates start with 512 cells for each power of two, which settles a smooth column in one look.
+_ESTIMATE_BITS = 10
 
 
 @dataclass
@@ -74,51 +75,38 @@ def quantiles(
 ) -> dict[str, Quantiles]:
     """Linearly interpolated quantiles of each column, leaving out gaps.
 
-    They are exact unless a `rank_error` is allowed, in which case one scan estimates them.
+    They are exact, unless a `rank_error` lets their ranks be off by that share of the values.
     """
     if not all(0 <= fraction <= 1 for fraction in fractions):
         raise ValueError(f"fractions must lie between 0 and 1: {fractions}")
     if not columns:
         return {}
     series = [observed(df, name).cast("double") for name in columns]
-    if rank_error:
-        sketches = [
-            F.struct(F.count(value), sketch_quantiles(value, fractions, rank_error))
-            for value in series
-        ]
-        return {
-            name: Quantiles(count, values or [None] * len(fractions))
-            for name, (count, values) in zip(columns, df.agg(*sketches).first())
-        }
 
     def neighbours(count: int) -> list[int]:
         positions = [_position(fraction, count) for fraction in fractions]
         return [*map(math.floor, positions), *map(math.ceil, positions)]
 
-    ranked = order_statistics(df, series, lambda counts: map(neighbours, counts))
+    ranked = order_statistics(df, series, lambda counts: map(neighbours, counts), rank_error)
     return {
         name: Quantiles(found.count, [found.quantile(fraction) for fraction in fractions])
         for name, found in zip(columns, ranked)
     }
 
 
-def sketch_quantiles(value: Column, fractions: Sequence[float], rank_error: float) -> Column:
-    """Aggregate: estimates whose rank is off by at most a share `rank_error` of the values."""
-    # Half of the allowance is left for merging the sketches of many partitions.
-    return F.percentile_approx(value, [float(f) for f in fractions], math.ceil(2 / rank_error))
-
-
 def order_statistics(
     df: DataFrame,
     series: Sequence[Column],
     choose_ranks: Callable[[list[int]], Iterable[Iterable[int]]],
+    rank_error: float = 0.0,
 ) -> list[OrderStatistics]:
     """Find the values at chosen ranks of each series, skipping nulls.
 
     The series are all doubles without NaN or all integers. `choose_ranks` receives their counts
     and returns the ranks wanted of each. `df` is scanned repeatedly and must not change meanwhile.
     """
-    histograms = _count_cells(df, series, leading_bits(F.col("value"), _LEADING_BITS))
+    coarse = _leading_bits(F.col("value"), _ESTIMATE_BITS if rank_error else _LEADING_BITS)
+    histograms = _count_cells(_stacked(df, series), F.col("series"), coarse, len(series))
     counts = [sum(cell.size for cell in cells) for cells in histograms]
     found = [OrderStatistics(count) for count in counts]
     zooms = [
@@ -129,7 +117,7 @@ def order_statistics(
         zooms = [
             closer
             for zoom, cells in zip(zooms, histograms)
-            for closer in _settle(zoom, cells, found[zoom.series].values)
+            for closer in _settle(zoom, cells, found[zoom.series], rank_error)
         ]
         if not zooms:
             return found
@@ -160,27 +148,50 @@ def _position(fraction: float, count: int) -> Fraction:
     return Fraction(str(fraction)) * (count - 1)
 
 
-def _count_cells(df: DataFrame, series: Sequence[Column], cell: Column) -> list[list[_Cell]]:
-    """The occupied cells of each series in ascending order; `cell` reads `index` and `value`."""
-    stacked = df.select(F.posexplode(F.array(*series)).alias("index", "value"))
-    cells = stacked.where(F.col("value").isNotNull()).groupBy("index", cell)
-    histograms: list[list[_Cell]] = [[] for _ in series]
-    for index, _, *summary in cells.agg(F.min("value"), F.max("value"), F.count("*")).collect():
-        histograms[index].append(_Cell(*summary))
-    return [sorted(histogram) for histogram in histograms]
+def _leading_bits(value: Column, bits: int) -> Column:
+    """An order-preserving cell for a number, needing no knowledge of the column's range.
 
+    Veltkamp's splitting keeps the leading bits, which gives 2**(bits - 1) cells for each power of
+    two. Scaling down first avoids overflow, and each infinity stays a cell of its own.
+    """
+    scaled = value * 2.0**-64
+    spread = scaled * (2.0 ** (53 - bits) + 1)
+    return F.nanvl(spread - (spread - scaled), scaled)
 
-def _look_closer(df: DataFrame, series: Sequence[Column], zooms: list[_Zoom]) -> list[list[_Cell]]:
-    inside = [series[zoom.series].between(zoom.cell.low, zoom.cell.high) for zoom in zooms]
-    values = [F.when(condition, series[zoom.series]) for condition, zoom in zip(inside, zooms)]
-    low = F.get(F.lit([zoom.cell.low for zoom in zooms]), "index")
-    width = F.get(F.lit([zoom.cell.high - zoom.cell.low for zoom in zooms]), "index")
-    cell = F.floor((F.col("value") - low) / width * _FINE_CELLS)
-    return _count_cells(df.where(any_of(inside)), values, cell)
 
+def _stacked(df: DataFrame, series: Sequence[Column]) -> DataFrame:
+    stacked = df.select(F.posexplode(F.array(*series)).alias("series", "value"))
+    return stacked.where(F.col("value").isNotNull())
 
-def _settle(zoom: _Zoom, cells: list[_Cell], values: dict[int, float]) -> list[_Zoom]:
-    """Record in `values` the ranks that the cells decide, and return zooms for the others."""
+
+def _count_cells(stacked: DataFrame, index: Column, cell: Column, size: int) -> list[list[_Cell]]:
+    """For each `index` below `size`, its occupied cells in ascending order."""
+    cells = stacked.groupBy(index, cell).agg(F.min("value"), F.max("value"), F.count("*"))
+    histograms: list[list[_Cell]] = [[] for _ in range(size)]
+    for own, _, *summary in cells.collect():
+        histograms[own].append(_Cell(*summary))
+    return [sorted(histogram) for histogram in histograms]
+
+
+def _look_closer(df: DataFrame, series: Sequence[Column], zooms: list[_Zoom]) -> list[list[_Cell]]:
+    """Count each zoom's values in even cells. Only the series that are still open are read."""
+    wanted = sorted({zoom.series for zoom in zooms})
+    value, index = F.col("value"), F.when(F.lit(False), -1)
+    for i, zoom in enumerate(zooms):
+        is_series = F.col("series") == wanted.index(zoom.series)
+        index = index.when(is_series & value.between(zoom.cell.low, zoom.cell.high), i)
+    stacked = _stacked(df, [series[i] for i in wanted]).withColumn("zoom", index)
+
+    low = F.get(F.lit([zoom.cell.low for zoom in zooms]), "zoom")
+    width = F.get(F.lit([zoom.cell.high - zoom.cell.low for zoom in zooms]), "zoom")
+    cell = F.floor((value - low) / width * _FINE_CELLS)
+    return _count_cells(stacked.where(F.col("zoom").isNotNull()), F.col("zoom"), cell, len(zooms))
+
+
+def _settle(
+    zoom: _Zoom, cells: list[_Cell], found: OrderStatistics, rank_error: float
+) -> list[_Zoom]:
+    """Record in `found` the ranks that the cells decide, and return zooms for the others."""
     if sum(cell.size for cell in cells) != zoom.cell.size:
         raise RuntimeError("the table changed between two scans; checkpoint it first")
     closer = []
@@ -189,10 +200,9 @@ def _settle(zoom: _Zoom, cells: list[_Cell], values: dict[int, float]) -> list[_
         last = first + cell.size - 1
         undecided = []
         for rank in (rank for rank in zoom.ranks if first <= rank <= last):
-            if rank == first or cell.low == cell.high:
-                values[rank] = cell.low
-            elif rank == last:
-                values[rank] = cell.high
+            distance, nearest = min((rank - first, cell.low), (last - rank, cell.high))
+            if distance <= rank_error * found.count or cell.low == cell.high:
+                found.values[rank] = nearest
             else:
                 undecided.append(rank)
         if undecided:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -13,6 +12,7 @@ from purser.functions.numeric import clip
 from purser.functions.tails import chi_square_p_value, f_p_value
 from purser.operators.frequencies import by_level
 from purser.operators.joins import Lookup
+from purser.operators.moments import products_by_gap_pattern
 from purser.runtime import checkpoint, small_table, together
 
 
@@ -93,21 +93,33 @@ def chi_square(df: DataFrame, columns: Sequence[str], against: str) -> DataFrame
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pearson's `r` for every ordered pair of columns, over the `n` rows where both are finite."""
-    pairs = list(combinations_with_replacement(range(len(columns)), 2))
-    numbers = df.select(*(finite(name).alias(f"x{i}") for i, name in enumerate(columns)))
-    cells = [cell for k, (a, b) in enumerate(pairs) for cell in (F.lit(k), f"x{a}", f"x{b}")]
-    stacked = numbers.select(F.stack(F.lit(len(pairs)), *cells).alias("pair", "a", "b")).dropna()
+    """Pearson's `r` for every ordered pair of columns, over the `n` rows where both are finite.
 
-    # `corr` raises on a constant column, so the ratio is formed only where both vary.
-    both_vary = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    ratio = F.try_divide(F.covar_pop("a", "b"), F.stddev_pop("a") * F.stddev_pop("b"))
-    sums = stacked.groupBy("pair").agg(F.count("*"), F.when(both_vary, clip(ratio, -1.0, 1.0)))
+    Products are summed once per pattern of gaps, and each pair adds up the patterns it is part of.
+    """
+    means = df.agg(*(F.avg(finite(name)) for name in columns)).first()
+    names = [f"x{i}" for i in range(1, len(columns) + 1)]
+    deviations = (finite(name) - (mean or 0.0) for name, mean in zip(columns, means))
+    centred = df.select(*deviations).toDF(*names)
+    lows, highs = (F.array(F.lit(1.0), *map(extreme, names)) for extreme in (F.min, F.max))
+    patterns = products_by_gap_pattern(centred, lows.alias("lows"), highs.alias("highs"))
+
+    positions = F.explode(F.sequence(F.lit(1), F.lit(len(columns))))
+    pairs = patterns.withColumn("a", positions).withColumn("b", positions)
+    n = F.expr("sum(products[0][0])")
+
+    def scatter(i: str, j: str) -> Column:
+        of_means = F.expr(f"sum(products[0][{i}]) * sum(products[0][{j}])") / n
+        return F.expr(f"sum(products[{i}][{j}])") - of_means
+
+    both_vary = F.expr("min(lows[a]) < max(highs[a]) AND min(lows[b]) < max(highs[b])")
+    ratio = F.try_divide(scatter("a", "b"), F.sqrt(scatter("a", "a") * scatter("b", "b")))
+    sums = pairs.where("a <= b AND NOT gaps[a] AND NOT gaps[b]").groupBy("a", "b")
+    results = sums.agg(n.cast("long"), F.when(both_vary, clip(ratio, -1.0, 1.0))).collect()
 
     matrix = {(a, b): (0, None) for a in columns for b in columns}
-    for pair, n, r in sums.collect():
-        a, b = (columns[i] for i in pairs[pair])
-        matrix[a, b] = matrix[b, a] = (n, 1.0 if a == b and r is not None else r)
+    for i, j, *result in results:
+        matrix[columns[i - 1], columns[j - 1]] = matrix[columns[j - 1], columns[i - 1]] = result
     return small_table(
         df.sparkSession,
         [(*pair, *result) for pair, result in matrix.items()],

@@ -34,8 +34,8 @@ def rate(outcome: Column, names: Sequence[str] = RATE_COLUMNS) -> list[Column]:
 
 
 def group_mean_where(df: DataFrame, condition: Column, keys: Sequence[str], name: str) -> DataFrame:
-    """The `mean` of a column per group, over the rows that meet the condition."""
-    return summarise(df.where(condition), keys, F.avg(observed(df, name)).alias("mean"))
+    """The mean of a column per group, over the rows that meet the condition."""
+    return summarise(df.where(condition), keys, *statistics(df, name, "mean"))
 
 
 def group_range_stats(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:

@@ -23,7 +23,8 @@ from purser.operators.impute import fill_gaps, medians, modes
 from purser.operators.invalid import repair_by_group_mean, valid_means
 from purser.operators.joins import Lookup
 from purser.operators.outliers import Fences, fit_fences, winsorize
-from purser.operators.relational import cast_columns
+from purser.operators.profile import describe
+from purser.operators.relational import cast_columns, union_labelled
 from purser.operators.spelling import (
     DEFAULT_CUTOFF,
     Vocabularies,
@@ -189,6 +190,18 @@ class Cleaning:
         """Clipped, keeping the smallest `key` of rows equal in the recipe's columns."""
         return drop_duplicates(self.clipped, self.recipe.columns, key)
 
+    def describe_stages(self, columns: Sequence[str]) -> DataFrame:
+        """The summary of numeric columns at each `stage`: raw, filled, cleaned and clipped."""
+        stages = {
+            "raw": self.source,
+            "filled": self.filled,
+            "cleaned": self.cleaned,
+            "clipped": self.clipped,
+        }
+        steps = (partial(describe, rows, columns) for rows in stages.values())
+        summaries = together(self.source.sparkSession, *steps)
+        return union_labelled(dict(zip(stages, summaries)), "stage")
+
     def audit(self) -> DataFrame:
         """`rows_in`, `rows_out` and `cells_changed` for each `stage` up to deduplication.
 

@@ -49,12 +49,7 @@ def run_export_from_lines(
     lines, weather = read_table(spark, lines_path, LINES_SCHEMA), read_weather(spark, weather_path)
     output = OutputFolder(spark, output_path)
     loaded = load_manifests(lines, OutputFolder(spark, output.path("ingest")))
-    exported = export_manifest(loaded.table, weather, output)
-    return JobResult(
-        exported.table,
-        {**loaded.summary, **exported.summary},
-        {**loaded.reports, **exported.reports},
-    )
+    return export_manifest(loaded.table, weather, output).after(loaded)
 
 
 def read_weather(spark: SparkSession, path: str) -> DataFrame:
@@ -125,7 +120,7 @@ def export_manifest(
 
 
 def save_cleaned(passengers: DataFrame, output: OutputFolder) -> JobResult:
-    """Keep the cleaned manifest with its ids in `passengers/`, and what was learned in `learned/`."""
+    """Keep the cleaned manifest, ids included, in `passengers/` and its values in `learned/`."""
     rows = select_columns(passengers, [KEY, *ANALYSIS_COLUMNS, SHIP])
     cleaning = Cleaning(rows, passenger_steps.RECIPE)
     saved, _ = together(

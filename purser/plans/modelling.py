@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,8 +21,9 @@ from purser.plans.ingest import load_uploads
 from purser.plans.passengers import with_family, with_name_parts
 from purser.plans.result import JobResult, finish
 from purser.runtime import cached, small_table, together
-from purser.sources.output import OutputFolder
+from purser.sources.output import OutputFolder, read_document
 from purser.sources.tables import read_table
+from purser.sources.uploads import list_uploads
 
 MODEL_DOCUMENT = "classifier"
 
@@ -53,15 +53,29 @@ def run_comparison(
     return compare_models(table, OutputFolder(spark, output_path), key)
 
 
+def run_comparison_on_folder(spark: SparkSession, folder: str, output_path: str) -> JobResult:
+    """Entry point: `compare_models` for a folder's .csv, .csv.gz and .gz files, in any case."""
+    return compare_models_on_uploads(list_uploads(spark, folder), OutputFolder(spark, output_path))
+
+
+def run_scoring(
+    spark: SparkSession, model_path: str, input_path: str, output_path: str
+) -> JobResult:
+    """Entry point: write a table to `scored/` with the predictions of a model job's models."""
+    classifier = load_classifier(spark, model_path)
+    table = read_table(spark, input_path)
+    # Spark matches the old names in any case, so this gives features their trained spelling.
+    table = table.withColumnsRenamed({name: name for name in classifier.design.features})
+    scored = classifier.predict(table)
+    output = OutputFolder(spark, output_path)
+    saved = output.write_table("scored", scored)
+    return finish(output, saved, {"scored_rows": saved.count()})
+
+
 def compare_models_on_uploads(files: DataFrame, output: OutputFolder) -> JobResult:
     """`compare_models` for the pooled records of an uploads table, which are kept in `ingest/`."""
     loaded = load_uploads(files, OutputFolder(output.spark, output.path("ingest")))
-    compared = compare_models(loaded.table.drop("file_id"), output)
-    return JobResult(
-        compared.table,
-        {**loaded.summary, **compared.summary},
-        {**loaded.reports, **compared.reports},
-    )
+    return compare_models(loaded.table.drop("file_id"), output).after(loaded)
 
 
 def with_derived_features(passengers: DataFrame) -> DataFrame:
@@ -91,14 +105,14 @@ def compare_models(
     """
     spark = table.sparkSession
     label, features = choose_roles(table)
-    needed = dict.fromkeys([label, *features, *([key] if key else [])])
-    with cached(select_columns(table, list(needed))) as rows:
-        is_labelled = roles.label_value(rows, label).isin(0, 1)
+    needed = select_columns(table, list(dict.fromkeys([label, *features, *([key] if key else [])])))
+    with cached(needed.withColumn(label, roles.label_value(table, label))) as rows:
+        is_labelled = column(label).isin(0, 1)
         n_rows, n_labelled = rows.agg(F.count("*"), F.count_if(is_labelled)).first()
         if not n_labelled:
             raise ValueError(f"no binary label: column {label!r} holds neither 0 nor 1")
 
-        labelled = roles.labelled_rows(rows, label)
+        labelled = rows.where(is_labelled)
         divide = partial(stratified_split, labelled, label, key, strata=(0, 1), name="_split")
         learn = partial(Design.fit, features=features)
         if prepare_on_all:
@@ -158,6 +172,6 @@ def train_and_save(table: DataFrame, output: OutputFolder) -> JobResult:
     return finish(output, coefficient_table(table.sparkSession, classifier.fits), summary)
 
 
-def load_classifier(output: OutputFolder) -> Classifier:
-    """The models that `train_and_save` or `compare_models` left in a folder."""
-    return Classifier.from_document(output.read_document(MODEL_DOCUMENT))
+def load_classifier(spark: SparkSession, folder: str) -> Classifier:
+    """The models that `train_and_save` or `compare_models` left in their output folder."""
+    return Classifier.from_document(read_document(spark, folder, MODEL_DOCUMENT))

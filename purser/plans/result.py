@@ -20,6 +20,11 @@ class JobResult(NamedTuple):
     summary: Mapping[str, Any]
     reports: Mapping[str, DataFrame]
 
+    def after(self, earlier: JobResult) -> JobResult:
+        """This result, together with the figures and reports of the job that fed it."""
+        summary, reports = {**earlier.summary, **self.summary}, {**earlier.reports, **self.reports}
+        return JobResult(self.table, summary, reports)
+
 
 def finish(
     output: OutputFolder,

@@ -58,12 +58,12 @@ def weather_value_test(passengers: DataFrame, weather: DataFrame) -> DataFrame:
     rows = nan_to_null(labelled_rows(filter_equals(passengers, "sex", *manifest.SEXES), LABEL))
     rows = rows.where((F.col("age") >= 0) & (F.col("fare") >= 0))
     joined = lookup_join(rows, manifest.SHIP, weather_lookup(weather), "inner")
-    with cached(joined.select(LABEL, "sex", *numbers, *manifest.WEATHER_COLUMNS).dropna()) as pairs:
-        base = {name: F.col(name) for name in numbers} | one_hot(pairs, {"sex": ["male"]})
-        added = {"temperaturamedia": F.col("temperaturamedia")}
-        added |= one_hot(pairs, fit_levels(pairs, ["clima"]))
-        specs = {"base": Spec("logit", list(base)), "weather": Spec("logit")}
-        small, large = fit_models(pairs, LABEL, base | added, specs).values()
+    pairs = joined.dropna(subset=[*numbers, *manifest.WEATHER_COLUMNS])
+    base = {name: F.col(name) for name in numbers} | one_hot(pairs, {"sex": ["male"]})
+    added = {"temperaturamedia": F.col("temperaturamedia")}
+    added |= one_hot(pairs, fit_levels(pairs, ["clima"]))
+    specs = {"base": Spec("logit", list(base)), "weather": Spec("logit")}
+    small, large = fit_models(pairs, LABEL, base | added, specs).values()
 
     dof = large.df_model - small.df_model
     statistic, p_value = likelihood_ratio(large.log_likelihood, small.log_likelihood, dof)
@@ -79,23 +79,24 @@ def cleaning_effect_on_model(passengers: DataFrame) -> DataFrame:
     """Fit and ranking power of one logit model on the `filled`, `cleaned` and `strict` manifest."""
     cleaning = Cleaning(select_columns(passengers, manifest.ANALYSIS_COLUMNS), RECIPE)
     numbers = [n for n in manifest.NUMERIC_COLUMNS if n != LABEL and n in cleaning.cleaner.fills]
-    variants = {
-        "filled": lambda: cleaning.filled,
-        "cleaned": lambda: cleaning.cleaned,
-        "strict": lambda: cleaning.clipped.distinct(),
-    }
-
-    def assess(variant: str) -> tuple[str, int, float | None, float | None]:
-        rows = variants[variant]()
+
+    def assess(variant: str, rows: DataFrame) -> tuple[str, int, float | None, float | None]:
         # The levels are fixed, so that typos in the filled variant add no terms.
-        indicators = one_hot(rows, {"sex": ["female"], "embarked": ["Q", "S"]})
-        prepared = rows.withColumns(indicators).select(LABEL, *numbers, *indicators)
-        terms = {name: F.col(name) for name in [*numbers, *indicators]}
-        with cached(prepared):
-            fit = fit_models(prepared, LABEL, terms, {variant: Spec("logit")})[variant]
-            area = roc_auc(fit.predict(prepared, terms, "score"), LABEL, "score").first().auc
+        terms = {name: F.col(name) for name in numbers}
+        terms |= one_hot(rows, {"sex": ["female"], "embarked": ["Q", "S"]})
+        fit = fit_models(rows, LABEL, terms, {variant: Spec("logit")})[variant]
+        area = roc_auc(fit.predict(rows, terms, "score"), LABEL, "score").first().auc
         return variant, fit.n, fit.pseudo_r2, area
 
+    def assess_strict() -> tuple[str, int, float | None, float | None]:
+        with cached(cleaning.clipped.distinct()) as rows:
+            return assess("strict", rows)
+
     spark = passengers.sparkSession
-    results = together(spark, *(partial(assess, variant) for variant in variants))
+    results = together(
+        spark,
+        partial(assess, "filled", cleaning.filled),
+        partial(assess, "cleaned", cleaning.cleaned),
+        assess_strict,
+    )
     return small_table(spark, results, "variant string, n bigint, pseudo_r2 double, auc double")

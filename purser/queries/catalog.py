@@ -53,4 +53,6 @@ def all_queries() -> dict[str, Query]:
 def expected_sql(query: Query) -> str | None:
     """The DuckDB SQL for a query's result, or None where SQL cannot state it."""
     module = f"{query.__module__}_sql"
-    return getattr(import_module(module), query.__name__.upper(), None) if find_spec(module) else None
+    if find_spec(module) is None:
+        return None
+    return getattr(import_module(module), query.__name__.upper(), None)

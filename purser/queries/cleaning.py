@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purser.manifest import ANALYSIS_COLUMNS, LABEL, SURVIVAL_COLUMNS
+from purser.manifest import (
+    ANALYSIS_COLUMNS,
+    CATEGORY_COLUMNS,
+    CONTINUOUS_COLUMNS,
+    LABEL,
+    SURVIVAL_COLUMNS,
+)
+from purser.operators.frequencies import value_counts
 from purser.operators.outliers import winsorize
 from purser.plans import export, passengers
 from purser.plans.cleaning import Cleaning, Recipe, count_changes
@@ -88,6 +95,18 @@ def fare_stats_by_sex_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return passengers.class_and_sex_report(rows).select("sex", "pclass", "mean_fare", "std_fare")
 
 
+def describe_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summaries of age and fare when raw, filled, cleaned and clipped, to compare the steps."""
+    cleaning = clean_columns(spark, data_dir, "pclass", *CONTINUOUS_COLUMNS)
+    return cleaning.describe_stages(CONTINUOUS_COLUMNS)
+
+
+def value_counts_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spellings of sex and port that remain after cleaning, to check the correction."""
+    rows = clean_columns(spark, data_dir, "age", *CATEGORY_COLUMNS).cleaned
+    return value_counts(rows, CATEGORY_COLUMNS)
+
+
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows dropped and cells changed by each stage of strict cleaning."""
     return clean_columns(spark, data_dir, *ANALYSIS_COLUMNS).audit()

@@ -12,13 +12,16 @@ from purser.queries.shared_sql import (
     commonest,
     each,
     enriched,
+    ranked_values,
     spellings,
+    summary,
     without_nan,
 )
 
 _STAGES = f"""{cleaning_stages()},
 firsts AS (
-    SELECT * FROM clipped QUALIFY passengerid = min(passengerid) OVER (PARTITION BY {ANALYSIS_LIST}))
+    SELECT * FROM clipped
+    QUALIFY passengerid = min(passengerid) OVER (PARTITION BY {ANALYSIS_LIST}))
 """
 _KNOWN_SEX = "sex IN ('male', 'female')"
 
@@ -76,6 +79,13 @@ SELECT sex, pclass, avg(fare) AS mean_fare, stddev_samp(fare) AS std_fare
 FROM clipped WHERE {_KNOWN_SEX} GROUP BY sex, pclass
 """
 
+DESCRIBE_BY_STAGE = _STAGES + " UNION ALL ".join(
+    f"SELECT '{stage}' AS stage, * FROM ({summary(stage, ['age', 'fare'])})"
+    for stage in ("raw", "filled", "cleaned", "clipped")
+)
+
+VALUE_COUNTS_CLEANED = _STAGES + ranked_values("cleaned", ["sex", "embarked"])
+
 _CHANGED_CELLS = each("(a.{c} IS DISTINCT FROM b.{c})::INTEGER", ANALYSIS, " + ")
 
 CLEANING_AUDIT = _STAGES + " UNION ALL ".join(

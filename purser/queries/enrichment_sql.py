@@ -42,7 +42,8 @@ SELECT passengerid, barco, word AS matched_name, similarity, ship_id, clima
 FROM passengers
 LEFT JOIN {_CLOSEST_SHIPS} ON value = upper(barco)
 LEFT JOIN (
-    SELECT * FROM ship_weather QUALIFY ship_id = min(ship_id) OVER (PARTITION BY upper(nombre_barco))
+    SELECT * FROM ship_weather
+    QUALIFY ship_id = min(ship_id) OVER (PARTITION BY upper(nombre_barco))
 ) ON upper(nombre_barco) = word
 """
 

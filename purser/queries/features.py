@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from purser import manifest
+from purser.functions.columns import column, nan_to_null
 from purser.manifest import KEY, LABEL
 from purser.models import design, metrics, roles, split
 from purser.operators.relational import kind_of, union_labelled
@@ -57,9 +58,13 @@ def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of the complete numeric matrix that the survival models are fitted on."""
     study = load(spark, data_dir, "study_passengers")
-    _, features = choose_roles(study)
-    terms = design.Design.fit(study, features).terms(study)
-    return design.long_matrix(study, KEY, design.add_intercept(terms))
+    return design.long_matrix(study, KEY, _survival_terms(study))
+
+
+def add_intercept(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same matrix with a column per term and the ones first, to hand to another solver."""
+    study = load(spark, data_dir, "study_passengers")
+    return design.wide_matrix(study, KEY, _survival_terms(study))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,6 +73,12 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return split.stratified_split(labels, LABEL, KEY)
 
 
+def predict_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each questionnaire's agency score turned into a yes-or-no forecast of rebooking."""
+    forms = nan_to_null(load(spark, data_dir, "passenger_survey").select(KEY, BOOKING_SCORE))
+    return forms.withColumn("predicted", metrics.predict_class(column(BOOKING_SCORE)))
+
+
 def classification_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy, precision, recall and F1 of the agency's score as a forecast of rebooking."""
     return metrics.classification_metrics(_booking_counts(spark, data_dir)).drop(*metrics.CELLS)
@@ -89,6 +100,11 @@ def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.roc_auc_approx(forms, BOOKING_LABEL, BOOKING_SCORE, ["trip_purpose"])
 
 
+def _survival_terms(study: DataFrame) -> design.Terms:
+    _, features = choose_roles(study)
+    return design.add_intercept(design.Design.fit(study, features).terms(study))
+
+
 def _booking_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     forms = load(spark, data_dir, "passenger_survey")
     return metrics.confusion_counts(forms, BOOKING_LABEL, BOOKING_SCORE)

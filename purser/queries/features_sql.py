@@ -23,7 +23,9 @@ _NUMBER_CELLS = stacked(
     _TERM_SOURCES[:-2],
 )
 _INDICATOR_CELLS = stacked(
-    f"SELECT passengerid, '{{c}}', '{{c}}_' || level, ({{c}} = level)::INT FROM prepared, {_LEVELS}",
+    f"""
+    SELECT passengerid, '{{c}}', '{{c}}_' || level, ({{c}} = level)::INTEGER
+    FROM prepared, {_LEVELS}""",
     _TERM_SOURCES[-2:],
 )
 
@@ -36,6 +38,10 @@ SELECT passengerid, term,
 FROM ({_NUMBER_CELLS} UNION ALL {_INDICATOR_CELLS}) WHERE value IS NOT NULL
 """
 
+PREDICT_CLASS = f"""
+SELECT passengerid, agency_score, (agency_score >= 0.5)::INTEGER AS predicted FROM {QUESTIONNAIRES}
+"""
+
 CLASSIFICATION_METRICS = f"""
 SELECT count(*) AS n, coalesce(avg((actual = predicted)::INTEGER), 0) AS accuracy,
     coalesce(avg(actual) FILTER (predicted = 1), 0) AS "precision",

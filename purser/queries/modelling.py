@@ -59,7 +59,8 @@ def predict_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each manifest passenger's chance of survival, by models saved and loaded again."""
     output = OutputFolder.scratch(spark, "models")
     modelling.train_and_save(load(spark, data_dir, "study_passengers"), output)
-    scored = modelling.load_classifier(output).predict(load(spark, data_dir, "passengers"))
+    classifier = modelling.load_classifier(spark, output.root)
+    scored = classifier.predict(load(spark, data_dir, "passengers"))
     return scored.select(KEY, "logit_prob", "logit_class", "probit_prob", "probit_class")
 
 

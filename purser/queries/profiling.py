@@ -49,7 +49,7 @@ def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def describe_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same summary of the questionnaires' numbers from one scan, with estimated quartiles."""
+    """The same summary of the questionnaires' many numbers, with cheaper, estimated quartiles."""
     numbers = select_by_type(load(spark, data_dir, "passenger_survey").drop(KEY), NUMERIC)
     return profile.describe(numbers, numbers.columns, RANK_ERROR)
 
@@ -80,7 +80,7 @@ def complete_case_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def missing_age_by_group(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of missing ages by outcome, class, sex and port, which shows they are not random."""
+    """The share of missing ages by outcome, class, sex and port, to see if they are random."""
     groups = [LABEL, "pclass", *CATEGORY_COLUMNS]
     return profile.missing_by_group(load(spark, data_dir, "passengers"), "age", groups)
 

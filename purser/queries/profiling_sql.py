@@ -10,7 +10,9 @@ from purser.queries.shared_sql import (
     QUESTIONNAIRES,
     commonest,
     each,
+    ranked_values,
     stacked,
+    summary,
 )
 
 _RAW_COLUMNS = " UNION ALL ".join(
@@ -43,14 +45,7 @@ SELECT table_name, column_name, n_present, n_distinct, n_distinct <= 1 AS is_con
 FROM ({_RAW_COLUMNS})
 """
 
-DESCRIBE_NUMERIC = stacked(
-    f"""
-    SELECT '{{c}}' AS column_name, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS std,
-        min(x) AS min_value, quantile_cont(x, 0.25) AS q1, median(x) AS median,
-        quantile_cont(x, 0.75) AS q3, max(x) AS max_value
-    FROM (SELECT {{c}}::DOUBLE AS x FROM {PASSENGERS})""",
-    NUMBERS,
-)
+DESCRIBE_NUMERIC = summary(PASSENGERS, NUMBERS)
 
 EXACT_QUANTILES = stacked(
     f"""
@@ -83,13 +78,7 @@ MISSING_AGE_BY_GROUP = stacked(
     ["survived", "pclass", "sex", "embarked"],
 )
 
-VALUE_COUNTS = stacked(
-    """
-    SELECT '{c}' AS column_name, {c} AS value, count(*) AS n,
-        row_number() OVER (ORDER BY count(*) DESC, {c}) AS position
-    FROM passengers WHERE {c} IS NOT NULL GROUP BY {c}""",
-    ["sex", "embarked", "barco"],
-)
+VALUE_COUNTS = ranked_values("passengers", ["sex", "embarked", "barco"])
 
 DISTINCT_VALUES = "SELECT DISTINCT barco FROM passengers WHERE barco IS NOT NULL"
 

@@ -59,7 +59,7 @@ def impute_iterative(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_iterative_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How iterative fills settle in the questionnaires, where related answers go missing together."""
+    """How iterative fills settle in the questionnaires, whose answers go missing together."""
     answers = load(spark, data_dir, "passenger_survey")
     return IterativeImputer.fit(answers, QUESTIONNAIRE_NUMBERS).trace(spark)
 
@@ -127,7 +127,7 @@ def outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_and_clip_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fares filled and clipped by estimated quantiles, at one scan for each of the two steps."""
+    """Fares filled and clipped by estimated quantiles, whose ranks are off by at most 0.1%."""
     fares = nan_to_null(_passengers(spark, data_dir, "fare"))
     fares = fares.select(KEY, F.col("fare").alias("raw_fare"), "fare")
     fills = impute.medians(fares, ["fare"], RANK_ERROR)

@@ -1,4 +1,4 @@
-"""Everyday cuts of the manifest: choosing, filtering, retyping and ordering."""
+"""Everyday cuts of the raw tables: choosing, filtering, retyping, grouping and ordering."""
 
 from __future__ import annotations
 
@@ -66,6 +66,30 @@ def group_mean_where(spark: SparkSession, data_dir: str) -> DataFrame:
     return summaries.group_mean_where(passengers, F.col("fare") >= 0, ["pclass"], "fare")
 
 
+def group_range_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean, shortest and longest distance travelled for each trip purpose."""
+    forms = load(spark, data_dir, "passenger_survey")
+    return summaries.group_range_stats(forms, ["trip_purpose"], "distance_km")
+
+
+def group_spread_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mean and spread of spending on board for each trip purpose."""
+    forms = load(spark, data_dir, "passenger_survey")
+    return summaries.group_spread_stats(forms, ["trip_purpose"], "onboard_spend")
+
+
+def outcome_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of passengers who booked again, by comfort rating and seasickness."""
+    forms = load(spark, data_dir, "passenger_survey")
+    return summaries.outcome_rate(forms, ["comfort", "seasick"], "rebooked")
+
+
+def outcome_rate_by_bin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share who booked again in every age group and trip purpose, empty cells included."""
+    forms, bins = load(spark, data_dir, "passenger_survey"), manifest.AGE_GROUPS
+    return summaries.outcome_rate_by_bin(forms, "age", bins, ["trip_purpose"], "rebooked")
+
+
 def sort_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passengers by age group, youngest first rather than by label, then by class and id."""
     grouped = with_age_group(_passengers(spark, data_dir))

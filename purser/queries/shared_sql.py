@@ -93,7 +93,8 @@ def closest(values: str, words: str, cutoff: float) -> str:
     return f"""(
     WITH RECURSIVE pieces(value, word, a, b, matched) AS (
         SELECT value, word, word, value, 0::BIGINT
-        FROM (SELECT DISTINCT * FROM ({values})) v(value), (SELECT DISTINCT * FROM ({words})) w(word)
+        FROM (SELECT DISTINCT * FROM ({values})) v(value),
+            (SELECT DISTINCT * FROM ({words})) w(word)
         WHERE 2::DOUBLE * len([x FOR x IN string_split(value, '') IF contains(word, x)])
             / (length(value) + length(word)) >= {cutoff}
         UNION ALL
@@ -145,6 +146,29 @@ def filled(table: str, learned_from: str) -> str:
     return f"(SELECT * REPLACE ({numbers}, {texts}) FROM {table})"
 
 
+def summary(table: str, names: Iterable[str]) -> str:
+    """Count, mean, spread, extremes and quartiles of each column."""
+    return stacked(
+        f"""
+    SELECT '{{c}}' AS column_name, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS std,
+        min(x) AS min_value, quantile_cont(x, 0.25) AS q1, median(x) AS median,
+        quantile_cont(x, 0.75) AS q3, max(x) AS max_value
+    FROM (SELECT {{c}}::DOUBLE AS x FROM {table})""",
+        names,
+    )
+
+
+def ranked_values(table: str, names: Iterable[str]) -> str:
+    """Every value of each column with its count and its position by frequency."""
+    return stacked(
+        f"""
+    SELECT '{{c}}' AS column_name, {{c}} AS value, count(*) AS n,
+        row_number() OVER (ORDER BY count(*) DESC, {{c}}) AS position
+    FROM {table} WHERE {{c}} IS NOT NULL GROUP BY {{c}}""",
+        names,
+    )
+
+
 def fences(table: str, name: str) -> str:
     """A one-row subquery of a column's quartiles and fences."""
     return f"""(SELECT quantile_cont({name}, 0.25) AS q1, quantile_cont({name}, 0.75) AS q3,

@@ -52,6 +52,15 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Deal a small input out to all cores ahead of work that costs far more than moving it.
+
+    An input with more partitions than there are cores keeps them busy as it is, and is not moved.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df if df.rdd.getNumPartitions() > cores else df.repartition(cores, key)
+
+
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor() as pool:

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructField, StructType
+from pyspark.sql.types import DataType, IntegralType, StructField, StructType
 
 from purser.functions.columns import column, nan_to_null
 from purser.functions.csv_text import inferred_type, parse_value, without_tokens
@@ -38,27 +38,33 @@ def read_csv(
     if unknown:
         inferred = raw.agg(F.array(*(inferred_type(texts[name]) for name in unknown))).first()[0]
         fields |= {n: StructField(n, DataType.fromDDL(t)) for n, t in zip(unknown, inferred)}
-    return raw.select(*(parse_value(texts[n], f.dataType).alias(f.name) for n, f in fields.items()))
+    return raw.select(*(_typed(texts[name], field) for name, field in fields.items()))
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "error", quote_empty: bool = False) -> None:
     """Write a folder of CSV parts that lose nothing. Gaps become empty fields.
 
-    Empty text does too, unless `quote_empty` writes it as `""` to keep it apart from a gap.
+    Empty text does too, unless `quote_empty` writes it as `""` to keep it apart from a gap. In a
+    table of one column both are written as `""`, because readers skip blank lines.
     """
-    empty = '""' if quote_empty else ""
-    nan_to_null(df).write.csv(path, mode=mode, emptyValue=empty, lineSep="\n", **_DIALECT)
+    df = nan_to_null(df)
+    if len(df.columns) == 1:
+        (name,), quote_empty = df.columns, True
+        df = df.withColumn(name, F.coalesce(column(name).cast("string"), F.lit("")))
+    df.write.csv(path, mode=mode, emptyValue='""' if quote_empty else "", lineSep="\n", **_DIALECT)
 
 
 def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read what `write_csv` wrote. Only a bare empty field is null; text such as `NA` stays."""
+    """Read what `write_csv` wrote. Only gaps come back as null; text such as `NA` stays."""
     # Spark reads a bare empty field as its null marker, so one that cannot occur keeps `""` text.
+    marker = uuid.uuid4().hex if len(schema) > 1 else ""
     return spark.read.csv(
-        path,
-        schema,
-        multiLine=True,
-        lineSep="\n",
-        mode="FAILFAST",
-        nullValue=uuid.uuid4().hex,
-        **_DIALECT,
+        path, schema, multiLine=True, lineSep="\n", mode="FAILFAST", nullValue=marker, **_DIALECT
     )
+
+
+def _typed(text: Column, field: StructField) -> Column:
+    if isinstance(field.dataType, IntegralType):
+        # Tools that have no integer with gaps, such as pandas, write 3 as 3.0.
+        text = F.regexp_replace(text, r"\.0*+ *+\z", "")
+    return parse_value(text, field.dataType).alias(field.name)

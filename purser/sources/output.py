@@ -19,6 +19,14 @@ _COMMITTED = "_SUCCESS"
 _MARK_COMMITS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
+def read_document(spark: SparkSession, folder: str, name: str) -> Any:
+    """The plain values that a job saved in its output folder, which is left untouched."""
+    path = f"{folder}/{name}.json"
+    if not storage.is_file(spark, path):
+        raise FileNotFoundError(f"{folder} holds no saved {name}")
+    return json.loads(storage.read_text(spark, path))
+
+
 class OutputFolder:
     """A folder of named results, each of which replaces the same result of an earlier run.
 
@@ -70,7 +78,7 @@ class OutputFolder:
 
     def read_document(self, name: str) -> Any:
         """The values that `write_document` saved."""
-        return json.loads(storage.read_text(self.spark, self.path(f"{name}.json")))
+        return read_document(self.spark, self.root, name)
 
     def has_document(self, name: str) -> bool:
         """Whether such values have been saved."""

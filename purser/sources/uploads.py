@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from purser.functions.columns import column
 from purser.functions.csv_text import parse_value, without_tokens
+from purser.runtime import spread
 
 OK, UNREADABLE, WRONG_SUFFIX = "ok", "unreadable", "wrong_suffix"
 
@@ -34,7 +35,7 @@ _CHUNK_CHARACTERS = 2**20
 _LONGEST_FIELD = 2**31 - 1
 
 
-class _Upload(NamedTuple):
+class _Content(NamedTuple):
     status: str
     header: Sequence[str] = ()
     records: Iterable[list[str]] = ()
@@ -53,8 +54,8 @@ def list_uploads(spark: SparkSession, path: str) -> DataFrame:
 def audit_uploads(uploads: DataFrame, label: str) -> DataFrame:
     """Each file's `status` and, if that is ok, its shape and whether it has the label column."""
 
-    def findings(file_id: int, upload: _Upload) -> Iterator[tuple]:
-        status, header, records = upload
+    def findings(file_id: int, _: str, content: _Content) -> Iterator[tuple]:
+        status, header, records = content
         if status == OK:
             yield file_id, OK, sum(1 for _ in records), len(header), label.lower() in header
         else:
@@ -65,50 +66,51 @@ def audit_uploads(uploads: DataFrame, label: str) -> DataFrame:
 
 
 def parse_uploads(uploads: DataFrame, schema: StructType) -> DataFrame:
-    """One row of `status` ok per record, and one of another status per file that was left out.
+    """One row of `status` ok per record, and one with its `file_name` per file left out.
 
     Headers are matched to `schema` by name, in any case and order. Absent fields, missing tokens
     and fields that are no value of their column's type are null.
     """
     wanted = [name.lower() for name in schema.names]
 
-    def rows(file_id: int, upload: _Upload) -> Iterator[tuple]:
-        status, header, records = upload
-        # Each record is extended by nulls for absent fields, then by the two leading columns.
-        extension = [*[None] * (len(header) + 1), file_id, status]
-        pick = itemgetter(-2, -1, *(header.index(n) if n in header else -3 for n in wanted))
+    def rows(file_id: int, name: str, content: _Content) -> Iterator[tuple]:
+        status, header, records = content
+        # Each record is extended by nulls for absent fields, then by the three leading columns.
+        extension = [*[None] * (len(header) + 1), file_id, status, None if status == OK else name]
+        pick = itemgetter(-3, -2, -1, *(header.index(n) if n in header else -4 for n in wanted))
         return (pick(record + extension) for record in (records if status == OK else [[]]))
 
     texts = StructType().add("file_id", "long")
-    for name in ["status", *schema.names]:
-        texts.add(name, "string")
+    for text in ["status", "file_name", *schema.names]:
+        texts.add(text, "string")
     return _map_files(uploads, rows, texts).withColumns(
         {f.name: parse_value(without_tokens(column(f.name)), f.dataType) for f in schema}
     )
 
 
 def _map_files(
-    uploads: DataFrame, rows_of: Callable[[int, _Upload], Iterator[tuple]], schema: StructType
+    uploads: DataFrame, rows_of: Callable[[int, str, _Content], Iterator[tuple]], schema: StructType
 ) -> DataFrame:
     arrow_schema = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = chain.from_iterable(
-            rows_of(file_id.as_py(), _open(name.as_py(), content.as_py()))
+            rows_of(file_id.as_py(), name.as_py(), _open(name.as_py(), content.as_py()))
             for batch in batches
             for file_id, name, content in zip(*batch.columns)
         )
         while chunk := list(islice(rows, _BATCH_ROWS)):
             yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 
-    return uploads.select("file_id", "file_name", "file_bytes").mapInArrow(run, schema)
+    files = spread(uploads.select("file_id", "file_name", "file_bytes"), "file_id")
+    return files.mapInArrow(run, schema)
 
 
-def _open(name: str, content: bytes) -> _Upload:
+def _open(name: str, content: bytes) -> _Content:
     """Read a file through once as a check, so that a damaged one gives no record at all."""
     name = name.lower()
     if not name.endswith(CSV_SUFFIXES):
-        return _Upload(WRONG_SUFFIX)
+        return _Content(WRONG_SUFFIX)
 
     def text() -> io.TextIOWrapper:
         stream = io.BytesIO(content)
@@ -120,9 +122,9 @@ def _open(name: str, content: bytes) -> _Upload:
         while trial.read(_CHUNK_CHARACTERS):
             pass
     except (OSError, EOFError, zlib.error, UnicodeDecodeError):
-        return _Upload(UNREADABLE)
+        return _Content(UNREADABLE)
 
     csv.field_size_limit(_LONGEST_FIELD)
     records = filter(None, csv.reader(text()))
     header = [field.lower() for field in next(records, [])]
-    return _Upload(OK, header, records) if header else _Upload(UNREADABLE)
+    return _Content(OK, header, records) if header else _Content(UNREADABLE)
