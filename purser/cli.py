@@ -12,7 +12,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from purser import manifest
-from purser.plans import exploration, export, modelling, upsert
+from purser.plans import exploration, export, ingest, modelling, upsert
 from purser.plans.result import JobResult
 from purser.queries.catalog import all_queries
 from purser.session import build_session
@@ -68,6 +68,8 @@ def _parser() -> ArgumentParser:
         command.set_defaults(job=job)
         return command
 
+    add("load-lines", _load_lines, "lines", "output")
+    add("check-lines", _check_lines, "lines", "output")
     clean = add("clean", _clean, "passengers", "weather", "output")
     clean.add_argument("--strict", action="store_true", help="also clip outliers and deduplicate")
     add("clean-lines", _clean_lines, "lines", "weather", "output")
@@ -98,6 +100,18 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _load_lines(spark: SparkSession, options: Namespace) -> JobResult:
+    """Parse raw CSV lines into a typed table and a quarantine."""
+    lines = read_table(spark, options.lines, LINES_SCHEMA)
+    return ingest.load_manifests(lines, OutputFolder(spark, options.output))
+
+
+def _check_lines(spark: SparkSession, options: Namespace) -> JobResult:
+    """List the raw CSV lines that would be rejected, without loading any."""
+    lines = read_table(spark, options.lines, LINES_SCHEMA)
+    return ingest.check_manifests(lines, OutputFolder(spark, options.output))
+
+
 def _clean(spark: SparkSession, options: Namespace) -> JobResult:
     """Clean a manifest, add age groups and weather, and export it as CSV."""
     paths = options.passengers, options.weather, options.output

@@ -55,7 +55,7 @@ def unquote(field: Column) -> Column:
 
 def without_tokens(text: Column) -> Column:
     """The text, or null if it is exactly one of the missing tokens."""
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+    return F.when(F.find_in_set(text, F.lit(",".join(MISSING_TOKENS))) == 0, text)
 
 
 def parse_value(text: Column, data_type: DataType) -> Column:

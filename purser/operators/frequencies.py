@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from purser.functions.columns import column, is_present, observed, type_of
 from purser.operators.ranking import number_rows
-from purser.runtime import small_table
+from purser.operators.skew import bucket_of, heavy_buckets
+from purser.runtime import checkpoint
 
 
 def by_level(
@@ -80,32 +81,13 @@ def distinct_values(df: DataFrame, name: str) -> DataFrame:
 def frequent_values(df: DataFrame, columns: Sequence[str], share: float = 0.002) -> DataFrame:
     """The values that make up at least `share` of their column, with exact counts `n`.
 
-    A first scan keeps a sketch of 2 / share hashes per column, which holds every frequent value.
-    The second counts only those, so the long tail of rare values is never shuffled.
+    A first scan finds the few hash buckets that can hold such a value. The second counts only the
+    values in those, so nearly all of the long tail of rare values is never shuffled.
     """
-    texts = [observed(df, name).cast("string") for name in columns]
-    hashes = df.select(*(F.xxhash64(text).alias(f"hash{i}") for i, text in enumerate(texts)))
-    sketches = hashes.stat.freqItems(hashes.columns, share / 2).first()
-    candidates = small_table(
-        df.sparkSession,
-        [(index, item, True) for index, sketch in enumerate(sketches) for item in sketch],
-        "index int, hash bigint, candidate boolean",
-    )
-
-    stacked = df.select(F.posexplode(F.array(*texts)).alias("index", "value")).dropna()
-    marked = stacked.withColumn("hash", F.xxhash64("value")).join(
-        F.broadcast(candidates), ["index", "hash"], "left"
-    )
-    # All other values of a column pool under null, which completes the column's total.
-    counts = marked.groupBy("index", F.when(F.col("candidate"), F.col("value")).alias("value"))
-    per_column = (
-        counts.agg(F.count("*").alias("n"))
-        .groupBy("index")
-        .agg(F.sum("n").alias("total"), F.collect_list(F.struct("value", "n")).alias("counts"))
-    )
-    name = F.get(F.lit(list(columns)), "index").alias("column_name")
-    return (
-        per_column.select(name, "total", F.inline("counts"))
-        .where(F.col("value").isNotNull() & (F.col("n") / F.col("total") >= share))
-        .drop("total")
-    )
+    texts = F.array(*(observed(df, name).cast("string") for name in columns))
+    stacked = df.select(F.posexplode(texts).alias("index", "value")).dropna()
+    stacked = stacked.withColumn("_bucket", bucket_of([F.col("value")], share))
+    heavy = F.broadcast(checkpoint(heavy_buckets(stacked, share, by=["index"])))
+    counts = stacked.join(heavy, ["index", "_bucket"]).groupBy("index", "value", "_total").count()
+    name, n = F.get(F.lit(list(columns)), "index").alias("column_name"), F.col("count")
+    return counts.where(n / F.col("_total") >= share).select(name, "value", n.alias("n"))

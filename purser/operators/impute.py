@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from purser.functions.columns import all_present, column, computed_once, observed
+from purser.functions.columns import column, observed
 from purser.operators.frequencies import commonest, frequencies
 from purser.operators.joins import Lookup
 from purser.operators.quantiles import group_quantile, quantiles
@@ -37,12 +37,6 @@ def fill_gaps(df: DataFrame, fills: Mapping[str, Any]) -> DataFrame:
     )
 
 
-def assert_complete(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The same rows, checked as they pass: reading a row with a gap in the columns raises."""
-    check = F.assert_true(all_present(df, columns), f"a gap remains in {list(columns)}")
-    return df.withColumn("_check", computed_once(check.isNull())).where("_check").drop("_check")
-
-
 def impute_median(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Fill numeric columns with their medians. They become doubles, as a median may be x.5."""
     doubles = cast_columns(df, dict.fromkeys(columns, "double"))

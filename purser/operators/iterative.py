@@ -23,7 +23,7 @@ from purser.functions.columns import all_present, column, computed_once, observe
 from purser.operators.blocks import combine_partitions
 from purser.operators.moments import products_by_gap_pattern
 from purser.operators.profile import per_column
-from purser.operators.relational import cast_columns
+from purser.operators.relational import cast_columns, checked
 from purser.runtime import small_table
 
 log = logging.getLogger(__name__)
@@ -86,7 +86,10 @@ class IterativeImputer:
         targets = sorted(n_gaps, key=n_gaps.get)
         threshold = tolerance * max(row.magnitude for row in facts)
         rounds, sums, settled = _run_rounds(centred, targets, max_rounds, threshold)
-        log.info("iterative imputation: %d rounds, settled: %s", len(rounds), settled)
+        if settled:
+            log.info("iterative fills settled in %d rounds", len(rounds))
+        else:
+            log.warning("iterative fills had not settled after %d rounds", len(rounds))
 
         history = []
         for round_no, (totals, squares) in enumerate(sums, start=1):
@@ -125,6 +128,13 @@ class IterativeImputer:
         )
 
 
+def impute_iterative(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Fit on a table and fill it, verifying that no gap remains in a column that has any value."""
+    imputer = IterativeImputer.fit(df, columns)
+    filled = imputer.transform(cast_columns(df, dict.fromkeys(columns, "double")))
+    return checked(filled, all_present(filled, imputer.columns), "a gap remains after imputation")
+
+
 def _facts(_: str, value: Column) -> dict[str, Column]:
     value = value.cast("double")
     return {

@@ -11,11 +11,15 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 
 from purser.functions.columns import all_of, column, nan_to_null, require_columns
 from purser.operators.relational import select_columns
-from purser.runtime import checkpoint
+from purser.operators.skew import bucket_of, heavy_buckets
+from purser.runtime import checkpoint, shuffle_partitions
 
 # A lookup table is broadcast only if its measured size is at most this.
 BROADCAST_BYTES = 64 * 2**20
 
+# Parts land on partitions by hash, so they are kept small enough for a few to share one.
+_PARTS_PER_SHARE = 4
+
 _FIELD_BYTES = 16
 _NAME_KEY = "_name_key"
 
@@ -50,24 +54,24 @@ def salted_join(
 ) -> DataFrame:
     """A left or inner shuffle join in which no key of `rows` can overload one task.
 
-    One scan of the keys finds those with more than a partition's fair share of `rows`. Their rows
-    are spread over all partitions, and only their entries of `table` are copied to meet them.
+    One scan of the keys finds the hash buckets with more than a partition's fair share of `rows`.
+    Each is cut into parts according to its size, and only its entries of `table` are copied.
     """
-    ways = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    row_key = F.xxhash64(*(key.try_cast(table.schema[name].dataType) for name, key in on.items()))
-    table_key = F.xxhash64(*map(column, on))
-    keys = rows.select(row_key.alias("key"))
-    hot = keys.stat.freqItems(["key"], max(1 / ways, 1e-4)).first()[0]
+    share = 1 / shuffle_partitions(rows.sparkSession)
+    row_keys = [key.try_cast(table.schema[name].dataType) for name, key in on.items()]
+    rows = rows.withColumn("_bucket", bucket_of(row_keys, share))
+    table = table.withColumn("_bucket", bucket_of([column(name) for name in on], share))
+    n_parts = F.ceil(F.col("_rows") / F.col("_total") / share * _PARTS_PER_SHARE).alias("_parts")
+    heavy = F.broadcast(checkpoint(heavy_buckets(rows, share).select("_bucket", n_parts)))
+
+    def salted(df: DataFrame, salt: Column) -> DataFrame:
+        return df.join(heavy, "_bucket", "left").withColumn("_salt", salt).drop("_bucket", "_parts")
 
+    parts = F.coalesce("_parts", F.lit(1))
     # A retried task reads the same partition again, so this salt is safe to recompute.
-    salt = F.when(row_key.isin(hot), F.spark_partition_id() % ways).otherwise(0)
-    salts = F.sequence(F.lit(0), F.when(table_key.isin(hot), ways - 1).otherwise(0))
-    return _join_on_keys(
-        rows.withColumn("_salt", salt),
-        table.withColumn("_salt", F.explode(salts)),
-        {**on, "_salt": F.col("_salt")},
-        how,
-    ).drop("_salt")
+    rows = salted(rows, F.spark_partition_id() % parts)
+    table = salted(table, F.explode(F.sequence(F.lit(0), parts - 1)))
+    return _join_on_keys(rows, table, {**on, "_salt": F.col("_salt")}, how).drop("_salt")
 
 
 def name_lookup(table: DataFrame, name: str, columns: Sequence[str]) -> Lookup:

@@ -17,6 +17,7 @@ from purser.runtime import small_table, together
 
 # 2**14 registers give distinct counts a standard error of 0.8%.
 _SKETCH_BITS = 14
+_SKETCH_MERGERS = 100
 
 
 def per_column(
@@ -123,12 +124,22 @@ def has_missing(df: DataFrame, columns: Sequence[str]) -> bool:
 def distinct_counts_approx(df: DataFrame) -> DataFrame:
     """The exact `n_present` and an estimated `n_distinct` of each column, from one scan."""
 
-    def measures(_: str, value: Column) -> dict[str, Column]:
-        sketch = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
-        n_present, estimate = F.count(value), F.hll_sketch_estimate(sketch)
-        return {"n_present": n_present, "n_distinct": F.least(estimate, n_present)}
-
-    return per_column(df, df.columns, measures)
+    def sketch(name: str) -> Column:
+        value = observed(df, name)
+        hashes = F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), _SKETCH_BITS)
+        return F.struct(F.lit(name), F.count(value), hashes)
+
+    # Merging in two stages keeps one task from receiving the sketches of every partition.
+    parts = df.withColumn("_part", F.spark_partition_id() % _SKETCH_MERGERS).groupBy("_part")
+    sketches = parts.agg(F.array(*map(sketch, df.columns)).alias("all")).select(F.inline("all"))
+    blanks = [(name, 0, None) for name in df.columns]
+    known = small_table(df.sparkSession, blanks, "column_name string, n bigint, sketch binary")
+    n_present, estimate = F.sum("n"), F.hll_sketch_estimate(F.hll_union_agg("sketch", True))
+    return (
+        known.union(sketches)
+        .groupBy("column_name")
+        .agg(n_present.alias("n_present"), F.least(estimate, n_present).alias("n_distinct"))
+    )
 
 
 def screen_columns(df: DataFrame, max_missing: float = 0.7) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql.types import NumericType
 from purser.functions.columns import (
     all_present,
     column,
+    computed_once,
     is_present,
     observed,
     require_columns,
@@ -79,6 +80,12 @@ def drop_incomplete(df: DataFrame, names: Sequence[str] | None = None) -> DataFr
     return df.where(all_present(df, df.columns if names is None else names))
 
 
+def checked(df: DataFrame, condition: Column, message: str) -> DataFrame:
+    """The same rows, verified as they pass at no extra scan: one that fails raises `message`."""
+    passed = computed_once(F.assert_true(condition, message).isNull())
+    return df.withColumn("_passed", passed).where("_passed").drop("_passed")
+
+
 def update_where(df: DataFrame, condition: Column, name: str, value: Any) -> DataFrame:
     """Overwrite a column, with a constant or an expression, on rows where the condition is true."""
     return df.withColumn(name, F.when(condition, value).otherwise(observed(df, name)))

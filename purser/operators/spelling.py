@@ -18,7 +18,7 @@ from purser.functions.similarity import Vocabulary
 from purser.operators.duplicates import drop_duplicates
 from purser.operators.frequencies import frequencies
 from purser.operators.joins import Lookup, upper_key
-from purser.runtime import together
+from purser.runtime import shuffle_partitions, together
 
 DEFAULT_CUTOFF = 0.7
 
@@ -129,7 +129,7 @@ def _closest_names(values: Lookup, entries: Lookup, cutoff: float) -> DataFrame:
         matches = [(value, *vocabulary.closest(value, cutoff)) for value in block["_value"]]
         return pd.DataFrame(matches, columns=["_value", *_MATCH_FIELDS]).dropna()
 
-    tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = shuffle_partitions(words.sparkSession)
     shards = max(math.ceil(entries.size_bytes / SHARD_BYTES), 1)
     blocks = max(math.ceil(values.size_bytes / SHARD_BYTES), math.ceil(tasks / shards))
     value_tiles = _deal(unlisted, "_value", ("block", blocks), ("shard", shards))

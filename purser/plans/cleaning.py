@@ -24,7 +24,7 @@ from purser.operators.invalid import repair_by_group_mean, valid_means
 from purser.operators.joins import Lookup
 from purser.operators.outliers import Fences, fit_fences, winsorize
 from purser.operators.profile import describe
-from purser.operators.relational import cast_columns, union_labelled
+from purser.operators.relational import cast_columns, checked, union_labelled
 from purser.operators.spelling import (
     DEFAULT_CUTOFF,
     Vocabularies,
@@ -39,10 +39,6 @@ log = logging.getLogger(__name__)
 _LEARNED = "learned"
 
 
-class CleaningError(RuntimeError):
-    """Cleaned rows still hold something that cleaning should have removed."""
-
-
 @dataclass(frozen=True)
 class Recipe:
     """Which rule applies to which column.
@@ -122,13 +118,10 @@ class Cleaner:
         possible = filled.where(~self.is_impossible())
         return self.repair(apply_corrections(possible, corrections, recipe.spelled))
 
-    def verify(self, cleaned: DataFrame) -> None:
-        """Raise `CleaningError` if a gap or a row that should have been dropped remains."""
-        n_gaps, n_impossible = cleaned.agg(
-            F.count_if(~all_present(cleaned, self.fills)), F.count_if(self.is_impossible())
-        ).first()
-        if n_gaps or n_impossible:
-            raise CleaningError(f"{n_gaps} rows have gaps and {n_impossible} impossible values")
+    def verified(self, cleaned: DataFrame) -> DataFrame:
+        """Cleaned rows that fail whatever reads them if a gap or an impossible value remains."""
+        sound = all_present(cleaned, self.fills) & ~self.is_impossible()
+        return checked(cleaned, sound, "a gap or an impossible value remains after cleaning")
 
     def save(self, output: OutputFolder) -> None:
         """Keep the learned values under `learned/`. The fills come last and complete the save."""

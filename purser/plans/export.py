@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -12,18 +12,28 @@ from purser import manifest
 from purser.functions.columns import column, nan_to_null
 from purser.manifest import ANALYSIS_COLUMNS, KEY, SHIP
 from purser.operators.duplicates import duplicate_count
-from purser.operators.profile import complete_case_loss, missing_percent
+from purser.operators.joins import Lookup
 from purser.operators.relational import drop_columns, filter_equals, select_columns, select_existing
 from purser.operators.spelling import correct_typos
-from purser.plans import passengers as passenger_steps
-from purser.plans.cleaning import Cleaning
+from purser.plans.cleaning import Cleaner, Cleaning
 from purser.plans.ingest import load_manifests
+from purser.plans.passengers import (
+    RECIPE,
+    age_group_report,
+    class_and_sex_report,
+    enrich,
+    gap_report,
+    weather_lookup,
+)
 from purser.plans.result import JobResult, finish
 from purser.runtime import cached, together
 from purser.sources.csv_lines import LINES_SCHEMA
 from purser.sources.output import OutputFolder
 from purser.sources.tables import read_table
 
+# Writes cleaned rows as the export, and returns the saved table and its shape.
+_Export = Callable[[DataFrame], tuple[DataFrame, dict[str, int]]]
+
 
 def run_export(
     spark: SparkSession,
@@ -67,69 +77,31 @@ def export_manifest(
     and fare statistics use a clipped copy. With `strict`, rows are clipped and deduplicated before
     anything else sees them; that also merges different people who agree in every analysis column.
     """
-    spark = passengers.sparkSession
     passengers = select_existing(passengers, [KEY, *ANALYSIS_COLUMNS, SHIP])
-    cleaning, ships, gap_reports, completeness = together(
-        spark,
-        lambda: Cleaning(passengers, passenger_steps.RECIPE),
-        lambda: passenger_steps.weather_lookup(weather),
-        lambda: output.write_reports({"missing": missing_percent(passengers, ANALYSIS_COLUMNS)}),
-        lambda: complete_case_loss(passengers, ANALYSIS_COLUMNS).first(),
+    cleaning, ships, gaps = together(
+        output.spark,
+        lambda: Cleaning(passengers, RECIPE),
+        lambda: weather_lookup(weather),
+        lambda: output.write_reports({"missing": gap_report(passengers)}),
     )
-
-    def export(rows: DataFrame) -> tuple[DataFrame, int]:
-        cleaning.cleaner.verify(rows)
-        final = select_columns(passenger_steps.enrich(rows, ships), manifest.EXPORT_COLUMNS)
-        written = Observation()
-        saved = output.write_csv("export", final.observe(written, F.count("*").alias("rows")))
-        return saved, written.get["rows"]
-
-    def by_age(rows: DataFrame) -> dict[str, DataFrame]:
-        return output.write_reports({"age_groups": passenger_steps.age_group_report(rows)})
-
-    def by_class(rows: DataFrame) -> dict[str, DataFrame]:
-        return output.write_reports({"class_and_sex": passenger_steps.class_and_sex_report(rows)})
-
-    if strict:
-        with cached(cleaning.deduplicated(KEY)) as rows:
-            duplicates = rows.agg(F.sum(F.col("n_copies") - 1)).first()[0] or 0
-            (saved, n_rows), age_reports, class_reports = together(
-                spark, *(partial(step, rows) for step in (export, by_age, by_class))
-            )
-    else:
-        rows = cleaning.cleaned
-
-        def study_clipped_copy() -> list:
-            clipped = cleaning.clipped
-            repeats = duplicate_count(clipped, ANALYSIS_COLUMNS)
-            return together(spark, partial(by_class, clipped), lambda: repeats.first().n_duplicates)
-
-        (saved, n_rows), age_reports, (class_reports, duplicates) = together(
-            spark, partial(export, rows), partial(by_age, rows), study_clipped_copy
-        )
-
-    summary = {
-        "before_filling": completeness.asDict(),
+    flow = _strict_flow if strict else _normal_flow
+    result = flow(cleaning, partial(_write_export, cleaning.cleaner, ships, output), output)
+    learned = {
         "fills": cleaning.cleaner.fills,
         "fences": {name: fences._asdict() for name, fences in cleaning.fences.items()},
-        "duplicates_dropped" if strict else "duplicates_kept": duplicates,
-        "exported_rows": n_rows,
-        "exported_columns": len(saved.columns),
     }
-    return finish(output, saved, summary, {**gap_reports, **class_reports, **age_reports})
+    return finish(output, result.table, {**learned, **result.summary}, {**gaps, **result.reports})
 
 
 def save_cleaned(passengers: DataFrame, output: OutputFolder) -> JobResult:
     """Keep the cleaned manifest, ids included, in `passengers/` and its values in `learned/`."""
-    rows = select_columns(passengers, [KEY, *ANALYSIS_COLUMNS, SHIP])
-    cleaning = Cleaning(rows, passenger_steps.RECIPE)
+    cleaning = Cleaning(select_columns(passengers, [KEY, *ANALYSIS_COLUMNS, SHIP]), RECIPE)
     saved, _ = together(
-        rows.sparkSession,
-        lambda: output.write_table("passengers", cleaning.cleaned),
+        output.spark,
+        lambda: output.write_table("passengers", cleaning.cleaner.verified(cleaning.cleaned)),
         lambda: cleaning.cleaner.save(output),
     )
-    n_rows, _ = together(rows.sparkSession, saved.count, partial(cleaning.cleaner.verify, saved))
-    return finish(output, saved, {"fills": cleaning.cleaner.fills, "saved_rows": n_rows})
+    return finish(output, saved, {"fills": cleaning.cleaner.fills, "saved_rows": saved.count()})
 
 
 def split_by_sex(
@@ -144,6 +116,50 @@ def split_by_sex(
     writes = [
         partial(output.write_table, sex, filter_equals(rows, "sex", sex)) for sex in manifest.SEXES
     ]
-    men, women, sizes = together(rows.sparkSession, *writes, rows.groupBy(subset).count().collect)
+    men, women, sizes = together(output.spark, *writes, rows.groupBy(subset).count().collect)
     summary = dict.fromkeys([*manifest.SEXES, "left_out"], 0) | dict(sizes)
     return finish(output, men.union(women), summary)
+
+
+def _normal_flow(cleaning: Cleaning, export: _Export, output: OutputFolder) -> JobResult:
+    def study_clipped_copy() -> list:
+        clipped = cleaning.clipped
+        return together(
+            output.spark,
+            lambda: _write_survival_reports(output, cleaning.cleaned, clipped),
+            lambda: duplicate_count(clipped, ANALYSIS_COLUMNS).first().n_duplicates,
+        )
+
+    (saved, shape), (reports, duplicates) = together(
+        output.spark, partial(export, cleaning.cleaned), study_clipped_copy
+    )
+    return JobResult(saved, {"duplicates_kept": duplicates, **shape}, reports)
+
+
+def _strict_flow(cleaning: Cleaning, export: _Export, output: OutputFolder) -> JobResult:
+    with cached(cleaning.deduplicated(KEY)) as rows:
+        duplicates = rows.agg(F.sum(F.col("n_copies") - 1)).first()[0] or 0
+        (saved, shape), reports = together(
+            output.spark, lambda: export(rows), lambda: _write_survival_reports(output, rows, rows)
+        )
+    return JobResult(saved, {"duplicates_dropped": duplicates, **shape}, reports)
+
+
+def _write_export(
+    cleaner: Cleaner, ships: Lookup, output: OutputFolder, rows: DataFrame
+) -> tuple[DataFrame, dict[str, int]]:
+    final = select_columns(enrich(cleaner.verified(rows), ships), manifest.EXPORT_COLUMNS)
+    written = Observation()
+    saved = output.write_csv("export", final.observe(written, F.count("*").alias("exported_rows")))
+    return saved, {**written.get, "exported_columns": len(saved.columns)}
+
+
+def _write_survival_reports(
+    output: OutputFolder, exported: DataFrame, clipped: DataFrame
+) -> dict[str, DataFrame]:
+    return output.write_reports(
+        {
+            "class_and_sex": class_and_sex_report(clipped).sortWithinPartitions("pclass", "sex"),
+            "age_groups": age_group_report(exported).sortWithinPartitions("agegroup_no", "pclass"),
+        }
+    )

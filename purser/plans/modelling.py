@@ -15,7 +15,7 @@ from purser.models.design import Design
 from purser.models.fit import coefficient_table, fit_statistics
 from purser.models.regression import fit_models
 from purser.models.split import stratified_split
-from purser.operators.impute import impute_median
+from purser.operators.impute import fill_gaps, medians
 from purser.operators.relational import select_columns
 from purser.plans.ingest import load_uploads
 from purser.plans.passengers import with_family, with_name_parts
@@ -80,7 +80,8 @@ def compare_models_on_uploads(files: DataFrame, output: OutputFolder) -> JobResu
 
 def with_derived_features(passengers: DataFrame) -> DataFrame:
     """Add the derived features, counting the family after its gaps are filled."""
-    return with_name_parts(with_family(impute_median(passengers, ["sibsp", "parch"])))
+    typical = medians(roles.labelled_rows(passengers, manifest.LABEL), ["sibsp", "parch"])
+    return with_name_parts(with_family(fill_gaps(passengers, typical)))
 
 
 def choose_roles(table: DataFrame) -> tuple[str, list[str]]:
@@ -139,7 +140,9 @@ def compare_models(
         "unlabelled_rows": n_rows - n_labelled,
         "problems": {model: fit.problems for model, fit in classifier.fits.items()},
     }
-    return finish(output, comparison, summary, output.write_reports(reports))
+    # A report has at most one row per model and term, so each makes a single file.
+    saved = output.write_reports({name: report.coalesce(1) for name, report in reports.items()})
+    return finish(output, comparison, summary, saved)
 
 
 def evaluate(classifier: Classifier, held_out: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from purser import manifest
 from purser.functions import people
+from purser.functions.columns import all_present
 from purser.functions.numeric import percentage
 from purser.manifest import AGE_GROUPS, LABEL, SURVIVAL_COLUMNS
 from purser.operators.joins import Lookup, lookup_join, name_lookup
-from purser.operators.ranking import number_rows
+from purser.operators.profile import missing_percent
 from purser.operators.relational import filter_equals
 from purser.operators.summaries import outcome_rate_by_bin, rate, statistics, summarise
 from purser.plans.cleaning import Recipe
@@ -68,11 +69,17 @@ def class_and_sex_report(rows: DataFrame) -> DataFrame:
 
 
 def age_group_report(rows: DataFrame) -> DataFrame:
-    """Survival in every age group and class, with a `position` that puts the youngest first."""
+    """Survival in every age group and class, empty cells included."""
     grid = outcome_rate_by_bin(rows, "age", AGE_GROUPS, ["pclass"], LABEL, SURVIVAL_COLUMNS)
-    numbered = number_rows(grid, [F.col("bin_no"), F.col("pclass")], {"position": []}, start=1)
-    position = F.col("position").cast("int")
-    return numbered.select(F.col("bin").alias("agegroup"), "pclass", position, *SURVIVAL_COLUMNS)
+    named = grid.withColumnsRenamed({"bin": "agegroup", "bin_no": "agegroup_no"})
+    return named.select("agegroup_no", "agegroup", "pclass", *SURVIVAL_COLUMNS)
+
+
+def gap_report(rows: DataFrame) -> DataFrame:
+    """The gaps of each analysis column; `any_column` is the cost of dropping incomplete rows."""
+    complete = F.when(all_present(rows, manifest.ANALYSIS_COLUMNS), True)
+    marked = rows.withColumn("any_column", complete)
+    return missing_percent(marked, [*manifest.ANALYSIS_COLUMNS, "any_column"])
 
 
 def weather_report(passengers: DataFrame, weather: DataFrame) -> DataFrame:

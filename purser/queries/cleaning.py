@@ -14,6 +14,7 @@ from purser.manifest import (
 )
 from purser.operators.frequencies import value_counts
 from purser.operators.outliers import winsorize
+from purser.operators.ranking import number_rows
 from purser.plans import export, passengers
 from purser.plans.cleaning import Cleaning, Recipe, count_changes
 from purser.runtime import scratch_folder
@@ -79,7 +80,9 @@ def survival_by_class_sex(spark: SparkSession, data_dir: str) -> DataFrame:
 def survival_by_agegroup_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival by age group and class after cleaning, youngest first, with empty cells shown."""
     rows = clean_columns(spark, data_dir, LABEL, "pclass", "age").cleaned
-    return passengers.age_group_report(rows)
+    order = [F.col("agegroup_no"), F.col("pclass")]
+    report = number_rows(passengers.age_group_report(rows), order, {"position": []}, start=1)
+    return report.select("agegroup", "pclass", F.col("position").cast("int"), *SURVIVAL_COLUMNS)
 
 
 def age_stats_by_sex_class(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,8 +23,7 @@ def read_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest lines that do not parse, with the reason, so they can be fixed and resent."""
     lines = load(spark, data_dir, "manifest_lines")
-    loaded = ingest.load_manifests(lines, OutputFolder.scratch(spark, "manifests"))
-    return loaded.reports["quarantine"]
+    return ingest.check_manifests(lines, OutputFolder.scratch(spark, "manifests")).table
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:

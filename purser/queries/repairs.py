@@ -15,9 +15,8 @@ from purser.manifest import (
     NUMERIC_COLUMNS,
     SHIP,
 )
-from purser.operators import duplicates, impute, invalid, outliers, relational, spelling
+from purser.operators import duplicates, impute, invalid, iterative, outliers, relational, spelling
 from purser.operators.frequencies import frequencies
-from purser.operators.iterative import IterativeImputer
 from purser.plans import studies
 from purser.queries.profiling import RANK_ERROR
 from purser.sources.tables import load
@@ -54,14 +53,13 @@ def impute_group_median(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_iterative(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest's numbers with gaps filled by regressing the columns on each other."""
     numbers = _passengers(spark, data_dir, *NUMERIC_COLUMNS)
-    imputer = IterativeImputer.fit(numbers, NUMERIC_COLUMNS)
-    return impute.assert_complete(imputer.transform(numbers), imputer.columns)
+    return iterative.impute_iterative(numbers, NUMERIC_COLUMNS)
 
 
 def impute_iterative_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     """How iterative fills settle in the questionnaires, whose answers go missing together."""
     answers = load(spark, data_dir, "passenger_survey")
-    return IterativeImputer.fit(answers, QUESTIONNAIRE_NUMBERS).trace(spark)
+    return iterative.IterativeImputer.fit(answers, QUESTIONNAIRE_NUMBERS).trace(spark)
 
 
 def compare_imputations(spark: SparkSession, data_dir: str) -> DataFrame:

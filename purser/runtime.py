@@ -52,13 +52,18 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """How many tasks the session gives to the far side of a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Deal a small input out to all cores ahead of work that costs far more than moving it.
 
-    An input with more partitions than there are cores keeps them busy as it is, and is not moved.
+    An input that already has a partition for every core is not moved.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() > cores else df.repartition(cores, key)
+    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores, key)
 
 
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

@@ -17,8 +17,12 @@ STATE_STORE_SETTINGS = {
 
 
 def build_session(name: str = "purser", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session; whatever `settings` or `spark-submit` specify wins over the defaults."""
-    spark = SparkSession.builder.appName(name).config(map=dict(settings or {})).getOrCreate()
+    """Start a session that serves no web page and keeps stream state in RocksDB.
+
+    `settings` override both choices, and a state store named by `spark-submit` is left in place.
+    """
+    chosen = {"spark.ui.enabled": "false", **(settings or {})}
+    spark = SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
     for key, value in STATE_STORE_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -64,7 +64,8 @@ def clean_and_enrich(
 
     def clean(batch: DataFrame, number: int) -> None:
         with cached(batch):
-            table.write(enrich(cleaner.clean(batch), ships).select(*table.schema.names), number)
+            rows = enrich(cleaner.verified(cleaner.clean(batch)), ships)
+            table.write(rows.select(*table.schema.names), number)
 
     messages = first_arrivals(feed.select("msg_id", *ANALYSIS_COLUMNS, SHIP), ["msg_id"])
     return RunningJob(sink.each_batch(messages, clean), table.read_all)

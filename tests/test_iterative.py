@@ -1,10 +1,8 @@
 import numpy as np
 import pytest
-from pyspark.errors import PySparkException
 
 from purser.manifest import NUMERIC_COLUMNS
 from purser.operators import iterative
-from purser.operators.impute import assert_complete
 from purser.operators.iterative import IterativeImputer
 from purser.queries import repairs
 from tests.brute_force import impute_iteratively
@@ -90,6 +88,8 @@ def test_a_filter_on_the_fills_does_not_blow_up_the_plan(spark, data_dir):
     assert filled.count() == 0
 
 
-def test_a_remaining_gap_fails_the_read(spark):
-    with pytest.raises(PySparkException, match="a gap remains"):
-        assert_complete(table(spark, "x double", 1.0, NAN), ["x"]).collect()
+def test_a_column_without_any_value_stays_null(spark):
+    df = table(spark, "x int, empty int", (1, None), (None, None))
+    filled = iterative.impute_iterative(df, df.columns)
+    assert filled.dtypes == [("x", "double"), ("empty", "double")]
+    assert_rows(filled, [(1, None), (1, None)])

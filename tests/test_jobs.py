@@ -6,12 +6,13 @@ from pathlib import Path
 
 import pandas as pd
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from purser import cli
 from purser.manifest import ANALYSIS_COLUMNS, EXPORT_COLUMNS
 from purser.plans import export, ingest, modelling, upsert
-from purser.plans.cleaning import Cleaner, Cleaning, CleaningError, Recipe
+from purser.plans.cleaning import Cleaner, Cleaning, Recipe
 from purser.plans.passengers import RECIPE
 from purser.queries import analysis, cleaning_sql, loading_sql
 from purser.queries.shared_sql import cleaning_stages, fences
@@ -47,12 +48,13 @@ def test_export_reports_and_recovers_from_a_stop(spark, awkward_dir, output):
     assert json.loads(Path(output.path("summary.json")).read_text()) == summary
 
     raw = read_pandas(awkward_dir, "passengers")[list(ANALYSIS_COLUMNS)]
-    assert summary["before_filling"]["n_complete"] == len(raw.dropna())
-    assert_rows(result.reports["missing"], zip(raw, raw.isna().sum(), raw.isna().mean() * 100))
+    gaps = raw.isna().assign(any_column=raw.isna().any(axis=1))
+    assert_rows(result.reports["missing"], zip(gaps, gaps.sum(), gaps.mean() * 100))
     rows_in, rows_out, _ = audit_of(awkward_dir).loc["duplicates"]
     assert summary["duplicates_kept"] == rows_in - rows_out
+    by_age = f"SELECT * EXCLUDE (position) FROM ({cleaning_sql.SURVIVAL_BY_AGEGROUP_CLASS})"
     for report, sql in [
-        ("age_groups", cleaning_sql.SURVIVAL_BY_AGEGROUP_CLASS),
+        ("age_groups", by_age),
         ("class_and_sex", cleaning_sql.SURVIVAL_BY_CLASS_SEX),
         ("class_and_sex", cleaning_sql.AGE_STATS_BY_SEX_CLASS),
         ("class_and_sex", cleaning_sql.FARE_STATS_BY_SEX_CLASS),
@@ -97,8 +99,8 @@ def test_saved_values_clean_new_rows(spark, data_dir, output):
 def test_verification_catches_gaps_and_impossible_values(spark):
     cleaner = Cleaner(Recipe(fill_median=["x"], drop_negative=["x"]), {"x": 1.0}, {})
     for bad in (None, -1.0):
-        with pytest.raises(CleaningError):
-            cleaner.verify(table(spark, "x double", 2.0, bad))
+        with pytest.raises(PySparkException, match="remains after cleaning"):
+            cleaner.verified(table(spark, "x double", 2.0, bad)).count()
 
 
 def test_groups_are_spelled_right_before_their_means_are_taken(spark):

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -33,7 +35,9 @@ def test_a_small_lookup_is_broadcast(spark):
 def test_a_large_lookup_is_shuffled_with_the_same_result(spark, nothing_fits_a_broadcast):
     joined = joined_names(spark)
     assert_rows(joined, JOINED_NAMES)
-    assert "Broadcast" not in physical_plan(joined)
+    plan = physical_plan(joined)
+    assert "SortMergeJoin" in plan
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", plan)) == {"_bucket"}
 
 
 def test_the_size_of_a_lookup_includes_its_text(spark):
@@ -61,7 +65,7 @@ def test_a_hot_key_is_spread_over_tasks(spark, nothing_fits_a_broadcast, hot_key
     ],
     ids=["strict export", "group median"],
 )
-def test_whole_jobs_work_without_broadcasts(
+def test_whole_jobs_work_when_lookups_are_too_large_to_broadcast(
     spark, awkward_dir, nothing_fits_a_broadcast, query, sql
 ):
     assert_matches_sql(query(spark, awkward_dir), awkward_dir, sql)

@@ -155,7 +155,7 @@ def test_estimated_summary(spark, any_dir):
 def test_estimated_distinct_counts(spark, any_dir):
     passengers = read_pandas(any_dir, "passengers")
     rows = profiling.distinct_counts_approx(spark, any_dir).collect()
-    assert [row.column_name for row in rows] == list(passengers)
+    assert sorted(row.column_name for row in rows) == sorted(passengers)
     for name, n_present, n_distinct in rows:
         exact = passengers[name].nunique()
         assert n_distinct <= n_present == passengers[name].count()
