@@ -18,7 +18,7 @@ from purser.queries.catalog import all_queries
 from purser.session import build_session
 from purser.sources.csv_lines import LINES_SCHEMA
 from purser.sources.output import OutputFolder
-from purser.sources.tables import read_stream, read_table
+from purser.sources.tables import read_lines, read_stream, read_table
 from purser.streaming import records, reports
 from purser.streaming.sinks import RunningJob, Sink
 
@@ -27,7 +27,7 @@ Job = Callable[[SparkSession, Namespace], JobResult | RunningJob | DataFrame]
 _LOCATIONS = {
     "passengers": "the passenger manifest",
     "weather": "the table of sailings and their weather",
-    "lines": "a Parquet table of raw CSV lines",
+    "lines": "a Parquet table of raw CSV lines or, for batch jobs, files such as 'in/*.csv'",
     "feed": "Parquet files of new and corrected passenger records",
     "table": "the input table",
     "uploads": "a folder of .csv, .csv.gz and .gz files",
@@ -81,6 +81,7 @@ def _parser() -> ArgumentParser:
     model = add("model", _model, "table", "output")
     model.add_argument("--key", help="a column that is unique, which makes the split cheaper")
     model.add_argument("--derive", action="store_true", help="add family size and title first")
+    model.add_argument("--categorical", nargs="+", default=[], help="numbers to encode as levels")
     add("model-uploads", _model_uploads, "uploads", "output")
     add("score", _score, "model", "table", "output")
 
@@ -102,13 +103,13 @@ def _parser() -> ArgumentParser:
 
 def _load_lines(spark: SparkSession, options: Namespace) -> JobResult:
     """Parse raw CSV lines into a typed table and a quarantine."""
-    lines = read_table(spark, options.lines, LINES_SCHEMA)
+    lines = read_lines(spark, options.lines)
     return ingest.load_manifests(lines, OutputFolder(spark, options.output))
 
 
 def _check_lines(spark: SparkSession, options: Namespace) -> JobResult:
     """List the raw CSV lines that would be rejected, without loading any."""
-    lines = read_table(spark, options.lines, LINES_SCHEMA)
+    lines = read_lines(spark, options.lines)
     return ingest.check_manifests(lines, OutputFolder(spark, options.output))
 
 
@@ -149,7 +150,7 @@ def _explore(spark: SparkSession, options: Namespace) -> JobResult:
 def _model(spark: SparkSession, options: Namespace) -> JobResult:
     """Fit, evaluate and save logit and probit models of a table's binary label."""
     paths = options.table, options.output
-    return modelling.run_comparison(spark, *paths, key=options.key, derive=options.derive)
+    return modelling.run_comparison(spark, *paths, options.key, options.derive, options.categorical)
 
 
 def _model_uploads(spark: SparkSession, options: Namespace) -> JobResult:

@@ -3,8 +3,7 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,12 +57,18 @@ def all_present(df: DataFrame, names: Iterable[str]) -> Column:
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conjunction of the conditions; true if there are none."""
-    return reduce(operator.and_, conditions, F.lit(True))
+    return fold(operator.and_, [F.lit(True), *conditions])
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """The disjunction of the conditions; false if there are none."""
-    return reduce(operator.or_, conditions, F.lit(False))
+    return fold(operator.or_, [F.lit(False), *conditions])
+
+
+def fold(combine: Callable[[Column, Column], Column], parts: Sequence[Column]) -> Column:
+    """Combine in halves, so that the expression stays shallow even over thousands of columns."""
+    half = len(parts) // 2
+    return combine(fold(combine, parts[:half]), fold(combine, parts[half:])) if half else parts[0]
 
 
 def nan_to_null(df: DataFrame) -> DataFrame:

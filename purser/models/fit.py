@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import math
+import operator
 from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purser.functions.columns import column, computed_once
+from purser.functions.columns import column, computed_once, fold
 from purser.functions.tails import chi_square_p_value, normal_p_value
 from purser.models.design import INTERCEPT, Terms
 from purser.models.links import LINKS
@@ -68,11 +69,8 @@ class Fit:
     def predict(self, df: DataFrame, terms: Terms, name: str) -> DataFrame:
         """Add the probability of outcome 1 as column `name`."""
         parts = [terms[term] * b for term, b in self.estimates.items() if term != INTERCEPT]
-        parts.append(F.lit(self.estimates[INTERCEPT]))
-        # Adding in pairs keeps the expression shallow for models with hundreds of terms.
-        while len(parts) > 1:
-            parts = [*parts[2:], parts[0] + parts[1]]
-        linear = df.withColumn(name, computed_once(parts[0]))
+        predictor = fold(operator.add, [F.lit(self.estimates[INTERCEPT]), *parts])
+        linear = df.withColumn(name, computed_once(predictor))
         return linear.withColumn(name, LINKS[self.link].probability(column(name)))
 
 

@@ -50,9 +50,11 @@ def stratified_split(
 
     strata = strata or _strata(rows, label) or [None]
     draws = [F.when(observed(df, label).eqNullSafe(stratum), draw) for stratum in strata]
-    cutoffs = order_statistics(
-        rows, draws, lambda sizes: ([n - 1] if n else [] for n in quotas(sizes, test_share))
-    )
+
+    def last_held_out(sizes: list[int]) -> list[list[int]]:
+        return [[quota - 1] if quota else [] for quota in quotas(sizes, test_share)]
+
+    cutoffs = order_statistics(rows, draws, [test_share], last_held_out)
     held_out = any_of(
         own <= cutoff for own, found in zip(draws, cutoffs) for cutoff in found.values.values()
     )

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from purser.functions.columns import column, observed, require_columns
-from purser.runtime import shuffle_partitions
+from purser.runtime import across_cores
 
 # `number_copies` writes out the copies of one row in runs of at most this many.
 COPIES_PER_RUN = 100_000
@@ -51,8 +51,7 @@ def number_copies(df: DataFrame, name: str = "copy_no") -> DataFrame:
     starts = F.sequence(F.lit(0), last, F.lit(COPIES_PER_RUN))
     short = copies.where(last < COPIES_PER_RUN).withColumn("_start", F.lit(0))
     long = copies.where(last >= COPIES_PER_RUN).withColumn("_start", F.explode(starts))
-    tasks = shuffle_partitions(df.sparkSession)
-    runs = short.union(long.repartition(tasks, *map(column, long.columns)))
+    runs = short.union(across_cores(long, *map(column, long.columns)))
 
     numbers = F.sequence("_start", F.least(F.col("_start") + (COPIES_PER_RUN - 1), last))
     return runs.select(*map(column, df.columns), F.explode(numbers).alias(name))

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 from itertools import count
@@ -20,11 +21,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purser.functions.columns import all_present, column, computed_once, observed
-from purser.operators.blocks import combine_partitions
+from purser.functions.ridge import bayesian_ridge
+from purser.operators.blocks import combine_partitions, packed
 from purser.operators.moments import products_by_gap_pattern
 from purser.operators.profile import per_column
 from purser.operators.relational import cast_columns, checked
-from purser.runtime import small_table
+from purser.runtime import cached, small_table
 
 log = logging.getLogger(__name__)
 
@@ -32,10 +34,6 @@ log = logging.getLogger(__name__)
 MAX_PATTERN_COLUMNS = 24
 MAX_PATTERNS = 4096
 
-# Shape and rate of the Gamma priors on the noise and weight precisions.
-_PRIOR = 1e-6
-_EVIDENCE_UPDATES = 10_000
-
 
 class Step(NamedTuple):
     """One regression. Position 0 is the constant; the columns follow, centred on their means."""
@@ -149,21 +147,27 @@ def _run_rounds(
 ) -> tuple[list[list[Step]], np.ndarray, bool]:
     """The rounds up to the first that settles, the sums of their fills, and whether one settled."""
     tabulated = _has_few_patterns(centred, len(targets))
-    products_after = _tabulate_products(centred) if tabulated else partial(_scan_products, centred)
-
-    rounds: list[list[Step]] = []
-    while True:
-        rounds.append([])
-        for target in targets:
-            rounds[-1].append(_regress(products_after(_flat(rounds), target), target))
-        last = len(rounds) >= max_rounds
-        # Tabulated rounds cost no scan, so all of them are run first and measured together.
-        if last or not tabulated:
-            changes, sums = _measure(centred, rounds)
-            calm = np.flatnonzero(changes < threshold)
-            if calm.size or last:
-                kept = calm[0] + 1 if calm.size else len(rounds)
-                return rounds[:kept], sums[:kept], bool(calm.size)
+    with ExitStack() as stack:
+        if tabulated:
+            products_after = _tabulate_products(centred)
+        else:
+            blocks = stack.enter_context(cached(packed(centred)))
+            products_after = partial(_scan_products, blocks, len(centred.columns) + 1)
+
+        rounds: list[list[Step]] = []
+        while True:
+            rounds.append([])
+            for target in targets:
+                weights = bayesian_ridge(products_after(_flat(rounds), target), target)
+                rounds[-1].append(Step(target, weights))
+            last = len(rounds) >= max_rounds
+            # Tabulated rounds cost no scan, so all of them are run first and measured together.
+            if last or not tabulated:
+                changes, sums = _measure(centred, rounds)
+                calm = np.flatnonzero(changes < threshold)
+                if calm.size or last:
+                    kept = calm[0] + 1 if calm.size else len(rounds)
+                    return rounds[:kept], sums[:kept], bool(calm.size)
 
 
 def _has_few_patterns(centred: DataFrame, n_incomplete: int) -> bool:
@@ -190,19 +194,19 @@ def _tabulate_products(centred: DataFrame) -> Callable[[list[Step], int], np.nda
     return products_after
 
 
-def _scan_products(centred: DataFrame, steps: list[Step], target: int) -> np.ndarray:
+def _scan_products(blocks: DataFrame, width: int, steps: list[Step], target: int) -> np.ndarray:
     """Cross-products of the values after `steps`, over the rows where `target` is observed."""
-    shape = (len(centred.columns) + 1,) * 2
+    shape = (width, width)
 
-    def summarise(blocks: Iterator[np.ndarray]) -> np.ndarray:
+    def summarise(partition: Iterator[np.ndarray]) -> np.ndarray:
         products = np.zeros(shape)
-        for block in blocks:
+        for block in partition:
             values, gaps = _start(block[~np.isnan(block[:, target - 1])])
             _replay(values, gaps, steps)
             products += values.T @ values
         return products
 
-    return combine_partitions(centred, summarise, shape).sums
+    return combine_partitions(blocks, summarise, shape).sums
 
 
 def _measure(centred: DataFrame, rounds: list[list[Step]]) -> tuple[np.ndarray, np.ndarray]:
@@ -242,38 +246,3 @@ def _replay(values: np.ndarray, gaps: np.ndarray, steps: Sequence[Step]) -> None
 
 def _flat(rounds: list[list[Step]]) -> list[Step]:
     return [step for steps in rounds for step in steps]
-
-
-def _regress(products: np.ndarray, target: int) -> Step:
-    """Bayesian ridge regression from cross-products, by MacKay's (1992) evidence updates."""
-    n, means = products[0, 0], products[0] / products[0, 0]
-    rows = _rows_with_scatter(products - n * np.outer(means, means))
-    others = [i for i in range(1, len(means)) if i != target]
-    x, y = rows[:, others], rows[:, target]
-    left, lengths, axes = np.linalg.svd(x, full_matrices=False)
-    strengths, pulls = lengths**2, lengths * (y @ left)
-
-    # The penalty is the weight precision over the noise precision.
-    penalty = y @ y / n + np.finfo(float).eps
-    for _ in range(_EVIDENCE_UPDATES):
-        slopes = (pulls / (strengths + penalty)) @ axes
-        residual = ((y - x @ slopes) ** 2).sum()
-        determined = (strengths / (strengths + penalty)).sum()
-        weight_precision = (determined + 2 * _PRIOR) / (slopes @ slopes + 2 * _PRIOR)
-        noise_precision = (n - determined + 2 * _PRIOR) / (residual + 2 * _PRIOR)
-        previous, penalty = penalty, weight_precision / noise_precision
-        if abs(penalty - previous) <= 1e-11 * penalty:
-            break
-
-    weights = np.zeros(len(means))
-    weights[others] = slopes
-    weights[0] = means[target] - means @ weights
-    return Step(target, weights)
-
-
-def _rows_with_scatter(scatter: np.ndarray) -> np.ndarray:
-    """A few rows whose cross-products are `scatter`, precise however column scales differ."""
-    scales = np.sqrt(np.diag(scatter).clip(min=0))
-    divisors = np.where(scales > 0, scales, np.inf)
-    variances, axes = np.linalg.eigh(scatter / np.outer(divisors, divisors))
-    return (axes * np.sqrt(variances.clip(min=0))).T * scales

@@ -12,7 +12,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType
 from purser.functions.columns import all_of, column, nan_to_null, require_columns
 from purser.operators.relational import select_columns
 from purser.operators.skew import bucket_of, heavy_buckets
-from purser.runtime import checkpoint, shuffle_partitions
+from purser.runtime import checkpoint
 
 # A lookup table is broadcast only if its measured size is at most this.
 BROADCAST_BYTES = 64 * 2**20
@@ -57,7 +57,7 @@ def salted_join(
     One scan of the keys finds the hash buckets with more than a partition's fair share of `rows`.
     Each is cut into parts according to its size, and only its entries of `table` are copied.
     """
-    share = 1 / shuffle_partitions(rows.sparkSession)
+    share = 1 / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     row_keys = [key.try_cast(table.schema[name].dataType) for name, key in on.items()]
     rows = rows.withColumn("_bucket", bucket_of(row_keys, share))
     table = table.withColumn("_bucket", bucket_of([column(name) for name in on], share))

@@ -1,34 +1,37 @@
 """Exact quantiles that scale.
 
 Spark's `percentile` and `median` gather every distinct value in one task. Here a quantile of a
-whole column is found by zooming instead: count the values in coarse cells, find the cell that
+whole column is found by zooming instead: count the values in coarse cells, keep the cell that
 holds the wanted rank, and count again in finer cells within it. Each look is a scan with a small
-map-side aggregate, all columns share it, and no row is shuffled or sorted. Counts and codes
-resolve in one look, prices in two, and doubles that use all their digits in at most five.
+map-side aggregate that all columns share. No row is shuffled, and only the kept cells are
+collected. Counts and codes resolve in one look, prices in two, and any double in at most five.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, field
 from fractions import Fraction
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from purser.functions.columns import all_present, column, observed
 from purser.operators.ranking import running_totals
+from purser.runtime import small_table
 
 QUARTILES = (0.25, 0.5, 0.75)
 
 # The first look has 128 cells for each power of two that occurs, later ones 4096 for each cell
-# they zoom into. Only these cells are collected, so their number does not grow with the rows.
+# they zoom into, however many rows there are.
 _LEADING_BITS = 8
 _FINE_CELLS = 4096
 # Estimates start with 512 cells for each power of two, which settles a smooth column in one look.
 _ESTIMATE_BITS = 10
+# A look keeps the cells within this many ranks of a wanted position.
+_REACH = 2
 
 
 @dataclass
@@ -56,18 +59,13 @@ class Quantiles(NamedTuple):
 
 
 class _Cell(NamedTuple):
-    low: float
-    high: float
-    size: int
-
-
-class _Zoom(NamedTuple):
-    """The values of a series that lie in `cell`, and the ranks still wanted among them."""
+    """The `size` values of a series from `low` to `high`, the lowest of which has `first_rank`."""
 
     series: int
-    cell: _Cell
     first_rank: int
-    ranks: list[int]
+    size: int
+    low: float
+    high: float
 
 
 def quantiles(
@@ -83,11 +81,12 @@ def quantiles(
         return {}
     series = [observed(df, name).cast("double") for name in columns]
 
-    def neighbours(count: int) -> list[int]:
-        positions = [_position(fraction, count) for fraction in fractions]
-        return [*map(math.floor, positions), *map(math.ceil, positions)]
+    def neighbours(counts: list[int]) -> Iterator[list[int]]:
+        for count in counts:
+            positions = [_position(fraction, count) for fraction in fractions]
+            yield [*map(math.floor, positions), *map(math.ceil, positions)]
 
-    ranked = order_statistics(df, series, lambda counts: map(neighbours, counts), rank_error)
+    ranked = order_statistics(df, series, fractions, neighbours, rank_error)
     return {
         name: Quantiles(found.count, [found.quantile(fraction) for fraction in fractions])
         for name, found in zip(columns, ranked)
@@ -97,31 +96,29 @@ def quantiles(
 def order_statistics(
     df: DataFrame,
     series: Sequence[Column],
+    fractions: Sequence[float],
     choose_ranks: Callable[[list[int]], Iterable[Iterable[int]]],
     rank_error: float = 0.0,
 ) -> list[OrderStatistics]:
     """Find the values at chosen ranks of each series, skipping nulls.
 
-    The series are all doubles without NaN or all integers. `choose_ranks` receives their counts
-    and returns the ranks wanted of each. `df` is scanned repeatedly and must not change meanwhile.
+    The series are all doubles without NaN or all integers. `choose_ranks` receives their counts and
+    returns the ranks wanted of each, all within two places of a position fraction * (count - 1).
+    `df` is scanned repeatedly and must not change meanwhile.
     """
-    coarse = _leading_bits(F.col("value"), _ESTIMATE_BITS if rank_error else _LEADING_BITS)
-    histograms = _count_cells(_stacked(df, series), F.col("series"), coarse, len(series))
-    counts = [sum(cell.size for cell in cells) for cells in histograms]
+    bits = _ESTIMATE_BITS if rank_error else _LEADING_BITS
+    counts, cells = _first_look(df, series, fractions, bits)
     found = [OrderStatistics(count) for count in counts]
-    zooms = [
-        _Zoom(index, _Cell(-math.inf, math.inf, counts[index]), 0, list(set(ranks)))
-        for index, ranks in enumerate(choose_ranks(counts))
-    ]
+    wanted = [set(ranks) for ranks in choose_ranks(counts)]
     while True:
-        zooms = [
-            closer
-            for zoom, cells in zip(zooms, histograms)
-            for closer in _settle(zoom, cells, found[zoom.series], rank_error)
-        ]
-        if not zooms:
+        undecided = {
+            cell: ranks
+            for cell in cells
+            if (ranks := _settle(cell, wanted[cell.series], found[cell.series], rank_error))
+        }
+        if not undecided:
             return found
-        histograms = _look_closer(df, series, zooms)
+        cells = _look_closer(df, series, undecided)
 
 
 def group_quantile(df: DataFrame, name: str, keys: Sequence[str], fraction: float) -> DataFrame:
@@ -159,53 +156,74 @@ def _leading_bits(value: Column, bits: int) -> Column:
     return F.nanvl(spread - (spread - scaled), scaled)
 
 
-def _stacked(df: DataFrame, series: Sequence[Column]) -> DataFrame:
-    stacked = df.select(F.posexplode(F.array(*series)).alias("series", "value"))
-    return stacked.where(F.col("value").isNotNull())
-
-
-def _count_cells(stacked: DataFrame, index: Column, cell: Column, size: int) -> list[list[_Cell]]:
-    """For each `index` below `size`, its occupied cells in ascending order."""
-    cells = stacked.groupBy(index, cell).agg(F.min("value"), F.max("value"), F.count("*"))
-    histograms: list[list[_Cell]] = [[] for _ in range(size)]
-    for own, _, *summary in cells.collect():
-        histograms[own].append(_Cell(*summary))
-    return [sorted(histogram) for histogram in histograms]
-
-
-def _look_closer(df: DataFrame, series: Sequence[Column], zooms: list[_Zoom]) -> list[list[_Cell]]:
-    """Count each zoom's values in even cells. Only the series that are still open are read."""
-    wanted = sorted({zoom.series for zoom in zooms})
-    value, index = F.col("value"), F.when(F.lit(False), -1)
-    for i, zoom in enumerate(zooms):
-        is_series = F.col("series") == wanted.index(zoom.series)
-        index = index.when(is_series & value.between(zoom.cell.low, zoom.cell.high), i)
-    stacked = _stacked(df, [series[i] for i in wanted]).withColumn("zoom", index)
-
-    low = F.get(F.lit([zoom.cell.low for zoom in zooms]), "zoom")
-    width = F.get(F.lit([zoom.cell.high - zoom.cell.low for zoom in zooms]), "zoom")
-    cell = F.floor((value - low) / width * _FINE_CELLS)
-    return _count_cells(stacked.where(F.col("zoom").isNotNull()), F.col("zoom"), cell, len(zooms))
+def _first_look(
+    df: DataFrame, series: Sequence[Column], fractions: Sequence[float], bits: int
+) -> tuple[list[int], list[_Cell]]:
+    """The count of each series, and its coarse cells around the fractions."""
+    stacked = df.select(F.posexplode(F.array(*series)).alias("part", "value"))
+    positions = F.transform(F.lit(list(map(float, fractions))), lambda f: f * (F.col("total") - 1))
+    counts, cells = [0] * len(series), []
+    for part, total, *cell in _cells_near(stacked, _leading_bits(F.col("value"), bits), positions):
+        counts[part] = total
+        cells.append(_Cell(part, *cell))
+    return counts, cells
+
+
+def _look_closer(
+    df: DataFrame, series: Sequence[Column], undecided: dict[_Cell, list[int]]
+) -> list[_Cell]:
+    """Cut each cell into even finer ones, and return those around its undecided ranks."""
+    wide = list(undecided)
+    needed = sorted({cell.series for cell in wide})
+    values = F.array(*(series[i] for i in needed))
+    stacked = df.select(F.posexplode(values).alias("series", "value"))
+
+    # At most two rows per series and fraction.
+    kind = stacked.schema["value"].dataType.simpleString()
+    bounds = small_table(
+        df.sparkSession,
+        [(part, needed.index(cell.series), cell.low, cell.high) for part, cell in enumerate(wide)],
+        f"part int, series int, low {kind}, high {kind}",
+    )
+    inside = stacked.join(F.broadcast(bounds), "series").where("value BETWEEN low AND high")
+    finer = F.expr(f"floor((value - low) / (high - low) * {_FINE_CELLS})")
+    positions = [[rank - cell.first_rank for rank in ranks] for cell, ranks in undecided.items()]
+    rows = _cells_near(inside, finer, F.get(F.lit(positions), "part"))
+    if {row.part: row.total for row in rows} != {i: cell.size for i, cell in enumerate(wide)}:
+        raise RuntimeError("the table changed between two scans; checkpoint it first")
+    return [_Cell(wide[i].series, wide[i].first_rank + first, *rest) for i, _, first, *rest in rows]
 
 
-def _settle(
-    zoom: _Zoom, cells: list[_Cell], found: OrderStatistics, rank_error: float
-) -> list[_Zoom]:
-    """Record in `found` the ranks that the cells decide, and return zooms for the others."""
-    if sum(cell.size for cell in cells) != zoom.cell.size:
-        raise RuntimeError("the table changed between two scans; checkpoint it first")
-    closer = []
-    first = zoom.first_rank
-    for cell in cells:
-        last = first + cell.size - 1
-        undecided = []
-        for rank in (rank for rank in zoom.ranks if first <= rank <= last):
-            distance, nearest = min((rank - first, cell.low), (last - rank, cell.high))
-            if distance <= rank_error * found.count or cell.low == cell.high:
-                found.values[rank] = nearest
-            else:
-                undecided.append(rank)
-        if undecided:
-            closer.append(_Zoom(zoom.series, cell, first, undecided))
-        first = last + 1
-    return closer
+def _cells_near(stacked: DataFrame, cell: Column, positions: Column) -> list[Row]:
+    """Count each `part`'s values by cell, and collect the cells near its array of `positions`."""
+    counted = (
+        stacked.dropna(subset=["part", "value"])
+        .groupBy("part", cell)
+        .agg(F.count("*").alias("size"), F.min("value").alias("low"), F.max("value").alias("high"))
+    )
+    ascending = Window.partitionBy("part").orderBy("low")
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    size, first = F.col("size"), F.col("first")
+    ranked = counted.select(
+        "part",
+        F.sum(size).over(whole).alias("total"),
+        (F.sum(size).over(ascending) - size).alias("first"),
+        size,
+        "low",
+        "high",
+    )
+    near = F.exists(positions, lambda at: at.between(first - _REACH, first + size + _REACH - 1))
+    return ranked.where(near).collect()
+
+
+def _settle(cell: _Cell, wanted: set[int], found: OrderStatistics, rank_error: float) -> list[int]:
+    """Record in `found` the wanted ranks that a cell decides, and return its undecided ones."""
+    first, last = cell.first_rank, cell.first_rank + cell.size - 1
+    undecided = []
+    for rank in (rank for rank in wanted - set(found.values) if first <= rank <= last):
+        distance, nearest = min((rank - first, cell.low), (last - rank, cell.high))
+        if distance <= rank_error * found.count or cell.low == cell.high:
+            found.values[rank] = nearest
+        else:
+            undecided.append(rank)
+    return undecided

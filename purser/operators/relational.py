@@ -52,6 +52,14 @@ def select_by_type(df: DataFrame, kind: str) -> DataFrame:
     return select_columns(df, [name for name in df.columns if kind_of(df, name) == kind])
 
 
+def spelled_as(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Rename the columns that match these names in any case to exactly these names."""
+    spellings = {name.lower(): name for name in names}
+    renamed = df.toDF(*(spellings.get(name.lower(), name) for name in df.columns))
+    require_columns(renamed, names)
+    return renamed
+
+
 def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Change column types. A gap stays a gap instead of becoming the text `NaN`."""
     return df.withColumns({name: observed(df, name).cast(to) for name, to in types.items()})

@@ -18,7 +18,7 @@ from purser.functions.similarity import Vocabulary
 from purser.operators.duplicates import drop_duplicates
 from purser.operators.frequencies import frequencies
 from purser.operators.joins import Lookup, upper_key
-from purser.runtime import shuffle_partitions, together
+from purser.runtime import across_cores, together
 
 DEFAULT_CUTOFF = 0.7
 
@@ -46,7 +46,8 @@ def typo_mapping(
 
     # Otherwise a later filter would be pushed below the grouping and call Python for every row.
     match = closest.asNondeterministic()("column_name", "value")
-    scored = counts.where(F.col("column_name").isin(*vocabularies)).withColumn("match", match)
+    wanted = counts.where(F.col("column_name").isin(*vocabularies))
+    scored = across_cores(wanted, "value").withColumn("match", match)
     word = F.col("match.word")
     return scored.select(
         *(column(name) for name in counts.columns if name != "typed"),
@@ -129,14 +130,13 @@ def _closest_names(values: Lookup, entries: Lookup, cutoff: float) -> DataFrame:
         matches = [(value, *vocabulary.closest(value, cutoff)) for value in block["_value"]]
         return pd.DataFrame(matches, columns=["_value", *_MATCH_FIELDS]).dropna()
 
-    tasks = shuffle_partitions(words.sparkSession)
+    cores = words.sparkSession.sparkContext.defaultParallelism
     shards = max(math.ceil(entries.size_bytes / SHARD_BYTES), 1)
-    blocks = max(math.ceil(values.size_bytes / SHARD_BYTES), math.ceil(tasks / shards))
+    blocks = max(math.ceil(values.size_bytes / SHARD_BYTES), math.ceil(cores / shards))
     value_tiles = _deal(unlisted, "_value", ("block", blocks), ("shard", shards))
     word_tiles = _deal(words, "word", ("shard", shards), ("block", blocks))
-    # The work is heavy for its size in bytes, so Spark is kept from merging the partitions.
     value_groups, word_groups = (
-        tiles.repartition(tasks, "block", "shard").groupBy("block", "shard")
+        across_cores(tiles, "block", "shard").groupBy("block", "shard")
         for tiles in (value_tiles, word_tiles)
     )
     schema = f"_value string, {_MATCH_SCHEMA}"

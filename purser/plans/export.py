@@ -27,9 +27,8 @@ from purser.plans.passengers import (
 )
 from purser.plans.result import JobResult, finish
 from purser.runtime import cached, together
-from purser.sources.csv_lines import LINES_SCHEMA
 from purser.sources.output import OutputFolder
-from purser.sources.tables import read_table
+from purser.sources.tables import read_lines, read_table
 
 # Writes cleaned rows as the export, and returns the saved table and its shape.
 _Export = Callable[[DataFrame], tuple[DataFrame, dict[str, int]]]
@@ -56,7 +55,7 @@ def run_export_from_lines(
     spark: SparkSession, lines_path: str, weather_path: str, output_path: str
 ) -> JobResult:
     """Entry point: `export_manifest` for raw CSV lines, with rejected ones kept in `ingest/`."""
-    lines, weather = read_table(spark, lines_path, LINES_SCHEMA), read_weather(spark, weather_path)
+    lines, weather = read_lines(spark, lines_path), read_weather(spark, weather_path)
     output = OutputFolder(spark, output_path)
     loaded = load_manifests(lines, OutputFolder(spark, output.path("ingest")))
     return export_manifest(loaded.table, weather, output).after(loaded)

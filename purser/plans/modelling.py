@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from purser.models.fit import coefficient_table, fit_statistics
 from purser.models.regression import fit_models
 from purser.models.split import stratified_split
 from purser.operators.impute import fill_gaps, medians
-from purser.operators.relational import select_columns
+from purser.operators.relational import select_columns, spelled_as
 from purser.plans.ingest import load_uploads
 from purser.plans.passengers import with_family, with_name_parts
 from purser.plans.result import JobResult, finish
@@ -41,6 +42,7 @@ def run_comparison(
     output_path: str,
     key: str | None = None,
     derive: bool = False,
+    categorical: Sequence[str] = (),
 ) -> JobResult:
     """Entry point: `compare_models` for a Parquet table or a plain or gzip CSV file.
 
@@ -49,8 +51,8 @@ def run_comparison(
     table = read_table(spark, input_path)
     if derive:
         table = with_derived_features(table.toDF(*(name.lower() for name in table.columns)))
-        key = key and key.lower()
-    return compare_models(table, OutputFolder(spark, output_path), key)
+    table = spelled_as(table, [*categorical, *([key] if key else [])])
+    return compare_models(table, OutputFolder(spark, output_path), key, categorical)
 
 
 def run_comparison_on_folder(spark: SparkSession, folder: str, output_path: str) -> JobResult:
@@ -63,9 +65,7 @@ def run_scoring(
 ) -> JobResult:
     """Entry point: write a table to `scored/` with the predictions of a model job's models."""
     classifier = load_classifier(spark, model_path)
-    table = read_table(spark, input_path)
-    # Spark matches the old names in any case, so this gives features their trained spelling.
-    table = table.withColumnsRenamed({name: name for name in classifier.design.features})
+    table = spelled_as(read_table(spark, input_path), classifier.design.features)
     scored = classifier.predict(table)
     output = OutputFolder(spark, output_path)
     saved = output.write_table("scored", scored)
@@ -96,13 +96,18 @@ def choose_roles(table: DataFrame) -> tuple[str, list[str]]:
 
 
 def compare_models(
-    table: DataFrame, output: OutputFolder, key: str | None = None, prepare_on_all: bool = True
+    table: DataFrame,
+    output: OutputFolder,
+    key: str | None = None,
+    categorical: Sequence[str] = (),
+    prepare_on_all: bool = True,
 ) -> JobResult:
     """Fit logit and probit on 80% of the labelled rows and evaluate both on the other 20%.
 
     Returns one row per model, and saves the models and their coefficients, fit statistics and
-    confusion matrices. `key` names a unique column, if there is one. Fill values and levels are
-    learned before the split unless `prepare_on_all` is False.
+    confusion matrices. `key` names a unique column, if there is one, and `categorical` the number
+    columns to encode as levels. Fill values and levels are learned before the split unless
+    `prepare_on_all` is False.
     """
     spark = table.sparkSession
     label, features = choose_roles(table)
@@ -115,7 +120,7 @@ def compare_models(
 
         labelled = rows.where(is_labelled)
         divide = partial(stratified_split, labelled, label, key, strata=(0, 1), name="_split")
-        learn = partial(Design.fit, features=features)
+        learn = partial(Design.fit, features=features, categorical=categorical)
         if prepare_on_all:
             divided, design = together(spark, divide, partial(learn, labelled))
         else:

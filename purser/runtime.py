@@ -11,7 +11,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -52,18 +52,15 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many tasks the session gives to the far side of a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+def across_cores(df: DataFrame, *keys: Column | str) -> DataFrame:
+    """Deal rows out to all cores, for work so heavy per byte that Spark would use too few."""
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism, *keys)
 
 
 def spread(df: DataFrame, key: str) -> DataFrame:
-    """Deal a small input out to all cores ahead of work that costs far more than moving it.
-
-    An input that already has a partition for every core is not moved.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    return df if df.rdd.getNumPartitions() >= cores else df.repartition(cores, key)
+    """`across_cores` for an input table, unless it already has a partition for every core."""
+    enough = df.rdd.getNumPartitions() >= df.sparkSession.sparkContext.defaultParallelism
+    return df if enough else across_cores(df, key)
 
 
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:

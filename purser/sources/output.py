@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from purser.runtime import scratch_folder, together
+from purser.runtime import scratch_folder, small_table, together
 from purser.sources import csv_files, storage
 
 _OWNER_NOTE = "_PURSER"
@@ -73,7 +73,7 @@ class OutputFolder:
 
     def write_document(self, name: str, document: Any) -> None:
         """Save plain values as `<name>.json`."""
-        text = json.dumps(document, indent=2, ensure_ascii=False)
+        text = json.dumps(document, indent=2, ensure_ascii=False, default=str)
         storage.write_text(self.spark, self.path(f"{name}.json"), text + "\n")
 
     def read_document(self, name: str) -> Any:
@@ -132,5 +132,7 @@ class NumberedWrites:
         return next((a for a in attempts if storage.is_file(self.spark, f"{a}/{_COMMITTED}")), None)
 
     def _read(self, numbers: Sequence[int]) -> DataFrame:
-        folders = filter(None, map(self._committed, numbers))
+        folders = list(filter(None, map(self._committed, numbers)))
+        if not folders:
+            return small_table(self.spark, [], self.schema.toDDL())
         return self.spark.read.schema(self.schema).parquet(*folders)

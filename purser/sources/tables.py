@@ -7,8 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from purser.functions.columns import observed
+from purser.operators.relational import cast_columns, select_columns, spelled_as
 from purser.sources.csv_files import read_csv
+from purser.sources.csv_lines import LINES_SCHEMA, list_lines
 from purser.sources.storage import is_file
 from purser.sources.uploads import CSV_SUFFIXES
 
@@ -32,19 +33,18 @@ def read_table(
     their case and order in the input, and raise a `ValueError` if the input lacks any of them.
     """
     declared = StructType.fromDDL(schema) if schema else None
-    is_csv = path.lower().endswith(CSV_SUFFIXES)
-    df = read_csv(spark, path, declared) if is_csv else spark.read.parquet(path)
+    df = read_csv(spark, path, declared) if _is_csv(path) else spark.read.parquet(path)
     if declared is None:
         return df
 
-    stored = {name.lower(): name for name in df.columns}
-    fields = [declared[name] for name in columns or declared.names]
-    absent = [field.name for field in fields if field.name.lower() not in stored]
-    if absent:
-        raise ValueError(f"{path} is missing columns {absent}; it has {df.columns}")
-    return df.select(
-        *(observed(df, stored[f.name.lower()]).cast(f.dataType).alias(f.name) for f in fields)
-    )
+    names = list(columns or declared.names)
+    types = {name: declared[name].dataType.simpleString() for name in names}
+    return cast_columns(select_columns(spelled_as(df, names), names), types)
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """A lines table: made from CSV files if the path ends in .csv or .gz, else read as Parquet."""
+    return list_lines(spark, path) if _is_csv(path) else read_table(spark, path, LINES_SCHEMA)
 
 
 def read_stream(
@@ -55,3 +55,7 @@ def read_stream(
     pattern = f"{path[:-1]}[{path[-1]}]" if is_file(spark, path) else path
     reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(pattern)
+
+
+def _is_csv(path: str) -> bool:
+    return path.lower().endswith(CSV_SUFFIXES)

@@ -30,6 +30,11 @@ OK, UNREADABLE, WRONG_SUFFIX = "ok", "unreadable", "wrong_suffix"
 
 CSV_SUFFIXES = (".csv", ".gz")
 
+UPLOADS_SCHEMA = "file_id bigint, file_name string, file_bytes binary"
+
+# A larger file is cut into plain pieces of about this size, so that many tasks share its records.
+PIECE_BYTES = 2**20
+
 _BATCH_ROWS = 10_000
 _CHUNK_CHARACTERS = 2**20
 _LONGEST_FIELD = 2**31 - 1
@@ -62,7 +67,7 @@ def audit_uploads(uploads: DataFrame, label: str) -> DataFrame:
             yield file_id, status, None, None, None
 
     schema = "file_id bigint, status string, n_records bigint, n_columns int, has_label boolean"
-    return _map_files(uploads, findings, StructType.fromDDL(schema))
+    return _map_files(spread(uploads, "file_id"), findings, StructType.fromDDL(schema))
 
 
 def parse_uploads(uploads: DataFrame, schema: StructType) -> DataFrame:
@@ -83,13 +88,38 @@ def parse_uploads(uploads: DataFrame, schema: StructType) -> DataFrame:
     texts = StructType().add("file_id", "long")
     for text in ["status", "file_name", *schema.names]:
         texts.add(text, "string")
-    return _map_files(uploads, rows, texts).withColumns(
+    return _map_files(_in_pieces(uploads), rows, texts).withColumns(
         {f.name: parse_value(without_tokens(column(f.name)), f.dataType) for f in schema}
     )
 
 
+def _in_pieces(uploads: DataFrame) -> DataFrame:
+    """The same records as an uploads table without large files. Each piece repeats the header."""
+
+    def pieces(file_id: int, name: str, content: _Content) -> Iterator[tuple]:
+        if content.status != OK:
+            yield file_id, name, b""
+        records = iter(content.records)
+        for first in records:
+            piece = io.StringIO()
+            writer = csv.writer(piece)
+            writer.writerows([content.header, first])
+            while piece.tell() < PIECE_BYTES and (more := list(islice(records, 100))):
+                writer.writerows(more)
+            yield file_id, "piece.csv", piece.getvalue().encode()
+
+    is_large = F.length("file_bytes") > PIECE_BYTES
+    schema = StructType.fromDDL(UPLOADS_SCHEMA)
+    cut = _map_files(uploads.where(is_large), pieces, schema, batch_rows=1)
+    whole = spread(uploads.where(~is_large).select(*schema.names), "file_id")
+    return whole.union(cut.hint("rebalance"))
+
+
 def _map_files(
-    uploads: DataFrame, rows_of: Callable[[int, str, _Content], Iterator[tuple]], schema: StructType
+    uploads: DataFrame,
+    rows_of: Callable[[int, str, _Content], Iterator[tuple]],
+    schema: StructType,
+    batch_rows: int = _BATCH_ROWS,
 ) -> DataFrame:
     arrow_schema = to_arrow_schema(schema)
 
@@ -99,11 +129,10 @@ def _map_files(
             for batch in batches
             for file_id, name, content in zip(*batch.columns)
         )
-        while chunk := list(islice(rows, _BATCH_ROWS)):
+        while chunk := list(islice(rows, batch_rows)):
             yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
 
-    files = spread(uploads.select("file_id", "file_name", "file_bytes"), "file_id")
-    return files.mapInArrow(run, schema)
+    return uploads.select("file_id", "file_name", "file_bytes").mapInArrow(run, schema)
 
 
 def _open(name: str, content: bytes) -> _Content:

@@ -6,6 +6,7 @@ import pytest
 from purser.session import build_session
 from purser.sources.output import OutputFolder
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
+from tests.support import setting
 
 
 @pytest.fixture(scope="session")
@@ -56,7 +57,5 @@ def output(spark, tmp_path):
 @pytest.fixture
 def many_partitions(spark):
     """Keep Spark from merging small partitions, so that tiny inputs cross partition borders."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        yield

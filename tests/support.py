@@ -1,6 +1,7 @@
 """Comparing tables, and running expected results in DuckDB."""
 
 import math
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -52,6 +53,15 @@ def assert_matches_sql(df, data_dir, sql):
     assert_rows(df, zip(*expected.to_pydict().values()))
 
 
+@contextmanager
+def setting(spark, key, value):
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)
+
+
 def physical_plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 

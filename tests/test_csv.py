@@ -8,6 +8,7 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from purser.functions.csv_text import MISSING_TOKENS
@@ -17,10 +18,10 @@ from purser.sources import csv_files, csv_lines, uploads
 from purser.sources.output import OutputFolder
 from purser.sources.tables import read_table
 from tests.awkward_tables import as_csv
-from tests.support import INF, NAN, assert_rows, read_pandas, table
+from tests.support import INF, NAN, assert_rows, read_pandas, setting, table, values
 
 SCHEMA = StructType().add("id", "long").add("note", "string").add("price", "double")
-UPLOADS = "file_id bigint, file_name string, file_bytes binary"
+UPLOADS = uploads.UPLOADS_SCHEMA
 TEXTS = st.lists(st.text(" ,\"\\#'\t\r\nNAé𝓂", max_size=6), min_size=150, max_size=200)
 
 
@@ -54,6 +55,21 @@ def test_lines_are_typed_or_rejected_for_the_first_reason(spark):
     assert_rows(quarantine, [(text, *why) for text, why in rejected.items()])
 
 
+def test_files_become_lines_in_reading_order_however_they_are_split(spark, tmp_path):
+    files = {"a.csv": ["h", "", *map(str, range(3000))], "b.gz": ["h", "x", "x"], "c.csv": ["h"]}
+    for name, lines in files.items():
+        content = "\r\n".join(lines).encode()
+        (tmp_path / name).write_bytes(gzip.compress(content) if name == "b.gz" else content)
+    expected = [
+        (file_id, line_no, line)
+        for file_id, lines in enumerate(files.values(), start=1)
+        for line_no, line in enumerate(lines, start=1)
+    ]
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "2000"):
+        listed = csv_lines.list_lines(spark, str(tmp_path))
+    assert_rows(listed, [(line_id, *line) for line_id, line in enumerate(expected, start=1)])
+
+
 def test_a_very_long_quoted_field_is_read_whole(spark):
     note = 'a"b,' * 200_000
     records = csv_lines.loaded_records(parse(spark, as_csv([[1, note, 2]], "")))
@@ -112,7 +128,9 @@ def test_a_declared_schema_renames_orders_and_insists(spark, tmp_path):
         read_table(spark, str(path), SCHEMA.toDDL())
 
 
-def test_uploads_are_aligned_by_header_or_left_out_whole(spark):
+@pytest.mark.parametrize("piece_bytes", [uploads.PIECE_BYTES, 10], ids=["whole", "in pieces"])
+def test_uploads_are_aligned_by_header_or_left_out_whole(spark, monkeypatch, piece_bytes):
+    monkeypatch.setattr(uploads, "PIECE_BYTES", piece_bytes)
     many = b"id,note\n" + b"7,x\n" * 30_000
     files = [
         ("a.csv", b'\xef\xbb\xbfPrice,other,ID\r\n\r\n1.5,"x\r\ny",1\r\nfree\r\n2,,3,extra'),
@@ -141,6 +159,14 @@ def test_uploads_are_aligned_by_header_or_left_out_whole(spark):
     assert_rows(parsed.select("file_name").dropna(), [(name,) for name, _ in files[4:]])
 
 
+def test_one_huge_upload_is_shared_by_several_tasks(spark):
+    content = as_csv([SCHEMA.names, *((i, hash(i / 7), i) for i in range(300_000))]).encode()
+    parsed = uploads.parse_uploads(table(spark, UPLOADS, (1, "huge.csv", content)), SCHEMA)
+    tasks = parsed.withColumn("task", F.spark_partition_id()).groupBy("task").count()
+    sizes = values(tasks, "count")
+    assert sum(sizes) == 300_000 and max(sizes) < 200_000
+
+
 def test_sample_uploads_read_as_pandas_reads_them(spark, any_dir):
     schema = StructType.fromDDL(STUDY_SCHEMA)
     convert = {"bigint": int, "double": float, "string": str}

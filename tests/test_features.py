@@ -4,6 +4,8 @@ import datetime
 import math
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from purser.models import design, roles, split
@@ -103,6 +105,14 @@ def test_places_go_to_the_largest_remainders(sizes, expected):
     assert quotas(sizes, 0.2) == expected
 
 
+@settings(max_examples=500, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.integers(1, 10**12), min_size=1, max_size=9), st.integers(1, 99))
+def test_every_quota_ends_within_two_places_of_its_quantile(sizes, percent):
+    share = percent / 100
+    for size, quota in zip(sizes, quotas(sizes, share)):
+        assert quota <= size and abs(quota - 1 - share * (size - 1)) < 2
+
+
 def test_split_of_the_study(spark, any_dir):
     study = read_pandas(any_dir, "study_passengers")
     divided = features.stratified_split(spark, any_dir).toPandas().merge(study)

@@ -221,15 +221,15 @@ def test_command_line_from_csv_files_to_scores(spark, data_root, tmp_path, capsy
         frame = read_pandas(data_root / "sf0.001", name).rename(columns=str.title)
         frame.to_csv(tmp_path / f"{name}.csv.gz", index=False)
 
-    def run(command, **locations):
-        return cli.main([command, *(f"--{k}={tmp_path / v}" for k, v in locations.items())])
+    def run(*words, **locations):
+        return cli.main([*words, *(f"--{k}={tmp_path / v}" for k, v in locations.items())])
 
     manifest, weather = "passengers.csv.gz", "ship_weather.csv.gz"
     assert run("clean", passengers=manifest, weather=weather, output="clean") == 0
     assert tuple(read_parts(tmp_path / "clean/export")) == EXPORT_COLUMNS
-    assert run("model", table="study_passengers.csv.gz", output="model") == 0
-    assert "Sex_male" in capsys.readouterr().out
-    assert run("score", model="model", table="clean/export/*.csv", output="scores") == 0
+    assert run("model", "--categorical=pclass", table="study_passengers.csv.gz", output="m") == 0
+    assert {"Sex_male", "pclass_3"} < set(read_parts(tmp_path / "m/reports/coefficients").term)
+    assert run("score", model="m", table="clean/export/*.csv", output="scores") == 0
     scored = pd.read_parquet(tmp_path / "scores/scored")
     assert (scored.logit_class == scored.survived).mean() > 0.7
 
@@ -245,3 +245,11 @@ def test_command_line_on_a_folder_of_uploads(spark, awkward_dir, tmp_path, capsy
     printed = capsys.readouterr().out
     assert '"files_unreadable": 1' in printed and '"records": 550' in printed
     assert "cut.gz" in printed and "notes.json" in printed
+
+
+def test_command_line_checks_raw_files(spark, tmp_path):
+    # The broken line is made up for the test.
+    (tmp_path / "m.csv").write_text('header\n1,0,3,"Ash, Mr. A",male,22\n2,1,first\n')
+    assert cli.main(["check-lines", f"--lines={tmp_path}/*.csv", f"--output={tmp_path}/out"]) == 0
+    rejected = pd.read_parquet(tmp_path / "out/quarantine").to_numpy().tolist()
+    assert rejected == [[3, 1, "bad_number", "pclass", "2,1,first"]]

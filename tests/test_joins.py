@@ -6,15 +6,14 @@ from pyspark.sql import functions as F
 from purser.operators import joins
 from purser.operators.joins import Lookup, lookup_join, name_lookup
 from purser.queries import cleaning, cleaning_sql, repairs, repairs_sql
-from tests.support import assert_matches_sql, assert_rows, physical_plan, table, values
+from tests.support import assert_matches_sql, assert_rows, physical_plan, setting, table, values
 
 
 @pytest.fixture
 def nothing_fits_a_broadcast(spark, monkeypatch, many_partitions):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 0)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield
 
 
 def joined_names(spark):

@@ -1,47 +1,13 @@
-"""Every plan that a query runs, not only the one it returns, must be fit for a cluster."""
+"""Scans read only what they need, and the checks for bottlenecks do recognise them."""
 
 import re
 
 import pytest
-from pyspark.sql.classic.dataframe import DataFrame
 
 from purser.queries import cleaning, repairs, shaping
-from purser.queries.catalog import all_queries
+from tests.plan_checks import flaws_in, record_plans
 from tests.support import physical_plan
 
-FORBIDDEN = {
-    "a join of all pairs": r"CartesianProduct|BroadcastNestedLoopJoin",
-    "row-at-a-time Python": r"BatchEvalPython",
-    "a window over one partition": r"Window .*\n.*Sort .*\n.*Exchange SinglePartition",
-    "an aggregate that gathers every value": r"partial_(percentile|median|mode|collect_set)\(",
-}
-
-
-@pytest.fixture
-def executed_plans(monkeypatch):
-    plans = []
-
-    def recording(action):
-        def run(df, *arguments):
-            plans.append(physical_plan(df.alias("inspected")))
-            return action(df, *arguments)
-
-        return run
-
-    for name in ("collect", "count", "checkpoint"):
-        monkeypatch.setattr(DataFrame, name, recording(getattr(DataFrame, name)))
-    monkeypatch.setattr(DataFrame, "write", property(recording(DataFrame.write.fget)))
-    return plans
-
-
-@pytest.mark.parametrize("name", all_queries())
-def test_no_bottleneck_and_no_cache_left_behind(spark, data_root, executed_plans, name):
-    all_queries()[name](spark, str(data_root / "sf0.001")).collect()
-    for flaw, pattern in FORBIDDEN.items():
-        assert not any(re.search(pattern, plan) for plan in executed_plans), flaw
-    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
-    assert not spark.streams.active
-
 
 @pytest.mark.parametrize(
     ("flaw", "sql"),
@@ -52,12 +18,13 @@ def test_no_bottleneck_and_no_cache_left_behind(spark, data_root, executed_plans
     ],
 )
 def test_the_patterns_recognise_their_flaws(spark, flaw, sql):
-    assert re.search(FORBIDDEN[flaw], physical_plan(spark.sql(sql)))
+    assert flaws_in([physical_plan(spark.sql(sql))]) == [flaw]
 
 
-def test_a_report_reads_only_the_columns_it_needs(spark, data_dir, executed_plans):
+def test_a_report_reads_only_the_columns_it_needs(spark, data_dir, monkeypatch):
+    plans = record_plans(monkeypatch)
     cleaning.survival_by_class_sex(spark, data_dir).collect()
-    scans = re.findall(r"FileScan parquet \[(.*?)\]", "".join(executed_plans))
+    scans = re.findall(r"FileScan parquet \[(.*?)\]", "".join(plans))
     assert len(scans) == 3
     assert set(re.findall(r"(\w+)#", ",".join(scans))) == {"survived", "pclass", "sex", "age"}
 

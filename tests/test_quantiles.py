@@ -26,6 +26,12 @@ def numbers(spark, series):
     return table(spark, "x double", *map(float, series))
 
 
+def assert_ranks(df, series, ranks):
+    fractions = [rank / (len(series) - 1) for rank in ranks]
+    (found,) = order_statistics(df, [F.col("x")], fractions, lambda _: [ranks])
+    assert found.values == {rank: sorted(series)[rank] for rank in ranks}
+
+
 @pytest.mark.parametrize("shape", SHAPES)
 def test_exact_for_any_distribution(spark, shape):
     found = quantiles(numbers(spark, SHAPES[shape]), ["x"], FRACTIONS)["x"]
@@ -35,9 +41,7 @@ def test_exact_for_any_distribution(spark, shape):
 
 @pytest.mark.parametrize("shape", SHAPES)
 def test_order_statistics_are_the_sorted_values(spark, shape):
-    ranks = [3, 777, 1001, 1500]
-    (found,) = order_statistics(numbers(spark, SHAPES[shape]), [F.col("x")], lambda _: [ranks])
-    assert [found.values[rank] for rank in ranks] == np.sort(SHAPES[shape])[ranks].tolist()
+    assert_ranks(numbers(spark, SHAPES[shape]), SHAPES[shape], [3, 777, 1001, 1500])
 
 
 @pytest.mark.parametrize("shape", SHAPES)
@@ -51,9 +55,7 @@ def test_estimates_keep_their_rank_error(spark, shape):
 @given(st.lists(st.integers(-(2**63), 2**63 - 1), min_size=1, max_size=30))
 def test_integers_keep_all_their_digits(spark, series):
     series = series + [value ^ low for value in series for low in (1, 2)]
-    df = table(spark, "x bigint", *series)
-    (found,) = order_statistics(df, [F.col("x")], lambda counts: [range(0, counts[0], 4)])
-    assert found.values == dict(list(enumerate(sorted(series)))[::4])
+    assert_ranks(table(spark, "x bigint", *series), series, range(0, len(series), 4))
 
 
 def test_gaps_are_left_out_and_infinities_are_values(spark):
@@ -63,17 +65,17 @@ def test_gaps_are_left_out_and_infinities_are_values(spark):
 
 
 def test_what_is_collected_does_not_grow_with_the_rows(spark, monkeypatch):
-    sizes, count_cells = [], module._count_cells
+    sizes, cells_near = [], module._cells_near
 
     def recording(*arguments):
-        histograms = count_cells(*arguments)
-        sizes.append(sum(map(len, histograms)))
-        return histograms
+        cells = cells_near(*arguments)
+        sizes.append(len(cells))
+        return cells
 
-    monkeypatch.setattr(module, "_count_cells", recording)
+    monkeypatch.setattr(module, "_cells_near", recording)
     distinct = spark.range(3_000_001).select((F.col("id") / 7).alias("x"))
     assert quantiles(distinct, ["x"], [0.5])["x"].values == [1_500_000 / 7]
-    assert len(sizes) <= 3 and max(sizes) <= 4097
+    assert len(sizes) <= 3 and max(sizes) <= 5
 
 
 def test_fractions_outside_the_unit_interval_are_refused(spark):
