@@ -17,10 +17,9 @@ from purser.plans.result import JobResult
 from purser.queries.catalog import all_queries
 from purser.session import build_session
 from purser.sources.csv_lines import LINES_SCHEMA
-from purser.sources.output import OutputFolder
 from purser.sources.tables import read_lines, read_stream, read_table
 from purser.streaming import records, reports
-from purser.streaming.sinks import RunningJob, Sink
+from purser.streaming.sinks import RunningJob
 
 Job = Callable[[SparkSession, Namespace], JobResult | RunningJob | DataFrame]
 
@@ -104,13 +103,13 @@ def _parser() -> ArgumentParser:
 def _load_lines(spark: SparkSession, options: Namespace) -> JobResult:
     """Parse raw CSV lines into a typed table and a quarantine."""
     lines = read_lines(spark, options.lines)
-    return ingest.load_manifests(lines, OutputFolder(spark, options.output))
+    return ingest.load_manifests(lines, options.output)
 
 
 def _check_lines(spark: SparkSession, options: Namespace) -> JobResult:
     """List the raw CSV lines that would be rejected, without loading any."""
     lines = read_lines(spark, options.lines)
-    return ingest.check_manifests(lines, OutputFolder(spark, options.output))
+    return ingest.check_manifests(lines, options.output)
 
 
 def _clean(spark: SparkSession, options: Namespace) -> JobResult:
@@ -126,25 +125,25 @@ def _clean_lines(spark: SparkSession, options: Namespace) -> JobResult:
 
 def _store_cleaned(spark: SparkSession, options: Namespace) -> JobResult:
     """Keep a cleaned manifest as Parquet, with the values learned from it."""
-    return export.save_cleaned(_passengers(spark, options), OutputFolder(spark, options.output))
+    return export.save_cleaned(_passengers(spark, options), options.output)
 
 
 def _split(spark: SparkSession, options: Namespace) -> JobResult:
     """Save the men and the women of a manifest as two tables."""
-    return export.split_by_sex(_passengers(spark, options), OutputFolder(spark, options.output))
+    return export.split_by_sex(_passengers(spark, options), options.output)
 
 
 def _upsert(spark: SparkSession, options: Namespace) -> JobResult:
     """Merge new and corrected records into a stored copy of the manifest."""
     passengers = _passengers(spark, options)
     feed = read_table(spark, options.feed, manifest.FEED_SCHEMA)
-    return upsert.upsert_passengers(passengers, feed, OutputFolder(spark, options.output))
+    return upsert.upsert_passengers(passengers, feed, options.output)
 
 
 def _explore(spark: SparkSession, options: Namespace) -> JobResult:
     """Write summaries, chart data and significance tests of labelled passengers."""
     table = read_table(spark, options.table, manifest.STUDY_SCHEMA)
-    return exploration.explore(table, OutputFolder(spark, options.output))
+    return exploration.explore(table, options.output)
 
 
 def _model(spark: SparkSession, options: Namespace) -> JobResult:
@@ -166,41 +165,41 @@ def _score(spark: SparkSession, options: Namespace) -> JobResult:
 def _stream_lines(spark: SparkSession, options: Namespace) -> RunningJob:
     """Load arriving CSV lines into a typed table and a quarantine."""
     lines = read_stream(spark, options.lines, LINES_SCHEMA)
-    return records.ingest_lines(lines, _sink(spark, options))
+    return records.ingest_lines(lines, options.output, options.every)
 
 
 def _stream_clean(spark: SparkSession, options: Namespace) -> RunningJob:
     """Clean and enrich arriving records with values learned from a manifest."""
     passengers, weather = _passengers(spark, options), export.read_weather(spark, options.weather)
     feed = _feed(spark, options)
-    return records.clean_and_enrich(feed, passengers, weather, _sink(spark, options))
+    return records.clean_and_enrich(feed, passengers, weather, options.output, options.every)
 
 
 def _stream_distinct(spark: SparkSession, options: Namespace) -> RunningJob:
     """Keep the first arrival of each distinct record."""
-    return records.drop_duplicates(_feed(spark, options), _sink(spark, options))
+    return records.drop_duplicates(_feed(spark, options), options.output, options.every)
 
 
 def _stream_score(spark: SparkSession, options: Namespace) -> RunningJob:
     """Score arriving records with a logit model trained once."""
     training = read_table(spark, options.training, manifest.STUDY_SCHEMA, manifest.ANALYSIS_COLUMNS)
-    return records.predict(_feed(spark, options), training, _sink(spark, options))
+    return records.predict(_feed(spark, options), training, options.output, options.every)
 
 
 def _stream_survival(spark: SparkSession, options: Namespace) -> RunningJob:
     """Keep survival by class and sex current."""
-    return reports.survival_rates(_feed(spark, options), _sink(spark, options))
+    return reports.survival_rates(_feed(spark, options), options.output, options.every)
 
 
 def _stream_missing(spark: SparkSession, options: Namespace) -> RunningJob:
     """Keep the share of gaps per day and column current."""
-    return reports.missing_by_day(_feed(spark, options), _sink(spark, options))
+    return reports.missing_by_day(_feed(spark, options), options.output, options.every)
 
 
 def _stream_fares(spark: SparkSession, options: Namespace) -> RunningJob:
     """Keep fare statistics and outlier counts per ship current."""
     passengers = _passengers(spark, options)
-    return reports.fare_stats(_feed(spark, options), passengers, _sink(spark, options))
+    return reports.fare_stats(_feed(spark, options), passengers, options.output, options.every)
 
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -216,10 +215,6 @@ def _feed(spark: SparkSession, options: Namespace) -> DataFrame:
     return read_stream(spark, options.feed, manifest.FEED_SCHEMA)
 
 
-def _sink(spark: SparkSession, options: Namespace) -> Sink:
-    return Sink(OutputFolder(spark, options.output), options.every)
-
-
 def _show(result: JobResult | RunningJob | DataFrame, rows: int) -> None:
     if isinstance(result, RunningJob):
         result = result.finish()

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from purser.functions.columns import any_of, column, observed
 from purser.operators.duplicates import number_copies
 from purser.operators.quantiles import order_statistics
-from purser.runtime import checkpoint
 
 TEST_SHARE = 0.2
 SEED = 42
@@ -41,7 +40,7 @@ def stratified_split(
     if not 0 < test_share < 1:
         raise ValueError(f"test_share must lie strictly between 0 and 1, not {test_share}")
     if key is None:
-        rows = checkpoint(number_copies(df, "_copy_no"))
+        rows = number_copies(df, "_copy_no")
         # The hash skips nulls, so it also needs to know where they are.
         identity = [part for c in rows.columns for part in (column(c).isNull(), column(c))]
     else:

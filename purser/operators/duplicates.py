@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from purser.functions.columns import column, observed, require_columns
-from purser.runtime import across_cores
+from purser.runtime import across_cores, staged
 
 # `number_copies` writes out the copies of one row in runs of at most this many.
 COPIES_PER_RUN = 100_000
@@ -46,12 +46,13 @@ def drop_duplicates(df: DataFrame, columns: Sequence[str], key: str) -> DataFram
 
 def number_copies(df: DataFrame, name: str = "copy_no") -> DataFrame:
     """Tell equal rows apart by numbering them from 0, the same way however they are stored."""
-    copies = df.groupBy(*_keys(df, df.columns)).agg(F.count("*").alias("_copies"))
-    last = F.col("_copies") - 1
-    starts = F.sequence(F.lit(0), last, F.lit(COPIES_PER_RUN))
-    short = copies.where(last < COPIES_PER_RUN).withColumn("_start", F.lit(0))
-    long = copies.where(last >= COPIES_PER_RUN).withColumn("_start", F.explode(starts))
-    runs = short.union(across_cores(long, *map(column, long.columns)))
+    copies = staged(df.groupBy(*_keys(df, df.columns)).agg(F.count("*").alias("_copies")))
+    last, is_long = F.col("_copies") - 1, F.col("_copies") > COPIES_PER_RUN
+    runs = copies.where(~is_long).withColumn("_start", F.lit(0))
+    if copies.where(is_long).count():
+        starts = F.sequence(F.lit(0), last, F.lit(COPIES_PER_RUN))
+        long = copies.where(is_long).withColumn("_start", F.explode(starts))
+        runs = runs.union(across_cores(long, *map(column, long.columns)))
 
     numbers = F.sequence("_start", F.least(F.col("_start") + (COPIES_PER_RUN - 1), last))
     return runs.select(*map(column, df.columns), F.explode(numbers).alias(name))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from purser.functions.columns import column
 from purser.operators.joins import Lookup
-from purser.runtime import checkpoint
+from purser.runtime import staged
 
 INSERTED, UPDATED, UNTOUCHED = "inserted", "updated", "untouched"
 
@@ -32,7 +32,7 @@ def merge_versions(
     """
     own_version = F.struct(*map(column, version))
     columns = [column(name) for name in stored.columns]
-    latest = checkpoint(latest_versions(changes.select(*columns), key, version))
+    latest = staged(latest_versions(changes.select(*columns), key, version))
     offers = Lookup.of(latest.select(column(key), own_version.alias("_offered")))
 
     compared = offers.join(stored, {key: column(key)})

@@ -32,7 +32,7 @@ from purser.operators.spelling import (
     find_corrections,
 )
 from purser.runtime import checkpoint, together
-from purser.sources.output import OutputFolder
+from purser.sources.output import OutputFolder, has_document, read_document
 
 log = logging.getLogger(__name__)
 
@@ -130,15 +130,15 @@ class Cleaner:
         output.write_document(f"{_LEARNED}/fills", dict(self.fills))
 
     @classmethod
-    def load(cls, output: OutputFolder, recipe: Recipe) -> Cleaner | None:
-        """The cleaner that `save` left in a folder, or None if there is none."""
-        if not output.has_document(f"{_LEARNED}/fills"):
+    def load(cls, spark: SparkSession, folder: str, recipe: Recipe) -> Cleaner | None:
+        """The cleaner that `save` left in a job's output folder, or None if there is none."""
+        if not has_document(spark, folder, f"{_LEARNED}/fills"):
             return None
         means = {
-            name: Lookup.of(output.spark.read.parquet(output.path(f"{_LEARNED}/{name}_means")))
+            name: Lookup.of(spark.read.parquet(f"{folder}/{_LEARNED}/{name}_means"))
             for name in recipe.repair_negative
         }
-        return cls(recipe, output.read_document(f"{_LEARNED}/fills"), means)
+        return cls(recipe, read_document(spark, folder, f"{_LEARNED}/fills"), means)
 
 
 class Cleaning:

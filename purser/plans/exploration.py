@@ -34,7 +34,7 @@ class _Section(NamedTuple):
     item: str | None = None
 
 
-def explore(passengers: DataFrame, output: OutputFolder) -> JobResult:
+def explore(passengers: DataFrame, output_path: str) -> JobResult:
     """Write one long table of `section`, `variable`, `item`, `statistic` and `value` to `report/`.
 
     The sections are: `missing` and `summary` per variable; `survival` per category, which is also
@@ -42,6 +42,7 @@ def explore(passengers: DataFrame, output: OutputFolder) -> JobResult:
     `anova`, `chi_square` (against survival) and `correlation` tests. Age group, family size,
     travelling alone, title and the logarithm of the fare are derived first and treated alike.
     """
+    output = OutputFolder(passengers.sparkSession, output_path, "exploration")
     derived = with_name_parts(with_family(with_age_group(log_transform(passengers, ["fare"]))))
     with cached(select_columns(derived, list(dict.fromkeys(NUMBERS + CATEGORIES)))) as rows:
         n_rows = rows.count()

@@ -26,10 +26,12 @@ from purser.plans.passengers import (
     weather_lookup,
 )
 from purser.plans.result import JobResult, finish
-from purser.runtime import cached, together
+from purser.runtime import staged, together
 from purser.sources.output import OutputFolder
 from purser.sources.tables import read_lines, read_table
 
+_EXPORT_JOB = "export"
+
 # Writes cleaned rows as the export, and returns the saved table and its shape.
 _Export = Callable[[DataFrame], tuple[DataFrame, dict[str, int]]]
 
@@ -48,7 +50,7 @@ def run_export(
         partial(read_table, spark, passengers_path, manifest.PASSENGER_SCHEMA, needed),
         partial(read_weather, spark, weather_path),
     )
-    return export_manifest(passengers, weather, OutputFolder(spark, output_path), strict)
+    return export_manifest(passengers, weather, output_path, strict)
 
 
 def run_export_from_lines(
@@ -56,9 +58,8 @@ def run_export_from_lines(
 ) -> JobResult:
     """Entry point: `export_manifest` for raw CSV lines, with rejected ones kept in `ingest/`."""
     lines, weather = read_lines(spark, lines_path), read_weather(spark, weather_path)
-    output = OutputFolder(spark, output_path)
-    loaded = load_manifests(lines, OutputFolder(spark, output.path("ingest")))
-    return export_manifest(loaded.table, weather, output).after(loaded)
+    loaded = load_manifests(lines, OutputFolder(spark, output_path, _EXPORT_JOB).path("ingest"))
+    return export_manifest(loaded.table, weather, output_path).after(loaded)
 
 
 def read_weather(spark: SparkSession, path: str) -> DataFrame:
@@ -68,7 +69,7 @@ def read_weather(spark: SparkSession, path: str) -> DataFrame:
 
 
 def export_manifest(
-    passengers: DataFrame, weather: DataFrame, output: OutputFolder, strict: bool = False
+    passengers: DataFrame, weather: DataFrame, output_path: str, strict: bool = False
 ) -> JobResult:
     """Clean a manifest, add age groups and weather, and write it as CSV to `export/`.
 
@@ -77,6 +78,7 @@ def export_manifest(
     anything else sees them; that also merges different people who agree in every analysis column.
     """
     passengers = select_existing(passengers, [KEY, *ANALYSIS_COLUMNS, SHIP])
+    output = OutputFolder(passengers.sparkSession, output_path, _EXPORT_JOB)
     cleaning, ships, gaps = together(
         output.spark,
         lambda: Cleaning(passengers, RECIPE),
@@ -92,8 +94,9 @@ def export_manifest(
     return finish(output, result.table, {**learned, **result.summary}, {**gaps, **result.reports})
 
 
-def save_cleaned(passengers: DataFrame, output: OutputFolder) -> JobResult:
+def save_cleaned(passengers: DataFrame, output_path: str) -> JobResult:
     """Keep the cleaned manifest, ids included, in `passengers/` and its values in `learned/`."""
+    output = OutputFolder(passengers.sparkSession, output_path, "cleaned table")
     cleaning = Cleaning(select_columns(passengers, [KEY, *ANALYSIS_COLUMNS, SHIP]), RECIPE)
     saved, _ = together(
         output.spark,
@@ -105,11 +108,12 @@ def save_cleaned(passengers: DataFrame, output: OutputFolder) -> JobResult:
 
 def split_by_sex(
     passengers: DataFrame,
-    output: OutputFolder,
+    output_path: str,
     without: Sequence[str] = ("name", "ticket", "cabin", SHIP),
 ) -> JobResult:
     """Save men and women in `male/` and `female/` after fixing typos, and return both stacked."""
     rows = nan_to_null(drop_columns(passengers, without))
+    output = OutputFolder(rows.sparkSession, output_path, "subsets")
     rows = correct_typos(rows, {"sex": manifest.SEXES}, manifest.TYPO_CUTOFF)
     subset = F.when(column("sex").isin(*manifest.SEXES), column("sex")).otherwise("left_out")
     writes = [
@@ -136,11 +140,13 @@ def _normal_flow(cleaning: Cleaning, export: _Export, output: OutputFolder) -> J
 
 
 def _strict_flow(cleaning: Cleaning, export: _Export, output: OutputFolder) -> JobResult:
-    with cached(cleaning.deduplicated(KEY)) as rows:
-        duplicates = rows.agg(F.sum(F.col("n_copies") - 1)).first()[0] or 0
-        (saved, shape), reports = together(
-            output.spark, lambda: export(rows), lambda: _write_survival_reports(output, rows, rows)
-        )
+    rows = staged(cleaning.deduplicated(KEY))
+    (saved, shape), reports, duplicates = together(
+        output.spark,
+        lambda: export(rows),
+        lambda: _write_survival_reports(output, rows, rows),
+        lambda: rows.agg(F.sum(F.col("n_copies") - 1)).first()[0] or 0,
+    )
     return JobResult(saved, {"duplicates_dropped": duplicates, **shape}, reports)
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +28,9 @@ from purser.sources.uploads import list_uploads
 
 MODEL_DOCUMENT = "classifier"
 
+_COMPARISON_JOB = "model comparison"
+_DERIVED_FEATURES = {"familysize", "isalone", "title"}
+_RELATIVES = ["sibsp", "parch"]
 _MEASURES = [*metrics.CELLS, "accuracy", "precision", "recall", "f1"]
 _COMPARISON_SCHEMA = (
     "model string, target string, n_features int, n_train bigint, n_test bigint, tn bigint, "
@@ -50,14 +53,14 @@ def run_comparison(
     """
     table = read_table(spark, input_path)
     if derive:
-        table = with_derived_features(table.toDF(*(name.lower() for name in table.columns)))
+        table = with_derived_features(table)
     table = spelled_as(table, [*categorical, *([key] if key else [])])
-    return compare_models(table, OutputFolder(spark, output_path), key, categorical)
+    return compare_models(table, output_path, key, categorical)
 
 
 def run_comparison_on_folder(spark: SparkSession, folder: str, output_path: str) -> JobResult:
     """Entry point: `compare_models` for a folder's .csv, .csv.gz and .gz files, in any case."""
-    return compare_models_on_uploads(list_uploads(spark, folder), OutputFolder(spark, output_path))
+    return compare_models_on_uploads(list_uploads(spark, folder), output_path)
 
 
 def run_scoring(
@@ -65,23 +68,32 @@ def run_scoring(
 ) -> JobResult:
     """Entry point: write a table to `scored/` with the predictions of a model job's models."""
     classifier = load_classifier(spark, model_path)
-    table = spelled_as(read_table(spark, input_path), classifier.design.features)
-    scored = classifier.predict(table)
-    output = OutputFolder(spark, output_path)
+    design, table = classifier.design, read_table(spark, input_path)
+    absent = set(design.features) - {name.lower() for name in table.columns}
+    if absent & _DERIVED_FEATURES:
+        table = with_derived_features(table, design.medians)
+    scored = classifier.predict(spelled_as(table, design.features))
+    output = OutputFolder(spark, output_path, "scoring")
     saved = output.write_table("scored", scored)
     return finish(output, saved, {"scored_rows": saved.count()})
 
 
-def compare_models_on_uploads(files: DataFrame, output: OutputFolder) -> JobResult:
+def compare_models_on_uploads(files: DataFrame, output_path: str) -> JobResult:
     """`compare_models` for the pooled records of an uploads table, which are kept in `ingest/`."""
-    loaded = load_uploads(files, OutputFolder(output.spark, output.path("ingest")))
-    return compare_models(loaded.table.drop("file_id"), output).after(loaded)
+    output = OutputFolder(files.sparkSession, output_path, _COMPARISON_JOB)
+    loaded = load_uploads(files, output.path("ingest"))
+    return compare_models(loaded.table.drop("file_id"), output_path).after(loaded)
 
 
-def with_derived_features(passengers: DataFrame) -> DataFrame:
-    """Add the derived features, counting the family after its gaps are filled."""
-    typical = medians(roles.labelled_rows(passengers, manifest.LABEL), ["sibsp", "parch"])
-    return with_name_parts(with_family(fill_gaps(passengers, typical)))
+def with_derived_features(
+    passengers: DataFrame, fills: Mapping[str, float] | None = None
+) -> DataFrame:
+    """Add the derived features. Gaps in the family counts take `fills`, by default the medians."""
+    rows = spelled_as(passengers, ["name", *_RELATIVES])
+    if fills is None:
+        fills = medians(roles.labelled_rows(rows, choose_roles(rows)[0]), _RELATIVES)
+    filled = fill_gaps(rows, {name: fills[name] for name in _RELATIVES if name in fills})
+    return with_name_parts(with_family(filled)).drop("surname")
 
 
 def choose_roles(table: DataFrame) -> tuple[str, list[str]]:
@@ -97,7 +109,7 @@ def choose_roles(table: DataFrame) -> tuple[str, list[str]]:
 
 def compare_models(
     table: DataFrame,
-    output: OutputFolder,
+    output_path: str,
     key: str | None = None,
     categorical: Sequence[str] = (),
     prepare_on_all: bool = True,
@@ -111,7 +123,9 @@ def compare_models(
     """
     spark = table.sparkSession
     label, features = choose_roles(table)
-    needed = select_columns(table, list(dict.fromkeys([label, *features, *([key] if key else [])])))
+    features = [name for name in features if name != key]
+    needed = select_columns(table, [label, *features, *([key] if key else [])])
+    output = OutputFolder(spark, output_path, _COMPARISON_JOB)
     with cached(needed.withColumn(label, roles.label_value(table, label))) as rows:
         is_labelled = column(label).isin(0, 1)
         n_rows, n_labelled = rows.agg(F.count("*"), F.count_if(is_labelled)).first()
@@ -172,8 +186,9 @@ def evaluate(classifier: Classifier, held_out: DataFrame) -> DataFrame:
     return small_table(spark, rows, _COMPARISON_SCHEMA)
 
 
-def train_and_save(table: DataFrame, output: OutputFolder) -> JobResult:
+def train_and_save(table: DataFrame, output_path: str) -> JobResult:
     """Fit both models on all labelled rows and save them with their preparation."""
+    output = OutputFolder(table.sparkSession, output_path, "model training")
     classifier = Classifier.train(table, *choose_roles(table))
     output.write_document(MODEL_DOCUMENT, classifier.to_document())
     summary = {"problems": {model: fit.problems for model, fit in classifier.fits.items()}}

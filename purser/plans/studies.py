@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,7 +22,7 @@ from purser.operators.profile import per_column
 from purser.operators.relational import filter_equals, select_columns
 from purser.plans.cleaning import Cleaning
 from purser.plans.passengers import RECIPE, weather_lookup
-from purser.runtime import cached, small_table, together
+from purser.runtime import small_table, staged, together
 
 
 def compare_imputations(df: DataFrame, name: str, columns: Sequence[str]) -> DataFrame:
@@ -88,15 +87,11 @@ def cleaning_effect_on_model(passengers: DataFrame) -> DataFrame:
         area = roc_auc(fit.predict(rows, terms, "score"), LABEL, "score").first().auc
         return variant, fit.n, fit.pseudo_r2, area
 
-    def assess_strict() -> tuple[str, int, float | None, float | None]:
-        with cached(cleaning.clipped.distinct()) as rows:
-            return assess("strict", rows)
-
     spark = passengers.sparkSession
     results = together(
         spark,
-        partial(assess, "filled", cleaning.filled),
-        partial(assess, "cleaned", cleaning.cleaned),
-        assess_strict,
+        lambda: assess("filled", cleaning.filled),
+        lambda: assess("cleaned", cleaning.cleaned),
+        lambda: assess("strict", staged(cleaning.clipped.distinct())),
     )
     return small_table(spark, results, "variant string, n bigint, pseudo_r2 double, auc double")

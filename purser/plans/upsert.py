@@ -14,7 +14,7 @@ from purser.runtime import together
 from purser.sources.output import NumberedWrites, OutputFolder
 
 
-def upsert_passengers(passengers: DataFrame, feed: DataFrame, output: OutputFolder) -> JobResult:
+def upsert_passengers(passengers: DataFrame, feed: DataFrame, output_path: str) -> JobResult:
     """Merge a feed into the newest version under `passengers/` and save the next version.
 
     `passengers` seeds the first version and is never changed. Each row remembers the message that
@@ -23,6 +23,7 @@ def upsert_passengers(passengers: DataFrame, feed: DataFrame, output: OutputFold
     """
     feed = nan_to_null(feed)
     changes = select_columns(feed, [*passengers.columns, *FEED_VERSION])
+    output = OutputFolder(feed.sparkSession, output_path, "upsert")
     versions = NumberedWrites(output, "passengers", changes.schema)
     previous = versions.last_number()
     if previous is None:

@@ -12,14 +12,14 @@ from purser.operators.impute import impute_median
 from purser.operators.outliers import winsorize
 from purser.plans.exploration import explore
 from purser.queries.cleaning import clean_columns
-from purser.sources.output import OutputFolder
+from purser.runtime import scratch_folder
 from purser.sources.tables import load
 
 
 def exploratory_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summaries, chart data and tests of the labelled passengers, as one long table."""
     study = load(spark, data_dir, "study_passengers")
-    return explore(study, OutputFolder.scratch(spark, "exploration")).table
+    return explore(study, scratch_folder(spark, "exploration")).table
 
 
 def histogram(spark: SparkSession, data_dir: str) -> DataFrame:

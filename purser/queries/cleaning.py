@@ -18,7 +18,6 @@ from purser.operators.ranking import number_rows
 from purser.plans import export, passengers
 from purser.plans.cleaning import Cleaning, Recipe, count_changes
 from purser.runtime import scratch_folder
-from purser.sources.output import OutputFolder
 from purser.sources.tables import load, table_path
 
 CUSTOMER_RECIPE = Recipe(
@@ -49,13 +48,13 @@ def clean_and_enrich_from_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned manifest with its ids, saved together with the values learned from it."""
-    output = OutputFolder.scratch(spark, "cleaned")
+    output = scratch_folder(spark, "cleaned")
     return export.save_cleaned(load(spark, data_dir, "passengers"), output).table
 
 
 def split_by_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     """Men and women, saved apart without free-text columns and stacked again."""
-    output = OutputFolder.scratch(spark, "subsets")
+    output = scratch_folder(spark, "subsets")
     return export.split_by_sex(load(spark, data_dir, "passengers"), output).table
 
 

@@ -9,6 +9,7 @@ from purser import manifest
 from purser.functions.columns import nan_to_null
 from purser.operators.relational import union_labelled
 from purser.plans import ingest, upsert
+from purser.runtime import scratch_folder
 from purser.sources import csv_lines, uploads
 from purser.sources.output import OutputFolder
 from purser.sources.tables import load
@@ -17,13 +18,13 @@ from purser.sources.tables import load
 def read_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest lines that parse, as a typed table with missing tokens as null."""
     lines = load(spark, data_dir, "manifest_lines")
-    return ingest.load_manifests(lines, OutputFolder.scratch(spark, "manifests")).table
+    return ingest.load_manifests(lines, scratch_folder(spark, "manifests")).table
 
 
 def csv_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest lines that do not parse, with the reason, so they can be fixed and resent."""
     lines = load(spark, data_dir, "manifest_lines")
-    return ingest.check_manifests(lines, OutputFolder.scratch(spark, "manifests")).table
+    return ingest.check_manifests(lines, scratch_folder(spark, "manifests")).table
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +41,7 @@ def with_row_id(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_csv_gzip(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all readable plain and gzip uploads, lined up by header name."""
     files = load(spark, data_dir, "study_files")
-    return ingest.load_uploads(files, OutputFolder.scratch(spark, "uploads")).table
+    return ingest.load_uploads(files, scratch_folder(spark, "uploads")).table
 
 
 def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,7 +51,7 @@ def csv_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def write_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest after a trip through CSV files, which loses only empty text and NaN."""
-    output = OutputFolder.scratch(spark, "csv")
+    output = OutputFolder(spark, scratch_folder(spark, "csv"), "CSV copy")
     return output.write_csv("passengers", load(spark, data_dir, "passengers"), quote_empty=False)
 
 
@@ -63,5 +64,5 @@ def union_all(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The manifest with each passenger's latest feed message applied."""
     passengers, feed = (load(spark, data_dir, name) for name in ("passengers", "passenger_feed"))
-    merged = upsert.upsert_passengers(passengers, feed, OutputFolder.scratch(spark, "merged"))
+    merged = upsert.upsert_passengers(passengers, feed, scratch_folder(spark, "merged"))
     return merged.table.drop("recorded_at")

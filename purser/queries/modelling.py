@@ -9,7 +9,6 @@ from purser.models import fit
 from purser.models.classifier import Classifier
 from purser.plans import modelling, studies
 from purser.runtime import scratch_folder
-from purser.sources.output import OutputFolder
 from purser.sources.tables import load, table_path
 
 _ROLE_COLUMNS = ("target", "n_features")
@@ -35,7 +34,7 @@ def compare_binary_models_any_table(spark: SparkSession, data_dir: str) -> DataF
 
 def compare_binary_models_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The comparison on the pooled records of the uploaded CSV files."""
-    files, output = load(spark, data_dir, "study_files"), OutputFolder.scratch(spark, "models")
+    files, output = load(spark, data_dir, "study_files"), scratch_folder(spark, "models")
     return modelling.compare_models_on_uploads(files, output).table.drop(*_ROLE_COLUMNS)
 
 
@@ -57,9 +56,9 @@ def fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predict_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each manifest passenger's chance of survival, by models saved and loaded again."""
-    output = OutputFolder.scratch(spark, "models")
+    output = scratch_folder(spark, "models")
     modelling.train_and_save(load(spark, data_dir, "study_passengers"), output)
-    classifier = modelling.load_classifier(spark, output.root)
+    classifier = modelling.load_classifier(spark, output)
     scored = classifier.predict(load(spark, data_dir, "passengers"))
     return scored.select(KEY, "logit_prob", "logit_class", "probit_prob", "probit_class")
 

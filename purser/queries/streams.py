@@ -5,56 +5,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from purser.manifest import FEED_SCHEMA
+from purser.runtime import scratch_folder
 from purser.sources.csv_lines import LINES_SCHEMA
-from purser.sources.output import OutputFolder
 from purser.sources.tables import load, read_stream, table_path
 from purser.streaming import records, reports
-from purser.streaming.sinks import Sink
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per manifest file, how many arriving lines were skipped, rejected and loaded."""
     lines = read_stream(spark, table_path(data_dir, "manifest_lines"), LINES_SCHEMA)
-    return records.line_accounts(records.ingest_lines(lines, _sink(spark)).finish())
+    return records.line_accounts(records.ingest_lines(lines, _output(spark)).finish())
 
 
 def stream_clean_and_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed message once, cleaned with the stored manifest's values and given its weather."""
     passengers, weather = (load(spark, data_dir, name) for name in ("passengers", "ship_weather"))
     feed = _feed(spark, data_dir)
-    return records.clean_and_enrich(feed, passengers, weather, _sink(spark)).finish()
+    return records.clean_and_enrich(feed, passengers, weather, _output(spark)).finish()
 
 
 def stream_drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first arrival of each distinct record in the feed."""
-    return records.drop_duplicates(_feed(spark, data_dir), _sink(spark)).finish()
+    return records.drop_duplicates(_feed(spark, data_dir), _output(spark)).finish()
 
 
 def stream_predict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed message's chance of survival under a logit model of the study."""
     study = load(spark, data_dir, "study_passengers")
-    return records.predict(_feed(spark, data_dir), study, _sink(spark)).finish()
+    return records.predict(_feed(spark, data_dir), study, _output(spark)).finish()
 
 
 def stream_survival_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Survival by class and sex over each passenger's latest feed message."""
-    return reports.survival_rates(_feed(spark, data_dir), _sink(spark)).finish()
+    return reports.survival_rates(_feed(spark, data_dir), _output(spark)).finish()
 
 
 def stream_missing_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's share of gaps per day and column, which shows when a source goes bad."""
-    return reports.missing_by_day(_feed(spark, data_dir), _sink(spark)).finish()
+    return reports.missing_by_day(_feed(spark, data_dir), _output(spark)).finish()
 
 
 def stream_fare_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's fares per ship, with outliers judged by the stored manifest's fences."""
     passengers = load(spark, data_dir, "passengers")
-    return reports.fare_stats(_feed(spark, data_dir), passengers, _sink(spark)).finish()
+    return reports.fare_stats(_feed(spark, data_dir), passengers, _output(spark)).finish()
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_stream(spark, table_path(data_dir, "passenger_feed"), FEED_SCHEMA)
 
 
-def _sink(spark: SparkSession) -> Sink:
-    return Sink(OutputFolder.scratch(spark, "stream"))
+def _output(spark: SparkSession) -> str:
+    return scratch_folder(spark, "stream")

@@ -42,6 +42,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def staged(df: DataFrame) -> DataFrame:
+    """Like `checkpoint`, for a large result: as Parquet it is compressed and read by column."""
+    path = scratch_folder(df.sparkSession, "staged")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Cache `df` for a block of repeated scans. Lineage is kept, so lost parts are rebuilt."""

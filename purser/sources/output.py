@@ -11,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from purser.runtime import scratch_folder, small_table, together
+from purser.runtime import small_table, together
 from purser.sources import csv_files, storage
 
 _OWNER_NOTE = "_PURSER"
@@ -19,32 +19,36 @@ _COMMITTED = "_SUCCESS"
 _MARK_COMMITS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
+def has_document(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether a job saved plain values under this name in its output folder."""
+    return storage.is_file(spark, f"{folder}/{name}.json")
+
+
 def read_document(spark: SparkSession, folder: str, name: str) -> Any:
     """The plain values that a job saved in its output folder, which is left untouched."""
-    path = f"{folder}/{name}.json"
-    if not storage.is_file(spark, path):
+    if not has_document(spark, folder, name):
         raise FileNotFoundError(f"{folder} holds no saved {name}")
-    return json.loads(storage.read_text(spark, path))
+    return json.loads(storage.read_text(spark, f"{folder}/{name}.json"))
 
 
 class OutputFolder:
-    """A folder of named results, each of which replaces the same result of an earlier run.
+    """One job's folder of named results, each of which replaces the same result of an earlier run.
 
-    Only an empty folder or one that a job has used before is accepted, and the folder itself is
-    never replaced, so a mistyped path cannot cost anybody their files.
+    Only an empty folder or one that the same job has used before is accepted, and the folder itself
+    is never replaced, so a mistyped path cannot cost anybody their files.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark, self.root = spark, str(root).rstrip("/")
-        if not storage.is_file(spark, self.path(_OWNER_NOTE)):
-            if any(not name.startswith(_OWNER_NOTE) for name in storage.children(spark, self.root)):
-                raise FileExistsError(f"{root} holds other files; choose an empty output folder")
-            storage.write_text(spark, self.path(_OWNER_NOTE), "Jobs replace their results here.\n")
-
-    @classmethod
-    def scratch(cls, spark: SparkSession, name: str) -> OutputFolder:
-        """A fresh folder in shared storage, for a caller who only wants the returned table."""
-        return cls(spark, scratch_folder(spark, name))
+    def __init__(self, spark: SparkSession, root: str, job: str) -> None:
+        self.spark, self.root = spark, root.rstrip("/")
+        note = self.path(_OWNER_NOTE)
+        if storage.is_file(spark, note):
+            owner = storage.read_text(spark, note).strip()
+            if owner != job:
+                raise FileExistsError(f"{root} belongs to the {owner} job, not to the {job} job")
+        elif any(not name.startswith(_OWNER_NOTE) for name in storage.children(spark, self.root)):
+            raise FileExistsError(f"{root} holds other files; choose an empty output folder")
+        else:
+            storage.write_text(spark, note, f"{job}\n")
 
     def path(self, name: str) -> str:
         """Where the named result lies."""
@@ -76,19 +80,11 @@ class OutputFolder:
         text = json.dumps(document, indent=2, ensure_ascii=False, default=str)
         storage.write_text(self.spark, self.path(f"{name}.json"), text + "\n")
 
-    def read_document(self, name: str) -> Any:
-        """The values that `write_document` saved."""
-        return read_document(self.spark, self.root, name)
-
-    def has_document(self, name: str) -> bool:
-        """Whether such values have been saved."""
-        return storage.is_file(self.spark, self.path(f"{name}.json"))
-
     def learn_once(self, name: str, learn: Callable[[], Any]) -> Any:
         """The saved document, for which `learn` is called only on the very first run."""
-        if not self.has_document(name):
+        if not has_document(self.spark, self.root, name):
             self.write_document(name, learn())
-        return self.read_document(name)
+        return read_document(self.spark, self.root, name)
 
 
 class NumberedWrites:

@@ -1 +1,4 @@
-"""The cleaning, reporting and scoring jobs for records that keep arriving."""
+"""The cleaning, reporting and scoring jobs for records that keep arriving.
+
+Each job takes an output path and an optional interval `every`, which `sinks.Sink` explains.
+"""

@@ -14,9 +14,9 @@ from purser.models.classifier import Classifier
 from purser.plans.cleaning import Cleaner, Cleaning
 from purser.plans.modelling import MODEL_DOCUMENT, choose_roles
 from purser.plans.passengers import RECIPE, enrich, weather_lookup
-from purser.runtime import cached, together
+from purser.runtime import together
 from purser.sources import csv_lines
-from purser.sources.output import NumberedWrites, OutputFolder
+from purser.sources.output import OutputFolder
 from purser.streaming.arrivals import first_arrivals
 from purser.streaming.sinks import RunningJob, Sink
 
@@ -27,13 +27,13 @@ CLEANED_SCHEMA = (
 )
 
 
-def ingest_lines(lines: DataFrame, sink: Sink) -> RunningJob:
+def ingest_lines(lines: DataFrame, output_path: str, every: str | None = None) -> RunningJob:
     """Parse manifest lines into `lines/`, partitioned by outcome.
 
     The typed records and the quarantine are partitions of one table, so they commit together.
     """
     parsed = csv_lines.parse_lines(lines, StructType.fromDDL(manifest.PASSENGER_SCHEMA))
-    return sink.append("lines", parsed, partition_by=["outcome"])
+    return Sink(lines.sparkSession, output_path, "lines", every).append(parsed, ["outcome"])
 
 
 def line_accounts(parsed: DataFrame) -> DataFrame:
@@ -48,35 +48,40 @@ def line_accounts(parsed: DataFrame) -> DataFrame:
 
 
 def clean_and_enrich(
-    feed: DataFrame, passengers: DataFrame, weather: DataFrame, sink: Sink
+    feed: DataFrame,
+    passengers: DataFrame,
+    weather: DataFrame,
+    output_path: str,
+    every: str | None = None,
 ) -> RunningJob:
     """Clean each message once and append it, with age group and weather, to `cleaned/`.
 
     Fill values and class means are learned from `passengers` on the first start and then kept.
     Typos are matched batch by batch, since new ones keep appearing.
     """
+    sink = Sink(feed.sparkSession, output_path, "cleaned", every)
     cleaner, ships = together(
         feed.sparkSession,
         lambda: _cleaner_learned_once(passengers, sink.output),
         lambda: weather_lookup(weather),
     )
-    table = NumberedWrites(sink.output, "cleaned", StructType.fromDDL(CLEANED_SCHEMA))
 
-    def clean(batch: DataFrame, number: int) -> None:
-        with cached(batch):
-            rows = enrich(cleaner.verified(cleaner.clean(batch)), ships)
-            table.write(rows.select(*table.schema.names), number)
+    def clean(batch: DataFrame) -> DataFrame:
+        return enrich(cleaner.verified(cleaner.clean(batch)), ships)
 
     messages = first_arrivals(feed.select("msg_id", *ANALYSIS_COLUMNS, SHIP), ["msg_id"])
-    return RunningJob(sink.each_batch(messages, clean), table.read_all)
+    return sink.append_batches(messages, clean, CLEANED_SCHEMA)
 
 
-def drop_duplicates(feed: DataFrame, sink: Sink) -> RunningJob:
+def drop_duplicates(feed: DataFrame, output_path: str, every: str | None = None) -> RunningJob:
     """Append each new combination of the analysis columns to `distinct/`."""
-    return sink.append("distinct", first_arrivals(feed.select(*ANALYSIS_COLUMNS), ANALYSIS_COLUMNS))
+    firsts = first_arrivals(feed.select(*ANALYSIS_COLUMNS), ANALYSIS_COLUMNS)
+    return Sink(feed.sparkSession, output_path, "distinct", every).append(firsts)
 
 
-def predict(feed: DataFrame, training: DataFrame, sink: Sink) -> RunningJob:
+def predict(
+    feed: DataFrame, training: DataFrame, output_path: str, every: str | None = None
+) -> RunningJob:
     """Score each message once with a logit model and append the result to `predictions/`.
 
     The model is trained on `training` before the first start, saved, and reused ever after.
@@ -85,6 +90,7 @@ def predict(feed: DataFrame, training: DataFrame, sink: Sink) -> RunningJob:
     def train() -> dict:
         return Classifier.train(training, *choose_roles(training), links=["logit"]).to_document()
 
+    sink = Sink(feed.sparkSession, output_path, "predictions", every)
     classifier = Classifier.from_document(sink.output.learn_once(MODEL_DOCUMENT, train))
     scored = classifier.predict(feed).select(
         "msg_id",
@@ -92,11 +98,11 @@ def predict(feed: DataFrame, training: DataFrame, sink: Sink) -> RunningJob:
         F.col("logit_prob").alias("probability"),
         F.col("logit_class").alias("predicted"),
     )
-    return sink.append("predictions", first_arrivals(scored, ["msg_id"]))
+    return sink.append(first_arrivals(scored, ["msg_id"]))
 
 
 def _cleaner_learned_once(passengers: DataFrame, output: OutputFolder) -> Cleaner:
-    cleaner = Cleaner.load(output, RECIPE)
+    cleaner = Cleaner.load(output.spark, output.root, RECIPE)
     if cleaner is None:
         # The stored manifest's own typos affect neither its fill values nor its class means.
         learned = Cleaning(passengers, replace(RECIPE, vocabularies={})).cleaner

@@ -19,7 +19,7 @@ from purser.streaming.arrivals import first_arrivals
 from purser.streaming.sinks import RunningJob, Sink
 
 
-def survival_rates(feed: DataFrame, sink: Sink) -> RunningJob:
+def survival_rates(feed: DataFrame, output_path: str, every: str | None = None) -> RunningJob:
     """Survival by class and sex over each passenger's latest message, kept in `survival/`.
 
     A correction can move a passenger between groups, so the state holds one small record per
@@ -41,10 +41,11 @@ def survival_rates(feed: DataFrame, sink: Sink) -> RunningJob:
         )
 
     messages = feed.select(KEY, *FEED_VERSION, "pclass", "sex", LABEL)
-    return sink.keep_current("survival", latest_versions(messages, KEY, FEED_VERSION), report)
+    passengers = latest_versions(messages, KEY, FEED_VERSION)
+    return Sink(feed.sparkSession, output_path, "survival", every).keep_current(passengers, report)
 
 
-def missing_by_day(feed: DataFrame, sink: Sink) -> RunningJob:
+def missing_by_day(feed: DataFrame, output_path: str, every: str | None = None) -> RunningJob:
     """The share of gaps in each analysis column per day of recording, kept in `missing/`."""
 
     def report(days: DataFrame) -> DataFrame:
@@ -57,14 +58,17 @@ def missing_by_day(feed: DataFrame, sink: Sink) -> RunningJob:
     messages = first_arrivals(feed.select("msg_id", day, *gaps), ["msg_id"])
     counts = (F.count_if(name).alias(name) for name in ANALYSIS_COLUMNS)
     days = messages.groupBy("event_day").agg(F.count("*").alias("n_messages"), *counts)
-    return sink.keep_current("missing", days, report)
+    return Sink(feed.sparkSession, output_path, "missing", every).keep_current(days, report)
 
 
-def fare_stats(feed: DataFrame, passengers: DataFrame, sink: Sink) -> RunningJob:
+def fare_stats(
+    feed: DataFrame, passengers: DataFrame, output_path: str, every: str | None = None
+) -> RunningJob:
     """Fare statistics and outlier counts per ship, kept in `fares/`.
 
     The fences come from `passengers` on the first start and then stay, so all counts agree.
     """
+    sink = Sink(feed.sparkSession, output_path, "fares", every)
     learned = sink.output.learn_once(
         "fare_fences", lambda: fit_fences(passengers, ["fare"])["fare"]._asdict()
     )
@@ -79,4 +83,4 @@ def fare_stats(feed: DataFrame, passengers: DataFrame, sink: Sink) -> RunningJob
             F.count_if(Fences(**learned).exceeded_by(F.col("fare"))).alias("n_outliers"),
         )
     )
-    return sink.keep_current("fares", ships, lambda state: state)
+    return sink.keep_current(ships)

@@ -5,11 +5,15 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
+from purser.runtime import cached
 from purser.sources.output import NumberedWrites, OutputFolder
 
+Step = Callable[[DataFrame], DataFrame]
+
 
 @dataclass(frozen=True)
 class RunningJob:
@@ -24,39 +28,42 @@ class RunningJob:
         return self.read()
 
 
-@dataclass(frozen=True)
 class Sink:
-    """Where one stream keeps its results and progress, and how often it runs.
+    """Where one stream keeps its table and its progress, and how often it runs.
 
     With an interval such as `every="1 minute"` the stream keeps running. Without one it takes in
     whatever has arrived and stops, to be started again by a scheduler.
     """
 
-    output: OutputFolder
-    every: str | None = None
+    def __init__(self, spark: SparkSession, path: str, table: str, every: str | None) -> None:
+        self.output = OutputFolder(spark, path, f"{table} stream")
+        self.table, self.every = table, every
 
-    def append(self, name: str, stream: DataFrame, partition_by: Sequence[str] = ()) -> RunningJob:
+    def append(self, stream: DataFrame, partition_by: Sequence[str] = ()) -> RunningJob:
         """Append a stream to a Parquet table through Spark's own exactly-once file sink."""
         writer = stream.writeStream.format("parquet").partitionBy(*partition_by)
-        query = self._start(writer.option("path", self.output.path(name)))
-        return RunningJob(query, lambda: self.output.read_table(name, stream.schema))
-
-    def each_batch(
-        self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
-    ) -> StreamingQuery:
-        """Hand every numbered batch to `handle`, which must tolerate seeing one twice."""
-        return self._start(stream.writeStream.outputMode(mode).foreachBatch(handle))
-
-    def keep_current(
-        self, name: str, aggregate: DataFrame, report: Callable[[DataFrame], DataFrame]
-    ) -> RunningJob:
+        query = self._start(writer.option("path", self.output.path(self.table)))
+        return RunningJob(query, lambda: self.output.read_table(self.table, stream.schema))
+
+    def append_batches(self, stream: DataFrame, step: Step, schema: str) -> RunningJob:
+        """Append the `schema` columns of a step that needs each batch as a whole, cached table."""
+        batches = NumberedWrites(self.output, self.table, StructType.fromDDL(schema))
+
+        def write(batch: DataFrame, number: int) -> None:
+            with cached(batch):
+                batches.write(step(batch).select(*batches.schema.names), number)
+
+        return RunningJob(self._start(stream.writeStream.foreachBatch(write)), batches.read_all)
+
+    def keep_current(self, aggregate: DataFrame, report: Step = lambda state: state) -> RunningJob:
         """After each batch, publish the `report` of a streaming aggregate as a new version."""
-        versions = NumberedWrites(self.output, name, report(aggregate).schema)
+        versions = NumberedWrites(self.output, self.table, report(aggregate).schema)
 
         def publish(state: DataFrame, number: int) -> None:
             versions.write(report(state), number)
 
-        return RunningJob(self.each_batch(aggregate, publish, "complete"), versions.read_last)
+        writer = aggregate.writeStream.outputMode("complete").foreachBatch(publish)
+        return RunningJob(self._start(writer), versions.read_last)
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}

@@ -51,7 +51,12 @@ def any_dir(request):
 
 @pytest.fixture
 def output(spark, tmp_path):
-    return OutputFolder(spark, str(tmp_path / "output"))
+    return OutputFolder(spark, str(tmp_path / "output"), "test")
+
+
+@pytest.fixture
+def folder(tmp_path):
+    return str(tmp_path / "job")
 
 
 @pytest.fixture

@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from purser.functions.csv_text import MISSING_TOKENS
 from purser.manifest import STUDY_SCHEMA
 from purser.queries import loading
+from purser.runtime import scratch_folder
 from purser.sources import csv_files, csv_lines, uploads
 from purser.sources.output import OutputFolder
 from purser.sources.tables import read_table
@@ -81,7 +82,7 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
 def test_any_text_survives_writing_and_reading(spark, texts):
     rows = list(enumerate([*texts, None, "\r\n", "\ufeffmark"]))
     df = table(spark, "id int, text string", *rows)
-    output = OutputFolder.scratch(spark, "csv")
+    output = OutputFolder(spark, scratch_folder(spark, "csv"), "test")
     assert_rows(output.write_csv("texts", df), rows)
     assert_rows(output.write_csv("texts", df, quote_empty=False), [(i, t or None) for i, t in rows])
 

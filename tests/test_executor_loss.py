@@ -25,7 +25,7 @@ def lose_executor_data(spark):
 @pytest.mark.parametrize(
     ("query", "caches"),
     [
-        (cleaning.clean_and_enrich_strict, True),
+        (cleaning.clean_and_enrich_strict, False),
         (modelling.compare_binary_models_any_table, True),
         (loading.with_row_id, False),
         (repairs.impute_group_median, False),

@@ -16,14 +16,14 @@ from purser.plans.cleaning import Cleaner, Cleaning, Recipe
 from purser.plans.passengers import RECIPE
 from purser.queries import analysis, cleaning_sql, loading_sql
 from purser.queries.shared_sql import cleaning_stages, fences
-from purser.sources.output import NumberedWrites
+from purser.sources.output import NumberedWrites, OutputFolder
 from purser.sources.tables import load, table_path
 from tests.support import assert_matches_sql, assert_rows, read_pandas, run_sql, table, values
 
 
-def run_export(spark, data_dir, output, **options):
+def run_export(spark, data_dir, folder, **options):
     inputs = table_path(data_dir, "passengers"), table_path(data_dir, "ship_weather")
-    return export.run_export(spark, *inputs, output.root, **options)
+    return export.run_export(spark, *inputs, folder, **options)
 
 
 def read_parts(folder):
@@ -34,18 +34,25 @@ def audit_of(data_dir):
     return run_sql(data_dir, cleaning_sql.CLEANING_AUDIT).to_pandas().set_index("stage")
 
 
-def test_export_reports_and_recovers_from_a_stop(spark, awkward_dir, output):
-    leftover = Path(output.path("export/_temporary/0"))
-    leftover.mkdir(parents=True)
-    for folder in (leftover, leftover.parents[1]):
-        (folder / "part-00000-stopped.csv").write_text("survived\n1.0\n")
+def stopping(df):
+    """The same rows, except that one task fails."""
+    return df.where(F.assert_true(F.spark_partition_id() != 1, "stopped").isNull())
 
-    result = run_export(spark, awkward_dir, output)
-    exported, summary = read_parts(output.path("export")), result.summary
+
+def test_export_reports_and_recovers_from_a_stop(spark, awkward_dir, folder, monkeypatch):
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
+        patch.setattr(Cleaner, "verified", lambda _, rows: stopping(rows))
+        run_export(spark, awkward_dir, folder)
+    assert not Path(folder, "export/_SUCCESS").exists()
+    assert not Path(folder, "summary.json").exists()
+    Path(folder, "export/part-00000-half-committed.csv").write_text("survived\n1.0\n")
+
+    result = run_export(spark, awkward_dir, folder)
+    exported, summary = read_parts(Path(folder, "export")), result.summary
     assert tuple(exported) == EXPORT_COLUMNS
     assert exported.shape == (summary["exported_rows"], summary["exported_columns"])
     assert_matches_sql(result.table, awkward_dir, cleaning_sql.CLEAN_AND_ENRICH)
-    assert json.loads(Path(output.path("summary.json")).read_text()) == summary
+    assert json.loads(Path(folder, "summary.json").read_text()) == summary
 
     raw = read_pandas(awkward_dir, "passengers")[list(ANALYSIS_COLUMNS)]
     gaps = raw.isna().assign(any_column=raw.isna().any(axis=1))
@@ -63,10 +70,10 @@ def test_export_reports_and_recovers_from_a_stop(spark, awkward_dir, output):
         assert_matches_sql(result.reports[report].select(columns), awkward_dir, sql)
 
 
-def test_strict_export_replaces_an_earlier_one(spark, awkward_dir, output):
-    run_export(spark, awkward_dir, output)
-    result = run_export(spark, awkward_dir, output, strict=True)
-    assert len(read_parts(output.path("export"))) == result.summary["exported_rows"]
+def test_strict_export_replaces_an_earlier_one(spark, awkward_dir, folder):
+    run_export(spark, awkward_dir, folder)
+    result = run_export(spark, awkward_dir, folder, strict=True)
+    assert len(read_parts(Path(folder, "export"))) == result.summary["exported_rows"]
     assert_matches_sql(result.table, awkward_dir, cleaning_sql.CLEAN_AND_ENRICH_STRICT)
 
     rows_in, rows_out, _ = audit_of(awkward_dir).loc["duplicates"]
@@ -85,9 +92,9 @@ def test_export_names_an_absent_column_before_writing_anything(spark, data_dir,
     assert not (tmp_path / "out").exists()
 
 
-def test_saved_values_clean_new_rows(spark, data_dir, output):
-    saved = export.save_cleaned(load(spark, data_dir, "passengers"), output)
-    cleaner = Cleaner.load(output, RECIPE)
+def test_saved_values_clean_new_rows(spark, data_dir, folder):
+    saved = export.save_cleaned(load(spark, data_dir, "passengers"), folder)
+    cleaner = Cleaner.load(spark, folder, RECIPE)
     schema = "survived int, pclass int, sex string, age double, sibsp int, parch int, fare double, "
     new = table(spark, schema + "embarked string", (1, 1, "feemaale", None, 0, 0, -1.0, None))
     row = cleaner.clean(new).first()
@@ -110,39 +117,39 @@ def test_groups_are_spelled_right_before_their_means_are_taken(spark):
     assert values(Cleaning(df, replace(recipe, vocabularies={})).cleaned, "x", "x") == [-1, 2, 4]
 
 
-def test_columns_without_any_value_stay_empty(spark, awkward_dir, output, caplog):
+def test_columns_without_any_value_stay_empty(spark, awkward_dir, folder, caplog):
     passengers = load(spark, awkward_dir, "passengers")
     blank = {"age": F.lit(float("nan")), "embarked": F.lit(None).cast("string")}
     weather = load(spark, awkward_dir, "ship_weather").limit(0)
-    result = export.export_manifest(passengers.withColumns(blank), weather, output)
+    result = export.export_manifest(passengers.withColumns(blank), weather, folder)
     assert result.table.where("age IS NULL AND embarked IS NULL").count() == passengers.count()
     assert "age has no value" in caplog.text
 
 
-def test_subsets_are_saved_apart_and_counted(spark, awkward_dir, output):
+def test_subsets_are_saved_apart_and_counted(spark, awkward_dir, folder):
     passengers = load(spark, awkward_dir, "passengers")
-    export.split_by_sex(passengers, output)
-    summary = export.split_by_sex(passengers, output).summary
+    export.split_by_sex(passengers, folder)
+    summary = export.split_by_sex(passengers, folder).summary
     assert sum(summary.values()) == passengers.count() and summary["left_out"] > 0
     for sex in ("male", "female"):
-        assert pd.read_parquet(output.path(sex)).sex.tolist() == [sex] * summary[sex]
+        assert pd.read_parquet(Path(folder, sex)).sex.tolist() == [sex] * summary[sex]
     with pytest.raises(ValueError, match="cabin"):
-        export.split_by_sex(passengers.drop("cabin"), output)
+        export.split_by_sex(passengers.drop("cabin"), folder)
 
 
-def test_loading_twice_accounts_for_every_line_once(spark, awkward_dir, output):
+def test_loading_twice_accounts_for_every_line_once(spark, awkward_dir, folder):
     lines = load(spark, awkward_dir, "manifest_lines")
-    ingest.load_manifests(lines, output)
-    result = ingest.load_manifests(lines, output)
+    ingest.load_manifests(lines, folder)
+    result = ingest.load_manifests(lines, folder)
     assert sum(result.summary.values()) == lines.count()
-    quarantine = pd.read_parquet(output.path("lines/outcome=quarantined"))
+    quarantine = pd.read_parquet(Path(folder, "lines/outcome=quarantined"))
     assert len(quarantine) == quarantine.line_id.nunique() == result.summary["lines_quarantined"]
 
 
-def test_upsert_ignores_order_repetition_and_a_stop(spark, awkward_dir, output, monkeypatch):
+def test_upsert_ignores_order_repetition_and_a_stop(spark, awkward_dir, folder, monkeypatch):
     passengers, feed = (load(spark, awkward_dir, name) for name in ("passengers", "passenger_feed"))
     late, early = feed.where("msg_id >= 150"), feed.where("msg_id < 170")
-    first = upsert.upsert_passengers(passengers, late, output)
+    first = upsert.upsert_passengers(passengers, late, folder)
     ids = set(values(late.dropna(subset="passengerid"), "passengerid"))
     stored = set(values(passengers, "passengerid"))
     counts = [first.summary[kind] for kind in ("inserted", "updated", "untouched")]
@@ -150,48 +157,57 @@ def test_upsert_ignores_order_repetition_and_a_stop(spark, awkward_dir, output,
 
     write = NumberedWrites.write
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        doomed = F.assert_true(F.spark_partition_id() != 1, "stopped").isNull()
-        patch.setattr(NumberedWrites, "write", lambda self, df, n: write(self, df.where(doomed), n))
-        upsert.upsert_passengers(passengers, early, output)
-    current = NumberedWrites(output, "passengers", first.table.schema).read_last()
-    assert_rows(current, first.table.collect())
-
-    upsert.upsert_passengers(passengers, early, output)
-    last = upsert.upsert_passengers(passengers, feed, output)
+        patch.setattr(NumberedWrites, "write", lambda self, df, n: write(self, stopping(df), n))
+        upsert.upsert_passengers(passengers, early, folder)
+    output = OutputFolder(spark, folder, "upsert")
+    versions = NumberedWrites(output, "passengers", first.table.schema)
+    assert_rows(versions.read_last(), first.table.collect())
+
+    upsert.upsert_passengers(passengers, early, folder)
+    last = upsert.upsert_passengers(passengers, feed, folder)
     assert (last.summary["inserted"], last.summary["updated"]) == (0, 0)
     assert_matches_sql(last.table.drop("recorded_at"), awkward_dir, loading_sql.UPSERT_PASSENGERS)
     anonymous = set(values(feed.where("passengerid IS NULL"), "msg_id"))
     assert values(last.reports["quarantine"], "msg_id", "msg_id") == sorted(anonymous)
 
 
-def test_model_job_reports_and_repeats(spark, awkward_dir, output):
+def test_model_job_reports_and_repeats(spark, awkward_dir, folder):
     forms = load(spark, awkward_dir, "passenger_survey")
-    result = modelling.compare_models(forms, output)
+    result = modelling.compare_models(forms, folder)
     assert result.summary["unlabelled_rows"] == forms.where("rebooked IS NULL").count()
     assert result.summary["problems"]["probit"] == ["redundant terms left out: ['comfort']"]
     assert values(result.reports["fit_statistics"], "converged") == [True, True]
     logit = result.table.where("model = 'logit'").first()
     cells = [(0, 0, logit.tn), (0, 1, logit.fp), (1, 0, logit.fn), (1, 1, logit.tp)]
     assert_rows(result.reports["confusion"].where("model = 'logit'").drop("model"), cells)
-    assert "seasick_true" in set(read_parts(output.path("reports/coefficients")).term)
+    assert "seasick_true" in set(read_parts(Path(folder, "reports/coefficients")).term)
 
-    again = modelling.compare_models(forms.repartition(3), output)
+    again = modelling.compare_models(forms.repartition(3), folder)
     assert_rows(again.table, result.table.collect())
 
 
-def test_preparation_can_be_kept_from_the_held_out_rows(spark, output):
-    df = spark.range(500).selectExpr("id AS name", "hash(id) > 0 AS y", "sqrt(id) AS x")
+def test_preparation_can_be_kept_from_the_held_out_rows(spark, folder):
+    df = spark.range(500).selectExpr("id", "hash(id) > 0 AS y", "sqrt(id) AS x")
     medians = []
     for on_all in (True, False):
-        modelling.compare_models(df, output, "name", prepare_on_all=on_all)
-        medians.append(modelling.load_classifier(spark, output.root).design.medians["x"])
+        result = modelling.compare_models(df, folder, "id", prepare_on_all=on_all)
+        assert result.summary["features"] == ["x"]
+        medians.append(modelling.load_classifier(spark, folder).design.medians["x"])
     assert medians[0] == pytest.approx((249**0.5 + 250**0.5) / 2) != medians[1]
 
 
+def test_a_model_with_derived_features_scores_a_raw_table(spark, awkward_dir, folder):
+    study, raw = (table_path(awkward_dir, name) for name in ("study_passengers", "passengers"))
+    modelling.run_comparison(spark, study, folder, derive=True)
+    scored = modelling.run_scoring(spark, folder, raw, f"{folder}-scores").table
+    complete = scored.dropna(subset=["familysize", "logit_prob", "probit_prob"])
+    assert complete.count() == spark.read.parquet(raw).count()
+
+
 @pytest.mark.parametrize("label", ["survived", "other"])
-def test_model_job_needs_a_binary_label(spark, output, label):
+def test_model_job_needs_a_binary_label(spark, folder, label):
     with pytest.raises(ValueError, match="no binary label"):
-        modelling.compare_models(table(spark, f"{label} int, x int", (2, 5), (3, 6)), output)
+        modelling.compare_models(table(spark, f"{label} int, x int", (2, 5), (3, 6)), folder)
 
 
 def test_exploration_agrees_with_pandas(spark, any_dir):

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from purser import runtime
-from purser.sources.output import NumberedWrites, OutputFolder
+from purser.sources.output import NumberedWrites, OutputFolder, read_document
 from tests.support import assert_rows, table
 
 
@@ -12,20 +12,25 @@ def test_a_folder_with_other_files_is_refused_and_left_alone(spark, tmp_path):
     (tmp_path / "thesis.txt").write_text("years of work")
     for path in (tmp_path, tmp_path / "thesis.txt"):
         with pytest.raises(FileExistsError):
-            OutputFolder(spark, str(path))
+            OutputFolder(spark, str(path), "test")
     assert [path.name for path in tmp_path.iterdir()] == ["thesis.txt"]
 
 
+def test_the_folder_of_another_job_is_refused(spark, output):
+    with pytest.raises(FileExistsError, match="belongs to the test job"):
+        OutputFolder(spark, output.root, "other")
+
+
 def test_a_result_replaces_only_its_own_earlier_self(spark, output):
     output.write_table("t", table(spark, "k string, x int", ("a", 1), ("b", 2)), ["k"])
     output.write_document("note", {"run": 1})
     Path(output.path("mine.txt")).write_text("kept")
 
-    again = OutputFolder(spark, output.root)
+    again = OutputFolder(spark, output.root, "test")
     saved = again.write_table("t", table(spark, "k string, x int", ("a", 3)), ["k"])
     assert_rows(saved, [("a", 3)])
     again.write_document("note", {"run": "ñ"})
-    assert again.read_document("note") == {"run": "ñ"}
+    assert read_document(spark, output.root, "note") == {"run": "ñ"}
     assert Path(output.path("mine.txt")).read_text() == "kept"
 
 

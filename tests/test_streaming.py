@@ -10,15 +10,14 @@ from purser.queries import streams, streams_sql
 from purser.sources.csv_lines import LINES_SCHEMA
 from purser.sources.tables import load, read_stream, table_path
 from purser.streaming import records, reports
-from purser.streaming.sinks import Sink
 from tests.support import assert_matches_sql, assert_rows
 
 
 @pytest.fixture
-def in_pieces(spark, awkward_dir, tmp_path, output):
+def in_pieces(spark, awkward_dir, tmp_path, folder):
     """Run a job on two deliveries, with a crash after the first one's output but before its commit.
 
-    `start(stream, sink, stored)` starts the job. From the restart on, `stored` gives empty tables,
+    `start(stream, path, stored)` starts the job. From the restart on, `stored` gives empty tables,
     so a job that learned its values again would go wrong.
     """
 
@@ -30,10 +29,10 @@ def in_pieces(spark, awkward_dir, tmp_path, output):
         def deliver(files, stored):
             for file in files:
                 shutil.copy(file, inbox)
-            return start(read_stream(spark, str(inbox), schema), Sink(output), stored).finish()
+            return start(read_stream(spark, str(inbox), schema), folder, stored).finish()
 
         deliver(parts[:2], lambda table: load(spark, awkward_dir, table))
-        for commit in Path(output.path("progress/commits")).glob("*0*"):
+        for commit in Path(folder, "progress/commits").glob("*0*"):
             commit.unlink()
         return deliver(parts[2:], lambda table: load(spark, awkward_dir, table).limit(0))
 
@@ -41,53 +40,53 @@ def in_pieces(spark, awkward_dir, tmp_path, output):
 
 
 def test_ingest(in_pieces, awkward_dir):
-    def start(lines, sink, _):
-        return records.ingest_lines(lines, sink)
+    def start(lines, path, _):
+        return records.ingest_lines(lines, path)
 
     accounts = records.line_accounts(in_pieces(start, "manifest_lines", LINES_SCHEMA))
     assert_matches_sql(accounts, awkward_dir, streams_sql.STREAM_CSV_INGEST)
 
 
 def test_clean_and_enrich(spark, in_pieces, awkward_dir):
-    def start(feed, sink, stored):
+    def start(feed, path, stored):
         weather = load(spark, awkward_dir, "ship_weather")
-        return records.clean_and_enrich(feed, stored("passengers"), weather, sink)
+        return records.clean_and_enrich(feed, stored("passengers"), weather, path)
 
     assert_matches_sql(in_pieces(start), awkward_dir, streams_sql.STREAM_CLEAN_AND_ENRICH)
 
 
 def test_drop_duplicates(in_pieces, awkward_dir):
-    result = in_pieces(lambda feed, sink, _: records.drop_duplicates(feed, sink))
+    result = in_pieces(lambda feed, path, _: records.drop_duplicates(feed, path))
     assert_matches_sql(result, awkward_dir, streams_sql.STREAM_DROP_DUPLICATES)
 
 
 def test_predict(spark, in_pieces, awkward_dir):
-    def start(feed, sink, stored):
-        return records.predict(feed, stored("study_passengers"), sink)
+    def start(feed, path, stored):
+        return records.predict(feed, stored("study_passengers"), path)
 
     assert_rows(in_pieces(start), streams.stream_predict(spark, awkward_dir).collect())
 
 
 def test_survival_rates(in_pieces, awkward_dir):
-    result = in_pieces(lambda feed, sink, _: reports.survival_rates(feed, sink))
+    result = in_pieces(lambda feed, path, _: reports.survival_rates(feed, path))
     assert_matches_sql(result, awkward_dir, streams_sql.STREAM_SURVIVAL_RATES)
 
 
 def test_missing_by_day(in_pieces, awkward_dir):
-    result = in_pieces(lambda feed, sink, _: reports.missing_by_day(feed, sink))
+    result = in_pieces(lambda feed, path, _: reports.missing_by_day(feed, path))
     assert_matches_sql(result, awkward_dir, streams_sql.STREAM_MISSING_BY_DAY)
 
 
 def test_fare_stats(in_pieces, awkward_dir):
-    def start(feed, sink, stored):
-        return reports.fare_stats(feed, stored("passengers"), sink)
+    def start(feed, path, stored):
+        return reports.fare_stats(feed, stored("passengers"), path)
 
     assert_matches_sql(in_pieces(start), awkward_dir, streams_sql.STREAM_FARE_STATS)
 
 
-def test_a_running_stream_can_be_read_between_its_batches(spark, awkward_dir, output):
+def test_a_running_stream_can_be_read_between_its_batches(spark, awkward_dir, folder):
     feed = read_stream(spark, table_path(awkward_dir, "passenger_feed"), FEED_SCHEMA, 1)
-    job = reports.missing_by_day(feed, Sink(output, every="100 milliseconds"))
+    job = reports.missing_by_day(feed, folder, every="100 milliseconds")
     try:
         job.query.processAllAvailable()
         assert sum(progress.numInputRows > 0 for progress in job.query.recentProgress) == 5
@@ -96,9 +95,9 @@ def test_a_running_stream_can_be_read_between_its_batches(spark, awkward_dir, ou
         job.query.stop()
 
 
-def test_copies_are_thinned_before_they_reach_the_state(spark, awkward_dir, output):
+def test_copies_are_thinned_before_they_reach_the_state(spark, awkward_dir, folder):
     feed = read_stream(spark, table_path(awkward_dir, "passenger_feed"), FEED_SCHEMA)
-    job = records.drop_duplicates(feed, Sink(output))
+    job = records.drop_duplicates(feed, folder)
     copies = load(spark, awkward_dir, "passenger_feed").count() - job.finish().count()
     (state,) = job.query.lastProgress.stateOperators
     assert state.customMetrics["numDroppedDuplicateRows"] < copies / 3
