@@ -73,8 +73,8 @@ class IterativeImputer:
         """
         facts = [row for row in per_column(df, columns, _facts).collect() if row.mean is not None]
         names, means = [row.column_name for row in facts], np.array([row.mean for row in facts])
-        if not np.isfinite(means).all():
-            raise ValueError(f"cannot regress on infinite values in {names}")
+        if infinite := [name for name, mean in zip(names, means) if not np.isfinite(mean)]:
+            raise ValueError(f"cannot regress on the infinite values in {infinite}")
         n_gaps = {target: row.n_gaps for target, row in enumerate(facts, start=1) if row.n_gaps}
         if not n_gaps:
             return cls(names, means, [], True, [])

@@ -13,7 +13,7 @@ from dataclasses import dataclass, field, replace
 from functools import cached_property, partial
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from purser.functions.columns import all_present, any_of, column, observed, require_columns
@@ -23,8 +23,7 @@ from purser.operators.impute import fill_gaps, medians, modes
 from purser.operators.invalid import repair_by_group_mean, valid_means
 from purser.operators.joins import Lookup
 from purser.operators.outliers import Fences, fit_fences, winsorize
-from purser.operators.profile import describe
-from purser.operators.relational import cast_columns, checked, union_labelled
+from purser.operators.relational import cast_columns, checked
 from purser.operators.spelling import (
     DEFAULT_CUTOFF,
     Vocabularies,
@@ -183,17 +182,31 @@ class Cleaning:
         """Clipped, keeping the smallest `key` of rows equal in the recipe's columns."""
         return drop_duplicates(self.clipped, self.recipe.columns, key)
 
-    def describe_stages(self, columns: Sequence[str]) -> DataFrame:
-        """The summary of numeric columns at each `stage`: raw, filled, cleaned and clipped."""
-        stages = {
-            "raw": self.source,
-            "filled": self.filled,
-            "cleaned": self.cleaned,
-            "clipped": self.clipped,
-        }
-        steps = (partial(describe, rows, columns) for rows in stages.values())
-        summaries = together(self.source.sparkSession, *steps)
-        return union_labelled(dict(zip(stages, summaries)), "stage")
+    def by_stage(
+        self,
+        summarise: Callable[[DataFrame, list[str]], DataFrame],
+        columns: Sequence[str],
+        stages: Sequence[str] = ("raw", "filled", "cleaned", "clipped"),
+    ) -> DataFrame:
+        """A per-column summary of numbers, such as `describe`, with a row for each `stage`.
+
+        The stages are laid side by side as columns "<stage> <name>", so they share their scans.
+        """
+
+        def snapshot(df: DataFrame, stage: str, among: Column) -> DataFrame:
+            return df.withColumns({f"{stage} {n}": F.when(among, column(n)) for n in columns})
+
+        cleaner, every, kept = self.cleaner, F.lit(True), F.col("_kept")
+        rows = snapshot(self.source, "raw", every)
+        rows = snapshot(cleaner.fill(rows), "filled", every)
+        rows = apply_corrections(rows, self._corrections, list(self._key_vocabularies))
+        rows = rows.withColumn("_kept", ~cleaner.is_impossible())
+        rows = snapshot(cleaner.repair(rows), "cleaned", kept)
+        rows = snapshot(winsorize(rows, self.fences), "clipped", kept)
+
+        summary = summarise(rows, [f"{stage} {name}" for stage in stages for name in columns])
+        parts = F.split("column_name", " ", 2)
+        return summary.select(parts[0].alias("stage"), "*").withColumn("column_name", parts[1])
 
     def audit(self) -> DataFrame:
         """`rows_in`, `rows_out` and `cells_changed` for each `stage` up to deduplication.
@@ -246,11 +259,15 @@ class Cleaning:
         )
         return {name: winners[name] for name in recipe.fill_mode if name in winners}, corrections
 
+    @property
+    def _key_vocabularies(self) -> Vocabularies:
+        """The only spellings that a number can depend on: those of the repair groups."""
+        return self.recipe.only(*self.recipe.group_keys).vocabularies
+
     def _numbers(self) -> DataFrame:
         """The rows cleaned so far, without the spelling joins that no number depends on."""
-        needed = self.recipe.only(*self.recipe.group_keys).vocabularies
-        cleaner = replace(self.cleaner, recipe=replace(self.recipe, vocabularies=needed))
-        return cleaner.clean(self.source, self._corrections)
+        recipe = replace(self.recipe, vocabularies=self._key_vocabularies)
+        return replace(self.cleaner, recipe=recipe).clean(self.source, self._corrections)
 
 
 def count_changes(

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from purser import manifest
-from purser.functions.columns import column, nan_to_null
+from purser.functions.columns import nan_to_null
 from purser.manifest import ANALYSIS_COLUMNS, KEY, SHIP
 from purser.operators.duplicates import duplicate_count
 from purser.operators.joins import Lookup
@@ -111,17 +111,13 @@ def split_by_sex(
     output_path: str,
     without: Sequence[str] = ("name", "ticket", "cabin", SHIP),
 ) -> JobResult:
-    """Save men and women in `male/` and `female/` after fixing typos, and return both stacked."""
+    """Fix typos, save `subsets/sex=male` and `subsets/sex=female`, and return both stacked."""
     rows = nan_to_null(drop_columns(passengers, without))
     output = OutputFolder(rows.sparkSession, output_path, "subsets")
     rows = correct_typos(rows, {"sex": manifest.SEXES}, manifest.TYPO_CUTOFF)
-    subset = F.when(column("sex").isin(*manifest.SEXES), column("sex")).otherwise("left_out")
-    writes = [
-        partial(output.write_table, sex, filter_equals(rows, "sex", sex)) for sex in manifest.SEXES
-    ]
-    men, women, sizes = together(output.spark, *writes, rows.groupBy(subset).count().collect)
-    summary = dict.fromkeys([*manifest.SEXES, "left_out"], 0) | dict(sizes)
-    return finish(output, men.union(women), summary)
+    saved = output.write_table("subsets", filter_equals(rows, "sex", *manifest.SEXES), ["sex"])
+    sizes = dict.fromkeys(manifest.SEXES, 0) | dict(saved.groupBy("sex").count().collect())
+    return finish(output, saved, {**sizes, "left_out": passengers.count() - sum(sizes.values())})
 
 
 def _normal_flow(cleaning: Cleaning, export: _Export, output: OutputFolder) -> JobResult:

@@ -3,13 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from purser.functions.columns import finite
 from purser.manifest import CATEGORY_COLUMNS, CONTINUOUS_COLUMNS, LABEL, NUMERIC_COLUMNS, SHIP
 from purser.operators import distributions, significance
 from purser.operators.impute import impute_median
-from purser.operators.outliers import winsorize
 from purser.plans.exploration import explore
 from purser.queries.cleaning import clean_columns
 from purser.runtime import scratch_folder
@@ -35,13 +33,9 @@ def kernel_density(spark: SparkSession, data_dir: str) -> DataFrame:
 def boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box plots of the cleaned ages and fares `before` and `after` clipping."""
     cleaning = clean_columns(spark, data_dir, "pclass", *CONTINUOUS_COLUMNS)
-    # Both stages lie side by side as columns named "<stage> <column>", so they share their scans.
-    stages = {f"{s} {name}": F.col(name) for s in ("before", "after") for name in cleaning.fences}
-    fences = {f"after {name}": own for name, own in cleaning.fences.items()}
-    rows = winsorize(cleaning.cleaned.withColumns(stages), fences)
-    boxes = distributions.boxplot_stats(rows, list(stages))
-    parts = F.split("column_name", " ")
-    return boxes.select(parts[0].alias("stage"), parts[1].alias("column_name"), *boxes.columns[1:])
+    names = {"cleaned": "before", "clipped": "after"}
+    boxes = cleaning.by_stage(distributions.boxplot_stats, CONTINUOUS_COLUMNS, list(names))
+    return boxes.replace(names, subset="stage")
 
 
 def anova_oneway(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from purser.manifest import (
 )
 from purser.operators.frequencies import value_counts
 from purser.operators.outliers import winsorize
+from purser.operators.profile import describe
 from purser.operators.ranking import number_rows
 from purser.plans import export, passengers
 from purser.plans.cleaning import Cleaning, Recipe, count_changes
@@ -100,7 +101,7 @@ def fare_stats_by_sex_class(spark: SparkSession, data_dir: str) -> DataFrame:
 def describe_by_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summaries of age and fare when raw, filled, cleaned and clipped, to compare the steps."""
     cleaning = clean_columns(spark, data_dir, "pclass", *CONTINUOUS_COLUMNS)
-    return cleaning.describe_stages(CONTINUOUS_COLUMNS)
+    return cleaning.by_stage(describe, CONTINUOUS_COLUMNS)
 
 
 def value_counts_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ firsts AS (
     SELECT * FROM clipped
     QUALIFY passengerid = min(passengerid) OVER (PARTITION BY {ANALYSIS_LIST}))
 """
-_KNOWN_SEX = "sex IN ('male', 'female')"
+_IN_A_GROUP = "pclass NOTNULL AND sex IN ('male', 'female')"
 
 CLEAN_AND_ENRICH = _STAGES + enriched("cleaned")
 
@@ -57,7 +57,7 @@ FROM {clipped("repaired", "balance")} c
 SURVIVAL_BY_CLASS_SEX = f"""{_STAGES}
 SELECT pclass, sex, count(*) AS total, sum(survived) AS survivors,
     100 * survivors / total AS survival_pct
-FROM cleaned WHERE {_KNOWN_SEX} GROUP BY pclass, sex
+FROM cleaned WHERE {_IN_A_GROUP} GROUP BY pclass, sex
 """
 
 SURVIVAL_BY_AGEGROUP_CLASS = f"""{_STAGES}
@@ -66,17 +66,17 @@ SELECT {AGE_GROUP_LABELS}[i] AS agegroup, pclass,
     count(*) FILTER ({AGE_GROUP_NO} = i) AS total,
     coalesce(sum(survived) FILTER ({AGE_GROUP_NO} = i), 0) AS survivors,
     100 * survivors / nullif(total, 0) AS survival_pct
-FROM cleaned, range(1, 5) r(i) GROUP BY i, pclass
+FROM cleaned, range(1, 5) r(i) WHERE pclass NOTNULL GROUP BY i, pclass
 """
 
 AGE_STATS_BY_SEX_CLASS = f"""{_STAGES}
 SELECT sex, pclass, avg(age) AS mean_age, min(age) AS min_age, max(age) AS max_age
-FROM clipped WHERE {_KNOWN_SEX} GROUP BY sex, pclass
+FROM clipped WHERE {_IN_A_GROUP} GROUP BY sex, pclass
 """
 
 FARE_STATS_BY_SEX_CLASS = f"""{_STAGES}
 SELECT sex, pclass, avg(fare) AS mean_fare, stddev_samp(fare) AS std_fare
-FROM clipped WHERE {_KNOWN_SEX} GROUP BY sex, pclass
+FROM clipped WHERE {_IN_A_GROUP} GROUP BY sex, pclass
 """
 
 DESCRIBE_BY_STAGE = _STAGES + " UNION ALL ".join(
@@ -110,5 +110,5 @@ SELECT * FROM (
 JOIN (
     SELECT pclass, sex, count(*) AS strict_total, 100 * avg(survived) AS strict_survival_pct
     FROM firsts GROUP BY ALL) USING (pclass, sex)
-WHERE {_KNOWN_SEX}
+WHERE {_IN_A_GROUP}
 """

@@ -32,15 +32,15 @@ def test_the_label_is_the_first_column_of_only_zeros_and_ones(spark):
     assert roles.detect_binary_target(df.select("text", "empty", "nearly")) == (None, "none")
 
 
-def test_targets_of_the_sample_tables(spark, data_dir):
+def test_targets_of_the_sample_tables(spark, any_dir):
     expected = [("ship_weather", None, "none", None, None, None)]
     for name, label, reason in [
         ("study_passengers", "survived", "preferred"),
         ("passenger_survey", "rebooked", "first_binary"),
     ]:
-        y = read_pandas(data_dir, name)[label]
+        y = read_pandas(any_dir, name)[label]
         expected.append((name, label, reason, (y == 1).sum(), (y == 0).sum(), y.isna().sum()))
-    assert_rows(features.detect_binary_target(spark, data_dir), expected)
+    assert_rows(features.detect_binary_target(spark, any_dir), expected)
 
 
 def test_features_fall_back_below_three_and_never_include_the_label(spark):

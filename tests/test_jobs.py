@@ -132,7 +132,7 @@ def test_subsets_are_saved_apart_and_counted(spark, awkward_dir, folder):
     summary = export.split_by_sex(passengers, folder).summary
     assert sum(summary.values()) == passengers.count() and summary["left_out"] > 0
     for sex in ("male", "female"):
-        assert pd.read_parquet(Path(folder, sex)).sex.tolist() == [sex] * summary[sex]
+        assert len(pd.read_parquet(Path(folder, f"subsets/sex={sex}"))) == summary[sex] > 0
     with pytest.raises(ValueError, match="cabin"):
         export.split_by_sex(passengers.drop("cabin"), folder)
 
