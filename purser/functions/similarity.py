@@ -29,10 +29,10 @@ class Vocabulary:
         """
         if not value:
             return (1.0, "") if "" in self._words else (None, None)
-        shared = np.zeros(len(self._words))
-        for letter in _numbered_letters(value):
-            if letter in self._holders:
-                shared[self._holders[letter]] += 1
+        holders = [self._holders[key] for key in _numbered_letters(value) if key in self._holders]
+        if not holders:
+            return None, None
+        shared = np.bincount(np.concatenate(holders), minlength=len(self._words))
         ceilings = 2.0 * shared / (self._lengths + len(value))
         hopeful = np.flatnonzero(ceilings >= cutoff)
 

@@ -22,8 +22,9 @@ from purser.runtime import across_cores, together
 
 DEFAULT_CUTOFF = 0.7
 
-# A list of valid names is searched in shards of about this size, and so are the values.
-SHARD_BYTES = 2**20
+# One search holds a shard of the list of valid names and a block of the values, of these sizes.
+SHARD_BYTES = 16 * 2**20
+BLOCK_BYTES = 2**20
 
 Vocabularies = Mapping[str, Sequence[str]]
 
@@ -132,7 +133,7 @@ def _closest_names(values: Lookup, entries: Lookup, cutoff: float) -> DataFrame:
 
     cores = words.sparkSession.sparkContext.defaultParallelism
     shards = max(math.ceil(entries.size_bytes / SHARD_BYTES), 1)
-    blocks = max(math.ceil(values.size_bytes / SHARD_BYTES), math.ceil(cores / shards))
+    blocks = max(math.ceil(values.size_bytes / BLOCK_BYTES), math.ceil(cores / shards))
     value_tiles = _deal(unlisted, "_value", ("block", blocks), ("shard", shards))
     word_tiles = _deal(words, "word", ("shard", shards), ("block", blocks))
     value_groups, word_groups = (

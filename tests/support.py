@@ -26,6 +26,11 @@ def read_pandas(data_dir, name):
     return pd.read_parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_parts(folder):
+    """All CSV parts under a folder, as text."""
+    return pd.concat(pd.read_csv(part, dtype=str) for part in Path(folder).rglob("part-*.csv"))
+
+
 def run_sql(data_dir, sql):
     """The result of a DuckDB query over the tables of a folder, as an Arrow table."""
     with duckdb.connect() as connection:

@@ -9,7 +9,6 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from purser import cli
 from purser.manifest import ANALYSIS_COLUMNS, EXPORT_COLUMNS
 from purser.plans import export, ingest, modelling, upsert
 from purser.plans.cleaning import Cleaner, Cleaning, Recipe
@@ -18,7 +17,15 @@ from purser.queries import analysis, cleaning_sql, loading_sql
 from purser.queries.shared_sql import cleaning_stages, fences
 from purser.sources.output import NumberedWrites, OutputFolder
 from purser.sources.tables import load, table_path
-from tests.support import assert_matches_sql, assert_rows, read_pandas, run_sql, table, values
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    read_pandas,
+    read_parts,
+    run_sql,
+    table,
+    values,
+)
 
 
 def run_export(spark, data_dir, folder, **options):
@@ -26,10 +33,6 @@ def run_export(spark, data_dir, folder, **options):
     return export.run_export(spark, *inputs, folder, **options)
 
 
-def read_parts(folder):
-    return pd.concat(pd.read_csv(part, dtype=str) for part in Path(folder).rglob("part-*.csv"))
-
-
 def audit_of(data_dir):
     return run_sql(data_dir, cleaning_sql.CLEANING_AUDIT).to_pandas().set_index("stage")
 
@@ -230,42 +233,3 @@ def test_exploration_agrees_with_pandas(spark, any_dir):
     }
     assert {key: report[key] for key in expected} == pytest.approx(expected)
     assert sum(report["histogram", "age", str(i), "n"] for i in range(1, 31)) == study.age.count()
-
-
-def test_command_line_from_csv_files_to_scores(spark, data_root, tmp_path, capsys):
-    for name in ("passengers", "study_passengers", "ship_weather"):
-        frame = read_pandas(data_root / "sf0.001", name).rename(columns=str.title)
-        frame.to_csv(tmp_path / f"{name}.csv.gz", index=False)
-
-    def run(*words, **locations):
-        return cli.main([*words, *(f"--{k}={tmp_path / v}" for k, v in locations.items())])
-
-    manifest, weather = "passengers.csv.gz", "ship_weather.csv.gz"
-    assert run("clean", passengers=manifest, weather=weather, output="clean") == 0
-    assert tuple(read_parts(tmp_path / "clean/export")) == EXPORT_COLUMNS
-    assert run("model", "--categorical=pclass", table="study_passengers.csv.gz", output="m") == 0
-    assert {"Sex_male", "pclass_3"} < set(read_parts(tmp_path / "m/reports/coefficients").term)
-    assert run("score", model="m", table="clean/export/*.csv", output="scores") == 0
-    scored = pd.read_parquet(tmp_path / "scores/scored")
-    assert (scored.logit_class == scored.survived).mean() > 0.7
-
-    assert run("model", table=weather, output="none") == 1
-    assert "no binary label" in capsys.readouterr().err
-
-
-def test_command_line_on_a_folder_of_uploads(spark, awkward_dir, tmp_path, capsys):
-    (tmp_path / "in").mkdir()
-    for _, name, content in read_pandas(awkward_dir, "study_files").itertuples(index=False):
-        (tmp_path / "in" / name).write_bytes(content)
-    assert cli.main(["model-uploads", f"--uploads={tmp_path}/in", f"--output={tmp_path}/out"]) == 0
-    printed = capsys.readouterr().out
-    assert '"files_unreadable": 1' in printed and '"records": 550' in printed
-    assert "cut.gz" in printed and "notes.json" in printed
-
-
-def test_command_line_checks_raw_files(spark, tmp_path):
-    # The broken line is made up for the test.
-    (tmp_path / "m.csv").write_text('header\n1,0,3,"Ash, Mr. A",male,22\n2,1,first\n')
-    assert cli.main(["check-lines", f"--lines={tmp_path}/*.csv", f"--output={tmp_path}/out"]) == 0
-    rejected = pd.read_parquet(tmp_path / "out/quarantine").to_numpy().tolist()
-    assert rejected == [[3, 1, "bad_number", "pclass", "2,1,first"]]
