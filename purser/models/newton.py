@@ -21,6 +21,8 @@ REDUNDANT_SHARE = 1e-10
 
 # Summing in another order may lower a log-likelihood by this share without it being any worse.
 _ROUNDING = 1e-9
+# Information below this share of the total cannot be told from rounding error.
+_NOISE = 1e-14
 
 
 def likelihood_sums(link: str, rows: np.ndarray, point: np.ndarray) -> np.ndarray:
@@ -34,15 +36,15 @@ def likelihood_sums(link: str, rows: np.ndarray, point: np.ndarray) -> np.ndarra
 
 
 class Search:
-    """Newton's method with step halving. It proposes a `trial` point and is told the sums there."""
+    """Newton's method. It proposes a `trial` point and is told the sums there.
+
+    A step that lowers the likelihood is halved. Far out on a flat stretch of the likelihood that
+    does not help, so a borrowed start is given up for zero at the first sign of either.
+    """
 
     def __init__(self, start: np.ndarray) -> None:
-        self.trial = start
-        self.accepted: np.ndarray | None = None
-        self.log_likelihood = -np.inf
-        self.covariance = self.earlier_covariance = np.zeros((len(start), len(start)))
-        self.iterations = self.idle_steps = 0
-        self.settled = False
+        self.iterations = 0
+        self._begin(start)
 
     @property
     def levelled_off(self) -> bool:
@@ -52,32 +54,50 @@ class Search:
     @property
     def finished(self) -> bool:
         """Whether another step would be pointless or over the limit."""
-        return self.settled or self.levelled_off or self.iterations >= MAX_ITERATIONS
+        return self.settled or self.levelled_off or self.iterations >= self.last_iteration
 
     def advance(self, sums: np.ndarray) -> None:
         """Take in the `likelihood_sums` at the trial point and choose the next one."""
         self.iterations += 1
-        (log_likelihood, n), gradient = sums[0, :2], sums[1:, 0]
-        if self.accepted is None and not log_likelihood >= n * np.log(0.5) * (1 + _ROUNDING):
-            # The start is worse than tossing a coin, so start from the coin.
-            self.trial = np.zeros_like(self.trial)
-        elif not log_likelihood >= self.log_likelihood * (1 + _ROUNDING):
+        (log_likelihood, n), gradient, information = sums[0, :2], sums[1:, 0], sums[1:, 1:]
+        coin_toss = n * np.log(0.5)
+        is_worse = not log_likelihood >= max(self.log_likelihood, coin_toss) * (1 + _ROUNDING)
+        if self.borrowed and (is_worse or _is_flat(information)):
+            self._begin(np.zeros_like(self.trial))
+        elif is_worse:
             self.trial = (self.trial + self.accepted) / 2
         else:
             self.accepted, self.log_likelihood = self.trial, log_likelihood
-            self.earlier_covariance, self.covariance = self.covariance, inverse(sums[1:, 1:])
+            self.earlier_covariance, self.covariance = self.covariance, _inverse(information)
             step = self.covariance @ gradient
             self.trial = self.accepted + step
             self.settled = bool(np.abs(step).max() < SETTLED_STEP)
-            self.idle_steps = self.idle_steps + 1 if gradient @ step < NEGLIGIBLE_GAIN else 0
+            self.idle_steps = self.idle_steps + 1 if abs(gradient @ step) < NEGLIGIBLE_GAIN else 0
+
+    def _begin(self, start: np.ndarray) -> None:
+        self.trial = self.accepted = start
+        self.borrowed = bool(start.any())
+        self.last_iteration = self.iterations + MAX_ITERATIONS
+        self.log_likelihood = -np.inf
+        self.covariance = self.earlier_covariance = np.zeros((len(start), len(start)))
+        self.idle_steps, self.settled = 0, False
 
 
-def rough_fit(link: str, rows: np.ndarray, start: np.ndarray) -> np.ndarray:
+def rough_fit(link: str, rows: np.ndarray, asked: list[int], start: np.ndarray) -> np.ndarray:
     """The coefficients that suit a few rows held in memory, as a start for the fit on all."""
-    search = Search(start)
+    usable = independent_terms(rows.T @ rows, asked)
+    rows, search = rows[:, usable], Search(start[usable])
     while not search.finished and not search.idle_steps:
         search.advance(likelihood_sums(link, rows, search.trial))
-    return search.trial
+    point = np.zeros_like(start)
+    point[usable] = search.trial if search.idle_steps else search.accepted
+    return point
+
+
+def pooled_point(information: np.ndarray, weighted_points: np.ndarray) -> np.ndarray:
+    """The information-weighted mean of rough fits; 0 in directions that none of them informs."""
+    noise = _NOISE * (np.trace(information) + 1)
+    return _inverse(information + noise * np.eye(len(information))) @ weighted_points
 
 
 def independent_terms(products: np.ndarray, asked: list[int]) -> list[int]:
@@ -92,7 +112,13 @@ def independent_terms(products: np.ndarray, asked: list[int]) -> list[int]:
     return [term for term in asked if term in used]
 
 
-def inverse(information: np.ndarray) -> np.ndarray:
+def _is_flat(information: np.ndarray) -> bool:
+    """Whether the likelihood's curvature in some direction is lost in rounding error."""
+    scales = np.sqrt(np.diag(information).clip(min=1e-300))
+    return np.linalg.eigvalsh(information / np.outer(scales, scales))[0] < _NOISE
+
+
+def _inverse(information: np.ndarray) -> np.ndarray:
     """The inverse, or the pseudo-inverse where there is none."""
     try:
         return np.linalg.inv(information)

@@ -145,10 +145,8 @@ def _start(blocks: DataFrame, sample: _Sample, plans: list[tuple[str, list[int]]
             return summary
         rows = np.vstack(held)
         for own, (link, asked) in zip(summary, plans):
-            usable = newton.independent_terms(rows.T @ rows, asked)
-            point = np.zeros(width)
-            for stage in (held[0], rows):
-                point[usable] = newton.rough_fit(link, stage[:, usable], point[usable])
+            point = newton.rough_fit(link, held[0], asked, np.zeros(width))
+            point = newton.rough_fit(link, rows, asked, point)
             own[:, :width] = newton.likelihood_sums(link, rows, point)[1:, 1:]
             own[:, width] = own[:, :width] @ point
         return summary
@@ -157,7 +155,7 @@ def _start(blocks: DataFrame, sample: _Sample, plans: list[tuple[str, list[int]]
     models = []
     for own, (link, asked) in zip(pooled, plans):
         used = newton.independent_terms(products, asked)
-        start = newton.inverse(own[np.ix_(used, used)]) @ own[used, width]
+        start = newton.pooled_point(own[np.ix_(used, used)], own[used, width])
         models.append(_Model(link, asked, used, newton.Search(start)))
     return models
 

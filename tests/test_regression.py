@@ -114,6 +114,30 @@ def test_a_separating_term_is_named_and_the_others_are_still_right(spark, sample
         assert list(fit.estimates.values())[:3] == pytest.approx(estimates)
 
 
+@pytest.mark.parametrize("seed", [0, 1, 2])
+def test_rare_levels_that_separate_single_partitions_mislead_nothing(spark, sample, seed):
+    rng = np.random.default_rng(seed)
+    frame = sample.head(400).copy()
+    ones, zeros = (rng.permutation(frame.index[frame.y == y]) for y in (1, 0))
+    rare = {f"rare{i}": [*ones[3 * i : 3 * i + 3], zeros[i]] for i in range(5)}
+    frame = frame.assign(**{name: frame.index.isin(rows) * 1 for name, rows in rare.items()})
+    df = spark.createDataFrame(frame).repartition(16, "a")
+    assert_agrees(fit_models(df, "y", terms("a", "b", *rare)), frame, ["a", "b", *rare])
+
+
+@pytest.mark.parametrize("link", ["logit", "probit"])
+def test_a_start_on_a_flat_stretch_is_given_up(link):
+    rows = np.array([[1.0, 0]] * 9000 + [[-1, 0]] * 1000 + [[1, 1]] * 3 + [[-1, -1]])
+    ends = []
+    for start in ([0.0, 0.0], [1.5, 60.0]):
+        search = newton.Search(np.array(start))
+        while not search.finished:
+            search.advance(newton.likelihood_sums(link, rows, search.trial))
+        assert search.settled
+        ends.append(search.trial)
+    np.testing.assert_allclose(*ends)
+
+
 def test_complete_separation_still_predicts(spark):
     df = table(spark, "x int, y int", *((x, int(x > 4)) for x in range(10)))
     classifier = Classifier.train(df, "y", ["x"])
