@@ -72,7 +72,9 @@ def with_computed(
 def join_keys(df: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """Semi- or anti-join to a stored table of numeric keys, broadcast only if it counts few."""
     side = F.broadcast(keys) if keys.count() <= BROADCAST_ROWS else keys
-    return df.join(side, keys.columns, how)
+    names = [f"wanted {name}" for name in keys.columns]
+    side = side.toDF(*names)
+    return df.join(side, [df[key] == side[name] for key, name in zip(keys.columns, names)], how)
 
 
 def salted_join(many: DataFrame, one: DataFrame, key: str, by: str, per_task: int) -> DataFrame:

@@ -9,12 +9,18 @@ from pyspark.sql import functions as F
 
 from purser.llm import unigram
 from purser.llm.decontamination import contamination
+from purser.llm.jaccard import similarity_classes
+from purser.llm.passages import repeated_passages
+from purser.llm.quality import QualityModel
 from purser.llm.token_shards import TokenStore
 from purser.runtime import scratch_folder, spread
 
 PIECE_MODEL = "piece_bpe_32k.model"
 BYTE_BPE = "byte_bpe_50k.json"
 
+JUNK, TOXIC, CLEAN = range(3)
+MIN_CLEAN_PROBABILITY = 0.5
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table of the data folder."""
@@ -30,6 +36,48 @@ def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
 
 
+def graded(labels: DataFrame) -> DataFrame:
+    """Labels on one scale: junk, then well-formed but toxic, then clean; null where unknown."""
+    well_formed = F.col("quality") == 1
+    grade = (
+        F.when(F.col("quality") == 0, JUNK)
+        .when(well_formed & (F.col("toxic") == 1), TOXIC)
+        .when(well_formed & (F.col("toxic") == 0), CLEAN)
+    )
+    return labels.select("doc_id", grade.alias("grade"))
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The ordinal model of the data folder's labelled documents."""
+    ratings = graded(table(spark, data_dir, "labels"))
+    return QualityModel.train(table(spark, data_dir, "documents"), ratings)
+
+
+def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's expected grade, its probability of being clean, and whether to keep it."""
+    scored = quality_model(spark, data_dir).score(_documents(spark, data_dir), CLEAN)
+    keep = (F.col("tail_probability") >= MIN_CLEAN_PROBABILITY).alias("keep")
+    return scored.select("doc_id", "expected_grade", "tail_probability", keep)
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class under links of Jaccard similarity 0.8 on five-word shingles."""
+    return similarity_classes(_documents(spark, data_dir))
+
+
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both sides of every passage of 50 words or more that repeats across documents.
+
+    `is_repeat` marks the later side, which deduplication would cut.
+    """
+    repeat, source = ["doc_id", "start", "end"], ["source_doc_id", "source_start", "source_end"]
+    found = repeated_passages(_documents(spark, data_dir))
+    sides = found.select(*repeat, *source, "similarity", F.lit(True)).union(
+        found.select(*source, *repeat, "similarity", F.lit(False))
+    )
+    return sides.toDF(*repeat, *(f"other_{name}" for name in repeat), "similarity", "is_repeat")
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document lie in a ten-word run of the benchmark, and of which items."""
     report = contamination(_documents(spark, data_dir), table(spark, data_dir, "benchmark"))
