@@ -10,8 +10,13 @@ from pyspark.sql import functions as F
 from purser.llm import unigram
 from purser.llm.decontamination import contamination
 from purser.llm.jaccard import similarity_classes
+from purser.llm.license_scan import scan_licenses
+from purser.llm.main_text import extract_main_text
+from purser.llm.neighbours import NeighbourIndex, usable_vectors
 from purser.llm.passages import repeated_passages
 from purser.llm.quality import QualityModel
+from purser.llm.secret_examples import starter_findings
+from purser.llm.secret_scan import SecretScanner
 from purser.llm.token_shards import TokenStore
 from purser.runtime import scratch_folder, spread
 
@@ -53,6 +58,16 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     return QualityModel.train(table(spark, data_dir, "documents"), ratings)
 
 
+def secret_scanner(spark: SparkSession) -> SecretScanner:
+    """The forest of the findings that come with the library."""
+    return SecretScanner.train(starter_findings(spark))
+
+
+def piece_model() -> unigram.UnigramModel:
+    """The production vocabulary of sentence pieces."""
+    return unigram.UnigramModel.load(tokenizer_file(PIECE_MODEL))
+
+
 def quality_grades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's expected grade, its probability of being clean, and whether to keep it."""
     scored = quality_model(spark, data_dir).score(_documents(spark, data_dir), CLEAN)
@@ -93,8 +108,7 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's piece ids, and whether they decode to its text again."""
-    model = unigram.UnigramModel.load(tokenizer_file(PIECE_MODEL))
-    encoded = unigram.encode(_documents(spark, data_dir), model, verify=True)
+    encoded = unigram.encode(_documents(spark, data_dir), piece_model(), verify=True)
     n_tokens = F.size("token_ids").cast("long").alias("n_tokens")
     return encoded.select("doc_id", n_tokens, "token_ids", "round_trip")
 
@@ -103,3 +117,27 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the corpus as seekable token files, and report each document as read back from them."""
     docs, folder = table(spark, data_dir, "documents"), scratch_folder(spark, "tokens")
     return TokenStore.write(docs, folder, tokenizer_file(BYTE_BPE)).read(with_ids=False)
+
+
+def secret_redactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's numbers of candidates and of secrets, and its text with those masked."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", "source")
+    scanned = secret_scanner(spark).scan(docs, path_col="source")
+    return scanned.select("doc_id", "n_candidates", "n_secrets", "redacted")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings to each one whose id is divisible by 100."""
+    index = NeighbourIndex.build(usable_vectors(table(spark, data_dir, "embeddings")))
+    return index.search(index.rows.where(F.col("vec_id") % 100 == 0), index.calibrate())
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of every web page, without the site's furniture."""
+    articles = extract_main_text(table(spark, data_dir, "pages"))
+    return articles.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every license statement in the documents, with its place and any changed wording."""
+    return scan_licenses(table(spark, data_dir, "documents"))
