@@ -4,13 +4,14 @@ Every document is reduced to its compact windows under several hash functions, a
 those whose min-hash occurs nowhere else. Each remaining window is paired with only two hubs, the
 first and the last document with its min-hash, so a passage in a million documents makes two
 million pairs. Pairs that collide on one subsequence under enough functions are verified on their
-texts.
+texts. Passages that match only the last document go through the same steps among themselves.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,7 @@ TEXTS_PER_TASK = 1_000
 COLLISIONS_AT_ONCE = 1 << 16
 BYTES_PER_WORD = 6
 
+_PLACE = ["doc_id", "centre", "before", "after"]
 _SPAN = ["doc_id", "start", "end"]
 _SOURCE_SPAN = ["source_doc_id", "source_start", "source_end"]
 
@@ -87,10 +89,15 @@ def repeated_passages(
     """
     texts = identified_texts(docs, id_col, text_col)
     with Workspace(docs.sparkSession, "passages") as work:
-        windows = work.stage(_shared_windows(texts, rule))
-        pairs = work.stage(_candidates(_collisions(windows, work), rule))
+        windows, rounds = work.stage(_shared_windows(texts, rule)), []
+        hubs = work.stage(_hubs(windows))
+        while not (rounds and hubs.isEmpty()):
+            pairs = work.stage(_candidates(_collisions(windows, hubs), rule))
+            rounds.append(work.stage(_verified(pairs, texts, rule, work)))
+            windows = work.stage(_without_source(windows, rounds[-1], rule, work))
+            hubs = work.stage(_hubs(windows))
         source = F.min(F.struct(*_SOURCE_SPAN, "similarity")).alias("source")
-        found = _verified(pairs, texts, rule, work).groupBy(*_SPAN).agg(source)
+        found = reduce(DataFrame.union, rounds).groupBy(*_SPAN).agg(source)
         return staged(found.select(*_SPAN, "source.*"))
 
 
@@ -128,13 +135,31 @@ def _shared_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
     return Sieve(WINDOW, ceiling=2).repeated(texts, extract, expected, as_rows, schema)
 
 
-def _collisions(windows: DataFrame, work: Workspace) -> DataFrame:
-    """Per document and hub, their colliding windows as a flat list of seven numbers each."""
-    place = F.struct("doc_id", "centre", "before", "after")
+def _hubs(windows: DataFrame) -> DataFrame:
+    """The `first` and `last` window of each min-hash that several documents have."""
+    place = F.struct(*_PLACE)
     hubs = windows.groupBy("key").agg(
         F.min(place).alias("first"), F.max(place).alias("last"), F.count("*").alias("uses")
     )
-    hubs = work.stage(hubs.where("first.doc_id < last.doc_id"))
+    return hubs.where("first.doc_id < last.doc_id")
+
+
+def _without_source(
+    windows: DataFrame, found: DataFrame, rule: PassageRule, work: Workspace
+) -> DataFrame:
+    """The windows in passages that matched a later hub but no earlier one."""
+    repeats = found.select(*_SPAN).distinct().toDF("repeat_id", "low", "high")
+    matched = found.where("hub = doc_id").select(*_SOURCE_SPAN).toDF("owner", "start", "end")
+    contained = F.expr("owner = repeat_id AND low <= start AND end <= high")
+    spans = work.stage(matched.join(repeats, contained, "anti").distinct())
+    inside = F.expr(f"doc_id = owner AND centre BETWEEN start AND end - {rule.width}")
+    owners = spans.select(F.col("owner").alias("doc_id"))
+    return join_keys(windows, owners, "semi").join(spans, inside, "semi")
+
+
+def _collisions(windows: DataFrame, hubs: DataFrame) -> DataFrame:
+    """Per document and hub, their colliding windows as a flat list of seven numbers each."""
+    place = F.struct(*_PLACE)
     paired = (
         salted_join(windows, hubs, "key", "doc_id", WINDOWS_PER_TASK)
         .where("first.doc_id < doc_id")
@@ -175,7 +200,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, rule: PassageRule, work: Works
             sizes = sum(pc.binary_length(batch[name]).to_numpy() for name in ("text", "hub_text"))
             for part in slices(sizes, CHUNK_BYTES):
                 if rows := list(_aligned(batch[part], rule)):
-                    names = [*_SPAN, *_SOURCE_SPAN, "similarity"]
+                    names = [*_SPAN, *_SOURCE_SPAN, "hub", "similarity"]
                     yield pa.record_batch(list(map(pa.array, zip(*rows))), names)
 
     involved = pairs.select(F.explode(F.array("doc_id", "hub")).alias("doc_id")).distinct()
@@ -183,8 +208,8 @@ def _verified(pairs: DataFrame, texts: DataFrame, rule: PassageRule, work: Works
     hubs = pairs.groupBy(F.col("hub").alias("doc_id")).agg(F.count("*").alias("uses"))
     hubs = hubs.join(texts, "doc_id").toDF("hub", "uses", "hub_text")
     both = salted_join(pairs.join(texts, "doc_id"), hubs, "hub", "doc_id", TEXTS_PER_TASK)
-    schema = ", ".join(f"{name} long" for name in _SPAN + _SOURCE_SPAN) + ", similarity double"
-    return both.mapInArrow(verify, schema)
+    schema = ", ".join(f"{name} long" for name in _SPAN + _SOURCE_SPAN)
+    return both.mapInArrow(verify, f"{schema}, hub long, similarity double")
 
 
 def _aligned(chunk: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple]:
@@ -201,4 +226,4 @@ def _aligned(chunk: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple]:
         for *bounds, score in similar_spans(own, hub, anchors, rule.span, rule.similarity):
             own_span = pair["doc_id"], bounds[0], bounds[1] + rule.width - 1
             hub_span = pair["hub"], bounds[2], bounds[3] + rule.width - 1
-            yield *max(own_span, hub_span), *min(own_span, hub_span), score
+            yield *max(own_span, hub_span), *min(own_span, hub_span), pair["hub"], score
