@@ -14,14 +14,14 @@ LAYOUT_TAGS = frozenset("article body center div form main section table tbody t
 MIN_CONSTANT_MATCHES = 3
 CONSTANT_WEIGHT = 0.05
 LANDMARK_WEIGHT = 6
-CORE_SHARE = 0.6
+CORE_LEAD = 1.5
 
 
 class Slot:
     """A term of a wrapper, with what the wrapper's pages had in it.
 
     `prose` is the text outside links and furniture, in which template text, equal on all pages,
-    counts for little. `headline` says that the term holds an `h1`, `landmark` an `article` or
+    counts for little, and so does a repeated box. `headline` says that the term holds an `h1`, `landmark` an `article` or
     `main`.
     """
 
@@ -31,7 +31,8 @@ class Slot:
         self.tag, *names = term.label.split()
         self.children = {label: Slot(child, page_prose) for label, child in term.children.items()}
         kept = [child for child in self.children.values() if not child.furniture]
-        self.prose = _own_prose(term) + sum(child.prose for child in kept)
+        self.prose = _own_prose(term) + sum(child._prose_within(term) for child in kept)
+        self.title_prose = self.prose if self.tag == "h1" else sum(c.title_prose for c in kept)
         self.chars = term.chars + sum(child.chars for child in kept)
         self.link_chars = term.link_chars + sum(child.link_chars for child in kept)
         self.varies = self.tag == TEXT and not _is_template(term) or any(c.varies for c in kept)
@@ -40,7 +41,8 @@ class Slot:
         self.is_header = "header" in (self.tag, *names)
         named = self.tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(names)
         # Names such as "with-sidebar", and forms, are also put around the whole article.
-        self.furniture = named and not (self.headline and 2 * self.prose > page_prose)
+        wraps = self.headline and self.prose > self.title_prose and 2 * _all_prose(term) > page_prose
+        self.furniture = named and not wraps
 
     def article(self, node: Node) -> Iterator[str]:
         """The article's blocks in a matching element: follow its core down, keeping the title."""
@@ -59,9 +61,15 @@ class Slot:
     def _parts(self, node: Node) -> list[tuple[Node, Slot]]:
         return [(child, self.children[child.label]) for child in node.children]
 
+    def _prose_within(self, parent: Term) -> float:
+        """Boxes that repeat tend to be comments or teasers, so more of them add ever less."""
+        repeats = self.term.seen / parent.seen if self.tag in ("div", "article") else 1
+        return self.prose / max(1, repeats) ** 0.5
+
     def _weight(self) -> float:
-        """The prose of an average match, raised for a headline and for a landmark."""
-        return (1 + self.prose / self.term.seen) * LANDMARK_WEIGHT ** (self.headline + self.landmark)
+        """The prose of an average match below its title, raised for a headline and a landmark."""
+        body = (self.prose - self.title_prose) / self.term.seen
+        return (1 + body) * LANDMARK_WEIGHT ** (self.headline + self.landmark)
 
     def _core(self, parts: list[tuple[Node, Slot]]) -> Node | None:
         """The one layout element that outweighs the rest, unless the article is already here."""
@@ -77,8 +85,8 @@ class Slot:
             return None
         if best.headline and best.landmark and not any(slot.headline for slot in others):
             return core
-        total = best._weight() + sum(slot._weight() for slot in others)
-        return core if best._weight() >= CORE_SHARE * total else None
+        leads = all(best._weight() >= CORE_LEAD * slot._weight() for slot in others)
+        return core if leads else None
 
     def _blocks(self, node: Node, keep_titles: bool) -> Iterator[str]:
         """All text but that of furniture, of link lists and of boxes that never change."""

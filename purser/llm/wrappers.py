@@ -117,10 +117,11 @@ def _align(ours: Sequence[Group], theirs: Sequence[Group]) -> Iterator[Group]:
     here = there = 0
     while here < len(ours) and there < len(theirs):
         own, other = ours[here], theirs[there]
-        if own.labels() == other.labels():
-            terms = list(map(Term.merged, own.terms, other.terms))
-            yield Group(terms, own.repeated or other.repeated)
-            here, there = here + 1, there + 1
+        labels = max(own.labels(), other.labels(), key=len)
+        if (left := _spelling(ours, here, labels)) and (right := _spelling(theirs, there, labels)):
+            sides = ([term for group in side for term in group.terms] for side in (left, right))
+            yield Group(list(map(Term.merged, *sides)), own.repeated or other.repeated)
+            here, there = here + len(left), there + len(right)
         elif any(places.get(label, -1) >= here for label in other.labels()):
             yield own.made_optional()
             here += 1
@@ -130,6 +131,14 @@ def _align(ours: Sequence[Group], theirs: Sequence[Group]) -> Iterator[Group]:
     yield from (group.made_optional() for group in (*ours[here:], *theirs[there:]))
 
 
+def _spelling(groups: Sequence[Group], start: int, labels: list[str]) -> Sequence[Group]:
+    """The one group at `start` with just these labels, or the single terms that spell them out."""
+    if groups[start].labels() == labels:
+        return groups[start : start + 1]
+    run = groups[start : start + len(labels)]
+    return run if [group.terms[0].label for group in run if not group.repeated] == labels else ()
+
+
 def _fold(groups: list[Group]) -> list[Group]:
     """Replace each stretch in which labels recur with one repeated group."""
     if len(groups) < 2:
