@@ -26,7 +26,7 @@ class Slot:
     """
 
     def __init__(self, term: Term, page_prose: float | None = None) -> None:
-        page_prose = _all_prose(term) if page_prose is None else page_prose
+        page_prose = _all_prose(term) / term.seen if page_prose is None else page_prose
         self.term = term
         self.tag, *names = term.label.split()
         self.children = {label: Slot(child, page_prose) for label, child in term.children.items()}
@@ -41,7 +41,8 @@ class Slot:
         self.is_header = "header" in (self.tag, *names)
         named = self.tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(names)
         # Names such as "with-sidebar", and forms, are also put around the whole article.
-        wraps = self.headline and self.prose > self.title_prose and 2 * _all_prose(term) > page_prose
+        titled_body = self.headline and self.prose > self.title_prose
+        wraps = titled_body and 2 * _all_prose(term) / term.seen > page_prose
         self.furniture = named and not wraps
 
     def article(self, node: Node) -> Iterator[str]:
