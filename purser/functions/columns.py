@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import operator
 from collections.abc import Callable, Iterable, Sequence
 
@@ -71,6 +72,11 @@ def fold(combine: Callable[[Column, Column], Column], parts: Sequence[Column]) -
     return combine(fold(combine, parts[:half]), fold(combine, parts[half:])) if half else parts[0]
 
 
+def constant_array(values: Sequence[object], element_type: str) -> Column:
+    """An array of plain values as one literal, which stays cheap to build for thousands."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
+
+
 def nan_to_null(df: DataFrame) -> DataFrame:
     """The table with every NaN as null."""
     floats = {name: observed(df, name) for name in df.columns if may_hold_nan(df, name)}

@@ -5,7 +5,6 @@ Terms are ordinary column expressions, so preparing a table or a stream is a sin
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -13,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, FloatType, IntegralType
 
-from purser.functions.columns import column, observed, type_of
+from purser.functions.columns import column, constant_array, observed, type_of
+from purser.models.terms import Indicator, Terms
 from purser.operators.frequencies import frequencies, typed_value
 from purser.operators.impute import medians
 from purser.operators.relational import NUMERIC, kind_of
@@ -21,11 +21,9 @@ from purser.runtime import together
 
 INTERCEPT = "const"
 
-# Each level becomes a term and a fit needs terms-squared memory, so more than this is an error.
-MAX_LEVELS = 1000
-
 Level = str | int | float | bool
-Terms = dict[str, Column]
+
+_LEVEL_TYPES = {str: "string", int: "bigint", float: "double", bool: "boolean"}
 
 
 @dataclass(frozen=True)
@@ -87,20 +85,6 @@ def add_intercept(terms: Terms) -> Terms:
     return _named([(INTERCEPT, F.lit(1.0)), *terms.items()])
 
 
-def wide_matrix(df: DataFrame, key: str, terms: Terms) -> DataFrame:
-    """The key and one column of doubles per term."""
-    columns = (term.cast("double").alias(name) for name, term in terms.items())
-    return df.select(column(key), *columns)
-
-
-def long_matrix(df: DataFrame, key: str, terms: Terms, value_type: str = "double") -> DataFrame:
-    """One row per key and `term`, with its `position` from 0 and its `value`."""
-    values = F.array(*(term.cast(value_type) for term in terms.values()))
-    cells = F.posexplode(values.cast(f"array<{value_type}>")).alias("position", "value")
-    name = F.get(F.lit(list(terms)).cast("array<string>"), "position").alias("term")
-    return df.select(column(key), cells).select(column(key), name, "position", "value")
-
-
 def _category(df: DataFrame, name: str) -> Column:
     """Types that cannot be saved as JSON, such as dates, are compared as text."""
     plain = isinstance(type_of(df, name), (IntegralType, FloatType, DoubleType, BooleanType))
@@ -112,24 +96,24 @@ def _level_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, dict[Level
     if not columns:
         return {}
     categories = df.select(*(_category(df, name).alias(name) for name in columns))
-    rows = frequencies(categories, columns).take(MAX_LEVELS + 1)
-    if len(rows) > MAX_LEVELS:
-        widest = Counter(row.column_name for row in rows).most_common(1)[0][0]
-        raise ValueError(f"over {MAX_LEVELS} category levels; leave out or group {widest!r}")
     counts: dict[str, dict[Level, int]] = {name: {} for name in columns}
-    for row in rows:
+    for row in frequencies(categories, columns).collect():
         counts[row.column_name][typed_value(row.typed)] = row.n
     return {name: dict(sorted(levels.items())) for name, levels in counts.items() if levels}
 
 
-def _indicators(name: str, value: Column, levels: Sequence[Level]) -> list[tuple[str, Column]]:
+def _indicators(name: str, value: Column, levels: Sequence[Level]) -> list[tuple[str, Indicator]]:
     def text(level: Level) -> str:
         return str(level).lower() if isinstance(level, bool) else str(level)
 
-    return [(f"{name}_{text(level)}", value.eqNullSafe(level).cast("byte")) for level in levels]
+    if not levels:
+        return []
+    codes = F.array_position(constant_array(levels, _LEVEL_TYPES[type(levels[0])]), value)
+    codes = F.coalesce(codes, F.lit(0)).cast("int")
+    return [(f"{name}_{text(level)}", Indicator(codes, i)) for i, level in enumerate(levels, 1)]
 
 
-def _named(terms: Iterable[tuple[str, Column]]) -> Terms:
+def _named(terms: Iterable[tuple[str, Column | Indicator]]) -> Terms:
     named: Terms = {}
     for name, term in terms:
         if name in named:

@@ -7,13 +7,14 @@ import operator
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from purser.functions.columns import column, computed_once, fold
+from purser.functions.columns import column, computed_once, constant_array, fold
 from purser.functions.tails import chi_square_p_value, normal_p_value
-from purser.models.design import INTERCEPT, Terms
+from purser.models.design import INTERCEPT
 from purser.models.links import LINKS
+from purser.models.terms import Layout, Terms
 from purser.runtime import small_table
 
 # A 95% interval reaches this many standard errors to either side.
@@ -41,8 +42,8 @@ class Fit:
 
     @property
     def df_model(self) -> int:
-        """The number of estimated terms besides the intercept."""
-        return len(self.estimates) - 1
+        """The number of terms besides the intercept, redundant ones included."""
+        return len(self.estimates) + len(self.redundant) - 1
 
     @property
     def null_log_likelihood(self) -> float:
@@ -66,11 +67,22 @@ class Fit:
             problems.append(f"no convergence in {self.iterations} iterations")
         return problems
 
+    def predictor(self, terms: Terms) -> Column:
+        """The linear predictor. A category adds the estimate that its code picks from a list."""
+        layout, estimates = Layout.of(terms), [self.estimates.get(name, 0.0) for name in terms]
+        parts = [F.lit(self.estimates[INTERCEPT])]
+        for source, value in enumerate(layout.sources):
+            own = {code: estimates[term] for code, term in layout.terms_by_code(source).items()}
+            if 0 not in own:
+                by_code = [own.get(code, 0.0) for code in range(max(own) + 1)]
+                parts.append(F.zeroifnull(F.get(constant_array(by_code, "double"), value)))
+            elif own[0]:
+                parts.append(value * own[0])
+        return fold(operator.add, parts)
+
     def predict(self, df: DataFrame, terms: Terms, name: str) -> DataFrame:
         """Add the probability of outcome 1 as column `name`."""
-        parts = [terms[term] * b for term, b in self.estimates.items() if term != INTERCEPT]
-        predictor = fold(operator.add, [F.lit(self.estimates[INTERCEPT]), *parts])
-        linear = df.withColumn(name, computed_once(predictor))
+        linear = df.withColumn(name, computed_once(self.predictor(terms)))
         return linear.withColumn(name, LINKS[self.link].probability(column(name)))
 
 
@@ -106,7 +118,7 @@ def fit_statistics(spark: SparkSession, fits: Mapping[str, Fit]) -> DataFrame:
             model,
             fit.n,
             fit.df_model,
-            fit.n - len(fit.estimates),
+            fit.n - fit.df_model - 1,
             fit.log_likelihood,
             fit.null_log_likelihood,
             fit.pseudo_r2,

@@ -30,11 +30,17 @@ def predict_class(probability: Column, threshold: float = THRESHOLD) -> Column:
 
 
 def confusion_counts(
-    df: DataFrame, label: str, score: str, by: Sequence[str] = (), threshold: float = THRESHOLD
+    df: DataFrame,
+    label: str,
+    score: str,
+    by: Sequence[str] = (),
+    threshold: float = THRESHOLD,
+    expected: bool = False,
 ) -> DataFrame:
-    """The counts `tn`, `fp`, `fn` and `tp`."""
+    """The counts `tn`, `fp`, `fn` and `tp`, and on request the `expected` number of positives."""
     cell = F.col("_positive") * 2 + predict_class(F.col("_score"), threshold)
     counts = [F.count_if(cell == 2 * a + p).alias(name) for name, (a, p) in CELLS.items()]
+    counts += [F.sum("_score").alias("expected")] if expected else []
     return _scored(df, label, score, by).groupBy(*map(column, by)).agg(*counts)
 
 

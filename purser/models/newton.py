@@ -1,6 +1,5 @@
 """The arithmetic of one model fit, on matrices no larger than terms by terms.
 
-Rows arrive signed: those of label 0 are negated, so a row times the coefficients is its margin.
 Terms are scaled to lie within -1 and 1, so a step's size is how far it can move any margin.
 """
 
@@ -9,6 +8,7 @@ from __future__ import annotations
 import numpy as np
 
 from purser.models.links import LINKS
+from purser.models.rows import SignedRows
 
 MAX_ITERATIONS = 35
 
@@ -25,13 +25,18 @@ _ROUNDING = 1e-9
 _NOISE = 1e-14
 
 
-def likelihood_sums(link: str, rows: np.ndarray, point: np.ndarray) -> np.ndarray:
-    """One additive matrix: log-likelihood and row count on top, gradient beside the information."""
-    terms = LINKS[link].row_terms(rows @ point)
-    sums = np.zeros((len(point) + 1, len(point) + 1))
-    sums[0, :2] = terms.log_likelihood.sum(), len(rows)
-    sums[1:, 0] = terms.slope @ rows
-    sums[1:, 1:] = (rows.T * terms.curvature) @ rows
+def likelihood_sums(link: str, rows: SignedRows, used: list[int], point: np.ndarray) -> np.ndarray:
+    """One additive matrix: log-likelihood and row count on top, gradient beside the information.
+
+    `point` has a coefficient for each of the `used` terms.
+    """
+    coefficients = np.zeros(rows.width)
+    coefficients[used] = point
+    terms = LINKS[link].row_terms(rows.margins(coefficients))
+    sums = np.zeros((len(used) + 1, len(used) + 1))
+    sums[0, :2] = terms.log_likelihood.sum(), len(rows.numbers)
+    sums[1:, 0] = rows.totals(terms.slope)[used]
+    sums[1:, 1:] = rows.products(terms.curvature)[np.ix_(used, used)]
     return sums
 
 
@@ -83,15 +88,23 @@ class Search:
         self.idle_steps, self.settled = 0, False
 
 
-def rough_fit(link: str, rows: np.ndarray, asked: list[int], start: np.ndarray) -> np.ndarray:
-    """The coefficients that suit a few rows held in memory, as a start for the fit on all."""
-    usable = independent_terms(rows.T @ rows, asked)
-    rows, search = rows[:, usable], Search(start[usable])
-    while not search.finished and not search.idle_steps:
-        search.advance(likelihood_sums(link, rows, search.trial))
-    point = np.zeros_like(start)
-    point[usable] = search.trial if search.idle_steps else search.accepted
-    return point
+def renew(link: str, rows: SignedRows, asked: list[int], pooled: np.ndarray) -> None:
+    """Add a block to a running rough fit: its information, beside information times estimate.
+
+    A partition's first block is fitted in memory. Each later one takes a single Newton step from
+    the estimate so far (Luo and Song, 2020), so every row counts although only one block is held.
+    """
+    if pooled.any():
+        point = pooled_point(pooled[:, :-1], pooled[:, -1])
+    else:
+        usable = independent_terms(rows.products(np.ones(len(rows.numbers))), asked)
+        search, point = Search(np.zeros(len(usable))), np.zeros(len(asked))
+        while not search.finished and not search.idle_steps:
+            search.advance(likelihood_sums(link, rows, usable, search.trial))
+        point[np.isin(asked, usable)] = search.trial if search.idle_steps else search.accepted
+    sums = likelihood_sums(link, rows, asked, point)
+    pooled[:, :-1] += sums[1:, 1:]
+    pooled[:, -1] += sums[1:, 1:] @ point + sums[1:, 0]
 
 
 def pooled_point(information: np.ndarray, weighted_points: np.ndarray) -> np.ndarray:
@@ -102,12 +115,12 @@ def pooled_point(information: np.ndarray, weighted_points: np.ndarray) -> np.nda
 
 def independent_terms(products: np.ndarray, asked: list[int]) -> list[int]:
     """The intercept, and each asked term that is no linear combination of those before it."""
-    unexplained = products[np.ix_(asked, asked)]
-    used = {0}
-    for position, term in enumerate(asked):
-        pivot = unexplained[position]
-        if pivot[position] > REDUNDANT_SHARE * products[term, term]:
-            unexplained = unexplained - np.outer(pivot, pivot) / pivot[position]
+    chosen = products[np.ix_(asked, asked)]
+    factor, used = np.zeros_like(chosen), {0}
+    for i, term in enumerate(asked):
+        unexplained = chosen[i, i:] - factor[:i, i] @ factor[:i, i:]
+        if unexplained[0] > REDUNDANT_SHARE * chosen[i, i]:
+            factor[i, i:] = unexplained / np.sqrt(unexplained[0])
             used.add(term)
     return [term for term in asked if term in used]
 

@@ -18,17 +18,19 @@ import numpy as np
 from pyspark.sql import DataFrame
 
 from purser.models import newton
-from purser.models.design import INTERCEPT, Terms, add_intercept
+from purser.models.design import INTERCEPT, add_intercept
 from purser.models.fit import Fit
 from purser.models.links import LINKS
 from purser.models.roles import label_value, labelled_rows
-from purser.operators.blocks import combine_partitions, packed
+from purser.models.rows import SignedRows
+from purser.models.terms import Layout, Terms
+from purser.operators.blocks import combine_partitions, packed, sum_partitions
 from purser.runtime import cached
 
 log = logging.getLogger(__name__)
 
-# The rough fit of a partition holds about this many of its numbers in memory.
-ROUGH_FIT_CELLS = 2**20
+# Wider models start from zero, as solving for every block would cost more than the scans it saves.
+ROUGH_FIT_TERMS = 100
 
 
 class Spec(NamedTuple):
@@ -42,19 +44,26 @@ BOTH_LINKS = {link: Spec(link) for link in LINKS}
 
 
 class _Sample(NamedTuple):
-    """The size of the data, and the centres and scales that put every term within -1 and 1."""
+    """The size of the data, and the centres and scales that put every term within -1 and 1.
+
+    `numbers` gives the column of each numeric term, `categories` each code's term per column.
+    """
 
     n: int
     n_positive: int
     centres: np.ndarray
     scales: np.ndarray
+    numbers: dict[int, int]
+    categories: dict[int, np.ndarray]
 
-    def signed_rows(self, block: np.ndarray) -> np.ndarray:
+    def signed_rows(self, block: np.ndarray) -> SignedRows:
         """Scale a block that has the label in the intercept's place; negate its rows of label 0."""
-        rows = (block - self.centres) / self.scales
+        terms, columns = list(self.numbers), list(self.numbers.values())
+        rows = (block[:, columns] - self.centres[terms]) / self.scales[terms]
         rows[:, 0] = 1.0
         rows *= 2 * block[:, :1] - 1
-        return rows
+        levels = [by_code[block[:, i].astype(int)] for i, by_code in self.categories.items()]
+        return SignedRows(len(self.centres), rows, terms, levels)
 
 
 class _Model(NamedTuple):
@@ -82,10 +91,11 @@ def fit_models(
         (link, [0, *map(names.index, terms if own is None else own)])
         for link, own in specs.values()
     ]
-    columns = (value.alias(f"x{i}") for i, value in enumerate(values.values()))
+    layout = Layout.of(values)
+    columns = (value.alias(f"x{i}") for i, value in enumerate(layout.sources))
 
     with cached(packed(labelled_rows(df, label).select(*columns))) as blocks:
-        sample = _measure(blocks, names)
+        sample = _measure(blocks, names, layout)
         running = models = _start(blocks, sample, plans)
         while running:
             _step(blocks, sample, running)
@@ -98,8 +108,8 @@ def fit_models(
     return fits
 
 
-def _measure(blocks: DataFrame, names: list[str]) -> _Sample:
-    shape = (4, len(names))
+def _measure(blocks: DataFrame, names: list[str], layout: Layout) -> _Sample:
+    shape = (4, len(layout.sources))
 
     def summarise(partition: Iterator[np.ndarray]) -> np.ndarray:
         summary = np.zeros(shape)
@@ -113,7 +123,7 @@ def _measure(blocks: DataFrame, names: list[str]) -> _Sample:
     combined = combine_partitions(blocks, summarise, shape)
     n, totals = int(combined.sums[0, 0]), combined.sums[1]
     highs, lows = combined.maxima[2], -combined.maxima[3]
-    unusable = [name for name, total in zip(names, totals) if not np.isfinite(total)]
+    unusable = [name for name, total in zip(names, totals[layout.source]) if not np.isfinite(total)]
     if unusable:
         raise ValueError(f"terms with gaps or infinite values: {unusable}")
 
@@ -122,7 +132,18 @@ def _measure(blocks: DataFrame, names: list[str]) -> _Sample:
     # A constant term must come out as exactly 0, whatever rounding did to its mean.
     centres = np.where(lows == highs, lows, centres)
     centres[0], scales[0] = 0.0, 1.0
-    return _Sample(n, int(totals[0]), centres, scales)
+
+    numbers, categories = {}, {}
+    for source in range(len(layout.sources)):
+        terms = layout.terms_by_code(source)
+        if 0 in terms:
+            numbers |= {term: source for term, own in enumerate(layout.source) if own == source}
+        else:
+            codes = range(int(max(highs[source], 0)) + 1)
+            categories[source] = np.array([terms.get(code, len(names)) for code in codes])
+            centres[source], scales[source] = 0.0, 1.0
+    per_term = centres[layout.source], scales[layout.source]
+    return _Sample(n, int(totals[0]), *per_term, numbers, categories)
 
 
 def _start(blocks: DataFrame, sample: _Sample, plans: list[tuple[str, list[int]]]) -> list[_Model]:
@@ -131,31 +152,24 @@ def _start(blocks: DataFrame, sample: _Sample, plans: list[tuple[str, list[int]]
     The start is the average of the partitions' rough fits, weighted by their information (Lin and
     Xi, 2011). It only saves steps: every step after it, and so the result, uses every row.
     """
-    width, capacity = len(sample.centres), ROUGH_FIT_CELLS
+    width = len(sample.centres)
     shape = (len(plans) + 1, width, width + 1)
+    rough = [(i, *plan) for i, plan in enumerate(plans) if len(plan[1]) <= ROUGH_FIT_TERMS]
 
     def summarise(partition: Iterator[np.ndarray]) -> np.ndarray:
         summary = np.zeros(shape)
-        held: list[np.ndarray] = []
         for rows in map(sample.signed_rows, partition):
-            summary[-1, :, :width] += rows.T @ rows
-            if sum(block.size for block in held) < capacity:
-                held.append(rows)
-        if not held:
-            return summary
-        rows = np.vstack(held)
-        for own, (link, asked) in zip(summary, plans):
-            point = newton.rough_fit(link, held[0], asked, np.zeros(width))
-            point = newton.rough_fit(link, rows, asked, point)
-            own[:, :width] = newton.likelihood_sums(link, rows, point)[1:, 1:]
-            own[:, width] = own[:, :width] @ point
+            summary[-1, :, :width] += rows.products(np.ones(len(rows.numbers)))
+            for i, link, asked in rough:
+                newton.renew(link, rows, asked, summary[i, : len(asked), : len(asked) + 1])
         return summary
 
-    *pooled, products = combine_partitions(blocks, summarise, shape).sums
+    *pooled, products = sum_partitions(blocks, summarise, shape)
     models = []
     for own, (link, asked) in zip(pooled, plans):
         used = newton.independent_terms(products, asked)
-        start = newton.pooled_point(own[np.ix_(used, used)], own[used, width])
+        kept = np.flatnonzero(np.isin(asked, used))
+        start = newton.pooled_point(own[np.ix_(kept, kept)], own[kept, len(asked)])
         models.append(_Model(link, asked, used, newton.Search(start)))
     return models
 
@@ -171,10 +185,10 @@ def _step(blocks: DataFrame, sample: _Sample, models: list[_Model]) -> None:
         summary = np.zeros(shape)
         for rows in map(sample.signed_rows, partition):
             for corner, (link, used, point) in zip(corners, trials):
-                summary[corner] += newton.likelihood_sums(link, rows[:, used], point)
+                summary[corner] += newton.likelihood_sums(link, rows, used, point)
         return summary
 
-    sums = combine_partitions(blocks, summarise, shape).sums
+    sums = sum_partitions(blocks, summarise, shape)
     for model, corner in zip(models, corners):
         model.search.advance(sums[corner])
 

@@ -7,18 +7,21 @@ from collections.abc import Sequence
 from fractions import Fraction
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from purser.functions.columns import any_of, column, observed
 from purser.operators.duplicates import number_copies
+from purser.operators.joins import Lookup
 from purser.operators.quantiles import order_statistics
+from purser.operators.ranking import number_rows
+from purser.runtime import checkpoint
 
 TEST_SHARE = 0.2
 SEED = 42
 
-# A column with more values than this is not a label to stratify by, and is refused.
-MAX_STRATA = 256
+# The cut-offs of up to this many strata are found side by side, and those of more by one sort.
+FEW_STRATA = 16
 
 
 def stratified_split(
@@ -33,9 +36,9 @@ def stratified_split(
     """Add a column that is `test` on exactly ceil(test_share * n) rows and `train` on the rest.
 
     Every row draws a seeded hash, and each label's smallest draws are held out. The cut-off draw
-    is an order statistic, so nothing is sorted and the split does not depend on how rows are
-    stored. A unique `key` spares the shuffle that otherwise tells equal rows apart, and `strata`,
-    all values of the label in ascending order, spares the scan that finds them.
+    is an order statistic, so the split does not depend on how rows are stored. A unique `key`
+    spares the shuffle that otherwise tells equal rows apart, and `strata`, all values of the label
+    in ascending order, spares the scan that finds them.
     """
     if not 0 < test_share < 1:
         raise ValueError(f"test_share must lie strictly between 0 and 1, not {test_share}")
@@ -47,17 +50,18 @@ def stratified_split(
         rows, identity = df, [column(key)]
     draw = F.xxhash64(F.lit(seed), *identity)
 
-    strata = strata or _strata(rows, label) or [None]
-    draws = [F.when(observed(df, label).eqNullSafe(stratum), draw) for stratum in strata]
-
-    def last_held_out(sizes: list[int]) -> list[list[int]]:
-        return [[quota - 1] if quota else [] for quota in quotas(sizes, test_share)]
-
-    cutoffs = order_statistics(rows, draws, [test_share], last_held_out)
-    held_out = any_of(
-        own <= cutoff for own, found in zip(draws, cutoffs) for cutoff in found.values.values()
-    )
-    return rows.withColumn(name, F.when(held_out, "test").otherwise("train")).drop("_copy_no")
+    stratum = observed(df, label)
+    if not strata:
+        found = rows.select(stratum).distinct().take(FEW_STRATA + 1)
+        strata = sorted((value for value, in found), key=lambda value: (value is None, value))
+    if len(strata) <= FEW_STRATA:
+        draws = [F.when(stratum.eqNullSafe(value), draw) for value in strata or [None]]
+        held_out = _within_cutoffs(rows, draws, test_share)
+    else:
+        rows = _sorted_cutoffs(rows, stratum, draw, test_share).join(rows, {"stratum": stratum})
+        held_out = draw <= F.col("_cutoff")
+    part = F.when(held_out, "test").otherwise("train")
+    return rows.withColumn(name, part).drop("_copy_no", "_cutoff")
 
 
 def quotas(sizes: Sequence[int], test_share: float) -> list[int]:
@@ -70,8 +74,29 @@ def quotas(sizes: Sequence[int], test_share: float) -> list[int]:
     return [whole + (i in favoured) for i, (whole, _) in enumerate(shares)]
 
 
-def _strata(df: DataFrame, label: str) -> list[Any]:
-    values = [value for value, in df.select(observed(df, label)).distinct().take(MAX_STRATA + 1)]
-    if len(values) > MAX_STRATA:
-        raise ValueError(f"cannot stratify by {label!r}: it has over {MAX_STRATA} values")
-    return sorted(values, key=lambda value: (value is None, value))
+def _within_cutoffs(rows: DataFrame, draws: Sequence[Column], test_share: float) -> Column:
+    """True on the held-out rows, given each stratum's draws as a column of its own."""
+
+    def last_held_out(sizes: list[int]) -> list[list[int]]:
+        return [[quota - 1] if quota else [] for quota in quotas(sizes, test_share)]
+
+    cutoffs = order_statistics(rows, draws, [test_share], last_held_out)
+    return any_of(
+        own <= cutoff for own, found in zip(draws, cutoffs) for cutoff in found.values.values()
+    )
+
+
+def _sorted_cutoffs(rows: DataFrame, stratum: Column, draw: Column, test_share: float) -> Lookup:
+    """Each `stratum`'s last held-out draw under the same `quotas`, none of which is collected."""
+    draws = rows.select(stratum.alias("stratum"), draw.alias("_cutoff"))
+    ranked = number_rows(draws, [F.col("stratum"), F.col("_cutoff")], {"rank": ["stratum"]}, 1)
+    sizes = checkpoint(draws.groupBy("stratum").count())
+    total = sizes.agg(F.sum("count")).first()[0] or 1
+    due = f"CAST(count AS decimal(19)) * {math.ceil(Fraction(str(test_share)) * total)}"
+    shares = sizes.selectExpr("stratum", f"{due} div {total} AS whole", f"{due} % {total} AS rest")
+    leftover = int(shares.agg(F.sum("rest")).first()[0] or 0) // total
+    shares = number_rows(shares, [F.desc("rest"), F.asc_nulls_last("stratum")], {"turn": []})
+    quota = F.col("whole") + (F.col("turn") < leftover).cast("int")
+    last = Lookup.of(shares.select("stratum", quota.alias("rank")))
+    chosen = last.join(ranked, {name: F.col(name) for name in ("stratum", "rank")}, "inner")
+    return Lookup.of(chosen.drop("rank"))

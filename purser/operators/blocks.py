@@ -7,11 +7,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 _PACKED = "_arrow_batch"
 
+Summarise = Callable[[Iterator[np.ndarray]], np.ndarray]
+
 
 class Combined(NamedTuple):
     """The partitions' summaries, combined entry by entry."""
@@ -37,26 +39,39 @@ def packed(df: DataFrame) -> DataFrame:
     return df.mapInArrow(pack, f"{_PACKED} binary")
 
 
-def combine_partitions(
-    df: DataFrame, summarise: Callable[[Iterator[np.ndarray]], np.ndarray], shape: tuple[int, ...]
-) -> Combined:
+def combine_partitions(df: DataFrame, summarise: Summarise, shape: tuple[int, ...]) -> Combined:
     """Reduce each partition to an array of `shape` and combine the arrays in a shuffle.
 
     `df` holds numbers, plain or `packed`. `summarise` receives a partition as a stream of float
     matrices with NaN for null. One array's worth of numbers is collected, however many partitions
     there are.
     """
+    entries = _entries(df, summarise, lambda summary: np.arange(summary.size))
+    combined = Combined(np.zeros(shape), np.zeros(shape))
+    for entry, total, largest in entries.agg(F.sum("value"), F.max("value")).collect():
+        combined.sums.flat[entry], combined.maxima.flat[entry] = total, largest
+    return combined
+
+
+def sum_partitions(df: DataFrame, summarise: Summarise, shape: tuple[int, ...]) -> np.ndarray:
+    """Just the sums of `combine_partitions`, for which no zero has to leave its task."""
+    sums = np.zeros(shape)
+    for entry, total in _entries(df, summarise, np.flatnonzero).sum("value").collect():
+        sums.flat[entry] = total
+    return sums
+
+
+def _entries(
+    df: DataFrame, summarise: Summarise, choose: Callable[[np.ndarray], np.ndarray]
+) -> GroupedData:
     is_packed = df.columns == [_PACKED]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         summary = summarise(map(_matrix, _unpack(batches) if is_packed else batches)).ravel()
-        yield pa.record_batch({"entry": np.arange(summary.size), "value": summary})
+        chosen = choose(summary)
+        yield pa.record_batch({"entry": chosen, "value": summary[chosen]})
 
-    entries = df.mapInArrow(run, "entry bigint, value double").groupBy("entry")
-    combined = Combined(np.zeros(shape), np.zeros(shape))
-    for entry, total, largest in entries.agg(F.sum("value"), F.max("value")).collect():
-        combined.sums.flat[entry], combined.maxima.flat[entry] = total, largest
-    return combined
+    return df.mapInArrow(run, "entry bigint, value double").groupBy("entry")
 
 
 def _unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,6 +10,7 @@ from purser import manifest
 from purser.functions.columns import column, nan_to_null
 from purser.manifest import KEY, LABEL
 from purser.models import design, metrics, roles, split
+from purser.models.terms import Terms, long_matrix, wide_matrix
 from purser.operators.relational import kind_of, union_labelled
 from purser.plans.modelling import choose_roles
 from purser.runtime import small_table, together
@@ -52,19 +53,19 @@ def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     levels = design.fit_levels(study, ["pclass", *manifest.CATEGORY_COLUMNS])
     passengers = load(spark, data_dir, "passengers")
     terms = design.one_hot(passengers, levels)
-    return design.long_matrix(passengers, KEY, terms, "int").drop("position")
+    return long_matrix(passengers, KEY, terms, "int").drop("position")
 
 
 def design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cell of the complete numeric matrix that the survival models are fitted on."""
     study = load(spark, data_dir, "study_passengers")
-    return design.long_matrix(study, KEY, _survival_terms(study))
+    return long_matrix(study, KEY, _survival_terms(study))
 
 
 def add_intercept(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same matrix with a column per term and the ones first, to hand to another solver."""
     study = load(spark, data_dir, "study_passengers")
-    return design.wide_matrix(study, KEY, _survival_terms(study))
+    return wide_matrix(study, KEY, _survival_terms(study))
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +101,7 @@ def roc_auc_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.roc_auc_approx(forms, BOOKING_LABEL, BOOKING_SCORE, ["trip_purpose"])
 
 
-def _survival_terms(study: DataFrame) -> design.Terms:
+def _survival_terms(study: DataFrame) -> Terms:
     _, features = choose_roles(study)
     return design.add_intercept(design.Design.fit(study, features).terms(study))
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from purser.models import design, roles, split
 from purser.models.design import Design
 from purser.models.split import quotas, stratified_split
+from purser.models.terms import long_matrix, wide_matrix
 from purser.operators import duplicates
 from purser.queries import features
 from tests import brute_force
@@ -76,7 +77,7 @@ def test_design_fills_encodes_and_ignores_unseen_levels(spark):
     )
     fitted = Design.fit(training, training.columns[1:], categorical=["class"])
     new = table(spark, schema, (4, None, None, None, None, "x"), (5, 3, 7.0, "Z", day, None))
-    matrix = design.wide_matrix(new, "id", design.add_intercept(fitted.terms(new)))
+    matrix = wide_matrix(new, "id", design.add_intercept(fitted.terms(new)))
     assert matrix.columns == ["id", "const", "a.b", "class_10", "port_S", "day_2020-01-02"]
     assert_rows(matrix, [(4, 1, 1.5, 1, 0, 0), (5, 1, 7, 0, 0, 0)])
 
@@ -89,10 +90,18 @@ def test_wide_matrix_of_the_study(spark, any_dir):
     assert_rows(matrix, x.set_index(study.passengerid).itertuples())
 
 
-def test_too_many_levels_and_clashing_names_are_errors(spark):
-    wide = spark.range(design.MAX_LEVELS + 1).selectExpr("string(id) AS code", "'a' AS fine")
-    with pytest.raises(ValueError, match="'code'"):
-        Design.fit(wide, ["fine", "code"])
+def test_every_one_of_thousands_of_levels_gives_a_term(spark):
+    wide = spark.range(5_001).selectExpr("id", "lpad(id, 4, '0') AS code")
+    rows = wide.where("id IN (0, 77, 5000)")
+    encoded = design.one_hot(rows, design.fit_levels(wide, ["code"]))
+    for terms in encoded, Design.fit(wide, ["code"]).terms(rows):
+        cells = long_matrix(rows, "id", terms)
+        assert cells.count() == 3 * 5_000
+        ones = [(77, "code_0077", 76, 1), (5000, "code_5000", 4_999, 1)]
+        assert_rows(cells.where("value != 0"), ones)
+
+
+def test_clashing_names_are_an_error(spark):
     with pytest.raises(ValueError, match="'const'"):
         design.add_intercept({"const": F.lit(2)})
 
@@ -147,6 +156,16 @@ def test_copies_of_one_row_are_split_like_any_others(spark, monkeypatch):
     assert held_out.count() == 500 and 150 < held_out.where("a IS NULL").count() < 250
 
 
-def test_a_column_with_very_many_values_is_no_label(spark):
-    with pytest.raises(ValueError, match="cannot stratify"):
-        stratified_split(spark.range(split.MAX_STRATA + 1), "id", "id")
+def test_a_thousand_strata_get_exact_quotas(spark, many_partitions):
+    df = spark.range(20_003).selectExpr("id", "pmod(hash(id), 1000) AS y")
+    strata = stratified_split(df, "y", "id").groupBy("y")
+    counts = strata.agg(F.count("*"), F.count_if(F.col("split") == "test")).collect()
+    _, sizes, held_out = zip(*sorted(counts))
+    assert list(held_out) == quotas(sizes, 0.2)
+
+
+def test_sorting_finds_the_same_split_as_zooming(spark, monkeypatch):
+    df = spark.range(503).selectExpr("id", "nullif(id % 4, 2) AS y")
+    zoomed = stratified_split(df, "y", "id").collect()
+    monkeypatch.setattr(split, "FEW_STRATA", 1)
+    assert_rows(stratified_split(df, "y", "id"), zoomed)

@@ -8,10 +8,11 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import functions as F
 
 from purser.functions.normal import normal_cdf
-from purser.models import newton, regression
+from purser.models import newton
 from purser.models.classifier import Classifier
 from purser.models.fit import coefficient_table, fit_statistics
 from purser.models.regression import Spec, fit_models
+from purser.models.rows import SignedRows
 from tests import brute_force
 from tests.support import INF, table, values
 
@@ -61,8 +62,27 @@ def test_the_fit_does_not_depend_on_the_layout(spark, sample, layout):
     assert_agrees(fit_models(laid_out, "y", terms("a", "b")), sample, ["a", "b"])
 
 
-def test_rows_beyond_the_rough_fit_still_count(spark, sample, monkeypatch):
-    monkeypatch.setattr(regression, "ROUGH_FIT_CELLS", 1)
+def test_the_rough_fit_learns_from_every_block(sample):
+    def block(frame):
+        signed = frame.assign(c=1)[["c", "a", "b"]].mul(2 * frame.y - 1, axis=0)
+        return SignedRows(3, signed.to_numpy(float), [0, 1, 2], [])
+
+    pooled = np.zeros((3, 4))
+    for start in range(0, 4000, 250):
+        newton.renew("logit", block(sample[start : start + 250]), [0, 1, 2], pooled)
+    exact, errors, _ = brute_force.fit(sample.assign(c=1)[["c", "a", "b"]], sample.y, "logit")
+    assert (abs(newton.pooled_point(pooled[:, :3], pooled[:, 3]) - exact) < errors).all()
+
+
+def test_a_category_with_over_a_thousand_levels_is_fitted_level_by_level(spark):
+    df = spark.range(6_000).selectExpr("lpad(id % 1200, 4, '0') AS title", "id div 1200 AS turn")
+    df = df.selectExpr("title", "int(title) % 4 + 1 AS wins", "int(turn < wins) AS y")
+    classifier = Classifier.train(df, "y", ["title"], ["logit"])
+    assert classifier.fits["logit"].df_model == 1_199 and classifier.fits["logit"].converged
+    assert classifier.predict(df).where("abs(logit_prob - wins / 5) > 1e-9").isEmpty()
+
+
+def test_a_partition_whose_blocks_disagree_still_gives_the_exact_fit(spark, sample):
     frame = pd.concat([sample] * 3 + [sample.assign(a=-sample.a)] * 4)
     fits = fit_models(spark.createDataFrame(frame).coalesce(1), "y", terms("a", "b"))
     assert_agrees(fits, frame, ["a", "b"])
@@ -101,6 +121,7 @@ def test_redundant_terms_are_named_and_left_out(spark, sample, caplog):
     assert fits["logit"].redundant == ["fixed", "total"] and "redundant" in caplog.text
     unestimated = coefficient_table(spark, fits).where("model = 'logit' AND estimate IS NULL")
     assert values(unestimated, "term") == ["fixed", "total"]
+    assert fit_statistics(spark, fits).select("df_model", "df_resid").first() == (4, 3995)
 
 
 @pytest.mark.parametrize("partitions", [1, 8])
@@ -128,11 +149,11 @@ def test_rare_levels_that_separate_single_partitions_mislead_nothing(spark, samp
 @pytest.mark.parametrize("link", ["logit", "probit"])
 def test_a_start_on_a_flat_stretch_is_given_up(link):
     rows = np.array([[1.0, 0]] * 9000 + [[-1, 0]] * 1000 + [[1, 1]] * 3 + [[-1, -1]])
-    ends = []
+    rows, ends = SignedRows(2, rows, [0, 1], []), []
     for start in ([0.0, 0.0], [1.5, 60.0]):
         search = newton.Search(np.array(start))
         while not search.finished:
-            search.advance(newton.likelihood_sums(link, rows, search.trial))
+            search.advance(newton.likelihood_sums(link, rows, [0, 1], search.trial))
         assert search.settled
         ends.append(search.trial)
     np.testing.assert_allclose(*ends)
