@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def products_by_gap_pattern(numbers: DataFrame, *extra: Column) -> DataFrame:
+def products_by_gap_pattern(numbers: DataFrame) -> DataFrame:
     """One row per pattern of `gaps`, with the matrix of `products` summed over its rows.
 
     `numbers` has double columns x1, x2, ... with null for gaps, centred on their means. In both
@@ -23,4 +23,4 @@ def products_by_gap_pattern(numbers: DataFrame, *extra: Column) -> DataFrame:
     products = F.array(*(F.expr(f"array({row})") for row in rows)).alias("products")
     flags = {f"_gap_{name}": F.isnull(name) for name in numbers.columns}
     gaps = F.array(F.lit(False), *flags).alias("gaps")
-    return numbers.withColumns(flags).groupBy(*flags).agg(gaps, products, *extra).drop(*flags)
+    return numbers.withColumns(flags).groupBy(*flags).agg(gaps, products).drop(*flags)

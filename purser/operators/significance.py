@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import combinations_with_replacement, product, starmap
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -12,7 +13,6 @@ from purser.functions.numeric import clip
 from purser.functions.tails import chi_square_p_value, f_p_value
 from purser.operators.frequencies import by_level
 from purser.operators.joins import Lookup
-from purser.operators.moments import products_by_gap_pattern
 from purser.runtime import checkpoint, small_table, together
 
 
@@ -95,31 +95,21 @@ def chi_square(df: DataFrame, columns: Sequence[str], against: str) -> DataFrame
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's `r` for every ordered pair of columns, over the `n` rows where both are finite.
 
-    Products are summed once per pattern of gaps, and each pair adds up the patterns it is part of.
+    Each pair is centred on its own rows, so no value outside them can cost it any precision.
     """
-    means = df.agg(*(F.avg(finite(name)) for name in columns)).first()
-    names = [f"x{i}" for i in range(1, len(columns) + 1)]
-    deviations = (finite(name) - (mean or 0.0) for name, mean in zip(columns, means))
-    centred = df.select(*deviations).toDF(*names)
-    lows, highs = (F.array(F.lit(1.0), *map(extreme, names)) for extreme in (F.min, F.max))
-    patterns = products_by_gap_pattern(centred, lows.alias("lows"), highs.alias("highs"))
-
-    positions = F.explode(F.sequence(F.lit(1), F.lit(len(columns))))
-    pairs = patterns.withColumn("a", positions).withColumn("b", positions)
-    n = F.expr("sum(products[0][0])")
-
-    def scatter(i: str, j: str) -> Column:
-        of_means = F.expr(f"sum(products[0][{i}]) * sum(products[0][{j}])") / n
-        return F.expr(f"sum(products[{i}][{j}])") - of_means
-
-    both_vary = F.expr("min(lows[a]) < max(highs[a]) AND min(lows[b]) < max(highs[b])")
-    ratio = F.try_divide(scatter("a", "b"), F.sqrt(scatter("a", "a") * scatter("b", "b")))
-    sums = pairs.where("a <= b AND NOT gaps[a] AND NOT gaps[b]").groupBy("a", "b")
-    results = sums.agg(n.cast("long"), F.when(both_vary, clip(ratio, -1.0, 1.0))).collect()
-
-    matrix = {(a, b): (0, None) for a in columns for b in columns}
-    for i, j, *result in results:
-        matrix[columns[i - 1], columns[j - 1]] = matrix[columns[j - 1], columns[i - 1]] = result
+
+    def correlation(i: int, j: int) -> Column:
+        x, y = (f"if(x{b} IS NULL, NULL, x{a})" for a, b in ((i, j), (j, i)))
+        spreads = F.expr(f"sqrt(regr_sxx(x{i}, x{j})) * sqrt(regr_syy(x{i}, x{j}))")
+        ratio = F.lit(1.0) if i == j else F.try_divide(F.regr_sxy(f"x{i}", f"x{j}"), spreads)
+        both_vary = F.expr(f"min({x}) < max({x}) AND min({y}) < max({y})")
+        return F.struct(F.regr_count(f"x{i}", f"x{j}"), F.when(both_vary, clip(ratio, -1.0, 1.0)))
+
+    numbers = df.select(*(finite(name).alias(f"x{i}") for i, name in enumerate(columns)))
+    pairs = list(combinations_with_replacement(range(len(columns)), 2))
+    matrix = dict.fromkeys(product(columns, repeat=2))
+    for (i, j), result in zip(pairs, numbers.agg(*starmap(correlation, pairs)).first()):
+        matrix[columns[i], columns[j]] = matrix[columns[j], columns[i]] = result
     return small_table(
         df.sparkSession,
         [(*pair, *result) for pair, result in matrix.items()],

@@ -78,3 +78,10 @@ def test_correlation_uses_each_pairs_own_rows(spark):
     found = {row.column_a + row.column_b: (row.n, row.r) for row in matrix.collect()}
     assert found["ac"] == found["ca"] == (3, pytest.approx(-1))
     assert found["ab"] == (3, None) and found["bb"] == (4, 1)
+
+
+def test_a_wild_value_outside_a_pair_does_not_change_its_correlation(spark):
+    rows = [(1.0, 2.0), (2.0, 1.0), (3.0, 4.0), (4.0, 3.0), (None, 1e15)]
+    df = table(spark, "age double, fare double", *rows)
+    matrix = significance.correlation_matrix(df, df.columns).where("column_a < column_b")
+    assert_rows(matrix, [("age", "fare", 4, 0.6)])
