@@ -58,11 +58,14 @@ def without_tokens(text: Column) -> Column:
     return F.when(F.find_in_set(text, F.lit(",".join(MISSING_TOKENS))) == 0, text)
 
 
-def parse_value(text: Column, data_type: DataType) -> Column:
+def parse_value(text: Column, data_type: DataType, whole_floats: bool = False) -> Column:
     """The text as a value of the type, or null if it is none.
 
-    This is stricter than a cast, which would accept `1d`, `Infinity`, `0x1p3` or `yes`.
+    This is stricter than a cast, which would accept `1d`, `Infinity`, `0x1p3` or `yes`. Tools that
+    have no integer with gaps, such as pandas, write 3 as 3.0, which `whole_floats` accepts.
     """
+    if whole_floats and isinstance(data_type, IntegralType):
+        text = F.regexp_replace(text, r"\.0*+ *+\z", "")
     value = text.try_cast(data_type)
     if isinstance(data_type, IntegralType):
         return F.when(text.rlike(_INTEGER), value)

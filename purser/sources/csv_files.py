@@ -1,15 +1,17 @@
-"""Headed UTF-8 CSV files, plain or gzip, through Spark's own reader and writer."""
+"""Headed UTF-8 CSV files, plain or gzip, read without losing a record and written without loss."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, IntegralType, StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from purser.functions.columns import column, nan_to_null
-from purser.functions.csv_text import inferred_type, parse_value, without_tokens
+from purser.runtime import staged
+from purser.sources import csv_lines
+from purser.sources.csv_records import list_records
 
 # RFC 4180: quotes are doubled, and spaces belong to the field.
 _DIALECT = {
@@ -20,25 +22,47 @@ _DIALECT = {
 }
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, line_breaks: bool = True
+def parse_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, whole_floats: bool = False
 ) -> DataFrame:
-    """Read CSV files that share one header, with the usual missing tokens as null.
+    """Every record of files that share one header, judged as by `csv_lines.parse_lines`.
 
-    Columns that `schema` names, in any case, take its name and type, and a field that is no value
-    of that type is null. The types of other columns are inferred, which costs a scan. Set
-    `line_breaks` to False if no field contains one: Spark can then split large plain files.
+    A record has its first `line_no`, its `n_lines`, and its typed fields in the struct `fields`.
+    Columns that `schema` names, in any case, take its name and type; the types of the others are
+    inferred. Large plain files are read by many tasks, whether or not fields hold line breaks.
     """
-    raw = spark.read.csv(path, multiLine=line_breaks, enforceSchema=False, **_DIALECT)
-    texts = {name: without_tokens(column(name)) for name in raw.columns}
+    records = list_records(spark, path)
+    header = csv_lines.header_of(records)
     declared = {field.name.lower(): field for field in schema or []}
-    fields = {name: declared.get(name.lower()) for name in texts}
+    fields = [declared.get(name.lower()) for name in header]
+    if unknown := [i for i, field in enumerate(fields) if field is None]:
+        for i, kind in zip(unknown, csv_lines.infer_types(records, len(header), unknown)):
+            fields[i] = StructField(header[i], DataType.fromDDL(kind))
+    places = ["line_no", "n_lines"]
+    parsed = csv_lines.parse_lines(records, StructType(fields), places, whole_floats)
 
-    unknown = [name for name, field in fields.items() if field is None]
-    if unknown:
-        inferred = raw.agg(F.array(*(inferred_type(texts[name]) for name in unknown))).first()[0]
-        fields |= {n: StructField(n, DataType.fromDDL(t)) for n, t in zip(unknown, inferred)}
-    return raw.select(*(_typed(texts[name], field) for name, field in fields.items()))
+    # The file's own columns may be called anything, so they are taken by position.
+    verdict, slots = parsed.columns[: -len(fields)], [f"_{i}" for i in range(len(fields))]
+    typed = F.struct(*(F.col(slot).alias(field.name) for slot, field in zip(slots, fields)))
+    return parsed.toDF(*verdict, *slots).select(*verdict, typed.alias("fields"))
+
+
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """The records of `parse_csv` as a stored typed table, so that a job parses its input once.
+
+    The usual missing tokens are null. Nothing else is lost silently: broken quoting, a surplus
+    field or a value of the wrong type raises a `ValueError` that says where.
+    """
+    parsed = staged(parse_csv(spark, path, schema, whole_floats=True))
+    first = F.min(F.struct("file_id", "line_no", "bad_column")).alias("first")
+    flaws = parsed.dropna(subset="reason").groupBy("reason").agg(F.count("*").alias("n"), first)
+    if found := sorted(flaws.select("reason", "n", "first.*").collect()):
+        told = (
+            f"{n} with {reason}, the first on line {line} of file {file}" + f" in {bad}" * bool(bad)
+            for reason, n, file, line, bad in found
+        )
+        raise ValueError(f"{path} has damaged records: {'; '.join(told)}. Load it with load-csv")
+    return parsed.where(F.col("outcome") == csv_lines.LOADED).select("fields.*")
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "error", quote_empty: bool = False) -> None:
@@ -61,10 +85,3 @@ def read_back(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.csv(
         path, schema, multiLine=True, lineSep="\n", mode="FAILFAST", nullValue=marker, **_DIALECT
     )
-
-
-def _typed(text: Column, field: StructField) -> Column:
-    if isinstance(field.dataType, IntegralType):
-        # Tools that have no integer with gaps, such as pandas, write 3 as 3.0.
-        text = F.regexp_replace(text, r"\.0*+ *+\z", "")
-    return parse_value(text, field.dataType).alias(field.name)

@@ -1,8 +1,8 @@
 """Batches of uploaded CSV files that differ in header, compression and soundness.
 
 An uploads table has `file_id`, `file_name` and `file_bytes`. Spark's CSV reader needs one header
-for all files and cannot leave out a damaged file whole, so tasks unpack the bytes themselves, as
-streams of bounded size. Typing the fields is left to Spark.
+for all files and cannot leave out a damaged file whole, so tasks unpack the bytes themselves and
+cut them into pieces between records. Finding records and fields, and typing them, is left to Spark.
 """
 
 from __future__ import annotations
@@ -10,21 +10,19 @@ from __future__ import annotations
 import csv
 import gzip
 import io
+import re
 import zlib
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import chain, islice
-from operator import itemgetter
-from typing import NamedTuple
+from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from purser.functions.columns import column
-from purser.functions.csv_text import parse_value, without_tokens
-from purser.runtime import spread
+from purser.functions.columns import computed_once
+from purser.functions.csv_text import parse_value, unquote, without_tokens
 
 OK, UNREADABLE, WRONG_SUFFIX = "ok", "unreadable", "wrong_suffix"
 
@@ -32,18 +30,17 @@ CSV_SUFFIXES = (".csv", ".gz")
 
 UPLOADS_SCHEMA = "file_id bigint, file_name string, file_bytes binary"
 
-# A larger file is cut into plain pieces of about this size, so that many tasks share its records.
+# A file's text is cut into pieces of about this size, so that many tasks share its records.
 PIECE_BYTES = 2**20
 
-_BATCH_ROWS = 10_000
-_CHUNK_CHARACTERS = 2**20
-_LONGEST_FIELD = 2**31 - 1
+_PIECES_SCHEMA = "file_id long, status string, file_name string, header array<string>, text string"
 
-
-class _Content(NamedTuple):
-    status: str
-    header: Sequence[str] = ()
-    records: Iterable[list[str]] = ()
+# A quote counts only at the start of a field, so a stray one cannot swallow the records after it.
+_QUOTED = '"(?:[^"]++|"")*+"'
+_FIELD = rf"(?:{_QUOTED})?+[^,\r\n]*+"
+_RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
+_CLOSED_FIELD = rf'(?:{_QUOTED}|(?!"))[^,\r\n]*+'
+_WHOLE_RECORDS = re.compile(rf"(?:{_CLOSED_FIELD}(?:,{_CLOSED_FIELD})*+[\r\n])*+")
 
 
 def list_uploads(spark: SparkSession, path: str) -> DataFrame:
@@ -58,16 +55,12 @@ def list_uploads(spark: SparkSession, path: str) -> DataFrame:
 
 def audit_uploads(uploads: DataFrame, label: str) -> DataFrame:
     """Each file's `status` and, if that is ok, its shape and whether it has the label column."""
-
-    def findings(file_id: int, _: str, content: _Content) -> Iterator[tuple]:
-        status, header, records = content
-        if status == OK:
-            yield file_id, OK, sum(1 for _ in records), len(header), label.lower() in header
-        else:
-            yield file_id, status, None, None, None
-
-    schema = "file_id bigint, status string, n_records bigint, n_columns int, has_label boolean"
-    return _map_files(spread(uploads, "file_id"), findings, StructType.fromDDL(schema))
+    files = _pieces(uploads).groupBy("file_id", "status")
+    return files.agg(
+        F.sum(F.regexp_count("text", F.lit(_RECORD))).alias("n_records"),
+        F.max(F.array_size("header")).alias("n_columns"),
+        F.bool_or(F.array_contains("header", label.lower())).alias("has_label"),
+    )
 
 
 def parse_uploads(uploads: DataFrame, schema: StructType) -> DataFrame:
@@ -76,84 +69,78 @@ def parse_uploads(uploads: DataFrame, schema: StructType) -> DataFrame:
     Headers are matched to `schema` by name, in any case and order. Absent fields, missing tokens
     and fields that are no value of their column's type are null.
     """
-    wanted = [name.lower() for name in schema.names]
-
-    def rows(file_id: int, name: str, content: _Content) -> Iterator[tuple]:
-        status, header, records = content
-        # Each record is extended by nulls for absent fields, then by the three leading columns.
-        extension = [*[None] * (len(header) + 1), file_id, status, None if status == OK else name]
-        pick = itemgetter(-3, -2, -1, *(header.index(n) if n in header else -4 for n in wanted))
-        return (pick(record + extension) for record in (records if status == OK else [[]]))
-
-    texts = StructType().add("file_id", "long")
-    for text in ["status", "file_name", *schema.names]:
-        texts.add(text, "string")
-    return _map_files(_in_pieces(uploads), rows, texts).withColumns(
-        {f.name: parse_value(without_tokens(column(f.name)), f.dataType) for f in schema}
+
+    def text(index: int) -> Column:
+        field = F.get("fields", F.col("places")[index])
+        return F.when(field.endswith('"'), unquote(field)).otherwise(field).alias(f"text{index}")
+
+    file = ["file_id", "status", "file_name"]
+    places = F.array(*(F.array_position("header", name.lower()) - 1 for name in schema.names))
+    pieces = _pieces(uploads).hint("rebalance").withColumn("places", places.cast("array<int>"))
+    found = F.coalesce(F.regexp_extract_all("text", F.lit(_RECORD), 0), F.array(F.lit("")))
+    records = pieces.select(*file, "places", F.explode(found).alias("record"))
+    fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    records = records.withColumn("fields", computed_once(fields))
+    typed = (
+        parse_value(without_tokens(F.col(f"text{i}")), field.dataType).alias(field.name)
+        for i, field in enumerate(schema)
     )
+    return records.select(*file, *map(text, range(len(schema)))).select(*file, *typed)
 
 
-def _in_pieces(uploads: DataFrame) -> DataFrame:
-    """The same records as an uploads table without large files. Each piece repeats the header."""
-
-    def pieces(file_id: int, name: str, content: _Content) -> Iterator[tuple]:
-        if content.status != OK:
-            yield file_id, name, b""
-        records = iter(content.records)
-        for first in records:
-            piece = io.StringIO()
-            writer = csv.writer(piece)
-            writer.writerows([content.header, first])
-            while piece.tell() < PIECE_BYTES and (more := list(islice(records, 100))):
-                writer.writerows(more)
-            yield file_id, "piece.csv", piece.getvalue().encode()
-
-    is_large = F.length("file_bytes") > PIECE_BYTES
-    schema = StructType.fromDDL(UPLOADS_SCHEMA)
-    cut = _map_files(uploads.where(is_large), pieces, schema, batch_rows=1)
-    whole = spread(uploads.where(~is_large).select(*schema.names), "file_id")
-    return whole.union(cut.hint("rebalance"))
-
-
-def _map_files(
-    uploads: DataFrame,
-    rows_of: Callable[[int, str, _Content], Iterator[tuple]],
-    schema: StructType,
-    batch_rows: int = _BATCH_ROWS,
-) -> DataFrame:
+def _pieces(uploads: DataFrame) -> DataFrame:
+    """Each readable file as pieces of `text` with its `header`, and one row for any other."""
+    schema = StructType.fromDDL(_PIECES_SCHEMA)
     arrow_schema = to_arrow_schema(schema)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = chain.from_iterable(
-            rows_of(file_id.as_py(), name.as_py(), _open(name.as_py(), content.as_py()))
-            for batch in batches
-            for file_id, name, content in zip(*batch.columns)
-        )
-        while chunk := list(islice(rows, batch_rows)):
-            yield pa.record_batch(list(zip(*chunk)), schema=arrow_schema)
+    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows, size = [], 0
+        for file in chain.from_iterable(zip(*batch.columns) for batch in batches):
+            for row in _file_rows(*(cell.as_py() for cell in file)):
+                rows.append(row)
+                size += len(row[-1] or row[1])
+                if size >= PIECE_BYTES:
+                    yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
+                    rows, size = [], 0
+        if rows:
+            yield pa.record_batch(list(zip(*rows)), schema=arrow_schema)
 
-    return uploads.select("file_id", "file_name", "file_bytes").mapInArrow(run, schema)
+    return uploads.select("file_id", "file_name", "file_bytes").mapInArrow(unpack, schema)
 
 
-def _open(name: str, content: bytes) -> _Content:
-    """Read a file through once as a check, so that a damaged one gives no record at all."""
-    name = name.lower()
-    if not name.endswith(CSV_SUFFIXES):
-        return _Content(WRONG_SUFFIX)
+def _file_rows(file_id: int, name: str, content: bytes) -> Iterator[tuple]:
+    """A file's rows of `_pieces`. It is read through first, so a damaged one gives no record."""
+    if not name.lower().endswith(CSV_SUFFIXES):
+        return iter([(file_id, WRONG_SUFFIX, name, None, None)])
 
-    def text() -> io.TextIOWrapper:
+    def opened() -> io.TextIOWrapper:
         stream = io.BytesIO(content)
-        unpacked = gzip.GzipFile(fileobj=stream) if name.endswith(".gz") else stream
+        unpacked = gzip.GzipFile(fileobj=stream) if name.lower().endswith(".gz") else stream
         return io.TextIOWrapper(unpacked, encoding="utf-8-sig", newline="")
 
     try:
-        trial = text()
-        while trial.read(_CHUNK_CHARACTERS):
-            pass
+        trial = opened()
+        start, is_whole = trial.read(PIECE_BYTES), True
+        while trial.read(PIECE_BYTES):
+            is_whole = False
     except (OSError, EOFError, zlib.error, UnicodeDecodeError):
-        return _Content(UNREADABLE)
-
-    csv.field_size_limit(_LONGEST_FIELD)
-    records = filter(None, csv.reader(text()))
-    header = [field.lower() for field in next(records, [])]
-    return _Content(OK, header, records) if header else _Content(UNREADABLE)
+        start, is_whole = "", True
+
+    pieces = iter([start]) if is_whole else _cut(opened())
+    for piece in pieces:
+        if first := re.search(_RECORD, piece):
+            header = [field.lower() for field in next(csv.reader([first[0]]))]
+            texts = chain([piece[first.end() :]], pieces)
+            return ((file_id, OK, None, header, text) for text in texts)
+    return iter([(file_id, UNREADABLE, name, None, None)])
+
+
+def _cut(text: io.TextIOWrapper) -> Iterator[str]:
+    """The text in pieces that end between records."""
+    held = ""
+    while more := text.read(max(PIECE_BYTES, len(held))):
+        held += more
+        if end := _WHOLE_RECORDS.match(held).end():
+            yield held[:end]
+            held = held[end:]
+    yield held

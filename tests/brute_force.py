@@ -1,6 +1,7 @@
 """Plain single-machine versions of the statistical methods, straight from their definitions."""
 
 import math
+import re
 
 import numpy as np
 import pandas as pd
@@ -120,3 +121,12 @@ def is_rank_estimate(series, fraction, estimate):
     below, up_to = (series < estimate).mean(), (series <= estimate).mean()
     in_range = series.min() <= estimate <= series.max()
     return in_range and below <= fraction + slack and up_to >= fraction - slack
+
+
+def csv_records(lines):
+    """First line number, line count and text of each record; a broken one is its first line."""
+    field, text = r'(?:"(?:[^"]|"")*"|[^,"\n]*)', "\n".join(lines) + "\n"
+    line_no = 1
+    for record in re.findall(rf"({field}(?:,{field})*|.*)\n", text):
+        yield line_no, record.count("\n") + 1, record
+        line_no += record.count("\n") + 1

@@ -2,6 +2,7 @@
 
 import gzip
 import io
+import random
 from pathlib import Path
 
 import pandas as pd
@@ -13,13 +14,16 @@ from pyspark.sql.types import StructType
 
 from purser.functions.csv_text import MISSING_TOKENS
 from purser.manifest import STUDY_SCHEMA
+from purser.plans.ingest import load_csv
 from purser.queries import loading
 from purser.runtime import scratch_folder
 from purser.sources import csv_files, csv_lines, uploads
+from purser.sources.csv_records import list_records
 from purser.sources.output import OutputFolder
 from purser.sources.tables import read_table
 from tests.awkward_tables import as_csv
-from tests.support import INF, NAN, assert_rows, read_pandas, setting, table, values
+from tests.brute_force import csv_records
+from tests.support import INF, NAN, assert_rows, physical_plan, read_pandas, setting, table, values
 
 SCHEMA = StructType().add("id", "long").add("note", "string").add("price", "double")
 UPLOADS = uploads.UPLOADS_SCHEMA
@@ -121,7 +125,7 @@ def test_files_are_read_with_inferred_types(spark, tmp_path, name):
 
 def test_a_declared_schema_renames_orders_and_insists(spark, tmp_path):
     path = tmp_path / "t.csv"
-    path.write_text("PRICE,Extra,Id\n1,x,2\nfree,y,3\n")
+    path.write_text("PRICE,Extra,Id\n1,x,2\nNA,y,3.0\n")
     assert csv_files.read_csv(spark, str(path), SCHEMA).columns == ["price", "Extra", "id"]
     df = read_table(spark, str(path), SCHEMA.toDDL(), ["id", "price"])
     assert_rows(df, [(2, 1.0), (3, None)])
@@ -129,6 +133,45 @@ def test_a_declared_schema_renames_orders_and_insists(spark, tmp_path):
         read_table(spark, str(path), SCHEMA.toDDL())
 
 
+@pytest.mark.parametrize(
+    ("damaged", "complaint"),
+    [
+        ('2,"cut,1', "1 with quoting, the first on line 3"),
+        ("2,b,1,extra", "1 with too_many_fields, the first on line 3"),
+        ("2,b,free", "1 with bad_number, the first on line 3 of file 1 in price"),
+    ],
+)
+def test_a_damaged_file_is_refused_and_the_place_named(spark, tmp_path, damaged, complaint):
+    (tmp_path / "t.csv").write_text(f"id,note,price\n1,a,1\n{damaged}\n" + "3,c,1\n" * 100)
+    with pytest.raises(ValueError, match=complaint):
+        read_table(spark, str(tmp_path / "t.csv"), SCHEMA.toDDL())
+
+
+def test_loading_a_damaged_file_accounts_for_every_line(spark, tmp_path, folder):
+    lines = ["id,note,price", '1,"two', "", 'gaps",1', ""]
+    lines += ['2,"cut', '3,"whole",3', '4,"a', 'b",free']
+    (tmp_path / "t.csv").write_bytes("\r\n".join(lines).encode())
+    result = load_csv(spark, str(tmp_path / "t.csv"), SCHEMA.toDDL(), folder)
+    assert result.summary == {"lines_loaded": 4, "lines_quarantined": 3, "lines_skipped": 2}
+    loaded = spark.read.parquet(f"{folder}/loaded")
+    assert_rows(loaded, [(1, "two\r\n\r\ngaps", 1), (3, "whole", 3)])
+    rejected = result.reports["quarantine"].select("line_no", "reason", "line_text")
+    assert_rows(rejected, [(6, "quoting", '2,"cut'), (8, "bad_number", '4,"a\r\nb",free')])
+
+
+def test_many_tasks_cut_tangled_files_as_one_reader_would(spark, tmp_path, many_partitions):
+    rng, expected = random.Random(0), []
+    fragments = ['"', '"', '""', 'a,"', '",b', '","', "a", "", '"a",b', 'a"b', '"a"",']
+    for file_id in 1, 2:
+        lines = ["h", *rng.choices(fragments, k=1_500), '"open']
+        (tmp_path / f"{file_id}.csv").write_text("\n".join(lines))
+        expected += [(file_id, *record) for record in csv_records(lines)]
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "2000"):
+        records = list_records(spark, str(tmp_path))
+        assert records.where("n_lines = 1").select(F.spark_partition_id()).distinct().count() > 2
+    assert_rows(records.select("file_id", "line_no", "n_lines", "line_text"), expected)
+
+
 @pytest.mark.parametrize("piece_bytes", [uploads.PIECE_BYTES, 10], ids=["whole", "in pieces"])
 def test_uploads_are_aligned_by_header_or_left_out_whole(spark, monkeypatch, piece_bytes):
     monkeypatch.setattr(uploads, "PIECE_BYTES", piece_bytes)
@@ -168,6 +211,13 @@ def test_one_huge_upload_is_shared_by_several_tasks(spark):
     assert sum(sizes) == 300_000 and max(sizes) < 200_000
 
 
+def test_uploads_are_scanned_once_and_a_stray_quote_costs_no_record(spark, folder):
+    table(spark, UPLOADS, (1, "a.csv", b'id,note\n1,5" nail\n2,"b"\n')).write.parquet(folder)
+    parsed = uploads.parse_uploads(spark.read.parquet(folder), SCHEMA)
+    assert physical_plan(parsed).count("FileScan") == 1
+    assert_rows(parsed.select("id", "note"), [(1, '5" nail'), (2, "b")])
+
+
 def test_sample_uploads_read_as_pandas_reads_them(spark, any_dir):
     schema = StructType.fromDDL(STUDY_SCHEMA)
     convert = {"bigint": int, "double": float, "string": str}
