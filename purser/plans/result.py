@@ -8,7 +8,7 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import DataFrame
 
-from purser.sources.output import OutputFolder
+from purser.sources.output import SUMMARY, OutputFolder
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +33,6 @@ def finish(
     reports: Mapping[str, DataFrame] | None = None,
 ) -> JobResult:
     """Log the summary and save it as `summary.json`, the last thing that a job writes."""
-    output.write_document("summary", summary)
+    output.write_document(SUMMARY, summary)
     log.info("wrote %s: %s", output.root, summary)
     return JobResult(table, summary, reports or {})

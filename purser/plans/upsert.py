@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from collections import Counter
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from purser.functions.columns import nan_to_null
@@ -11,11 +13,12 @@ from purser.operators import merge
 from purser.operators.relational import select_columns
 from purser.plans.result import JobResult, finish
 from purser.runtime import together
+from purser.sources.keyed_table import KeyedTable
 from purser.sources.output import NumberedWrites, OutputFolder
 
 
 def upsert_passengers(passengers: DataFrame, feed: DataFrame, output_path: str) -> JobResult:
-    """Merge a feed into the newest version under `passengers/` and save the next version.
+    """Merge a feed into the table under `passengers/`, rewriting only the key ranges it touches.
 
     `passengers` seeds the first version and is never changed. Each row remembers the message that
     wrote it, so feeds may be applied twice, in pieces or out of order. A stop leaves the previous
@@ -24,25 +27,29 @@ def upsert_passengers(passengers: DataFrame, feed: DataFrame, output_path: str)
     feed = nan_to_null(feed)
     changes = select_columns(feed, [*passengers.columns, *FEED_VERSION])
     output = OutputFolder(feed.sparkSession, output_path, "upsert")
-    versions = NumberedWrites(output, "passengers", changes.schema)
-    previous = versions.last_number()
-    if previous is None:
-        unversioned = {name: F.lit(None).cast(feed.schema[name].dataType) for name in FEED_VERSION}
-        stored, number = nan_to_null(passengers).withColumns(unversioned), 1
-    else:
-        stored, number = versions.read_last(), previous + 1
+    table = KeyedTable(output, "passengers", changes.schema, KEY)
 
     def save_version() -> dict[str, int]:
-        actions = Observation()
-        kinds = (merge.INSERTED, merge.UPDATED, merge.UNTOUCHED)
-        tallies = (F.count_if(F.col("action") == kind).alias(kind) for kind in kinds)
+        if table.version:
+            touched = table.touched_by(changes)
+            stored, n_before = table.read(touched), sum(part.rows for part in table.parts)
+        else:
+            blanks = {name: F.lit(None).cast(feed.schema[name].dataType) for name in FEED_VERSION}
+            touched, stored = [], nan_to_null(passengers).withColumns(blanks)
+            n_before = passengers.count()
         merged = merge.merge_versions(stored, changes, KEY, FEED_VERSION)
-        versions.write(merged.observe(actions, *tallies).drop("action"), number)
-        return actions.get
+        actions = Counter(dict(merged.groupBy("action").count().collect()))
+        table.replace(touched, merged.drop("action"), actions.total())
+        return {
+            merge.INSERTED: actions[merge.INSERTED],
+            merge.UPDATED: actions[merge.UPDATED],
+            merge.UNTOUCHED: n_before - actions[merge.UPDATED],
+            "parts_rewritten": len(touched),
+        }
 
     counts, quarantine = together(output.spark, save_version, lambda: _set_aside(feed, output))
-    summary = {"version": number, **counts, "quarantined": quarantine.count()}
-    return finish(output, versions.read_last(), summary, {"quarantine": quarantine})
+    summary = {"version": table.version, **counts, "quarantined": quarantine.count()}
+    return finish(output, table.read(), summary, {"quarantine": quarantine})
 
 
 def _set_aside(feed: DataFrame, output: OutputFolder) -> DataFrame:

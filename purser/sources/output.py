@@ -11,10 +11,15 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from purser.functions.columns import column
 from purser.runtime import small_table, together
 from purser.sources import csv_files, storage
 
+SUMMARY = "summary"
+UNFINISHED = {"status": "running"}
+
 _OWNER_NOTE = "_PURSER"
+_LATEST = "_LATEST"
 _COMMITTED = "_SUCCESS"
 _MARK_COMMITS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -35,7 +40,8 @@ class OutputFolder:
     """One job's folder of named results, each of which replaces the same result of an earlier run.
 
     Only an empty folder or one that the same job has used before is accepted, and the folder itself
-    is never replaced, so a mistyped path cannot cost anybody their files.
+    is never replaced, so a mistyped path cannot cost anybody their files. The summary of an earlier
+    run is marked `UNFINISHED` at once, so it never describes results that are being replaced.
     """
 
     def __init__(self, spark: SparkSession, root: str, job: str) -> None:
@@ -45,6 +51,8 @@ class OutputFolder:
             owner = storage.read_text(spark, note).strip()
             if owner != job:
                 raise FileExistsError(f"{root} belongs to the {owner} job, not to the {job} job")
+            if has_document(spark, self.root, SUMMARY):
+                self.write_document(SUMMARY, UNFINISHED)
         elif any(not name.startswith(_OWNER_NOTE) for name in storage.children(spark, self.root)):
             raise FileExistsError(f"{root} holds other files; choose an empty output folder")
         else:
@@ -63,7 +71,7 @@ class OutputFolder:
     def read_table(self, name: str, schema: StructType) -> DataFrame:
         """A saved Parquet table, with its columns in the order of `schema`."""
         table = self.spark.read.schema(schema).parquet(self.path(name))
-        return table.select(*(table[table.columns.index(column)] for column in schema.names))
+        return table.select(*map(column, schema.names))
 
     def write_csv(self, name: str, df: DataFrame, quote_empty: bool = True) -> DataFrame:
         """Save a folder of CSV parts and return what reading them back gives."""
@@ -105,19 +113,32 @@ class NumberedWrites:
         else:
             attempt = f"{self.root}/{number:010d}/{uuid.uuid4().hex}"
             df.write.option(_MARK_COMMITS, True).parquet(attempt)
+            storage.write_text(self.spark, f"{self.root}/{_LATEST}", str(number))
 
     def last_number(self) -> int | None:
-        """The highest number with a complete write."""
-        return next(filter(self._committed, reversed(self._numbers())), None)
+        """The highest number with a complete write, searched from a note instead of a listing."""
+        note = f"{self.root}/{_LATEST}"
+        noted = storage.is_file(self.spark, note)
+        last = int(storage.read_text(self.spark, note)) if noted else max([0, *self._numbers()])
+        while self._committed(last + 1):
+            last += 1
+        return next(filter(self._committed, range(last, -1, -1)), None)
 
     def read_last(self) -> DataFrame:
         """The newest complete write, for tables that are replaced each time."""
         number = self.last_number()
-        return self._read([] if number is None else [number])
+        return self.read([] if number is None else [number])
 
     def read_all(self) -> DataFrame:
         """All complete writes, for tables that are appended to."""
-        return self._read(self._numbers())
+        return self.read(self._numbers())
+
+    def read(self, numbers: Sequence[int]) -> DataFrame:
+        """The complete writes among those with these numbers."""
+        folders = list(filter(None, map(self._committed, numbers)))
+        if not folders:
+            return small_table(self.spark, [], self.schema.toDDL())
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def _numbers(self) -> list[int]:
         return sorted(map(int, filter(str.isdigit, storage.children(self.spark, self.root))))
@@ -126,9 +147,3 @@ class NumberedWrites:
         folder = f"{self.root}/{number:010d}"
         attempts = (f"{folder}/{name}" for name in sorted(storage.children(self.spark, folder)))
         return next((a for a in attempts if storage.is_file(self.spark, f"{a}/{_COMMITTED}")), None)
-
-    def _read(self, numbers: Sequence[int]) -> DataFrame:
-        folders = list(filter(None, map(self._committed, numbers)))
-        if not folders:
-            return small_table(self.spark, [], self.schema.toDDL())
-        return self.spark.read.schema(self.schema).parquet(*folders)

@@ -31,16 +31,21 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small UTF-8 file. A new one appears whole or not at all."""
+    """Write a small UTF-8 file as a draft and rename it, so that it is never seen half written."""
     file_system, location = _locate(spark, path)
-    is_new = not file_system.exists(location)
-    draft = location.suffix(".draft") if is_new else location
+    draft = location.suffix(".draft")
     stream = file_system.create(draft, True)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    if is_new and not file_system.rename(draft, location):
+    if file_system.exists(location):
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        overwrite = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+        context.rename(*map(file_system.makeQualified, (draft, location)), overwrite)
+    elif not file_system.rename(draft, location):
         raise OSError(f"could not write {path}")
 
 
