@@ -14,7 +14,8 @@ from contextlib import ExitStack
 from dataclasses import dataclass
 from functools import partial
 from itertools import count
-from typing import NamedTuple
+from operator import itemgetter
+from typing import Any, NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -64,24 +65,30 @@ class IterativeImputer:
 
     @classmethod
     def fit(
-        cls, df: DataFrame, columns: Sequence[str], max_rounds: int = 10, tolerance: float = 1e-3
+        cls,
+        df: DataFrame,
+        columns: Sequence[str],
+        max_rounds: int = 10,
+        tolerance: float = 1e-3,
+        every_column: bool = False,
     ) -> IterativeImputer:
         """Start gaps at the means, then visit the columns from fewest to most gaps, in rounds.
 
         The fills have settled once no row's summed change in a round reaches `tolerance` times the
-        largest observed magnitude. Columns without any value are left out.
+        largest observed magnitude. Columns without any value are left out. With `every_column`,
+        those without a gap are regressed too, because new rows may have gaps there.
         """
         facts = [row for row in per_column(df, columns, _facts).collect() if row.mean is not None]
         names, means = [row.column_name for row in facts], np.array([row.mean for row in facts])
         if infinite := [name for name, mean in zip(names, means) if not np.isfinite(mean)]:
             raise ValueError(f"cannot regress on the infinite values in {infinite}")
-        n_gaps = {target: row.n_gaps for target, row in enumerate(facts, start=1) if row.n_gaps}
-        if not n_gaps:
+        n_gaps = {target: row.n_gaps for target, row in enumerate(facts, start=1)}
+        targets = [i for i in sorted(n_gaps, key=n_gaps.get) if n_gaps[i] or every_column]
+        if not targets:
             return cls(names, means, [], True, [])
 
         deviations = (observed(df, row.column_name).cast("double") - row.mean for row in facts)
         centred = df.select(*(x.alias(f"x{i}") for i, x in enumerate(deviations, start=1)))
-        targets = sorted(n_gaps, key=n_gaps.get)
         threshold = tolerance * max(row.magnitude for row in facts)
         rounds, sums, settled = _run_rounds(centred, targets, max_rounds, threshold)
         if settled:
@@ -91,7 +98,7 @@ class IterativeImputer:
 
         history = []
         for round_no, (totals, squares) in enumerate(sums, start=1):
-            for target, n in n_gaps.items():
+            for target, n in filter(itemgetter(1), n_gaps.items()):
                 shift = totals[target] / n
                 spread = np.sqrt(max(squares[target] / n - shift**2, 0.0))
                 mean = means[target - 1] + shift
@@ -116,6 +123,19 @@ class IterativeImputer:
         filled = {name: F.coalesce(column(name), F.col(f"_x{i}") + mean) for i, name, mean in slots}
         return df.withColumns(filled).drop(*gaps, *current)
 
+    def to_document(self) -> dict[str, Any]:
+        """Everything needed to fill, as plain JSON values."""
+        rounds = [[(target, w.tolist()) for target, w in steps] for steps in self.rounds]
+        return vars(self) | {"means": self.means.tolist(), "rounds": rounds}
+
+    @classmethod
+    def from_document(cls, document: dict[str, Any]) -> IterativeImputer:
+        """The inverse of `to_document`."""
+        rounds = [[Step(t, np.array(w)) for t, w in steps] for steps in document["rounds"]]
+        history = [Fills(*fills) for fills in document["history"]]
+        means = np.array(document["means"])
+        return cls(document["columns"], means, rounds, document["settled"], history)
+
     def trace(self, spark: SparkSession) -> DataFrame:
         """Mean and population deviation of each incomplete column's fills after each round."""
         return small_table(

@@ -42,10 +42,11 @@ class Lookup:
         """Add the table's other columns to `rows`; null keys match each other.
 
         `on` maps each key column of the table to an expression over `rows`. A table within
-        `BROADCAST_BYTES` is broadcast, and a larger one goes through `salted_join`.
+        `BROADCAST_BYTES` is broadcast, and a larger one goes through `salted_join`, or through a
+        plain shuffle join if `rows` is a stream, whose keys cannot be counted in advance.
         """
         if self.size_bytes > BROADCAST_BYTES:
-            return salted_join(rows, self.table, on, how)
+            return (_join_on_keys if rows.isStreaming else salted_join)(rows, self.table, on, how)
         return _join_on_keys(rows, F.broadcast(self.table), on, how)
 
 

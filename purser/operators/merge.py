@@ -15,7 +15,7 @@ INSERTED, UPDATED, UNTOUCHED = "inserted", "updated", "untouched"
 
 
 def latest_versions(changes: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
-    """Each key's row with the greatest `version` columns, null being oldest. Works on streams."""
+    """Each key's row with the greatest `version` columns, null being oldest."""
     others = F.struct(*(column(name) for name in changes.columns if name != key))
     newest = F.max_by(others, F.struct(*map(column, version))).alias("_newest")
     keyed = changes.where(column(key).isNotNull())

@@ -8,9 +8,10 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import replace
+from functools import lru_cache
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from purser.functions.columns import column
@@ -26,6 +27,9 @@ DEFAULT_CUTOFF = 0.7
 SHARD_BYTES = 16 * 2**20
 BLOCK_BYTES = 2**20
 
+# How many spellings a task remembers when it corrects rows in passing.
+REMEMBERED_SPELLINGS = 2**16
+
 Vocabularies = Mapping[str, Sequence[str]]
 
 _MATCH_FIELDS = ["similarity", "word"]
@@ -88,6 +92,28 @@ def correct_typos(
     return apply_corrections(df, corrections, columns)
 
 
+def snap_spellings(
+    df: DataFrame, vocabularies: Vocabularies, cutoff: float = DEFAULT_CUTOFF
+) -> DataFrame:
+    """`correct_typos` as a projection that stores nothing, for streams.
+
+    Python receives only the misspelled cells, and each task scores a spelling once.
+    """
+    _check_cutoff(cutoff)
+
+    def snapped(value: Column, words: Sequence[str]) -> Column:
+        @F.pandas_udf("string")
+        def closest(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+            match = lru_cache(REMEMBERED_SPELLINGS)(Vocabulary(words).closest)
+            for typos in batches:
+                found = {typo: match(typo, cutoff)[1] for typo in typos.dropna().unique()}
+                yield typos.map(found).astype(object)
+
+        return F.coalesce(closest(F.when(~value.isin(*words), value)), value)
+
+    return df.withColumns({n: snapped(column(n), words) for n, words in vocabularies.items()})
+
+
 def fuzzy_lookup_join(
     rows: DataFrame,
     name: str,

@@ -29,6 +29,7 @@ from purser.operators.spelling import (
     Vocabularies,
     apply_corrections,
     find_corrections,
+    snap_spellings,
 )
 from purser.runtime import checkpoint, together
 from purser.sources.output import OutputFolder, has_document, read_document
@@ -109,12 +110,10 @@ class Cleaner:
         return df
 
     def clean(self, df: DataFrame, corrections: Lookup | None = None) -> DataFrame:
-        """Apply every rule but clipping. Typos are looked for in `df` unless they are known."""
-        recipe, filled = self.recipe, self.fill(df)
-        if corrections is None and recipe.spelled:
-            counts = frequencies(filled, recipe.spelled)
-            corrections = find_corrections(counts, recipe.vocabularies, recipe.cutoff)
-        possible = filled.where(~self.is_impossible())
+        """Apply every rule but clipping. Unless typos are known, this also works on a stream."""
+        recipe, possible = self.recipe, self.fill(df).where(~self.is_impossible())
+        if corrections is None:
+            return self.repair(snap_spellings(possible, recipe.vocabularies, recipe.cutoff))
         return self.repair(apply_corrections(possible, corrections, recipe.spelled))
 
     def verified(self, cleaned: DataFrame) -> DataFrame:
@@ -141,13 +140,19 @@ class Cleaner:
 
 
 class Cleaning:
-    """One table cleaned with values learned from itself. The stages are lazy views of it."""
+    """One table cleaned with values learned from itself. The stages are lazy views of it.
 
-    def __init__(self, source: DataFrame, recipe: Recipe) -> None:
+    `counts` holds the `frequencies` of the text columns, and of any that `also_count` adds to that
+    scan; it is None if only commonest values were needed.
+    """
+
+    def __init__(self, source: DataFrame, recipe: Recipe, also_count: Sequence[str] = ()) -> None:
         require_columns(source, recipe.columns)
         self.source, self.recipe = source, recipe
-        middles, (commonest_values, self._corrections) = together(
-            source.sparkSession, lambda: medians(source, recipe.fill_median), self._study_text
+        middles, (commonest_values, self._corrections, self.counts) = together(
+            source.sparkSession,
+            lambda: medians(source, recipe.fill_median),
+            lambda: self._study_text(also_count),
         )
         self.cleaner = Cleaner(recipe, {**middles, **commonest_values}, {})
         for name in {*recipe.fill_median, *recipe.fill_mode} - set(self.cleaner.fills):
@@ -245,19 +250,22 @@ class Cleaning:
         report = distinct.agg(entries.alias("entries")).select(F.inline("entries"))
         return report.toDF("stage", "rows_in", "rows_out", "cells_changed")
 
-    def _study_text(self) -> tuple[dict[str, Any], Lookup | None]:
+    def _study_text(
+        self, also_count: Sequence[str]
+    ) -> tuple[dict[str, Any], Lookup | None, DataFrame | None]:
         """Commonest values and typo corrections, both from one count of the text columns."""
         recipe = self.recipe
-        if not recipe.vocabularies:
-            return modes(self.source, recipe.fill_mode), None
-        columns = list(dict.fromkeys([*recipe.fill_mode, *recipe.vocabularies]))
+        if not (recipe.vocabularies or also_count):
+            return modes(self.source, recipe.fill_mode), None, None
+        columns = list(dict.fromkeys([*recipe.fill_mode, *recipe.vocabularies, *also_count]))
         counts = checkpoint(frequencies(self.source, columns))
         winners, corrections = together(
             counts.sparkSession,
             lambda: commonest(counts),
             lambda: find_corrections(counts, recipe.vocabularies, recipe.cutoff),
         )
-        return {name: winners[name] for name in recipe.fill_mode if name in winners}, corrections
+        fills = {name: winners[name] for name in recipe.fill_mode if name in winners}
+        return fills, corrections, counts
 
     @property
     def _key_vocabularies(self) -> Vocabularies:

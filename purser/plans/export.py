@@ -11,20 +11,13 @@ from pyspark.sql import functions as F
 from purser import manifest
 from purser.functions.columns import nan_to_null
 from purser.manifest import ANALYSIS_COLUMNS, KEY, SHIP
-from purser.operators.duplicates import duplicate_count
 from purser.operators.joins import Lookup
 from purser.operators.relational import drop_columns, filter_equals, select_columns, select_existing
 from purser.operators.spelling import correct_typos
+from purser.plans import export_reports
 from purser.plans.cleaning import Cleaner, Cleaning
 from purser.plans.ingest import load_manifests
-from purser.plans.passengers import (
-    RECIPE,
-    age_group_report,
-    class_and_sex_report,
-    enrich,
-    gap_report,
-    weather_lookup,
-)
+from purser.plans.passengers import RECIPE, enrich, weather_lookup, with_age_group
 from purser.plans.result import JobResult, finish
 from purser.runtime import staged, together
 from purser.sources.output import OutputFolder
@@ -79,14 +72,18 @@ def export_manifest(
     """
     passengers = select_existing(passengers, [KEY, *ANALYSIS_COLUMNS, SHIP])
     output = OutputFolder(passengers.sparkSession, output_path, _EXPORT_JOB)
-    cleaning, ships, gaps = together(
+    marked = export_reports.with_gap_pattern(passengers)
+    cleaning, ships = together(
         output.spark,
-        lambda: Cleaning(passengers, RECIPE),
+        lambda: Cleaning(marked, RECIPE, also_count=[export_reports.GAP_PATTERN]),
         lambda: weather_lookup(weather),
-        lambda: output.write_reports({"missing": gap_report(passengers)}),
     )
     flow = _strict_flow if strict else _normal_flow
-    result = flow(cleaning, partial(_write_export, cleaning.cleaner, ships, output), output)
+    result, gaps = together(
+        output.spark,
+        lambda: flow(cleaning, partial(_write_export, cleaning.cleaner, ships, output), output),
+        lambda: output.write_reports({"missing": export_reports.gap_report(cleaning.counts)}),
+    )
     learned = {
         "fills": cleaning.cleaner.fills,
         "fences": {name: fences._asdict() for name, fences in cleaning.fences.items()},
@@ -122,11 +119,11 @@ def split_by_sex(
 
 def _normal_flow(cleaning: Cleaning, export: _Export, output: OutputFolder) -> JobResult:
     def study_clipped_copy() -> list:
-        clipped = cleaning.clipped
+        profiles = staged(export_reports.count_profiles(cleaning.cleaned, cleaning.fences))
         return together(
             output.spark,
-            lambda: _write_survival_reports(output, cleaning.cleaned, clipped),
-            lambda: duplicate_count(clipped, ANALYSIS_COLUMNS).first().n_duplicates,
+            lambda: _write_survival_reports(output, cleaning, profiles),
+            lambda: export_reports.count_duplicates(profiles),
         )
 
     (saved, shape), (reports, duplicates) = together(
@@ -136,14 +133,16 @@ def _normal_flow(cleaning: Cleaning, export: _Export, output: OutputFolder) -> J
 
 
 def _strict_flow(cleaning: Cleaning, export: _Export, output: OutputFolder) -> JobResult:
-    rows = staged(cleaning.deduplicated(KEY))
-    (saved, shape), reports, duplicates = together(
+    dropped, repeats = Observation(), F.zeroifnull(F.sum(F.col("n_copies") - 1))
+    firsts = cleaning.deduplicated(KEY).drop(export_reports.GAP_PATTERN)
+    rows = staged(firsts.observe(dropped, repeats.alias("duplicates_dropped")))
+    profiles = with_age_group(rows).withColumn("copies", F.lit(1))
+    (saved, shape), reports = together(
         output.spark,
         lambda: export(rows),
-        lambda: _write_survival_reports(output, rows, rows),
-        lambda: rows.agg(F.sum(F.col("n_copies") - 1)).first()[0] or 0,
+        lambda: _write_survival_reports(output, cleaning, profiles),
     )
-    return JobResult(saved, {"duplicates_dropped": duplicates, **shape}, reports)
+    return JobResult(saved, {**dropped.get, **shape}, reports)
 
 
 def _write_export(
@@ -156,11 +155,7 @@ def _write_export(
 
 
 def _write_survival_reports(
-    output: OutputFolder, exported: DataFrame, clipped: DataFrame
+    output: OutputFolder, cleaning: Cleaning, profiles: DataFrame
 ) -> dict[str, DataFrame]:
-    return output.write_reports(
-        {
-            "class_and_sex": class_and_sex_report(clipped).sortWithinPartitions("pclass", "sex"),
-            "age_groups": age_group_report(exported).sortWithinPartitions("agegroup_no", "pclass"),
-        }
-    )
+    typical_fare = cleaning.fences["fare"].q1 or 0.0
+    return output.write_reports(export_reports.survival_reports(profiles, typical_fare))

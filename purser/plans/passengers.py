@@ -7,11 +7,10 @@ from pyspark.sql import functions as F
 
 from purser import manifest
 from purser.functions import people
-from purser.functions.columns import all_present
+from purser.functions.columns import observed
 from purser.functions.numeric import percentage
 from purser.manifest import AGE_GROUPS, LABEL, SURVIVAL_COLUMNS
 from purser.operators.joins import Lookup, lookup_join, name_lookup
-from purser.operators.profile import missing_percent
 from purser.operators.relational import filter_equals
 from purser.operators.summaries import outcome_rate_by_bin, rate, statistics, summarise
 from purser.plans.cleaning import Recipe
@@ -27,6 +26,12 @@ RECIPE = Recipe(
 )
 
 
+def without_impossible(df: DataFrame) -> DataFrame:
+    """Turn negative ages and fares into gaps."""
+    values = {name: observed(df, name) for name in manifest.CONTINUOUS_COLUMNS}
+    return df.withColumns({name: F.when(value >= 0, value) for name, value in values.items()})
+
+
 def with_age_group(df: DataFrame) -> DataFrame:
     """Add `agegroup` and its sort position `agegroup_no`."""
     age = F.col("age")
@@ -62,7 +67,7 @@ def class_and_sex_report(rows: DataFrame) -> DataFrame:
     return summarise(
         filter_equals(rows, "sex", *manifest.SEXES),
         ["pclass", "sex"],
-        *rate(F.col(LABEL), SURVIVAL_COLUMNS),
+        *rate(F.zeroifnull(LABEL), SURVIVAL_COLUMNS),
         *statistics(rows, "age", "mean", "min", "max"),
         *statistics(rows, "fare", "mean", "std"),
     )
@@ -70,18 +75,12 @@ def class_and_sex_report(rows: DataFrame) -> DataFrame:
 
 def age_group_report(rows: DataFrame) -> DataFrame:
     """Survival in every age group and class, empty cells included."""
+    rows = rows.withColumn(LABEL, F.zeroifnull(LABEL))
     grid = outcome_rate_by_bin(rows, "age", AGE_GROUPS, ["pclass"], LABEL, SURVIVAL_COLUMNS)
     named = grid.withColumnsRenamed({"bin": "agegroup", "bin_no": "agegroup_no"})
     return named.select("agegroup_no", "agegroup", "pclass", *SURVIVAL_COLUMNS)
 
 
-def gap_report(rows: DataFrame) -> DataFrame:
-    """The gaps of each analysis column; `any_column` is the cost of dropping incomplete rows."""
-    complete = F.when(all_present(rows, manifest.ANALYSIS_COLUMNS), True)
-    marked = rows.withColumn("any_column", complete)
-    return missing_percent(marked, [*manifest.ANALYSIS_COLUMNS, "any_column"])
-
-
 def weather_report(passengers: DataFrame, weather: DataFrame) -> DataFrame:
     """Survival and mean temperature by weather and class.
 

@@ -24,6 +24,12 @@ def stream_clean_and_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return records.clean_and_enrich(feed, passengers, weather, _output(spark)).finish()
 
 
+def stream_impute_iterative(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each feed message once, with its numbers filled by regressions saved from the manifest."""
+    passengers = load(spark, data_dir, "passengers")
+    return records.impute(_feed(spark, data_dir), passengers, _output(spark)).finish()
+
+
 def stream_drop_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first arrival of each distinct record in the feed."""
     return records.drop_duplicates(_feed(spark, data_dir), _output(spark)).finish()

@@ -1,8 +1,9 @@
-"""The Spark session used by the command line. The library itself changes no session setting."""
+"""The Spark session used by the command line, and the settings that a stream starts with."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -17,13 +18,22 @@ STATE_STORE_SETTINGS = {
 
 
 def build_session(name: str = "purser", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session that serves no web page and keeps stream state in RocksDB.
+    """Start a session that serves no web page, unless `settings` say otherwise."""
+    chosen = {"spark.ui.enabled": "false", **(settings or {})}
+    return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
+
 
-    `settings` override both choices, and a state store named by `spark-submit` is left in place.
+@contextmanager
+def state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Streams started in this block keep their state in RocksDB, unless the caller chose otherwise.
+
+    A stream copies the settings as it starts, so the session gets its own back afterwards.
     """
-    chosen = {"spark.ui.enabled": "false", **(settings or {})}
-    spark = SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
-    for key, value in STATE_STORE_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-    return spark
+    unset = [key for key in STATE_STORE_SETTINGS if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, STATE_STORE_SETTINGS[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)

@@ -9,22 +9,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from purser import manifest
-from purser.manifest import ANALYSIS_COLUMNS, KEY, SHIP
+from purser.manifest import ANALYSIS_COLUMNS, KEY, NUMERIC_COLUMNS, SHIP
 from purser.models.classifier import Classifier
+from purser.operators.iterative import IterativeImputer
+from purser.operators.relational import cast_columns
 from purser.plans.cleaning import Cleaner, Cleaning
 from purser.plans.modelling import MODEL_DOCUMENT, choose_roles
-from purser.plans.passengers import RECIPE, enrich, weather_lookup
+from purser.plans.passengers import RECIPE, enrich, weather_lookup, without_impossible
 from purser.runtime import together
 from purser.sources import csv_lines
 from purser.sources.output import OutputFolder
 from purser.streaming.arrivals import first_arrivals
 from purser.streaming.sinks import RunningJob, Sink
 
-CLEANED_SCHEMA = (
-    "msg_id bigint, survived double, pclass double, sex string, age double, sibsp double, "
-    "parch double, fare double, embarked string, agegroup string, barco string, clima string, "
-    "temperaturamedia double"
-)
+_IMPUTER_DOCUMENT = "imputer"
 
 
 def ingest_lines(lines: DataFrame, output_path: str, every: str | None = None) -> RunningJob:
@@ -57,7 +55,7 @@ def clean_and_enrich(
     """Clean each message once and append it, with age group and weather, to `cleaned/`.
 
     Fill values and class means are learned from `passengers` on the first start and then kept.
-    Typos are matched batch by batch, since new ones keep appearing.
+    Typos are matched in passing, since new ones keep appearing, so a batch stores nothing else.
     """
     sink = Sink(feed.sparkSession, output_path, "cleaned", every)
     cleaner, ships = together(
@@ -65,12 +63,30 @@ def clean_and_enrich(
         lambda: _cleaner_learned_once(passengers, sink.output),
         lambda: weather_lookup(weather),
     )
+    messages = first_arrivals(feed.select("msg_id", *ANALYSIS_COLUMNS, SHIP), ["msg_id"])
+    cleaned = enrich(cleaner.verified(cleaner.clean(messages)), ships)
+    return sink.append(cleaned.select("msg_id", *manifest.EXPORT_COLUMNS))
 
-    def clean(batch: DataFrame) -> DataFrame:
-        return enrich(cleaner.verified(cleaner.clean(batch)), ships)
 
-    messages = first_arrivals(feed.select("msg_id", *ANALYSIS_COLUMNS, SHIP), ["msg_id"])
-    return sink.append_batches(messages, clean, CLEANED_SCHEMA)
+def impute(
+    feed: DataFrame, passengers: DataFrame, output_path: str, every: str | None = None
+) -> RunningJob:
+    """Fill each message's missing and impossible numbers by regression; append it to `filled/`.
+
+    The regressions are learned from `passengers` before the first start and saved, with whether
+    they settled, as `imputer.json`. Nothing is learned from the feed.
+    """
+
+    def learn() -> dict:
+        stored = without_impossible(passengers)
+        return IterativeImputer.fit(stored, NUMERIC_COLUMNS, every_column=True).to_document()
+
+    sink = Sink(feed.sparkSession, output_path, "filled", every)
+    imputer = IterativeImputer.from_document(sink.output.learn_once(_IMPUTER_DOCUMENT, learn))
+    messages = first_arrivals(feed.select("msg_id", KEY, *NUMERIC_COLUMNS), ["msg_id"])
+    numbers = cast_columns(without_impossible(messages), dict.fromkeys(NUMERIC_COLUMNS, "double"))
+    n_filled = sum((F.isnull(name).cast("int") for name in imputer.columns), F.lit(0))
+    return sink.append(imputer.transform(numbers.withColumn("n_filled", n_filled)))
 
 
 def drop_duplicates(feed: DataFrame, output_path: str, every: str | None = None) -> RunningJob:

@@ -8,41 +8,46 @@ from pyspark.sql import functions as F
 from purser import manifest
 from purser.functions.columns import all_present
 from purser.functions.numeric import percentage
-from purser.manifest import ANALYSIS_COLUMNS, FEED_VERSION, KEY, LABEL, SHIP
-from purser.operators.frequencies import by_level
+from purser.manifest import ANALYSIS_COLUMNS, KEY, LABEL, SHIP
 from purser.operators.joins import upper_key
-from purser.operators.merge import latest_versions
 from purser.operators.outliers import Fences, fit_fences
-from purser.operators.spelling import typo_mapping
-from purser.operators.summaries import rate, statistics, summarise
+from purser.operators.relational import filter_equals
+from purser.operators.spelling import snap_spellings
+from purser.operators.summaries import statistics, summarise
 from purser.streaming.arrivals import first_arrivals
+from purser.streaming.revisions import revisions
 from purser.streaming.sinks import RunningJob, Sink
 
 
 def survival_rates(feed: DataFrame, output_path: str, every: str | None = None) -> RunningJob:
     """Survival by class and sex over each passenger's latest message, kept in `survival/`.
 
-    A correction can move a passenger between groups, so the state holds one small record per
-    passenger and each batch adds them up anew, where they lie, before any typo is looked at.
+    A correction can move a passenger between groups, so it is taken out of the old group and put
+    into the new one. A batch thus costs as much as its own messages, not as all passengers.
     """
 
-    def report(latest: DataFrame) -> DataFrame:
-        counts = rate(F.col(LABEL), manifest.SURVIVAL_COLUMNS)
-        spellings = by_level(latest, ["sex"], *counts, also_by=["pclass"])
-        matched = typo_mapping(spellings, {"sex": manifest.SEXES}, manifest.TYPO_CUTOFF)
-        matched = matched.where(F.col("status") != "unmatched")
-        total, survivors = F.sum("total"), F.sum("survivors")
-        return summarise(
-            matched.withColumnRenamed("corrected", "sex"),
-            ["pclass", "sex"],
-            total.alias("total"),
-            survivors.alias("survivors"),
-            percentage(survivors, total).alias("survival_pct"),
+    def tally(changes: DataFrame) -> DataFrame:
+        sign, survived = F.col("sign"), F.col(LABEL)
+        return changes.select(
+            "pclass",
+            "sex",
+            sign.alias("passengers"),
+            F.when(survived.isNull(), 0).otherwise(sign).alias("total"),
+            (sign * F.zeroifnull(survived)).alias("survivors"),
         )
 
-    messages = feed.select(KEY, *FEED_VERSION, "pclass", "sex", LABEL)
-    passengers = latest_versions(messages, KEY, FEED_VERSION)
-    return Sink(feed.sparkSession, output_path, "survival", every).keep_current(passengers, report)
+    def report(tallies: DataFrame) -> DataFrame:
+        sums = (F.sum(name).alias(name) for name in ("passengers", "total", "survivors"))
+        groups = summarise(filter_equals(tallies, "sex", *manifest.SEXES), ["pclass", "sex"], *sums)
+        share = percentage(F.col("survivors"), F.col("total"))
+        return groups.where("passengers > 0").withColumn("survival_pct", share)
+
+    since_epoch = F.expr("timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', recorded_at)")
+    version = [F.coalesce(since_epoch, F.lit(-(2**62))), F.col("msg_id")]
+    changes = revisions(feed, KEY, version, ["pclass", "sex", LABEL])
+    changes = snap_spellings(changes, {"sex": manifest.SEXES}, manifest.TYPO_CUTOFF)
+    job = Sink(feed.sparkSession, output_path, "survival", every).keep_total(changes, tally, report)
+    return RunningJob(job.query, lambda: job.read().drop("passengers"))
 
 
 def missing_by_day(feed: DataFrame, output_path: str, every: str | None = None) -> RunningJob:

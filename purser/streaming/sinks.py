@@ -7,9 +7,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
-from pyspark.sql.types import StructType
 
-from purser.runtime import cached
+from purser.session import state_on_disk
 from purser.sources.output import NumberedWrites, OutputFolder
 
 Step = Callable[[DataFrame], DataFrame]
@@ -45,16 +44,6 @@ class Sink:
         query = self._start(writer.option("path", self.output.path(self.table)))
         return RunningJob(query, lambda: self.output.read_table(self.table, stream.schema))
 
-    def append_batches(self, stream: DataFrame, step: Step, schema: str) -> RunningJob:
-        """Append the `schema` columns of a step that needs each batch as a whole, cached table."""
-        batches = NumberedWrites(self.output, self.table, StructType.fromDDL(schema))
-
-        def write(batch: DataFrame, number: int) -> None:
-            with cached(batch):
-                batches.write(step(batch).select(*batches.schema.names), number)
-
-        return RunningJob(self._start(stream.writeStream.foreachBatch(write)), batches.read_all)
-
     def keep_current(self, aggregate: DataFrame, report: Step = lambda state: state) -> RunningJob:
         """After each batch, publish the `report` of a streaming aggregate as a new version."""
         versions = NumberedWrites(self.output, self.table, report(aggregate).schema)
@@ -65,7 +54,23 @@ class Sink:
         writer = aggregate.writeStream.outputMode("complete").foreachBatch(publish)
         return RunningJob(self._start(writer), versions.read_last)
 
+    def keep_total(self, changes: DataFrame, tally: Step, report: Step) -> RunningJob:
+        """Publish the `report` of the last version together with the `tally` of each batch.
+
+        The report must have all columns of a tally, so that it can be added to.
+        """
+        columns = tally(changes).columns
+        versions = NumberedWrites(self.output, self.table, report(tally(changes)).schema)
+
+        def publish(batch: DataFrame, number: int) -> None:
+            so_far = versions.read([number - 1]).select(columns)
+            versions.write(report(so_far.union(tally(batch))), number)
+
+        writer = changes.writeStream.outputMode("update").foreachBatch(publish)
+        return RunningJob(self._start(writer), versions.read_last)
+
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         progress = self.output.path("progress")
-        return writer.option("checkpointLocation", progress).trigger(**trigger).start()
+        with state_on_disk(self.output.spark):
+            return writer.option("checkpointLocation", progress).trigger(**trigger).start()

@@ -1,11 +1,13 @@
+import json
+
 import numpy as np
 import pytest
 
 from purser.manifest import NUMERIC_COLUMNS
 from purser.operators import iterative
 from purser.operators.iterative import IterativeImputer
-from purser.queries import repairs
-from tests.brute_force import impute_iteratively
+from purser.queries import repairs, streams
+from tests.brute_force import bayesian_ridge, impute_iteratively
 from tests.support import INF, NAN, assert_rows, physical_plan, read_pandas, table
 
 
@@ -31,6 +33,35 @@ def test_fills_match_the_direct_method(spark, any_dir):
     assert (filled[seen] == raw.to_numpy(float)[seen]).all()
 
 
+def test_a_saved_imputer_gives_the_same_fills(spark):
+    rows = [(float(i), None if i % 4 else 2.0 * i + i % 3) for i in range(40)]
+    df = table(spark, "x double, y double", *rows)
+    fitted = IterativeImputer.fit(df, df.columns)
+    loaded = IterativeImputer.from_document(json.loads(json.dumps(fitted.to_document())))
+    assert_rows(loaded.transform(df), fitted.transform(df).collect(), rel=0)
+
+
+def test_arriving_records_replay_the_regressions_of_the_manifest(spark, any_dir):
+    feed = read_pandas(any_dir, "passenger_feed").drop_duplicates("msg_id").sort_values("msg_id")
+    stored = manifest_numbers(any_dir)
+    raw = np.vstack([stored.to_numpy(float), feed[stored.columns].to_numpy(float)])
+    raw[(raw < 0) & stored.columns.isin(["age", "fare"])] = NAN
+    gaps, is_stored = np.isnan(raw), np.arange(len(raw)) < len(stored)
+    current = np.where(gaps, np.nanmean(raw[is_stored], axis=0), raw)
+    for _ in range(10):
+        previous = current.copy()
+        for j in np.argsort(gaps[is_stored].sum(axis=0), kind="stable"):
+            others, seen = np.delete(current, j, axis=1), is_stored & ~gaps[:, j]
+            intercept, weights = bayesian_ridge(others[seen], current[seen, j])
+            current[gaps[:, j], j] = intercept + others[gaps[:, j]] @ weights
+        change = np.abs(current - previous)[is_stored].sum(axis=1).max()
+        if change < 1e-3 * np.nanmax(np.abs(raw[is_stored])):
+            break
+    filled = streams.stream_impute_iterative(spark, any_dir).toPandas().sort_values("msg_id")
+    np.testing.assert_allclose(filled[stored.columns], current[~is_stored], rtol=1e-6, atol=1e-9)
+    assert filled.n_filled.tolist() == gaps[~is_stored].sum(axis=1).tolist()
+
+
 def test_trace_matches_the_direct_method(spark, any_dir):
     assert_rows(repairs.impute_iterative_trace(spark, any_dir), expected_trace(any_dir), rel=1e-5)
 

@@ -1,6 +1,7 @@
 """What the batch jobs write, report and refuse."""
 
 import json
+import re
 from dataclasses import replace
 from pathlib import Path
 
@@ -12,11 +13,13 @@ from pyspark.sql import functions as F
 from purser.manifest import ANALYSIS_COLUMNS, EXPORT_COLUMNS
 from purser.plans import export, ingest, modelling, upsert
 from purser.plans.cleaning import Cleaner, Cleaning, Recipe
-from purser.plans.passengers import RECIPE
+from purser.plans.passengers import RECIPE, age_group_report, class_and_sex_report
 from purser.queries import analysis, cleaning_sql, loading_sql
 from purser.queries.shared_sql import cleaning_stages, fences
-from purser.sources.output import NumberedWrites, OutputFolder
+from purser.sources.keyed_table import KeyedTable
+from purser.sources.output import UNFINISHED, OutputFolder
 from purser.sources.tables import load, table_path
+from tests.plan_checks import record_plans
 from tests.support import (
     assert_matches_sql,
     assert_rows,
@@ -88,6 +91,28 @@ def test_strict_export_replaces_an_earlier_one(spark, awkward_dir, folder):
     assert_matches_sql(totals, awkward_dir, sql)
 
 
+def test_a_stopped_rerun_leaves_no_summary_of_the_earlier_run(spark, awkward_dir, folder):
+    passengers = load(spark, awkward_dir, "passengers")
+    export.split_by_sex(passengers, folder)
+    with pytest.raises(Exception, match="stopped"):
+        export.split_by_sex(stopping(passengers), folder)
+    assert json.loads(Path(folder, "summary.json").read_text()) == UNFINISHED
+
+
+@pytest.mark.parametrize(("strict", "most"), [(False, 8), (True, 7)])
+def test_an_export_scans_its_manifest_few_times(spark, data_dir, folder, monkeypatch, strict, most):
+    plans = record_plans(monkeypatch)
+    run_export(spark, data_dir, folder, strict=strict)
+    assert 0 < len(re.findall(r"FileScan parquet .*/passengers\.parquet", "".join(plans))) <= most
+
+
+def test_survival_totals_count_rows_even_without_any_outcome(spark):
+    schema = "survived double, pclass double, sex string, age double, fare double"
+    rows = table(spark, schema, *[(None, 1.0, "male", 30.0, 5.0)] * 3)
+    for report in class_and_sex_report(rows), age_group_report(rows).where("agegroup_no = 3"):
+        assert_rows(report.select("total", "survivors", "survival_pct"), [(3, 0, 0)])
+
+
 def test_export_names_an_absent_column_before_writing_anything(spark, data_dir, tmp_path):
     inputs = table_path(data_dir, "study_passengers"), table_path(data_dir, "ship_weather")
     with pytest.raises(ValueError, match=r"missing columns \['barco'\]"):
@@ -158,13 +183,15 @@ def test_upsert_ignores_order_repetition_and_a_stop(spark, awkward_dir, folder,
     counts = [first.summary[kind] for kind in ("inserted", "updated", "untouched")]
     assert counts == [len(ids - stored), len(ids & stored), len(stored - ids)]
 
-    write = NumberedWrites.write
+    write = KeyedTable.replace
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped"):
-        patch.setattr(NumberedWrites, "write", lambda self, df, n: write(self, stopping(df), n))
+        patch.setattr(
+            KeyedTable, "replace", lambda t, at, df, n: write(t, at, stopping(df.repartition(2)), n)
+        )
         upsert.upsert_passengers(passengers, early, folder)
     output = OutputFolder(spark, folder, "upsert")
-    versions = NumberedWrites(output, "passengers", first.table.schema)
-    assert_rows(versions.read_last(), first.table.collect())
+    current = KeyedTable(output, "passengers", first.table.schema, "passengerid")
+    assert_rows(current.read(), first.table.collect())
 
     upsert.upsert_passengers(passengers, early, folder)
     last = upsert.upsert_passengers(passengers, feed, folder)
@@ -174,6 +201,22 @@ def test_upsert_ignores_order_repetition_and_a_stop(spark, awkward_dir, folder,
     assert values(last.reports["quarantine"], "msg_id", "msg_id") == sorted(anonymous)
 
 
+def test_a_small_feed_rewrites_only_the_parts_it_touches(spark, data_dir, folder):
+    passengers, feed = (load(spark, data_dir, name) for name in ("passengers", "passenger_feed"))
+    first = upsert.upsert_passengers(passengers, feed.limit(0), folder)
+    low, high = passengers.agg(F.min("passengerid"), F.max("passengerid")).first()
+    keys = F.explode(F.lit([low - 1, low, high, high + 1]).cast("array<long>"))
+    few = feed.limit(1).withColumn("passengerid", keys)
+    second = upsert.upsert_passengers(passengers, few, folder)
+
+    before, after = (set(result.table.inputFiles()) for result in (first, second))
+    assert len(before) > 2 and len(before - after) == second.summary["parts_rewritten"] == 2
+    counts = [second.summary[kind] for kind in ("inserted", "updated", "untouched")]
+    assert counts == [2, 2, passengers.count() - 2]
+    ids = values(second.table, "passengerid")
+    assert len(set(ids)) == len(ids) == sum(counts)
+
+
 def test_model_job_reports_and_repeats(spark, awkward_dir, folder):
     forms = load(spark, awkward_dir, "passenger_survey")
     result = modelling.compare_models(forms, folder)

@@ -4,9 +4,13 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from purser.manifest import FEED_SCHEMA
 from purser.queries import streams, streams_sql
+from purser.runtime import shared_folder
+from purser.session import STATE_STORE_SETTINGS
+from purser.sources import storage
 from purser.sources.csv_lines import LINES_SCHEMA
 from purser.sources.tables import load, read_stream, table_path
 from purser.streaming import records, reports
@@ -67,6 +71,40 @@ def test_predict(spark, in_pieces, awkward_dir):
     assert_rows(in_pieces(start), streams.stream_predict(spark, awkward_dir).collect())
 
 
+def test_impute(spark, in_pieces, awkward_dir):
+    def start(feed, path, stored):
+        return records.impute(feed, stored("passengers"), path)
+
+    assert_rows(in_pieces(start), streams.stream_impute_iterative(spark, awkward_dir).collect())
+
+
+def test_one_correction_touches_one_entry_of_a_state_on_disk(spark, data_dir, tmp_path, folder):
+    inbox, feed = str(tmp_path / "inbox"), load(spark, data_dir, "passenger_feed")
+
+    def deliver(messages):
+        messages.write.mode("append").parquet(inbox)
+        job = reports.survival_rates(read_stream(spark, inbox, FEED_SCHEMA), folder)
+        return job.finish().agg(F.sum("total")).first()[0], job.query.lastProgress.stateOperators[0]
+
+    before, _ = deliver(feed.withColumns({"sex": F.lit("male"), "survived": F.lit(1).cast("long")}))
+    correction = feed.where("passengerid IS NOT NULL AND pclass IS NOT NULL").limit(1).withColumns(
+        {"sex": F.lit("?"), "recorded_at": F.expr("TIMESTAMP_NTZ '2999-01-01'")}
+    )
+    after, state = deliver(correction)
+    assert (after, state.numRowsUpdated) == (before - 1, 1)
+    assert any("rocksdb" in name for name in state.customMetrics)
+    assert not any(spark.conf.get(key, None) for key in STATE_STORE_SETTINGS)
+
+
+def test_cleaning_batches_leave_nothing_in_the_shared_folder(spark, awkward_dir, folder):
+    feed = read_stream(spark, table_path(awkward_dir, "passenger_feed"), FEED_SCHEMA, 1)
+    stored = (load(spark, awkward_dir, name) for name in ("passengers", "ship_weather"))
+    job = records.clean_and_enrich(feed, *stored, folder)
+    at_start = storage.children(spark, shared_folder(spark))
+    job.finish()
+    assert sorted(storage.children(spark, shared_folder(spark))) == sorted(at_start)
+
+
 def test_survival_rates(in_pieces, awkward_dir):
     result = in_pieces(lambda feed, path, _: reports.survival_rates(feed, path))
     assert_matches_sql(result, awkward_dir, streams_sql.STREAM_SURVIVAL_RATES)
