@@ -12,7 +12,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from purser import manifest
-from purser.plans import exploration, export, ingest, modelling, upsert
+from purser.plans import (
+    any_table,
+    exploration,
+    export,
+    ingest,
+    modelling,
+    preparation,
+    upsert,
+    validation,
+)
 from purser.plans.result import JobResult
 from purser.queries.catalog import all_queries
 from purser.session import build_session
@@ -27,6 +36,7 @@ _LOCATIONS = {
     "passengers": "the passenger manifest",
     "weather": "the table of sailings and their weather",
     "lines": "a Parquet table of raw CSV lines or, for batch jobs, files such as 'in/*.csv'",
+    "files": "a headed CSV file, plain or gzip, or several such as 'in/*.csv'",
     "feed": "Parquet files of new and corrected passenger records",
     "table": "the input table",
     "uploads": "a folder of .csv, .csv.gz and .gz files",
@@ -67,11 +77,17 @@ def _parser() -> ArgumentParser:
         command.set_defaults(job=job)
         return command
 
+    load = add("load-csv", _load_csv, "files", "output")
+    load.add_argument("--schema", help='types such as "id bigint, age double"; others are inferred')
     add("load-lines", _load_lines, "lines", "output")
     add("check-lines", _check_lines, "lines", "output")
     clean = add("clean", _clean, "passengers", "weather", "output")
     clean.add_argument("--strict", action="store_true", help="also clip outliers and deduplicate")
     add("clean-lines", _clean_lines, "lines", "weather", "output")
+    clean_any = add("clean-any", _clean_any, "table", "output")
+    clean_any.add_argument("--key", required=True, help="the id column, which is left as it is")
+    prepare = add("prepare", _prepare, "passengers", "output")
+    prepare.add_argument("--age-fill", choices=preparation.AGE_FILLS, default="group")
     add("store-cleaned", _store_cleaned, "passengers", "output")
     add("split", _split, "passengers", "output")
     add("upsert", _upsert, "passengers", "feed", "output")
@@ -83,9 +99,11 @@ def _parser() -> ArgumentParser:
     model.add_argument("--categorical", nargs="+", default=[], help="numbers to encode as levels")
     add("model-uploads", _model_uploads, "uploads", "output")
     add("score", _score, "model", "table", "output")
+    add("validate", _validate, "training", "passengers", "output")
 
     add("stream-lines", _stream_lines, "lines", "output")
     add("stream-clean", _stream_clean, "feed", "passengers", "weather", "output")
+    add("stream-impute", _stream_impute, "feed", "passengers", "output")
     add("stream-distinct", _stream_distinct, "feed", "output")
     add("stream-score", _stream_score, "feed", "training", "output")
     add("stream-survival", _stream_survival, "feed", "output")
@@ -100,6 +118,11 @@ def _parser() -> ArgumentParser:
     return parser
 
 
+def _load_csv(spark: SparkSession, options: Namespace) -> JobResult:
+    """Load any CSV files into a typed table, with their damaged records in a quarantine."""
+    return ingest.load_csv(spark, options.files, options.schema, options.output)
+
+
 def _load_lines(spark: SparkSession, options: Namespace) -> JobResult:
     """Parse raw CSV lines into a typed table and a quarantine."""
     lines = read_lines(spark, options.lines)
@@ -123,6 +146,16 @@ def _clean_lines(spark: SparkSession, options: Namespace) -> JobResult:
     return export.run_export_from_lines(spark, options.lines, options.weather, options.output)
 
 
+def _clean_any(spark: SparkSession, options: Namespace) -> JobResult:
+    """Fill and clip any table, choosing each column's treatment from its type and content."""
+    return any_table.run_cleaning(spark, options.table, options.key, options.output)
+
+
+def _prepare(spark: SparkSession, options: Namespace) -> JobResult:
+    """Fill a manifest without dropping anyone, add derived variables, and export it as CSV."""
+    return preparation.run_preparation(spark, options.passengers, options.output, options.age_fill)
+
+
 def _store_cleaned(spark: SparkSession, options: Namespace) -> JobResult:
     """Keep a cleaned manifest as Parquet, with the values learned from it."""
     return export.save_cleaned(_passengers(spark, options), options.output)
@@ -162,6 +195,11 @@ def _score(spark: SparkSession, options: Namespace) -> JobResult:
     return modelling.run_scoring(spark, options.model, options.table, options.output)
 
 
+def _validate(spark: SparkSession, options: Namespace) -> JobResult:
+    """Test models of a labelled table on a cleaned manifest, overall and group by group."""
+    return validation.run_validation(spark, options.training, options.passengers, options.output)
+
+
 def _stream_lines(spark: SparkSession, options: Namespace) -> RunningJob:
     """Load arriving CSV lines into a typed table and a quarantine."""
     lines = read_stream(spark, options.lines, LINES_SCHEMA)
@@ -175,6 +213,12 @@ def _stream_clean(spark: SparkSession, options: Namespace) -> RunningJob:
     return records.clean_and_enrich(feed, passengers, weather, options.output, options.every)
 
 
+def _stream_impute(spark: SparkSession, options: Namespace) -> RunningJob:
+    """Fill the numbers of arriving records with regressions learned from a manifest."""
+    passengers = _passengers(spark, options)
+    return records.impute(_feed(spark, options), passengers, options.output, options.every)
+
+
 def _stream_distinct(spark: SparkSession, options: Namespace) -> RunningJob:
     """Keep the first arrival of each distinct record."""
     return records.drop_duplicates(_feed(spark, options), options.output, options.every)

@@ -9,6 +9,7 @@ from purser.manifest import (
     ANALYSIS_COLUMNS,
     CATEGORY_COLUMNS,
     CONTINUOUS_COLUMNS,
+    KEY,
     LABEL,
     SURVIVAL_COLUMNS,
 )
@@ -16,7 +17,7 @@ from purser.operators.frequencies import value_counts
 from purser.operators.outliers import winsorize
 from purser.operators.profile import describe
 from purser.operators.ranking import number_rows
-from purser.plans import export, passengers
+from purser.plans import any_table, export, passengers, preparation
 from purser.plans.cleaning import Cleaning, Recipe, count_changes
 from purser.runtime import scratch_folder
 from purser.sources.tables import load, table_path
@@ -71,6 +72,18 @@ def clean_other_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.withColumn("changed", F.col("changed") > 0)
 
 
+def clean_any_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The questionnaires filled and clipped by column type, with nothing named but their id."""
+    path, output = table_path(data_dir, "passenger_survey"), scratch_folder(spark, "cleaned")
+    return any_table.run_cleaning(spark, path, KEY, output).table
+
+
+def prepare_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every passenger, with gaps and impossible values filled and derived variables added."""
+    paths = table_path(data_dir, "passengers"), scratch_folder(spark, "prepared")
+    return preparation.run_preparation(spark, *paths).table
+
+
 def survival_by_class_sex(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline report: passengers, survivors and their share by class and sex, once clean."""
     rows = clean_columns(spark, data_dir, LABEL, "pclass", "sex", "age").cleaned

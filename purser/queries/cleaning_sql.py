@@ -2,6 +2,7 @@
 
 from purser.queries.loading_sql import READ_CSV
 from purser.queries.shared_sql import (
+    AGE_GROUP,
     AGE_GROUP_LABELS,
     AGE_GROUP_NO,
     ANALYSIS,
@@ -12,7 +13,9 @@ from purser.queries.shared_sql import (
     commonest,
     each,
     enriched,
+    filled,
     ranked_values,
+    respelled,
     spellings,
     summary,
     without_nan,
@@ -54,6 +57,24 @@ SELECT c_custkey, segment AS c_mktsegment, balance AS c_acctbal,
 FROM {clipped("repaired", "balance")} c
 """
 
+PREPARE_MODEL_TABLE = f"""
+WITH raw AS (
+    SELECT * REPLACE ({each("if({c} < 0, NULL, {c}) AS {c}", ["age", "fare"])}),
+        if(p.age < 0, NULL, p.age) AS known_age
+    FROM {PASSENGERS} p),
+filled AS {filled("raw", "raw")},
+grouped AS (
+    SELECT *, median(known_age) OVER (PARTITION BY pclass, sex) AS middle,
+        pclass NOTNULL AND sex NOTNULL AND middle NOTNULL AS has_group
+    FROM {respelled("filled")})
+SELECT passengerid, {ANALYSIS_LIST},
+    CASE WHEN known_age NOTNULL THEN 'observed' WHEN has_group THEN 'group' ELSE 'overall' END
+        AS age_source,
+    {AGE_GROUP} AS agegroup, sibsp + parch + 1 AS familysize, (familysize = 1)::INTEGER AS isalone,
+    ln(1 + fare) AS log_fare
+FROM (SELECT * REPLACE (coalesce(known_age, if(has_group, middle, age)) AS age) FROM grouped)
+"""
+
 SURVIVAL_BY_CLASS_SEX = f"""{_STAGES}
 SELECT pclass, sex, count(*) AS total, sum(survived) AS survivors,
     100 * survivors / total AS survival_pct

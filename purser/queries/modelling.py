@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from purser.manifest import KEY
 from purser.models import fit
 from purser.models.classifier import Classifier
-from purser.plans import modelling, studies
+from purser.plans import modelling, studies, validation
 from purser.runtime import scratch_folder
 from purser.sources.tables import load, table_path
 
@@ -63,6 +63,12 @@ def predict_probability(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(KEY, "logit_prob", "logit_class", "probit_prob", "probit_class")
 
 
+def validate_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the study's models fare on the cleaned manifest, overall and by class, sex and ship."""
+    inputs = table_path(data_dir, "study_passengers"), table_path(data_dir, "passengers")
+    return validation.run_validation(spark, *inputs, scratch_folder(spark, "validation")).table
+
+
 def weather_value_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the joined weather improves a model of survival."""
     passengers, weather = (load(spark, data_dir, name) for name in ("passengers", "ship_weather"))

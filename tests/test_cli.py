@@ -24,6 +24,9 @@ INPUTS = {
         ("load-lines", ["lines"], "lines"),
         ("clean-lines", ["lines", "weather"], "export"),
         ("store-cleaned", ["passengers"], "passengers"),
+        ("prepare", ["passengers"], "prepared"),
+        ("validate", ["training", "passengers"], "validation"),
+        ("stream-impute", ["feed", "passengers"], "filled"),
         ("split", ["passengers"], "subsets/sex=female"),
         ("upsert", ["passengers", "feed"], "passengers"),
         ("explore", ["table"], "report"),
@@ -79,6 +82,15 @@ def test_modelling_a_folder_of_uploads(spark, awkward_dir, tmp_path, capsys):
     assert "cut.gz" in printed and "notes.json" in printed
 
 
+def test_from_a_damaged_file_of_any_columns_to_a_clean_table(spark, tmp_path):
+    # The broken line is made up for the test.
+    (tmp_path / "t.csv").write_text('id,reason,outcome\n1,a,2.5\n2,"cut\n3,b,NA\n4,a,3.5\n')
+    assert cli.main(["load-csv", f"--files={tmp_path}/t.csv", f"--output={tmp_path}/in"]) == 0
+    options = [f"--table={tmp_path}/in/loaded", "--key=id", f"--output={tmp_path}/out"]
+    assert cli.main(["clean-any", *options]) == 0
+    assert sorted(pd.read_parquet(tmp_path / "out/cleaned").outcome) == [2.5, 3.0, 3.5]
+
+
 def test_checking_raw_files(spark, tmp_path):
     # The broken line is made up for the test.
     (tmp_path / "m.csv").write_text('header\n1,0,3,"Ash, Mr. A",male,22\n2,1,first\n')

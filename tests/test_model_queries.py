@@ -137,6 +137,27 @@ def test_comparison_on_uploads(spark, any_dir):
     assert_sound_comparison(result, x, records.survived)
 
 
+def test_validation_by_group(spark, any_dir):
+    sql = f"""{cleaning_stages()} SELECT c.*, p.survived AS y, 'all' AS "g all", c.sex AS "g sex",
+        p.pclass::TEXT AS "g pclass", upper(c.barco) AS "g barco"
+        FROM cleaned c JOIN passengers p USING (passengerid)"""
+    study, rows = study_of(any_dir), labelled(run_sql(any_dir, sql).to_pandas(), "y")
+    x, expected = brute_force.design(study, NUMERIC, CATEGORICAL), []
+    for link in LINKS:
+        estimates, *_ = brute_force.fit(x, study.survived, link)
+        terms = brute_force.design(study, NUMERIC, CATEGORICAL, rows)
+        rows["eta"] = (terms * estimates).sum(axis=1)
+        for name in ("all", "pclass", "sex", "barco"):
+            for value, group in rows.groupby(f"g {name}"):
+                y, eta = group.y.astype(int), group.eta
+                tn, fp, fn, tp = np.bincount(2 * y + (eta >= 0), minlength=4)
+                shares = tp / np.maximum([tp + fp, tp + fn, tp + (fp + fn) / 2], 0.5)
+                area = brute_force.auc(y, eta) if y.nunique() == 2 else None
+                counts = len(y), y.sum(), PROBABILITY[link](eta).sum(), (tn + tp) / len(y)
+                expected.append((link, name, value, *counts, *shares, area))
+    assert_rows(modelling.validate_models(spark, any_dir), expected, rel=1e-7)
+
+
 def test_value_of_the_weather(spark, any_dir):
     sql = f"FROM passengers JOIN ship_weather ON {SAME_SHIP} WHERE sex IN ('male', 'female')"
     pairs = labelled(run_sql(any_dir, sql).to_pandas().query("age >= 0 and fare >= 0"))

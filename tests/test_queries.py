@@ -7,6 +7,7 @@ from tests.plan_checks import flaws_in, record_plans
 from tests.support import assert_matches_sql
 
 STATED = [pytest.param(q, id=name) for name, q in all_queries().items() if expected_sql(q)]
+UNSTATED = [pytest.param(q, id=name) for name, q in all_queries().items() if not expected_sql(q)]
 
 
 @pytest.mark.parametrize("query", all_queries().values(), ids=all_queries())
@@ -30,3 +31,12 @@ def test_on_awkward_tables(spark, awkward_dir, many_partitions, query):
 @pytest.mark.parametrize("query", STATED)
 def test_on_empty_tables(spark, empty_dir, query):
     assert_matches_sql(query(spark, empty_dir), empty_dir, expected_sql(query))
+
+
+@pytest.mark.parametrize("query", UNSTATED)
+def test_queries_without_sql_finish_on_empty_tables(spark, empty_dir, query):
+    if query.__name__.startswith("compare_binary_models"):
+        with pytest.raises(ValueError, match="no binary label"):
+            query(spark, empty_dir)
+    else:
+        query(spark, empty_dir).collect()
