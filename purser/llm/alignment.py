@@ -56,7 +56,8 @@ def _runs(own: np.ndarray, other: np.ndarray) -> np.ndarray:
         length = _common_prefix(own[here:], other[there:])
         runs.append((here, here + length, there, there + length))
         here, there = here + length, there + length
-        rows, columns = np.nonzero(own[here : here + MAX_GAP, None] == other[there : there + MAX_GAP])
+        equal = own[here : here + MAX_GAP, None] == other[there : there + MAX_GAP]
+        rows, columns = np.nonzero(equal)
         if not len(rows):
             return np.array(runs)
         nearest = (rows + columns).argmin()

@@ -21,8 +21,8 @@ class Slot:
     """A term of a wrapper, with what the wrapper's pages had in it.
 
     `prose` is the text outside links and furniture, in which template text, equal on all pages,
-    counts for little, and so does a repeated box. `headline` says that the term holds an `h1`, `landmark` an `article` or
-    `main`.
+    counts for little, and so does a repeated box. `headline` says that the term holds an `h1`,
+    `landmark` an `article` or `main`.
     """
 
     def __init__(self, term: Term, page_prose: float | None = None) -> None:

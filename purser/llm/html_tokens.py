@@ -55,7 +55,7 @@ class Node:
 
 
 def parse_page(html: str) -> Node:
-    """The blocks of a page. Scripts, styles and comments vanish, and missing end tags are implied."""
+    """The blocks of a page, without scripts, styles and comments. Missing end tags are implied."""
     builder, position = _Builder(), 0
     for token in _MARKUP.finditer(html):
         builder.text(html[position : token.start()])

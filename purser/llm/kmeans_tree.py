@@ -26,7 +26,8 @@ class KMeansTree:
         while len(children) < len(members):
             rows, first = members[len(children)], len(members)
             if len(rows) > leaf_rows:
-                clusters = _cluster(sample[rows], min(branching, -(-len(rows) // leaf_rows)), random)
+                count = min(branching, -(-len(rows) // leaf_rows))
+                clusters = _cluster(sample[rows], count, random)
                 if len(labels := np.unique(clusters)) > 1:
                     members += [rows[clusters == label] for label in labels]
                     centres += [sample[part].mean(axis=0) for part in members[first:]]
@@ -74,5 +75,5 @@ def _cluster(vectors: np.ndarray, count: int, random: np.random.Generator) -> np
     centres = random.permutation(starts)[:count]
     for _ in range(LLOYD_ROUNDS):
         clusters = _nearest(vectors, centres)
-        centres = np.array([vectors[clusters == label].mean(axis=0) for label in np.unique(clusters)])
+        centres = np.array([vectors[clusters == own].mean(axis=0) for own in np.unique(clusters)])
     return clusters

@@ -132,7 +132,8 @@ class _Template:
         first, last = equal[0][0], equal[-1][1]
         edits = [edit[1:] for edit in edits if edit[0] != "equal"]
         missing = [word for start, end, _, _ in edits for word in self.words[start:end]]
-        added = [word for _, _, start, end in edits for word in near[max(start, first) : min(end, last)]]
+        inside = (near[max(start, first) : min(end, last)] for _, _, start, end in edits)
+        added = [word for run in inside for word in run]
         if max(len(missing), len(added)) > allowed:
             return None
         return _Match(low + first, low + last, len(self.words) - len(missing), missing, added)
@@ -221,8 +222,8 @@ class LicenseMatcher:
 
 
 def _same_meaning(match: _Match) -> bool:
-    """Whether the differences are harmless. A dropped clause number is; a replaced number is not."""
-    renumbered = all(any(word[0].isdigit() for word in side) for side in (match.missing, match.added))
+    """Whether the differences are harmless: a dropped clause number is, a replaced number not."""
+    renumbered = all(any(w[0].isdigit() for w in side) for side in (match.missing, match.added))
     unversioned = any("." in word for word in match.missing)
     return not (renumbered or unversioned) and DECISIVE.isdisjoint(match.missing + match.added)
 

@@ -53,7 +53,8 @@ its contributors may be used to endorse or promote products derived from this so
 specific prior written permission.""",
     "Apache-2.0": """Licensed under the Apache License, Version 2.0 (the "License"); you may not use
 this file except in compliance with the License. You may obtain a copy of the License at""",
-    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    "MPL-2.0": """This Source Code Form is subject to the terms of the Mozilla Public License,
+v. 2.0""",
     "Unlicense": "This is free and unencumbered software released into the public domain.",
     "CC0-1.0": "CC0 1.0 Universal",
     RESERVED: "All rights reserved.",

@@ -29,7 +29,9 @@ HELD_CANDIDATES = 1 << 18
 NUMBERS_AT_ONCE = 1 << 20
 
 
-def usable_vectors(df: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+def usable_vectors(
+    df: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding"
+) -> DataFrame:
     """`vec_id` and `vector` of the rows that take part in a search.
 
     Null ids, and vectors that are null, empty, zero or have a null or non-finite component, are
@@ -51,7 +53,11 @@ class NeighbourIndex:
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, sample_rows: int = 50_000, branching: int = 16, leaf_rows: int = 128
+        cls,
+        vectors: DataFrame,
+        sample_rows: int = 50_000,
+        branching: int = 16,
+        leaf_rows: int = 128,
     ) -> NeighbourIndex:
         """Index all `usable_vectors` of the commonest length; others cannot be compared with them.
 
@@ -72,7 +78,8 @@ class NeighbourIndex:
         def assign(chunk: pa.Array) -> list[pa.Array]:
             return [pa.array(shared.value.assign(_matrix(chunk)))]
 
-        return cls(tree, staged(with_computed(vectors, F.col("vector"), lambda: assign, "leaf int")))
+        placed = with_computed(vectors, F.col("vector"), lambda: assign, "leaf int")
+        return cls(tree, staged(placed))
 
     def calibrate(self, k: int = 10, recall: float = 0.97, probe_rows: int = 256) -> int:
         """The leaf visits, widened by tenths, at which searches find `recall` of the `k` nearest.
@@ -120,8 +127,8 @@ class NeighbourIndex:
 
         queries = queries.where(F.size("vector") == self.tree.centres.shape[1])
         queries = across_cores(queries.select("vec_id", "vector"), "vec_id")
-        routed = staged(with_computed(queries, F.col("vector"), lambda: traverse, "bins array<int>"))
-        routed = routed.select("vec_id", "vector", F.explode("bins").alias("leaf"))
+        routed = with_computed(queries, F.col("vector"), lambda: traverse, "bins array<int>")
+        routed = staged(routed).select("vec_id", "vector", F.explode("bins").alias("leaf"))
 
         def pack_counts(df: DataFrame, name: str) -> DataFrame:
             return df.groupBy("leaf").agg(F.ceil(F.count("*") / pack_rows).alias(name))

@@ -192,7 +192,8 @@ class _Segment:
             chosen = np.flatnonzero(possible & (phrases.lengths == length))
             fewest = np.full(len(chosen), len(self.postings))
             for place in range(length):
-                fewest = np.minimum(fewest, self.counts[phrases.words[phrases.starts[chosen] + place]])
+                term = phrases.words[phrases.starts[chosen] + place]
+                fewest = np.minimum(fewest, self.counts[term])
             for part in slices(fewest + length, CANDIDATES_AT_ONCE):
                 terms = phrases.words[phrases.starts[chosen[part], None] + np.arange(length)]
                 row, start, last = self._intersect(terms, slop)

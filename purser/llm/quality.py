@@ -28,7 +28,9 @@ BUCKET_BITS = 20
 STEM_BYTES = 4
 # The log-likelihood ratio by which a bucket must tell some grade from the best one to get a weight.
 MIN_EVIDENCE = 6.0
-MODEL_SCHEMA = "grades array<long>, thresholds array<double>, buckets array<long>, weights array<double>"
+MODEL_SCHEMA = (
+    "grades array<long>, thresholds array<double>, buckets array<long>, weights array<double>"
+)
 
 _SHAPES = np.frombuffer(
     b"".join(
@@ -195,11 +197,12 @@ def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _fit(
     buckets: np.ndarray, values: np.ndarray, offsets: np.ndarray, levels: np.ndarray, penalty: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Thresholds and weights, with each bucket's penalty eased by how well it tells grades apart."""
+    """Thresholds and weights; a bucket's penalty is eased by how well it tells grades apart."""
     scales = _relevance(buckets, np.repeat(levels.astype(np.int16), np.diff(offsets)), levels)
     used = np.flatnonzero(scales)
     cells = np.flatnonzero((scales > 0)[buckets])
-    rows, columns = np.searchsorted(offsets, cells, "right") - 1, np.searchsorted(used, buckets[cells])
+    rows = np.searchsorted(offsets, cells, "right") - 1
+    columns = np.searchsorted(used, buckets[cells])
     features = SparseRows(len(levels), rows, columns, values[cells] * scales[used][columns])
     fitted, thresholds = fit_cumulative_link(features, len(used), levels, penalty)
     scales[used] *= fitted

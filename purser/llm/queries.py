@@ -94,7 +94,7 @@ def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words of each document lie in a ten-word run of the benchmark, and of which items."""
+    """How many words of each document lie in a ten-word run of a benchmark item, and of which."""
     report = contamination(_documents(spark, data_dir), table(spark, data_dir, "benchmark"))
     return report.select(
         "doc_id",

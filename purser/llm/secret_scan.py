@@ -55,7 +55,9 @@ class SecretScanner:
         votes = (_tree_sql(iter(tree.toDebugString.splitlines()[1:])) for tree in forest.trees)
         return cls(f"({' + '.join(votes)}) / {trees}")
 
-    def scan(self, docs: DataFrame, text_col: str = "text", path_col: str | None = None) -> DataFrame:
+    def scan(
+        self, docs: DataFrame, text_col: str = "text", path_col: str | None = None
+    ) -> DataFrame:
         """Add `n_candidates`, `n_secrets` and `redacted`, the text with each secret masked.
 
         Every row stays, repeated or not, with all its columns but those that the new ones replace.
@@ -65,12 +67,13 @@ class SecretScanner:
             return piece["score"] >= self.threshold
 
         def masked(piece: Column) -> Column:
-            return F.concat_ws("", piece["gap"], F.when(is_secret(piece), MASK).otherwise(piece["value"]))
+            shown = F.when(is_secret(piece), MASK).otherwise(piece["value"])
+            return F.concat_ws("", piece["gap"], shown)
 
         row = (
             F.col("row")
-            .withField("n_candidates", F.coalesce(F.array_size("pieces") - 1, F.lit(0)))
-            .withField("n_secrets", F.coalesce(F.array_size(F.filter("pieces", is_secret)), F.lit(0)))
+            .withField("n_candidates", F.zeroifnull(F.array_size("pieces") - 1))
+            .withField("n_secrets", F.zeroifnull(F.array_size(F.filter("pieces", is_secret))))
             .withField("redacted", F.array_join(F.transform("pieces", masked), ""))
         )
         return self._judged(docs, text_col, path_col).select(F.inline(F.array(row)))
@@ -111,7 +114,7 @@ class SecretScanner:
         return found.select("doc_id", start.alias("start"), "path", *described, verdict)
 
     def _judged(self, docs: DataFrame, text_col: str, path_col: str | None) -> DataFrame:
-        """Each `row` with its text as `pieces`: a `gap`, then a scored `value` unless at the end."""
+        """Each `row` with its text as `pieces`: a `gap`, then a scored `value` but at the end."""
         pieces = _pieces(column(text_col).cast("string"), _path(path_col))
         scored = f"""transform(pieces, piece -> struct(
             piece.gap AS gap, piece.value AS value, piece.before AS before, piece.after AS after,

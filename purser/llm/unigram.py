@@ -88,8 +88,8 @@ class UnigramModel:
 
         def encode(texts: pa.Array) -> pa.ListArray:
             texts = texts.cast(pa.string()).fill_null("")
-            marked = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise("", texts, " "))
-            data, offsets = from_binary(marked)
+            spaced = pc.binary_join_element_wise("", texts, " ")
+            data, offsets = from_binary(pc.if_else(pc.equal(texts, ""), "", spaced))
             cuts = np.zeros(len(data), bool)
             if not self.spans_words:
                 cuts[1:] = (data[1:] == SPACE) & (data[:-1] != SPACE)
