@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from purser.functions.columns import column
@@ -97,23 +97,14 @@ class QualityModel:
         certain, and a model that knows no grades gives nulls. Every row stays, repeated or not,
         with all its columns but those that the new ones replace.
         """
-        used = np.flatnonzero(self.weights)
-        shared = docs.sparkSession.sparkContext.broadcast((used, self.weights[used]))
-        grades, thresholds = self.grades, self.thresholds
-
-        def start_task():
-            weights = np.zeros(1 << BUCKET_BITS)
-            np.put(weights, *shared.value)
-            return lambda texts: QualityModel(grades, thresholds, weights).predict(texts, min_grade)
-
-        schema = "expected_grade double, tail_probability double"
-        return with_computed(docs, valid_text(text_col), start_task, schema)
+        return self._scored(docs, valid_text(text_col), min_grade)
 
     def select(self, docs: DataFrame, min_grade: int, min_probability: float = 0.5) -> DataFrame:
         """The rows, unchanged, with words and a tail probability not below `min_probability`."""
-        rows = docs.where(F.col("text").rlike(r"\S")).select(F.struct("*").alias("row"), "text")
+        rows = docs.where(F.col("text").rlike(r"\S")).select(F.struct("*").alias("row"))
+        scored = self._scored(rows, F.make_valid_utf8("row.text"), min_grade)
         rejected = F.col("tail_probability") < min_probability
-        return self.score(rows, min_grade).where(~rejected.eqNullSafe(True)).select("row.*")
+        return scored.where(~rejected.eqNullSafe(True)).select("row.*")
 
     def predict(self, texts: pa.Array, min_grade: int) -> list[pa.Array]:
         """The expected grades and tail probabilities of a batch of texts."""
@@ -126,6 +117,19 @@ class QualityModel:
         expected = self.grades[0] + passes @ np.diff(self.grades)
         return [pa.array(expected), pa.array(at_least[:, np.searchsorted(self.grades, min_grade)])]
 
+    def _scored(self, docs: DataFrame, text: Column, min_grade: int) -> DataFrame:
+        used = np.flatnonzero(self.weights)
+        shared = docs.sparkSession.sparkContext.broadcast((used, self.weights[used]))
+        grades, thresholds = self.grades, self.thresholds
+
+        def start_task():
+            weights = np.zeros(1 << BUCKET_BITS)
+            np.put(weights, *shared.value)
+            return lambda texts: QualityModel(grades, thresholds, weights).predict(texts, min_grade)
+
+        schema = "expected_grade double, tail_probability double"
+        return with_computed(docs, text, start_task, schema)
+
 
 def hashed_features(
     texts: pa.Array, wanted: np.ndarray | None = None
