@@ -69,12 +69,15 @@ def parse_page(html: str) -> Node:
     return builder.root
 
 
-def _name_words(attributes: str) -> list[str]:
-    """The words of an element's class, id and role, without numbers, and `hidden` if it is."""
+def _name_words(tag: str, attributes: str) -> list[str]:
+    """The words of an element's class, id and role, without numbers, and `hidden` if it is.
+
+    The names of the body and the id of a heading describe the page's topic, not its layout.
+    """
     words = []
-    for name, value in _ATTRIBUTE.findall(attributes):
+    for name, value in _ATTRIBUTE.findall(attributes if tag != "body" else ""):
         name = name.lower()
-        if name in ("class", "id", "role"):
+        if name in ("class", "role") or name == "id" and not tag[-1].isdigit():
             words += map(str.lower, _NAME_PART.findall(value))
         elif name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
             words.append("hidden")
@@ -109,7 +112,7 @@ class _Builder:
             return
         elif self._muted:
             self._muted += [tag] * (tag == self._muted[0])
-        elif tag in SILENT or not FURNITURE_WORDS.isdisjoint(_name_words(attributes)):
+        elif tag in SILENT or self._is_named_furniture(tag, attributes):
             self._muted = [tag]
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
@@ -125,6 +128,10 @@ class _Builder:
             while self._open[tag] and self._pop() != tag:
                 pass
 
+    def _is_named_furniture(self, tag: str, attributes: str) -> bool:
+        """Within preformatted text, a name such as `comment` only colours code."""
+        return not (self._open["pre"] or FURNITURE_WORDS.isdisjoint(_name_words(tag, attributes)))
+
     def _open_block(self, tag: str, attributes: str) -> None:
         self.end_run()
         self._muted = []
@@ -132,7 +139,7 @@ class _Builder:
             self._pop()
         node = self._stack[-1][1]
         if len(self._stack) < MAX_DEPTH:
-            node = Node(" ".join([tag, *_name_words(attributes if tag != "body" else "")]))
+            node = Node(" ".join([tag, *_name_words(tag, attributes)]))
             self._add(node)
         self._stack.append((tag, node))
         self._open[tag] += 1

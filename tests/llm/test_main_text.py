@@ -91,8 +91,9 @@ def test_unseen_pages_of_a_site_give_just_their_article(layout):
         ("<article><p>kept<div class=ad>no</div>too</article><p>cut <a hre", "kept\ntoo"),
         ("<div>" * 5_000 + "deep", "deep"),
         ("plain", "plain"),
+        ("<h2 id=social-life>a</h2><pre>b <span class=comment># c</span></pre>", "a\nb # c"),
     ],
-    ids=["references", "scripts", "inline furniture", "broken", "deep", "plain"],
+    ids=["references", "scripts", "inline furniture", "broken", "deep", "plain", "topical names"],
 )
 def test_markup_of_any_quality(markup, expected):
     assert article_text(markup) == expected
