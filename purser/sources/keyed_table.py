@@ -9,7 +9,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -29,6 +29,22 @@ class Part(NamedTuple):
     rows: int
 
 
+def read_current(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The current rows of a `KeyedTable` in a job's output folder, which is left untouched."""
+    listing = read_document(spark, folder, name)
+    parts = [Part(*part) for part in listing["parts"]]
+    return _read_parts(spark, folder, parts, StructType.fromJson(listing["schema"]))
+
+
+def _read_parts(
+    spark: SparkSession, folder: str, parts: Sequence[Part], schema: StructType
+) -> DataFrame:
+    if not parts:
+        return small_table(spark, [], schema.toDDL())
+    reader = spark.read.schema(schema).option("recursiveFileLookup", True)
+    return reader.parquet(*(f"{folder}/{part.file}" for part in parts))
+
+
 class KeyedTable:
     """Parts under `<name>/`, of which `<name>.json` lists the current ones.
 
@@ -46,10 +62,7 @@ class KeyedTable:
     def read(self, positions: Sequence[int] | None = None) -> DataFrame:
         """The rows of the parts at these positions, by default of all."""
         parts = self.parts if positions is None else [self.parts[i] for i in positions]
-        if not parts:
-            return small_table(self.output.spark, [], self.schema.toDDL())
-        reader = self.output.spark.read.schema(self.schema).option("recursiveFileLookup", True)
-        return reader.parquet(*(self.output.path(part.file) for part in parts))
+        return _read_parts(self.output.spark, self.output.root, parts, self.schema)
 
     def touched_by(self, changes: DataFrame) -> list[int]:
         """The positions of the parts that answer for any key of `changes`."""
@@ -75,7 +88,8 @@ class KeyedTable:
         files = spark.read.schema(schema).parquet(self.output.path(folder)).groupBy(file)
         written = files.agg(F.min(column(self.key)), F.count("*")).collect()
         parts = sorted([*kept, *(Part(lowest, name, count) for name, lowest, count in written)])
-        self.output.write_document(self.name, {"version": self.version + 1, "parts": parts})
+        listing = {"version": self.version + 1, "schema": self.schema.jsonValue(), "parts": parts}
+        self.output.write_document(self.name, listing)
         self.version, self.parts = self.version + 1, parts
 
     def _range_of(self, lowest_keys: Sequence[int]) -> Column:

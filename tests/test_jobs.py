@@ -16,8 +16,8 @@ from purser.plans.cleaning import Cleaner, Cleaning, Recipe
 from purser.plans.passengers import RECIPE, age_group_report, class_and_sex_report
 from purser.queries import analysis, cleaning_sql, loading_sql
 from purser.queries.shared_sql import cleaning_stages, fences
-from purser.sources.keyed_table import KeyedTable
-from purser.sources.output import UNFINISHED, OutputFolder
+from purser.sources.keyed_table import KeyedTable, read_current
+from purser.sources.output import UNFINISHED
 from purser.sources.tables import load, table_path
 from tests.plan_checks import record_plans
 from tests.support import (
@@ -189,9 +189,7 @@ def test_upsert_ignores_order_repetition_and_a_stop(spark, awkward_dir, folder,
             KeyedTable, "replace", lambda t, at, df, n: write(t, at, stopping(df.repartition(2)), n)
         )
         upsert.upsert_passengers(passengers, early, folder)
-    output = OutputFolder(spark, folder, "upsert")
-    current = KeyedTable(output, "passengers", first.table.schema, "passengerid")
-    assert_rows(current.read(), first.table.collect())
+    assert_rows(read_current(spark, folder, "passengers"), first.table.collect())
 
     upsert.upsert_passengers(passengers, early, folder)
     last = upsert.upsert_passengers(passengers, feed, folder)
