@@ -27,6 +27,7 @@ from purser.llm.arrays import (
     distinct,
     from_binary,
     from_lists,
+    mix,
     offsets_of,
     owners,
     ranges,
@@ -35,6 +36,7 @@ from purser.llm.arrays import (
 )
 from purser.llm.combination_prefix import CLASS_COUNTS, signatures
 from purser.llm.components import connected_components
+from purser.llm.exchange import BLOCK_SCHEMA, from_block, task_of, to_blocks
 from purser.llm.frames import Workspace, chunks, identified_texts, join_keys, salted_join
 from purser.llm.sieve import Sieve
 from purser.llm.words import LOWER_BY_SPACE, Words
@@ -46,6 +48,7 @@ SETS_PER_TASK = 1_000
 
 _POSTING = np.dtype([("key", "<u8"), ("doc_id", "<i8")])
 _COUNTED = np.dtype([("key", "<u8"), ("count", "u1")])
+_ANSWER = np.dtype([("doc_id", "<i8"), ("token", _COUNTED)])
 
 
 def similarity_classes(
@@ -142,17 +145,27 @@ def _repeated_shingles(texts: DataFrame, width: int, n_shingles: int) -> DataFra
         records["doc_id"] = np.repeat(chunk["doc_id"].to_numpy(), list(map(len, sets)))
         return records
 
-    def by_document(records: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        order = np.lexsort((records["key"], records["doc_id"]))
-        packed, doc_ids = np.empty(len(order), _COUNTED), records["doc_id"][order]
-        packed["key"], packed["count"] = records["key"][order], counts[order]
-        runs = run_offsets(doc_ids)
-        parts = to_binary(packed, runs * _COUNTED.itemsize).cast(pa.binary())
-        return pa.record_batch({"doc_id": doc_ids[runs[:-1]], "packed": parts})
+    def send_home(records: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        homes = task_of(mix(records["doc_id"].view(np.uint64)), tasks)
+        order = np.argsort(homes, kind="stable")
+        answers = np.empty(len(order), _ANSWER)
+        answers["doc_id"] = records["doc_id"][order]
+        answers["token"]["key"], answers["token"]["count"] = records["key"][order], counts[order]
+        return to_blocks(answers, homes[order])
+
+    def by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := [from_block(block, _ANSWER) for batch in batches for block in batch["block"]]:
+            answers = np.concatenate(parts)
+            answers = answers.take(np.argsort(answers["doc_id"]))
+            runs = run_offsets(answers["doc_id"])
+            packed = to_binary(answers["token"].copy(), runs * _COUNTED.itemsize).cast(pa.binary())
+            yield pa.record_batch({"doc_id": answers["doc_id"][runs[:-1]], "packed": packed})
 
     sieve = Sieve(_POSTING, ceiling=CLASS_COUNTS[-1])
-    parts = sieve.repeated(texts, postings, n_shingles, by_document, "doc_id long, packed binary")
-    return parts.repartition("doc_id").groupBy("doc_id").agg(F.listagg("packed").alias("packed"))
+    tasks = sieve.tasks_for(texts.sparkSession, n_shingles)
+    blocks = sieve.repeated(texts, postings, tasks, send_home, BLOCK_SCHEMA)
+    at_home = blocks.repartitionById(tasks, "task")
+    return at_home.mapInArrow(by_document, "doc_id long, packed binary")
 
 
 def _signed_sets(repeated: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:

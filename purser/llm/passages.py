@@ -130,9 +130,10 @@ def _shared_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
         return pa.record_batch(columns | {"key": columns["key"].view(np.int64)})
 
     n_words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_WORD
-    expected = 2 * rule.functions * n_words // rule.span
+    sieve = Sieve(WINDOW, ceiling=2)
+    tasks = sieve.tasks_for(texts.sparkSession, 2 * rule.functions * n_words // rule.span)
     schema = "key long, doc_id long, function short, centre int, before int, after int"
-    return Sieve(WINDOW, ceiling=2).repeated(texts, extract, expected, as_rows, schema)
+    return sieve.repeated(texts, extract, tasks, as_rows, schema)
 
 
 def _hubs(windows: DataFrame) -> DataFrame:
@@ -169,7 +170,7 @@ def _collisions(windows: DataFrame, hubs: DataFrame) -> DataFrame:
     numbers = [F.col("function").cast("int")]
     for side in F.col("own"), F.col("hub"):
         numbers += [side["centre"] - side["before"], side["centre"], side["centre"] + side["after"]]
-    rows = paired.select("own.doc_id", F.col("hub.doc_id").alias("hub"), F.array(numbers).alias("n"))
+    rows = paired.select("own.doc_id", "hub.doc_id", F.array(numbers)).toDF("doc_id", "hub", "n")
     grouped = rows.repartition("doc_id", "hub").groupBy("doc_id", "hub")
     return grouped.agg(F.flatten(F.sort_array(F.collect_list("n"))).alias("collisions"))
 

@@ -1,23 +1,22 @@
 """Find the records whose key occurs more than once, among billions whose key does not.
 
-Records cross the shuffle as compressed blocks, one per range of keys, at a fraction of the cost of
-Spark rows. Counts stop at a ceiling, which is what splits hot keys: a batch of about a million
-records sends only that many of one key to the key's own task, and the rest to any other.
+Records cross the shuffle as blocks, one per range of keys. Counts stop at a ceiling, which is what
+splits hot keys: a batch of about a million records sends only that many of one key to the key's own
+task, and the rest to any other.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from purser.llm.arrays import run_offsets
+from purser.llm.exchange import BLOCK_SCHEMA, from_block, task_of, to_blocks
 from purser.llm.frames import chunks
 
 BATCH_BYTES = 16 << 20
@@ -32,11 +31,16 @@ class Sieve:
     ceiling: int
     batch_bytes: int = BATCH_BYTES
 
+    def tasks_for(self, spark: SparkSession, expected_records: int) -> int:
+        """How many tasks it takes for each to hold a little less than one batch of records."""
+        batches = expected_records * self.layout.itemsize // self.batch_bytes
+        return max(spark.sparkContext.defaultParallelism, batches * 5 // 4)
+
     def repeated(
         self,
         texts: DataFrame,
         extract: Callable[[pa.RecordBatch], np.ndarray],
-        expected_records: int,
+        tasks: int,
         finish: Callable[[np.ndarray, np.ndarray], pa.RecordBatch],
         schema: str,
     ) -> DataFrame:
@@ -45,14 +49,10 @@ class Sieve:
         `extract` turns a chunk of `texts` into records. Input partitions are sorted first, so that
         a task repeated after a lost executor sends every record where its first attempt did.
         """
-        tasks = max(
-            texts.sparkSession.sparkContext.defaultParallelism,
-            expected_records * self.layout.itemsize * 5 // (4 * self.batch_bytes),
-        )
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for records in self._gathered(map(extract, chunks(batches))):
-                yield self._blocks(records, tasks)
+                yield from self._blocks(records, tasks)
 
         def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for records, counts in self._counted(batches):
@@ -60,7 +60,7 @@ class Sieve:
                     yield finish(records, counts)
 
         ordered = texts.sortWithinPartitions("doc_id", "text")
-        blocks = ordered.mapInArrow(send, "task int, surplus boolean, block binary")
+        blocks = ordered.mapInArrow(send, f"{BLOCK_SCHEMA}, surplus boolean")
         return blocks.repartitionById(tasks, "task").mapInArrow(receive, schema)
 
     def _gathered(self, parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
@@ -81,18 +81,15 @@ class Sieve:
         surplus[self.ceiling :] = records["key"][self.ceiling :] == records["key"][: -self.ceiling]
         return records.compress(~surplus), records.compress(surplus)
 
-    def _blocks(self, records: np.ndarray, tasks: int) -> pa.RecordBatch:
+    def _blocks(self, records: np.ndarray, tasks: int) -> Iterator[pa.RecordBatch]:
         counted, surplus = self._split(records)
-        task = (counted["key"] >> np.uint64(32)) * np.uint64(tasks) >> np.uint64(32)
-        rows = [
-            (int(task[low]), False, self._pack(counted[low:high]))
-            for low, high in pairwise(run_offsets(task))
-        ]
-        for low in range(0, len(surplus), SURPLUS_RECORDS):
-            block = self._pack(surplus[low : low + SURPLUS_RECORDS])
-            rows.append((xxhash.xxh64_intdigest(block) % tasks, True, block))
-        columns = map(pa.array, zip(*rows), (pa.int32(), pa.bool_(), pa.binary()))
-        return pa.record_batch(list(columns), names=["task", "surplus", "block"])
+        first_helper = xxhash.xxh32_intdigest(surplus.tobytes())
+        helpers = (np.arange(len(surplus)) // SURPLUS_RECORDS + first_helper) % tasks
+        for is_surplus, blocks in (
+            (False, to_blocks(counted, task_of(counted["key"], tasks))),
+            (True, to_blocks(surplus, helpers.astype(np.int32))),
+        ):
+            yield blocks.append_column("surplus", pa.repeat(is_surplus, len(blocks)))
 
     def _counted(
         self, batches: Iterator[pa.RecordBatch]
@@ -101,7 +98,7 @@ class Sieve:
         held, fresh = [np.empty(0, self.layout)], 0
         for batch in batches:
             for is_surplus, block in zip(batch["surplus"].to_pylist(), batch["block"]):
-                records = self._unpack(block.as_buffer())
+                records = from_block(block, self.layout)
                 if not is_surplus:
                     held.append(records)
                     fresh += records.nbytes
@@ -117,12 +114,3 @@ class Sieve:
             np.concatenate([counted.compress(counts > 1), surplus]),
             np.concatenate([counts[counts > 1], np.full(len(surplus), self.ceiling)]),
         )
-
-    def _pack(self, records: np.ndarray) -> bytes:
-        """Compress byte plane by byte plane, in which the high bytes of numbers all but vanish."""
-        planes = records.view(np.uint8).reshape(-1, self.layout.itemsize).T
-        return zstandard.compress(planes.tobytes(), 1)
-
-    def _unpack(self, block: pa.Buffer) -> np.ndarray:
-        planes = np.frombuffer(zstandard.decompress(block), np.uint8)
-        return planes.reshape(self.layout.itemsize, -1).T.copy().view(self.layout).ravel()
