@@ -2,35 +2,112 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 import zstandard
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession
 
 from purser.llm.arrays import run_offsets
 
-BLOCK_SCHEMA = "task int, block binary"
+BLOCK_SCHEMA = "task int, scattered boolean, block binary"
+BATCH_BYTES = 16 << 20
+SCATTERED_RECORDS = 1 << 14
+FAN_OUT = 1024
 
 
-def task_of(hashes: np.ndarray, tasks: int) -> np.ndarray:
-    """The task for each well-mixed 64-bit hash; ascending hashes get ascending tasks."""
-    return ((hashes >> np.uint64(32)) * np.uint64(tasks) >> np.uint64(32)).astype(np.int32)
+def tasks_for(spark: SparkSession, layout: np.dtype, expected_records: int) -> int:
+    """How many tasks it takes for each to receive a little less than one batch of records."""
+    batches = expected_records * layout.itemsize // BATCH_BYTES
+    return max(spark.sparkContext.defaultParallelism, batches * 5 // 4)
 
 
-def to_blocks(records: np.ndarray, tasks: np.ndarray) -> pa.RecordBatch:
-    """One row of `BLOCK_SCHEMA` for each run of records that go to the same task.
+def gathered(parts: Iterable[np.ndarray], batch_bytes: int) -> Iterator[np.ndarray]:
+    """The same records in batches of about `batch_bytes`."""
+    held, size = [], 0
+    for part in parts:
+        held.append(part)
+        size += part.nbytes
+        if size >= batch_bytes:
+            batch, held, size = np.concatenate(held), [], 0
+            yield batch
+    if size:
+        yield np.concatenate(held)
 
-    Blocks are compressed byte plane by byte plane, in which the high bytes of numbers all but
-    vanish.
+
+@dataclass(frozen=True)
+class Exchange:
+    """Sends each record of `layout` to the one of `tasks` that its 64-bit hash `address` picks.
+
+    A batch is never cut into more than `fan_out` blocks, so blocks stay large however many tasks
+    there are. With more tasks than that, records are relayed: to a range of tasks first, then
+    within it.
     """
-    runs = run_offsets(tasks) if len(records) else np.zeros(1, np.int64)
-    planes = records.view(np.uint8).reshape(-1, records.dtype.itemsize).T
-    blocks = [zstandard.compress(planes[:, low:high].tobytes(), 1) for low, high in pairwise(runs)]
-    return pa.record_batch({"task": tasks[runs[:-1]], "block": pa.array(blocks, pa.binary())})
 
+    layout: np.dtype
+    address: Callable[[np.ndarray], np.ndarray]
+    tasks: int
+    fan_out: int = FAN_OUT
+
+    def send(self, records: np.ndarray) -> pa.RecordBatch:
+        """Inside a task: the records as rows of `BLOCK_SCHEMA`."""
+        return self._forward(records, self._strides()[0])
+
+    def scatter(self, records: np.ndarray) -> pa.RecordBatch:
+        """Like `send`, for records that any task may take; their blocks are marked `scattered`."""
+        turns = np.arange(len(records)) // SCATTERED_RECORDS
+        first = xxhash.xxh32_intdigest(records.tobytes())
+        return _blocks(records, (first + turns) % self.tasks, scattered=True)
+
+    def deliver(self, blocks: DataFrame) -> DataFrame:
+        """The blocks that were sent, with one partition per task."""
+        for stride in self._strides()[1:]:
+            arrived = blocks.repartitionById(self.tasks, "task")
+            blocks = arrived.mapInArrow(partial(self._relay, stride), BLOCK_SCHEMA)
+        return blocks.repartitionById(self.tasks, "task")
 
-def from_block(block: pa.BinaryScalar, layout: np.dtype) -> np.ndarray:
-    """The records of one block."""
-    planes = np.frombuffer(zstandard.decompress(block.as_buffer()), np.uint8)
-    return planes.reshape(layout.itemsize, -1).T.copy().view(layout).ravel()
+    def open(self, block: pa.BinaryScalar) -> np.ndarray:
+        """The records of one block."""
+        planes = np.frombuffer(zstandard.decompress(block.as_buffer()), np.uint8)
+        return planes.reshape(self.layout.itemsize, -1).T.copy().view(self.layout).ravel()
+
+    def _strides(self) -> list[int]:
+        """For each hop, the width of the range of tasks that a record has reached after it."""
+        hops = max(1, math.ceil(math.log(self.tasks, self.fan_out)))
+        return [math.ceil(self.tasks ** (1 / hops)) ** hop for hop in reversed(range(hops))]
+
+    def _forward(self, records: np.ndarray, stride: int) -> pa.RecordBatch:
+        """Each sender always picks the same task of a range, so a retry sends the same way."""
+        homes = (self.address(records) >> np.uint64(32)).view(np.int64) * self.tasks >> 32
+        first = homes - homes % stride
+        tasks = first + TaskContext.get().partitionId() % np.minimum(stride, self.tasks - first)
+        order = np.argsort(tasks, kind="stable")
+        return _blocks(records.take(order), tasks[order], scattered=False)
+
+    def _relay(self, stride: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scattered = batch["scattered"].to_numpy(zero_copy_only=False)
+            yield batch.filter(scattered)
+            for records in gathered(map(self.open, batch["block"].filter(~scattered)), BATCH_BYTES):
+                yield self._forward(records, stride)
+
+
+def _blocks(records: np.ndarray, tasks: np.ndarray, scattered: bool) -> pa.RecordBatch:
+    """A block per run of equal tasks, compressed by byte plane, where high bytes vanish."""
+    runs = run_offsets(tasks)
+    planes = records.view(np.uint8).reshape(-1, records.dtype.itemsize).T
+    blocks = [zstandard.compress(planes[:, low:high].tobytes(), 1) for low, high in pairwise(runs)]
+    return pa.record_batch(
+        {
+            "task": tasks[runs[:-1]].astype(np.int32),
+            "scattered": pa.repeat(scattered, len(blocks)),
+            "block": pa.array(blocks, pa.binary()),
+        }
+    )

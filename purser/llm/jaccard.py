@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,7 @@ from purser.llm.arrays import (
 )
 from purser.llm.combination_prefix import CLASS_COUNTS, signatures
 from purser.llm.components import connected_components
-from purser.llm.exchange import BLOCK_SCHEMA, from_block, task_of, to_blocks
+from purser.llm.exchange import BLOCK_SCHEMA, Exchange, tasks_for
 from purser.llm.frames import Workspace, chunks, identified_texts, join_keys, salted_join
 from purser.llm.sieve import Sieve
 from purser.llm.words import LOWER_BY_SPACE, Words
@@ -146,26 +147,24 @@ def _repeated_shingles(texts: DataFrame, width: int, n_shingles: int) -> DataFra
         return records
 
     def send_home(records: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        homes = task_of(mix(records["doc_id"].view(np.uint64)), tasks)
-        order = np.argsort(homes, kind="stable")
-        answers = np.empty(len(order), _ANSWER)
-        answers["doc_id"] = records["doc_id"][order]
-        answers["token"]["key"], answers["token"]["count"] = records["key"][order], counts[order]
-        return to_blocks(answers, homes[order])
+        answers = np.empty(len(records), _ANSWER)
+        answers["doc_id"] = records["doc_id"]
+        answers["token"]["key"], answers["token"]["count"] = records["key"], counts
+        return home.send(answers)
 
     def by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if parts := [from_block(block, _ANSWER) for batch in batches for block in batch["block"]]:
+        if parts := [home.open(block) for batch in batches for block in batch["block"]]:
             answers = np.concatenate(parts)
             answers = answers.take(np.argsort(answers["doc_id"]))
             runs = run_offsets(answers["doc_id"])
             packed = to_binary(answers["token"].copy(), runs * _COUNTED.itemsize).cast(pa.binary())
             yield pa.record_batch({"doc_id": answers["doc_id"][runs[:-1]], "packed": packed})
 
-    sieve = Sieve(_POSTING, ceiling=CLASS_COUNTS[-1])
-    tasks = sieve.tasks_for(texts.sparkSession, n_shingles)
-    blocks = sieve.repeated(texts, postings, tasks, send_home, BLOCK_SCHEMA)
-    at_home = blocks.repartitionById(tasks, "task")
-    return at_home.mapInArrow(by_document, "doc_id long, packed binary")
+    tasks = tasks_for(texts.sparkSession, _POSTING, n_shingles)
+    sieve = Sieve(Exchange(_POSTING, itemgetter("key"), tasks), ceiling=CLASS_COUNTS[-1])
+    home = Exchange(_ANSWER, lambda answers: mix(answers["doc_id"].view(np.uint64)), tasks)
+    blocks = home.deliver(sieve.repeated(texts, postings, send_home, BLOCK_SCHEMA))
+    return blocks.mapInArrow(by_document, "doc_id long, packed binary")
 
 
 def _signed_sets(repeated: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from purser.llm.alignment import similar_spans
 from purser.llm.arrays import from_lists, run_offsets, slices, to_lists
 from purser.llm.compact_windows import WINDOW, agreeing_functions, compact_windows
+from purser.llm.exchange import Exchange, tasks_for
 from purser.llm.frames import (
     CHUNK_BYTES,
     Workspace,
@@ -130,10 +132,10 @@ def _shared_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
         return pa.record_batch(columns | {"key": columns["key"].view(np.int64)})
 
     n_words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_WORD
-    sieve = Sieve(WINDOW, ceiling=2)
-    tasks = sieve.tasks_for(texts.sparkSession, 2 * rule.functions * n_words // rule.span)
+    tasks = tasks_for(texts.sparkSession, WINDOW, 2 * rule.functions * n_words // rule.span)
+    sieve = Sieve(Exchange(WINDOW, itemgetter("key"), tasks), ceiling=2)
     schema = "key long, doc_id long, function short, centre int, before int, after int"
-    return sieve.repeated(texts, extract, tasks, as_rows, schema)
+    return sieve.repeated(texts, extract, as_rows, schema)
 
 
 def _hubs(windows: DataFrame) -> DataFrame:

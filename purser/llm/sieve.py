@@ -1,46 +1,35 @@
 """Find the records whose key occurs more than once, among billions whose key does not.
 
-Records cross the shuffle as blocks, one per range of keys. Counts stop at a ceiling, which is what
-splits hot keys: a batch of about a million records sends only that many of one key to the key's own
-task, and the rest to any other.
+Counts stop at a ceiling, which is what splits hot keys: a batch of about a million records sends
+only that many of one key to the key's own task, and scatters the rest.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from purser.llm.arrays import run_offsets
-from purser.llm.exchange import BLOCK_SCHEMA, from_block, task_of, to_blocks
+from purser.llm.exchange import BATCH_BYTES, BLOCK_SCHEMA, Exchange, gathered
 from purser.llm.frames import chunks
 
-BATCH_BYTES = 16 << 20
-SURPLUS_RECORDS = 1 << 14
-
 
 @dataclass(frozen=True)
 class Sieve:
-    """`layout` is the record type, with a well-mixed unsigned 64-bit field `key`."""
+    """Counts the records of an exchange by their address, which serves as their key."""
 
-    layout: np.dtype
+    exchange: Exchange
     ceiling: int
     batch_bytes: int = BATCH_BYTES
 
-    def tasks_for(self, spark: SparkSession, expected_records: int) -> int:
-        """How many tasks it takes for each to hold a little less than one batch of records."""
-        batches = expected_records * self.layout.itemsize // self.batch_bytes
-        return max(spark.sparkContext.defaultParallelism, batches * 5 // 4)
-
     def repeated(
         self,
         texts: DataFrame,
         extract: Callable[[pa.RecordBatch], np.ndarray],
-        tasks: int,
         finish: Callable[[np.ndarray, np.ndarray], pa.RecordBatch],
         schema: str,
     ) -> DataFrame:
@@ -51,55 +40,35 @@ class Sieve:
         """
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for records in self._gathered(map(extract, chunks(batches))):
-                yield from self._blocks(records, tasks)
+            for records in gathered(map(extract, chunks(batches)), self.batch_bytes):
+                counted, surplus = self._split(records)
+                yield self.exchange.send(counted)
+                yield self.exchange.scatter(surplus)
 
         def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for records, counts in self._counted(batches):
                 if len(records):
                     yield finish(records, counts)
 
-        ordered = texts.sortWithinPartitions("doc_id", "text")
-        blocks = ordered.mapInArrow(send, f"{BLOCK_SCHEMA}, surplus boolean")
-        return blocks.repartitionById(tasks, "task").mapInArrow(receive, schema)
-
-    def _gathered(self, parts: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
-        held, size = [], 0
-        for part in parts:
-            held.append(part)
-            size += part.nbytes
-            if size >= self.batch_bytes:
-                batch, held, size = np.concatenate(held), [], 0
-                yield batch
-        if size:
-            yield np.concatenate(held)
+        blocks = texts.sortWithinPartitions("doc_id", "text").mapInArrow(send, BLOCK_SCHEMA)
+        return self.exchange.deliver(blocks).mapInArrow(receive, schema)
 
     def _split(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """In order of key: the first `ceiling` records of each key, and the surplus."""
-        records = records.take(np.argsort(records["key"]))
-        surplus = np.zeros(len(records), bool)
-        surplus[self.ceiling :] = records["key"][self.ceiling :] == records["key"][: -self.ceiling]
+        records = records.take(np.argsort(self.exchange.address(records)))
+        keys, surplus = self.exchange.address(records), np.zeros(len(records), bool)
+        surplus[self.ceiling :] = keys[self.ceiling :] == keys[: -self.ceiling]
         return records.compress(~surplus), records.compress(surplus)
 
-    def _blocks(self, records: np.ndarray, tasks: int) -> Iterator[pa.RecordBatch]:
-        counted, surplus = self._split(records)
-        first_helper = xxhash.xxh32_intdigest(surplus.tobytes())
-        helpers = (np.arange(len(surplus)) // SURPLUS_RECORDS + first_helper) % tasks
-        for is_surplus, blocks in (
-            (False, to_blocks(counted, task_of(counted["key"], tasks))),
-            (True, to_blocks(surplus, helpers.astype(np.int32))),
-        ):
-            yield blocks.append_column("surplus", pa.repeat(is_surplus, len(blocks)))
-
     def _counted(
         self, batches: Iterator[pa.RecordBatch]
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """One task's repeated records with their counts; surplus is let go as soon as known."""
-        held, fresh = [np.empty(0, self.layout)], 0
+        held, fresh = [np.empty(0, self.exchange.layout)], 0
         for batch in batches:
-            for is_surplus, block in zip(batch["surplus"].to_pylist(), batch["block"]):
-                records = from_block(block, self.layout)
-                if not is_surplus:
+            for scattered, block in zip(batch["scattered"].to_pylist(), batch["block"]):
+                records = self.exchange.open(block)
+                if not scattered:
                     held.append(records)
                     fresh += records.nbytes
                     if fresh < self.batch_bytes:
@@ -108,7 +77,7 @@ class Sieve:
                     held, fresh = [counted], 0
                 yield records, np.full(len(records), self.ceiling)
         counted, surplus = self._split(np.concatenate(held))
-        sizes = np.diff(run_offsets(counted["key"]))
+        sizes = np.diff(run_offsets(self.exchange.address(counted)))
         counts = np.repeat(sizes, sizes)
         yield (
             np.concatenate([counted.compress(counts > 1), surplus]),
