@@ -26,14 +26,12 @@ from pyspark.sql import functions as F
 
 from purser.llm.arrays import (
     distinct,
-    from_binary,
     from_lists,
     mix,
     offsets_of,
     owners,
     ranges,
     run_offsets,
-    to_binary,
 )
 from purser.llm.combination_prefix import CLASS_COUNTS, signatures
 from purser.llm.components import connected_components
@@ -48,8 +46,8 @@ IDS_PER_TASK = 1_000_000
 SETS_PER_TASK = 1_000
 
 _POSTING = np.dtype([("key", "<u8"), ("doc_id", "<i8")])
-_COUNTED = np.dtype([("key", "<u8"), ("count", "u1")])
-_ANSWER = np.dtype([("doc_id", "<i8"), ("token", _COUNTED)])
+# A repeated shingle of a document with its count, or with a count of 0 the size of the set.
+_FACT = np.dtype([("doc_id", "<i8"), ("value", "<u8"), ("count", "u1")])
 
 
 def similarity_classes(
@@ -86,9 +84,7 @@ def similarity_classes(
         )
         identity = ["doc_id", "text_hash"]
         copies = work.stage(rows.join(originals, identity, "anti").select(identity))
-        n_shingles = originals.agg(F.sum("size")).first()[0] or 0
-        repeated = _repeated_shingles(join_keys(texts, copies, "anti"), width, n_shingles)
-        sets = work.stage(_signed_sets(repeated, originals.select("doc_id", "size"), percent))
+        sets = work.stage(_signed_sets(join_keys(texts, copies, "anti"), originals, width, percent))
         linked = _linked_sets(sets, percent, block_tokens, work)
 
         root = F.coalesce("component_id", "doc_id").alias("root")
@@ -136,8 +132,11 @@ def _digests(texts: DataFrame, width: int) -> DataFrame:
     return texts.mapInArrow(describe, "doc_id long, text_hash long, size long, digest binary")
 
 
-def _repeated_shingles(texts: DataFrame, width: int, n_shingles: int) -> DataFrame:
-    """Per document, the shingles that others have too, as packed `_COUNTED` records."""
+def _signed_sets(texts: DataFrame, sizes: DataFrame, width: int, percent: int) -> DataFrame:
+    """The sets with enough repeated shingles to link at all, with those and their signatures.
+
+    Each document has a home task, which is sent its size and the sieve's counts of its shingles.
+    """
 
     def postings(chunk: pa.RecordBatch) -> np.ndarray:
         sets = _shingle_sets(chunk["text"], width)
@@ -146,48 +145,47 @@ def _repeated_shingles(texts: DataFrame, width: int, n_shingles: int) -> DataFra
         records["doc_id"] = np.repeat(chunk["doc_id"].to_numpy(), list(map(len, sets)))
         return records
 
-    def send_home(records: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
-        answers = np.empty(len(records), _ANSWER)
-        answers["doc_id"] = records["doc_id"]
-        answers["token"]["key"], answers["token"]["count"] = records["key"], counts
-        return home.send(answers)
-
-    def by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if parts := [home.open(block) for batch in batches for block in batch["block"]]:
-            answers = np.concatenate(parts)
-            answers = answers.take(np.argsort(answers["doc_id"]))
-            runs = run_offsets(answers["doc_id"])
-            packed = to_binary(answers["token"].copy(), runs * _COUNTED.itemsize).cast(pa.binary())
-            yield pa.record_batch({"doc_id": answers["doc_id"][runs[:-1]], "packed": packed})
-
-    tasks = tasks_for(texts.sparkSession, _POSTING, n_shingles)
-    sieve = Sieve(Exchange(_POSTING, itemgetter("key"), tasks), ceiling=CLASS_COUNTS[-1])
-    home = Exchange(_ANSWER, lambda answers: mix(answers["doc_id"].view(np.uint64)), tasks)
-    blocks = home.deliver(sieve.repeated(texts, postings, send_home, BLOCK_SCHEMA))
-    return blocks.mapInArrow(by_document, "doc_id long, packed binary")
+    def send_home(doc_ids: np.ndarray, values: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        facts = np.empty(len(doc_ids), _FACT)
+        facts["doc_id"], facts["value"], facts["count"] = doc_ids, values, counts
+        return home.send(facts)
 
+    def send_counts(records: np.ndarray, counts: np.ndarray) -> pa.RecordBatch:
+        return send_home(records["doc_id"], records["key"], counts)
 
-def _signed_sets(repeated: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """The sets with enough repeated shingles to link at all, with those and their signatures."""
+    def send_sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield send_home(*(values.to_numpy() for values in batch.columns), np.zeros(len(batch)))
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches, "packed"):
-            data, offsets = from_binary(chunk["packed"])
-            tokens, signed = [], []
-            for size, (low, high) in zip(chunk["size"].to_pylist(), pairwise(offsets)):
-                records = data[low:high].view(_COUNTED)
-                keys, first = np.unique(records["key"], return_index=True)
-                tokens.append(keys.view(np.int64))
-                signed.append(signatures(keys, records["count"][first], size, percent).view("i8"))
-            lists = [pa.array(values, pa.list_(pa.int64())) for values in (tokens, signed)]
-            yield pa.record_batch(
-                [chunk["doc_id"], chunk["size"], *lists], ["doc_id", "size", "tokens", "signatures"]
-            )
+        if parts := [home.open(block) for batch in batches for block in batch["block"]]:
+            yield _signed(np.concatenate(parts), percent)
 
-    shared = F.octet_length("packed").cast("long")
-    possible = 100 * shared >= percent * _COUNTED.itemsize * F.col("size")
+    tasks = tasks_for(texts.sparkSession, _POSTING, sizes.agg(F.sum("size")).first()[0] or 0)
+    sieve = Sieve(Exchange(_POSTING, itemgetter("key"), tasks), ceiling=CLASS_COUNTS[-1])
+    home = Exchange(_FACT, lambda facts: mix(facts["doc_id"].view(np.uint64)), tasks)
+    blocks = sieve.repeated(texts, postings, send_counts, BLOCK_SCHEMA).union(
+        sizes.select("doc_id", "size").mapInArrow(send_sizes, BLOCK_SCHEMA)
+    )
     schema = "doc_id long, size long, tokens array<long>, signatures array<long>"
-    return repeated.join(sizes, "doc_id").where(possible).mapInArrow(sign, schema)
+    return home.deliver(blocks).mapInArrow(sign, schema)
+
+
+def _signed(facts: np.ndarray, percent: int) -> pa.RecordBatch:
+    """The rows of `_signed_sets` for the documents of one home task."""
+    facts = facts.take(np.argsort(facts["doc_id"]))
+    runs, heads = run_offsets(facts["doc_id"]), facts.compress(facts["count"] == 0)
+    sizes, tokens, signed = heads["value"].astype(np.int64), [], []
+    possible = np.flatnonzero(100 * (np.diff(runs) - 1) >= percent * np.maximum(sizes, 1))
+    for doc in possible:
+        own = facts[runs[doc] : runs[doc + 1]]
+        own = own.compress(own["count"] > 0)
+        keys, first = np.unique(own["value"], return_index=True)
+        tokens.append(keys.view("i8"))
+        signed.append(signatures(keys, own["count"][first], int(sizes[doc]), percent).view("i8"))
+    lists = (pa.array(values, pa.list_(pa.int64())) for values in (tokens, signed))
+    names = ["doc_id", "size", "tokens", "signatures"]
+    return pa.record_batch([heads["doc_id"][possible], sizes[possible], *lists], names)
 
 
 def _linked_sets(sets: DataFrame, percent: int, block_tokens: int, work: Workspace) -> DataFrame:
