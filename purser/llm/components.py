@@ -5,9 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from purser.llm.frames import Workspace, salted_join
-
-LINKS_PER_TASK = 1_000_000
+from purser.llm.frames import IDS_PER_TASK, Workspace, salted_join
 
 
 def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
@@ -24,7 +22,7 @@ def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
         parents = work.stage(nodes.where("uses > 0").drop("parents"))
         if not tangled.get["nodes"]:
             return edges.toDF("doc_id", "component_id")
-        lifted = salted_join(edges, parents, "parent", "child", LINKS_PER_TASK)
+        lifted = salted_join(edges, parents, "parent", "child", IDS_PER_TASK)
         edges = work.stage(_small_star(lifted.select("child", F.col("lowest").alias("parent"))))
 
 

@@ -1,13 +1,9 @@
-"""An exact Jaccard self-join on word shingles, reduced to classes of linked documents.
+"""An exact Jaccard self-join on word shingles, as pairs or as classes of linked documents.
 
 1. Documents with equal sets are folded into one representative.
 2. A sieve counts every shingle of the corpus. Those that occur once cannot be in an intersection,
    so from here on a set is its size and its repeated shingles, and most sets drop out.
-3. The rest are indexed by `combination_prefix` signatures. The holders of a signature are led by
-   the smallest of them, and all sets with one leader form a cohort. Every link lies in a cohort.
-4. Each set is verified against its first leader, which settles large groups in linear work.
-5. Cohorts that still span several classes are cut into tiles of bounded size, where sets of
-   different classes that share a signature are verified. No link that would join classes is lost.
+3. The rest are signed by `combination_prefix`, and verified by `set_links`.
 
 Shingles are compared by 64-bit hash.
 """
@@ -24,27 +20,22 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from purser.llm.arrays import (
-    distinct,
-    from_lists,
-    mix,
-    offsets_of,
-    owners,
-    ranges,
-    run_offsets,
-)
+from purser.llm.arrays import distinct, mix, run_offsets
 from purser.llm.combination_prefix import CLASS_COUNTS, signatures
-from purser.llm.components import connected_components
 from purser.llm.exchange import BLOCK_SCHEMA, Exchange, tasks_for
-from purser.llm.frames import Workspace, chunks, identified_texts, join_keys, salted_join
+from purser.llm.frames import (
+    IDS_PER_TASK,
+    Workspace,
+    chunks,
+    identified_texts,
+    join_keys,
+    salted_join,
+)
+from purser.llm.set_links import BLOCK_TOKENS, all_links, linked_classes
 from purser.llm.sieve import Sieve
 from purser.llm.words import LOWER_BY_SPACE, Words
 from purser.runtime import staged
 
-BLOCK_TOKENS = 1 << 18
-IDS_PER_TASK = 1_000_000
-SETS_PER_TASK = 1_000
-
 _POSTING = np.dtype([("key", "<u8"), ("doc_id", "<i8")])
 # A repeated shingle of a document with its count, or with a count of 0 the size of the set.
 _FACT = np.dtype([("doc_id", "<i8"), ("value", "<u8"), ("count", "u1")])
@@ -66,27 +57,10 @@ def similarity_classes(
     without an id are left out; of rows that share one, the text with the lowest hash counts.
     Other columns are ignored, and an empty table gives an empty result.
     """
-    if width < 1 or not 0 < percent <= 100:
-        raise ValueError("width must be positive and percent between 1 and 100")
-    texts = identified_texts(docs, id_col, text_col).withColumn("text_hash", F.xxhash64("text"))
+    texts = identified_texts(docs, id_col, text_col)
     with Workspace(docs.sparkSession, "jaccard") as work:
-        rows = work.stage(_digests(texts, width))
-        described = rows.groupBy("doc_id").agg(
-            F.min(F.struct("text_hash", "size", "digest")).alias("row")
-        ).select("doc_id", "row.*")
-        originals = work.stage(
-            described.groupBy("digest").agg(
-                F.min("doc_id").alias("doc_id"),
-                F.min_by("text_hash", "doc_id").alias("text_hash"),
-                F.min("size").alias("size"),
-                F.count("*").alias("uses"),
-            )
-        )
-        identity = ["doc_id", "text_hash"]
-        copies = work.stage(rows.join(originals, identity, "anti").select(identity))
-        sets = work.stage(_signed_sets(join_keys(texts, copies, "anti"), originals, width, percent))
-        linked = _linked_sets(sets, percent, block_tokens, work)
-
+        described, originals, sets = _index(texts, width, percent, work)
+        linked = linked_classes(sets, percent, block_tokens, work)
         root = F.coalesce("component_id", "doc_id").alias("root")
         roots = originals.join(linked, "doc_id", "left").select("digest", "uses", root)
         component = F.when(F.col("size") > 0, F.col("root")).otherwise(F.col("doc_id"))
@@ -97,6 +71,29 @@ def similarity_classes(
         )
 
 
+def similar_pairs(
+    docs: DataFrame,
+    width: int = 5,
+    percent: int = 80,
+    id_col: str = "doc_id",
+    text_col: str = "text",
+    block_tokens: int = BLOCK_TOKENS,
+) -> DataFrame:
+    """The links behind `similarity_classes`: `doc_id`, a smaller `other_id`, and `similarity`.
+
+    A document whose set equals that of an earlier one is linked to the first of them alone. Every
+    link between different sets is listed, so the result grows with the square of a group of near
+    copies, which the classes do not.
+    """
+    texts = identified_texts(docs, id_col, text_col)
+    with Workspace(docs.sparkSession, "jaccard") as work:
+        described, originals, sets = _index(texts, width, percent, work)
+        firsts = originals.where("size > 0").selectExpr("digest", "uses", "doc_id AS other_id")
+        copies = salted_join(described, firsts, "digest", "doc_id", IDS_PER_TASK)
+        copies = copies.where("doc_id > other_id").select("doc_id", "other_id", F.lit(1.0))
+        return staged(all_links(sets, percent, block_tokens, work).union(copies))
+
+
 def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
     """One unchanged row of `docs` for each of `similarity_classes`: that with the smallest id."""
     classes = similarity_classes(docs, width, percent)
@@ -110,9 +107,28 @@ def drop_near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) ->
     return join_keys(kept, twice, "anti").union(chosen)
 
 
-def _is_similar(overlap, size, other_size, percent: int):
-    """The link test in whole numbers, for columns and arrays alike."""
-    return 100 * overlap >= percent * (size + other_size - overlap)
+def _index(
+    texts: DataFrame, width: int, percent: int, work: Workspace
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each document's `digest`, each digest's first document and `uses`, and the signed sets."""
+    if width < 1 or not 0 < percent <= 100:
+        raise ValueError("width must be positive and percent between 1 and 100")
+    texts = texts.withColumn("text_hash", F.xxhash64("text"))
+    rows = work.stage(_digests(texts, width))
+    chosen = F.min(F.struct("text_hash", "size", "digest")).alias("row")
+    described = rows.groupBy("doc_id").agg(chosen).select("doc_id", "row.*")
+    originals = work.stage(
+        described.groupBy("digest").agg(
+            F.min("doc_id").alias("doc_id"),
+            F.min_by("text_hash", "doc_id").alias("text_hash"),
+            F.min("size").alias("size"),
+            F.count("*").alias("uses"),
+        )
+    )
+    identity = ["doc_id", "text_hash"]
+    copies = work.stage(rows.join(originals, identity, "anti").select(identity))
+    sets = _signed_sets(join_keys(texts, copies, "anti"), originals, width, percent)
+    return described, originals, work.stage(sets)
 
 
 def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
@@ -186,101 +202,3 @@ def _signed(facts: np.ndarray, percent: int) -> pa.RecordBatch:
     lists = (pa.array(values, pa.list_(pa.int64())) for values in (tokens, signed))
     names = ["doc_id", "size", "tokens", "signatures"]
     return pa.record_batch([heads["doc_id"][possible], sizes[possible], *lists], names)
-
-
-def _linked_sets(sets: DataFrame, percent: int, block_tokens: int, work: Workspace) -> DataFrame:
-    """`doc_id` and `component_id` of the sets that reach a smaller one through links."""
-    weight = F.size("tokens").alias("weight")
-    postings = sets.select("doc_id", weight, F.explode("signatures").alias("signature"))
-    holders = postings.groupBy("signature").agg(
-        F.min("doc_id").alias("leader"), F.count("*").alias("uses")
-    )
-    leaders = work.stage(holders.where("uses > 1"))
-    cohorts = work.stage(
-        salted_join(postings, leaders, "signature", "doc_id", IDS_PER_TASK)
-        .groupBy("leader", "doc_id", "weight")
-        .agg(F.collect_list("signature").alias("signatures"))
-    )
-    sets = sets.drop("signatures")
-    stars = connected_components(_leader_links(cohorts, sets, percent), work)
-    members = cohorts.join(stars, "doc_id", "left")
-    members = work.stage(members.withColumn("component_id", F.coalesce("component_id", "doc_id")))
-
-    def verify(tile: pa.Table) -> pa.Table:
-        return _tile_links(tile.combine_chunks().to_batches()[0], percent)
-
-    tiles = _tiles(members, sets, block_tokens, work).groupBy("leader", "tile")
-    bridges = work.stage(tiles.applyInArrow(verify, "doc_id long, component_id long"))
-    return stars if bridges.isEmpty() else connected_components(stars.union(bridges), work)
-
-
-def _leader_links(cohorts: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The verified links of sets to the smallest set that they share a signature with."""
-    pairs = cohorts.where("leader < doc_id").groupBy("doc_id").agg(F.min("leader").alias("leader"))
-    leaders = pairs.groupBy("leader").agg(F.count("*").alias("uses"))
-    leaders = leaders.join(sets.toDF("leader", "leader_size", "leader_tokens"), "leader")
-    both = salted_join(pairs.join(sets, "doc_id"), leaders, "leader", "doc_id", SETS_PER_TASK)
-    overlap = F.size(F.array_intersect("tokens", "leader_tokens")).cast("long")
-    similar = _is_similar(overlap, F.col("size"), F.col("leader_size"), percent)
-    return both.where(similar).select("doc_id", "leader")
-
-
-def _tiles(members: DataFrame, sets: DataFrame, block_tokens: int, work: Workspace) -> DataFrame:
-    """The sets of unsettled cohorts, each in every pair of blocks where it may find a new link.
-
-    A cohort's largest class needs no look at itself, so its blocks come after the open ones and
-    pair only with those.
-    """
-    classes = members.groupBy("leader", "component_id").agg(
-        F.sum("weight").alias("weight"), F.count("*").alias("uses")
-    )
-    cohorts = classes.groupBy("leader").agg(
-        F.max(F.struct("weight", "component_id")).alias("largest"),
-        F.sum("weight").alias("total"),
-        F.sum("uses").alias("uses"),
-    )
-    unsettled = work.stage(cohorts.where("total > largest.weight"))
-    rows = salted_join(members, unsettled, "leader", "doc_id", SETS_PER_TASK).join(sets, "doc_id")
-
-    settled = F.when(F.col("total") > block_tokens, F.col("largest.weight")).otherwise(0)
-    n_settled = F.ceil(settled / block_tokens)
-    n_open = F.ceil((F.col("total") - settled) / block_tokens)
-    is_settled = (settled > 0) & (F.col("component_id") == F.col("largest.component_id"))
-    lot = F.xxhash64("doc_id")
-    block = F.when(is_settled, n_open + F.pmod(lot, n_settled)).otherwise(F.pmod(lot, n_open))
-    partners = F.when(is_settled, n_open).otherwise(n_open + n_settled)
-    other = F.explode(F.sequence(F.lit(0).cast("long"), partners - 1)).alias("other")
-    tile = F.array(F.least("block", "other"), F.greatest("block", "other")).alias("tile")
-    needed = ["leader", "component_id", "size", "tokens", "signatures"]
-    return rows.select(*needed, block.alias("block"), other).select(*needed, tile)
-
-
-def _tile_links(tile: pa.RecordBatch, percent: int) -> pa.Table:
-    """Links between the classes in a tile, enough to connect all that any link connects."""
-    classes, label = np.unique(tile["component_id"].to_numpy(), return_inverse=True)
-    tokens, token_offsets = from_lists(tile["tokens"])
-    vocabulary, codes = np.unique(tokens, return_inverse=True)
-    sizes, shared = tile["size"].to_numpy(), np.diff(token_offsets)
-    signed, signed_offsets = from_lists(tile["signatures"])
-    _, bucket, bucket_sizes = np.unique(signed, return_inverse=True, return_counts=True)
-    holders, bucket_starts = owners(signed_offsets)[np.argsort(bucket)], offsets_of(bucket_sizes)
-
-    marked, links = np.zeros(len(vocabulary), np.int32), []
-    for probe in np.flatnonzero(label != np.bincount(label).argmax()):
-        at_most = np.minimum(shared, shared[probe])
-        possible = (label != label[probe]) & _is_similar(at_most, sizes, sizes[probe], percent)
-        if not possible.any():
-            continue
-        buckets = bucket[signed_offsets[probe] : signed_offsets[probe + 1]]
-        others = holders[ranges(bucket_starts[buckets], bucket_sizes[buckets])]
-        others = distinct(others[possible[others]])
-        own = codes[token_offsets[probe] : token_offsets[probe + 1]]
-        marked[own] = 1
-        common = marked[codes[ranges(token_offsets[others], shared[others])]]
-        marked[own] = 0
-        overlap = np.add.reduceat(common, offsets_of(shared[others])[:-1], dtype=np.int64)
-        joined = distinct(label[others[_is_similar(overlap, sizes[others], sizes[probe], percent)]])
-        links += [(label[probe], other) for other in joined]
-        label[np.isin(label, joined)] = label[probe]
-    ends = classes[np.array(links, np.int64).reshape(-1, 2)]
-    return pa.table({"doc_id": ends[:, 0], "component_id": ends[:, 1]})

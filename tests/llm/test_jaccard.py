@@ -14,7 +14,7 @@ from purser.llm.combination_prefix import signatures
 from purser.llm.components import connected_components
 from purser.llm.exchange import Exchange
 from purser.llm.frames import Workspace, salted_join
-from purser.llm.jaccard import drop_near_duplicates, similarity_classes
+from purser.llm.jaccard import drop_near_duplicates, similar_pairs, similarity_classes
 from purser.llm.sieve import Sieve
 from tests.llm.corpora import (
     DOCS,
@@ -111,6 +111,17 @@ def test_links_that_no_leader_has_are_found_in_the_tiles(spark):
     assert_rows(found, jaccard_classes(dict(enumerate(texts)), width=1, percent=60))
 
 
+def test_every_link_between_different_sets_is_listed_once(spark):
+    texts = [prose(seed, seed % 9, 12) for seed in range(200)]
+    sets, expected = list(map(set, texts)), []
+    for doc, own in filter(itemgetter(1), enumerate(sets)):
+        earlier = {sets.index(other) for other in ([own] if own in sets[:doc] else sets[:doc])}
+        scores = {other: len(own & sets[other]) / len(own | sets[other]) for other in earlier}
+        expected += [(doc, other, score) for other, score in scores.items() if score >= 0.5]
+    found = similar_pairs(documents(spark, texts), width=1, percent=50, block_tokens=150)
+    assert_rows(found, expected)
+
+
 def test_one_row_of_each_class_stays(spark):
     rows = [(None, "a"), (1, "a"), (1, "a"), (2, "A"), (2, "A"), (3, None), (4, None), (5, "b")]
     kept = drop_near_duplicates(with_clashes(table(spark, DOCS, *rows)))
