@@ -23,7 +23,8 @@ def infer_wrappers(pages: DataFrame, sample_pages: int = 24, max_bytes: int = 1
     """Per `host`: its `wrapper` as JSON, and the same as a readable `expression`.
 
     A wrapper is aligned with up to `sample_pages` pages of at most `max_bytes`, chosen by hash.
-    Each task passes on only that many per host, so a host may hold any share of the table.
+    Each task passes on only that many per host, so a host may hold any share of the table. A host
+    with a single page has nothing to align, and gets no wrapper.
     """
     hosted = pages.select(_host().alias("host"), valid_text("html").alias("html"))
     hosted = hosted.where((F.col("host") != "") & F.octet_length("html").between(1, max_bytes))
@@ -34,7 +35,7 @@ def infer_wrappers(pages: DataFrame, sample_pages: int = 24, max_bytes: int = 1
         distinct = dict.fromkeys(site.sort_by("turn")["html"].to_pylist())
         wrapper = reduce(Term.merged, (Term.literal(parse_page(html)) for html in distinct))
         stored = {"wrapper": [json.dumps(wrapper.to_lists())], "expression": [str(wrapper)]}
-        return pa.table({"host": site["host"][:1]} | stored)
+        return pa.table({"host": site["host"][:1]} | stored).filter([len(distinct) > 1])
 
     schema = "host string, wrapper string, expression string"
     return sample.groupBy("host").applyInArrow(infer, schema)

@@ -99,6 +99,12 @@ def test_markup_of_any_quality(markup, expected):
     assert article_text(markup) == expected
 
 
+def test_a_site_that_repeats_one_article_still_gives_it():
+    markup, article = page("landmarks", 3)
+    wrapper = Slot(wrapper_of(f"{markup}<!-- visit {i} -->" for i in range(9)))
+    assert article_text(markup, wrapper) == article
+
+
 def test_pages_beyond_the_sample_and_odd_rows(spark):
     made = [page("names", number) for number in range(40)] + [page("landmarks", 1)]
     made += [(None, ""), ("", ""), ("<p>long</p>" * 30_000, "\n".join(["long"] * 30_000))]
@@ -107,7 +113,7 @@ def test_pages_beyond_the_sample_and_odd_rows(spark):
     rows += [(None, url, *page("landmarks", 2)) for url in urls]
     pages = with_clashes(table(spark, PAGES, *(row[:3] for row in rows)))
     wrappers = infer_wrappers(pages, sample_pages=5)
-    assert sorted(row.host for row in wrappers.collect()) == ["big.invalid", "same.invalid"]
+    assert [row.host for row in wrappers.collect()] == ["big.invalid"]
     assert_rows(extract_main_text(pages, wrappers), [(i, url, text) for i, url, _, text in rows])
     assert_rows(extract_main_text(table(spark, PAGES)), [])
 
