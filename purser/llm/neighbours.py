@@ -7,6 +7,7 @@ leaves they visit in the same way, and each pair of packs is compared exactly.
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -23,11 +24,15 @@ from purser.llm.frames import chunks, with_computed
 from purser.llm.kmeans_tree import KMeansTree
 from purser.runtime import across_cores, staged
 
+log = logging.getLogger(__name__)
+
 PACK_ROWS = 1024
 MIN_SAMPLE_PER_LEAF = 8
 HELD_CANDIDATES = 1 << 18
 NUMBERS_AT_ONCE = 1 << 20
 
+_CANDIDATES = "query_id long, vec_id long, score double"
+
 
 def usable_vectors(
     df: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding"
@@ -103,9 +108,10 @@ class NeighbourIndex:
             turn = {leaf: visit for visit, leaf in enumerate(self.tree.best_bins(vector), 1)}
             needed += [turn[leaf] for leaf in homes[probe]]
         visits = 1
-        while np.mean(np.array(needed) <= visits) < min(recall, 1):
-            visits = math.ceil(1.1 * visits)
-        return min(visits, self.tree.n_leaves)
+        while (reached := np.mean(np.array(needed) <= visits)) < min(recall, 1):
+            visits = min(math.ceil(1.1 * visits), self.tree.n_leaves)
+        log.info("recall is %.3f in %d of %d leaves", reached, visits, self.tree.n_leaves)
+        return visits
 
     def search(
         self, queries: DataFrame, visits: int, k: int = 10, pack_rows: int = PACK_ROWS
@@ -143,9 +149,6 @@ class NeighbourIndex:
         return _ranked(pairs.select("queries", "rows").mapInArrow(compare, _CANDIDATES), k)
 
 
-_CANDIDATES = "query_id long, vec_id long, score double"
-
-
 def _drawn(rows: DataFrame, count: int, total: int) -> DataFrame:
     """The `count` rows of lowest hash; the filter spares the final merge most of the others."""
     lot: Column = F.pmod(F.xxhash64("vec_id"), F.lit(max(total, 1)))
