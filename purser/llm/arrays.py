@@ -53,6 +53,12 @@ def rank_in_run(*keys: np.ndarray) -> np.ndarray:
     return ranges(0, np.diff(run_offsets(*keys)))
 
 
+def stable_order(keys: np.ndarray) -> np.ndarray:
+    """What a stable `argsort` gives, from two of NumPy's much faster unstable sorts."""
+    order = np.argsort(keys)
+    return np.sort(owners(run_offsets(keys[order])) << 32 | order) & 0xFFFFFFFF
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     """The distinct values in ascending order."""
     values = np.sort(values)

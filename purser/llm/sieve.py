@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from purser.llm.arrays import run_offsets
+from purser.llm.arrays import run_offsets, stable_order
 from purser.llm.exchange import BATCH_BYTES, BLOCK_SCHEMA, Exchange, gathered
 from purser.llm.frames import chunks
 
@@ -55,7 +55,7 @@ class Sieve:
 
     def _split(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """In order of key: the first `ceiling` records of each key, and the surplus."""
-        records = records.take(np.argsort(self.exchange.address(records)))
+        records = records.take(stable_order(self.exchange.address(records)))
         keys, surplus = self.exchange.address(records), np.zeros(len(records), bool)
         surplus[self.ceiling :] = keys[self.ceiling :] == keys[: -self.ceiling]
         return records.compress(~surplus), records.compress(surplus)
