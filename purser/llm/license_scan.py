@@ -25,8 +25,8 @@ from purser.llm.license_templates import standard_templates
 
 # Every template contains one of these, so text far from all of them needs no further look.
 CUES = (
-    r"licen[cs]e|copyright|permission|redistribut|rights\s+reserved|public\s+domain"
-    r"|creative\s+commons|gplv|cc[\s-]by|cc0"
+    r"licen[cs]e|copyright|permission|redistribut|rights\W+reserved|public\W+domain"
+    r"|creative\W+commons|gplv|cc[\s-]by|cc0"
 )
 # Words that change what a license grants; so does a number that differs from the template's.
 NEGATIONS = frozenset("not no never non nor t".split())

@@ -31,7 +31,7 @@ def test_every_template_is_told_from_its_relatives(matcher, frame):
 
 
 def test_comment_marks_case_and_wrapping_do_not_matter(matcher):
-    header = "/* Copyright 2020 Nobody. ALL RIGHTS\n * RESERVED.\n * " + TEXTS["BSD-3-Clause"]
+    header = f"/* ALL RIGHTS\n * RESERVED. {FILLER}. And. More.\n * " + TEXTS["BSD-3-Clause"]
     found = verdicts(matcher, header.replace("\n", "\r\n * "))
     assert found == [(RESERVED, True, [], []), ("BSD-3-Clause", True, [], [])]
 
