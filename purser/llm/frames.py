@@ -20,6 +20,8 @@ ROW_OVERHEAD = 16
 BROADCAST_ROWS = 1_000_000
 IDS_PER_TASK = 1_000_000
 
+_RESULT = "computed columns"
+
 
 def valid_text(name: str) -> Column:
     """A column as text, with any bytes that are not UTF-8 replaced by U+FFFD."""
@@ -36,12 +38,16 @@ def identified_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
 def chunks(
     batches: Iterable[pa.RecordBatch], column: str | int = "text", budget: int = CHUNK_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows so that a text or list column has at most `budget` elements."""
+    """Cut batches between rows so that a text or list column has at most `budget` elements.
+
+    Python workers are reused, so what Arrow no longer needs is handed back after every batch.
+    """
     for batch in batches:
         values = batch.column(column)
         measure = pc.list_value_length if pa.types.is_list(values.type) else pc.binary_length
         for rows in slices(measure(values).fill_null(0).to_numpy() + ROW_OVERHEAD, budget):
             yield batch[rows]
+        pa.default_memory_pool().release_unused()
 
 
 def with_computed(
@@ -56,18 +62,17 @@ def with_computed(
     Every task calls `start_task` once to get its function, which may therefore keep state.
     """
     added = StructType.fromDDL(schema)
-    replaced = {name.lower() for name in added.names}
-    kept = [(f"c{i}", f) for i, f in enumerate(df.schema) if f.name.lower() not in replaced]
-    result = StructType([field for _, field in kept] + added.fields)
-    names = result.names
+    names = added.names
 
-    def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    @F.arrow_udf(added)
+    def computed(arrays: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compute = start_task()
-        for chunk in chunks(batches, "source", budget):
-            yield pa.record_batch([*chunk.columns[:-1], *compute(chunk["source"])], names=names)
+        for chunk in chunks((pa.record_batch([array], ["source"]) for array in arrays), 0, budget):
+            yield pa.StructArray.from_arrays(compute(chunk["source"]), names)
 
-    numbered = df.select("*", source).toDF(*(f"c{i}" for i in range(len(df.columns))), "source")
-    return numbered.select(*(alias for alias, _ in kept), "source").mapInArrow(extend, result)
+    # Marked so that a later filter on the new columns does not compute them a second time.
+    results = df.select("*", computed.asNondeterministic()(source).alias(_RESULT))
+    return results.drop(*names).select("*", f"`{_RESULT}`.*").drop(_RESULT)
 
 
 def join_keys(df: DataFrame, keys: DataFrame, how: str) -> DataFrame:

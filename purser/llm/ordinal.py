@@ -10,6 +10,7 @@ import numpy as np
 
 MAX_STEPS = 300
 TOLERANCE = 1e-6
+CELLS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -23,7 +24,21 @@ class SparseRows:
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """The product with a vector that has one weight per column."""
-        return np.bincount(self.rows, self.values * weights[self.columns], self.count).astype(float)
+        return self._product(weights, self.columns, self.rows, self.count)
+
+    def transposed_times(self, weights: np.ndarray, width: int) -> np.ndarray:
+        """The sum of the rows, given one weight for each."""
+        return self._product(weights, self.rows, self.columns, width)
+
+    def _product(
+        self, weights: np.ndarray, sources: np.ndarray, targets: np.ndarray, size: int
+    ) -> np.ndarray:
+        total = np.zeros(size)
+        for low in range(0, len(self.values), CELLS_AT_ONCE):
+            part = slice(low, low + CELLS_AT_ONCE)
+            products = self.values[part] * weights.take(sources[part])
+            total += np.bincount(targets[part], products, size)
+        return total
 
 
 def tail_probabilities(scores: np.ndarray, thresholds: np.ndarray) -> np.ndarray:
@@ -56,8 +71,7 @@ def fit_cumulative_link(
         by_cut = np.bincount(levels, too_low + squeeze, len(cuts))
         by_cut -= np.bincount(levels + 1, too_high + squeeze, len(cuts))
         by_gap = np.cumsum(by_cut[-2:0:-1])[::-1] * np.append(1, np.diff(cuts[1:-1]))
-        pulls = features.values * (too_high - too_low)[features.rows]
-        by_weight = np.bincount(features.columns, pulls, width) + penalty * weights
+        by_weight = features.transposed_times(too_high - too_low, width) + penalty * weights
         return loss.sum() + penalty * weights @ weights / 2, np.append(by_weight, by_gap)
 
     shares = np.cumsum(np.bincount(levels))[:-1] / len(levels)

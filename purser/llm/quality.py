@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from purser.functions.columns import column
-from purser.llm.arrays import from_lists, mix, owners, run_offsets, to_lists
+from purser.llm.arrays import from_lists, mix, owners, run_offsets, to_binary, to_lists
 from purser.llm.frames import (
     Workspace,
     chunks,
@@ -32,6 +32,7 @@ MODEL_SCHEMA = (
     "grades array<long>, thresholds array<double>, buckets array<long>, weights array<double>"
 )
 
+_CELL = np.dtype([("column", "<i4"), ("value", "<f4")])
 _SHAPES = np.frombuffer(
     b"".join(
         b"A" if byte.isupper() else b"0" if byte.isdigit() else b"a" if byte.islower() else byte
@@ -68,14 +69,18 @@ class QualityModel:
         """
         with Workspace(docs.sparkSession, "quality") as work:
             sample = _sample(docs, ratings, grade_col, max_rows, max_bytes, work)
+            totals = dict(sorted(sample.groupBy("grade").count().collect()))
+            grades, weights = np.array(list(totals), np.int64), np.zeros(1 << BUCKET_BITS)
+            if len(grades) < 2:
+                return cls(grades, np.empty(0), weights)
             schema = "grade long, place long, buckets array<int>, values array<float>"
-            table = sample.mapInArrow(_feature_rows, schema).toArrow().sort_by("place")
-        grades, levels = np.unique(table["grade"].to_numpy(), return_inverse=True)
-        if not len(grades):
-            return cls(grades, np.empty(0), np.zeros(1 << BUCKET_BITS))
-        buckets, offsets = from_lists(table["buckets"].combine_chunks())
-        values, _ = from_lists(table["values"].combine_chunks())
-        return cls(grades, *_fit(buckets, values, offsets, levels, penalty))
+            features = work.stage(sample.mapInArrow(_feature_rows, schema))
+            buckets, scales = _relevant_buckets(features, totals)
+            rated, rows = _training_rows(features, buckets, scales)
+        levels = np.searchsorted(grades, rated)
+        fitted, thresholds = fit_cumulative_link(rows, len(buckets), levels, penalty)
+        weights[buckets] = fitted * scales
+        return cls(grades, thresholds, weights)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the model as a new one-row table."""
@@ -198,35 +203,49 @@ def _feature_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def _fit(
-    buckets: np.ndarray, values: np.ndarray, offsets: np.ndarray, levels: np.ndarray, penalty: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Thresholds and weights; a bucket's penalty is eased by how well it tells grades apart."""
-    scales = _relevance(buckets, np.repeat(levels.astype(np.int16), np.diff(offsets)), levels)
-    used = np.flatnonzero(scales)
-    cells = np.flatnonzero((scales > 0)[buckets])
-    rows = np.searchsorted(offsets, cells, "right") - 1
-    columns = np.searchsorted(used, buckets[cells])
-    features = SparseRows(len(levels), rows, columns, values[cells] * scales[used][columns])
-    fitted, thresholds = fit_cumulative_link(features, len(used), levels, penalty)
-    scales[used] *= fitted
-    return thresholds, scales
+def _relevant_buckets(features: DataFrame, totals: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets that tell a lower grade from the best one, in order, and how well each does.
 
-
-def _relevance(buckets: np.ndarray, cell_levels: np.ndarray, levels: np.ndarray) -> np.ndarray:
-    """Per bucket, the greatest log ratio of its document shares in a lower grade and the best.
-
-    Ratios without `MIN_EVIDENCE` count as 0, which keeps rare words from memorising documents.
+    That is the greatest log ratio of its shares of the documents of the two grades. Ratios without
+    `MIN_EVIDENCE` do not count, which keeps rare words from memorising documents.
     """
-    totals, best = np.bincount(levels), levels.max()
-    in_best = np.bincount(buckets[cell_levels == best], minlength=1 << BUCKET_BITS)
-    relevance = np.zeros(1 << BUCKET_BITS)
-    for level in range(best):
-        here = np.bincount(buckets[cell_levels == level], minlength=1 << BUCKET_BITS)
-        seen = np.flatnonzero(here + in_best > 1)
-        counts = np.stack([here[seen], in_best[seen]])
-        prior = totals[[level, best], None] / totals[[level, best]].sum()
-        evidence = (counts * np.log(np.maximum(counts, 1) / (counts.sum(0) * prior))).sum(0)
-        ratio = np.abs(np.subtract(*np.log(counts / prior + 4)))
-        relevance[seen] = np.maximum(relevance[seen], ratio * (evidence >= MIN_EVIDENCE))
-    return relevance
+    cells = features.select("grade", F.explode("buckets").alias("bucket"))
+    held = {grade: F.count_if(F.col("grade") == grade) for grade in totals}
+
+    def relevance(pair: tuple[int, int]) -> Column:
+        # What each grade's count would be if it had the documents of both.
+        scaled = {g: held[g] * (sum(map(totals.get, pair)) / totals[g]) for g in pair}
+        both = F.greatest(held[pair[0]] + held[pair[1]], F.lit(1))
+        evidence = sum(held[g] * F.log(F.greatest(scaled[g], F.lit(1)) / both) for g in pair)
+        ratio = F.abs(F.log((scaled[pair[0]] + 4) / (scaled[pair[1]] + 4)))
+        return F.when(evidence >= MIN_EVIDENCE, ratio)
+
+    *lower, best = totals
+    scale = F.greatest(F.lit(0.0), *(relevance((grade, best)) for grade in lower)).alias("scale")
+    found = cells.groupBy("bucket").agg(scale).where("scale > 0").toArrow().sort_by("bucket")
+    return found["bucket"].to_numpy(), found["scale"].to_numpy()
+
+
+def _training_rows(
+    features: DataFrame, buckets: np.ndarray, scales: np.ndarray
+) -> tuple[np.ndarray, SparseRows]:
+    """The sample's grades, and its cells in the given buckets, scaled to ease their penalty."""
+
+    def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, "buckets"):
+            (own, offsets), (values, _) = map(from_lists, (chunk["buckets"], chunk["values"]))
+            kept = np.flatnonzero(np.isin(own, buckets))
+            cells = np.empty(len(kept), _CELL)
+            cells["column"] = np.searchsorted(buckets, own[kept])
+            cells["value"] = values[kept] * scales[cells["column"]]
+            packed = to_binary(cells, np.searchsorted(kept, offsets) * _CELL.itemsize)
+            yield chunk.select(["place", "grade"]).append_column("cells", packed.cast(pa.binary()))
+
+    screened = features.mapInArrow(screen, "place long, grade long, cells binary")
+    grades, sizes, packed = [], [], bytearray()
+    for row in sorted(screened.collect()):
+        grades.append(row.grade)
+        sizes.append(len(row.cells) // _CELL.itemsize)
+        packed += row.cells
+    cells, rows = np.frombuffer(packed, _CELL), np.arange(len(sizes), dtype=np.int32).repeat(sizes)
+    return np.array(grades), SparseRows(len(sizes), rows, cells["column"], cells["value"])
