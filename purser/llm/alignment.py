@@ -14,16 +14,20 @@ MAX_GAP = 24
 
 def similar_spans(
     own: np.ndarray, other: np.ndarray, anchors: Iterable[tuple[int, int]], span: int, least: float
-) -> Iterator[tuple[int, int, int, int, float]]:
-    """Start and end in both token sequences, and the Jaccard similarity, of each verified passage.
+) -> Iterator[tuple[np.ndarray, float]]:
+    """Each verified passage's equal runs (start and end in both sequences) and Jaccard similarity.
 
     From every anchor, a position in either sequence, equal runs are chained in both directions
     across small edits. A chain less similar than `least` is cut at its weakest joint until its
-    parts pass or are shorter than `span`, so an equal run of that length is always reported.
+    parts pass or are shorter than `span`, so an equal run of that length is always reported. An
+    anchor on an earlier chain is followed only if it starts such a run that no passage holds yet.
     """
-    seen = np.zeros(len(own), bool)
+    seen, held = np.zeros((2, len(own)), bool)
     for here, there in anchors:
-        if seen[here] or own[here] != other[there]:
+        if held[here]:
+            continue
+        needed = span if seen[here] else 1
+        if _common_prefix(own[here : here + needed], other[there:]) < needed:
             continue
         pending = [_chain(own, other, here, there)]
         for start, end, _, _ in pending[0]:
@@ -35,7 +39,8 @@ def similar_spans(
                 continue
             score = _jaccard(own[start:end], other[other_start:other_end]) if len(runs) > 1 else 1.0
             if score >= least:
-                yield start, end, other_start, other_end, score
+                held[start : end - span + 1] = True
+                yield runs, score
             else:
                 pending += np.split(runs, [_weakest_joint(runs)])
 

@@ -5,6 +5,7 @@ those whose min-hash occurs nowhere else. Each remaining window is paired with o
 first and the last document with its min-hash, so a passage in a million documents makes two
 million pairs. Pairs that collide on one subsequence under enough functions are verified on their
 texts. Passages that match only the last document go through the same steps among themselves.
+Exact repeats that no hub has are then found in the `leftovers` of the windows.
 """
 
 from __future__ import annotations
@@ -32,7 +33,8 @@ from purser.llm.frames import (
     join_keys,
     salted_join,
 )
-from purser.llm.sieve import Sieve
+from purser.llm.leftovers import leftover_pairs, leftover_stretches
+from purser.llm.sieve import Sieve, record_rows
 from purser.llm.words import LOWER_BY_SPACE, Words
 from purser.runtime import staged
 
@@ -88,19 +90,18 @@ def repeated_passages(
     ASCII white space; the end is excluded, and the case of A-Z is ignored. Null, empty and short
     texts have no passages, and repeats within one document are not reported. Rows without an id
     are left out, and rows that share one do not repeat each other. Other columns are ignored.
+
+    Where ids are unique, every word of every exact repeat of `min_words` lies in a passage.
     """
     texts = identified_texts(docs, id_col, text_col)
     with Workspace(docs.sparkSession, "passages") as work:
-        windows, rounds = work.stage(_shared_windows(texts, rule)), []
-        hubs = work.stage(_hubs(windows))
-        while not (rounds and hubs.isEmpty()):
-            pairs = work.stage(_candidates(_collisions(windows, hubs), rule))
-            rounds.append(work.stage(_verified(pairs, texts, rule, work)))
-            windows = work.stage(_without_source(windows, rounds[-1], rule, work))
-            hubs = work.stage(_hubs(windows))
+        windows = work.stage(_shared_windows(texts, rule))
+        found = _shared_with_hubs(windows, texts, rule, work)
+        stretches = leftover_stretches(windows, found, rule.min_words, rule.span, rule.functions)
+        pairs = work.stage(leftover_pairs(work.stage(stretches), texts, rule.min_words, work))
+        found = found.union(_verified(pairs, texts, rule, work))
         source = F.min(F.struct(*_SOURCE_SPAN, "similarity")).alias("source")
-        found = reduce(DataFrame.union, rounds).groupBy(*_SPAN).agg(source)
-        return staged(found.select(*_SPAN, "source.*"))
+        return staged(found.groupBy(*_SPAN).agg(source).select(*_SPAN, "source.*"))
 
 
 def cut_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -127,15 +128,24 @@ def _shared_windows(texts: DataFrame, rule: PassageRule) -> DataFrame:
         doc_ids = chunk["doc_id"].to_numpy()
         return compact_windows(*rule.shingles(chunk["text"]), doc_ids, rule.span, rule.functions)
 
-    def as_rows(windows: np.ndarray, _: np.ndarray) -> pa.RecordBatch:
-        columns = {name: np.ascontiguousarray(windows[name]) for name in WINDOW.names}
-        return pa.record_batch(columns | {"key": columns["key"].view(np.int64)})
-
     n_words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BYTES_PER_WORD
     tasks = tasks_for(texts.sparkSession, WINDOW, 2 * rule.functions * n_words // rule.span)
     sieve = Sieve(Exchange(WINDOW, itemgetter("key"), tasks), ceiling=2)
     schema = "key long, doc_id long, function short, centre int, before int, after int"
-    return sieve.repeated(texts, extract, as_rows, schema)
+    return sieve.repeated(texts, extract, record_rows, schema)
+
+
+def _shared_with_hubs(
+    windows: DataFrame, texts: DataFrame, rule: PassageRule, work: Workspace
+) -> DataFrame:
+    """The verified passages of documents and their hubs, in rounds until none lacks a source."""
+    hubs, rounds = work.stage(_hubs(windows)), []
+    while not (rounds and hubs.isEmpty()):
+        pairs = work.stage(_candidates(_collisions(windows, hubs), rule))
+        rounds.append(work.stage(_verified(pairs, texts, rule, work)))
+        windows = work.stage(_without_source(windows, rounds[-1], rule, work))
+        hubs = work.stage(_hubs(windows))
+    return reduce(DataFrame.union, rounds)
 
 
 def _hubs(windows: DataFrame) -> DataFrame:
@@ -196,23 +206,28 @@ def _candidates(collisions: DataFrame, rule: PassageRule) -> DataFrame:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, rule: PassageRule, work: Workspace) -> DataFrame:
-    """The passages of the candidate pairs, with the document of greater id first."""
+    """The passages of the candidate pairs, with the document of greater id first.
+
+    `equal_runs` has the start and end, in its shingles, of each exact part of the minimum length.
+    """
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = sum(pc.binary_length(batch[name]).to_numpy() for name in ("text", "hub_text"))
             for part in slices(sizes, CHUNK_BYTES):
                 if rows := list(_aligned(batch[part], rule)):
-                    names = [*_SPAN, *_SOURCE_SPAN, "hub", "similarity"]
-                    yield pa.record_batch(list(map(pa.array, zip(*rows))), names)
+                    *numbers, runs = zip(*rows)
+                    runs = pa.array(runs, pa.list_(pa.list_(pa.int32())))
+                    names = [*_SPAN, *_SOURCE_SPAN, "hub", "similarity", "equal_runs"]
+                    yield pa.record_batch([*map(pa.array, numbers), runs], names)
 
     involved = pairs.select(F.explode(F.array("doc_id", "hub")).alias("doc_id")).distinct()
     texts = join_keys(texts, work.stage(involved), "semi")
     hubs = pairs.groupBy(F.col("hub").alias("doc_id")).agg(F.count("*").alias("uses"))
     hubs = hubs.join(texts, "doc_id").toDF("hub", "uses", "hub_text")
     both = salted_join(pairs.join(texts, "doc_id"), hubs, "hub", "doc_id", TEXTS_PER_TASK)
-    schema = ", ".join(f"{name} long" for name in _SPAN + _SOURCE_SPAN)
-    return both.mapInArrow(verify, f"{schema}, hub long, similarity double")
+    schema = ", ".join(f"{name} long" for name in [*_SPAN, *_SOURCE_SPAN, "hub"])
+    return both.mapInArrow(verify, f"{schema}, similarity double, equal_runs array<array<int>>")
 
 
 def _aligned(chunk: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple]:
@@ -226,7 +241,10 @@ def _aligned(chunk: pa.RecordBatch, rule: PassageRule) -> Iterator[tuple]:
     for pair, own, code in zip(pairs, own_tokens, hub_texts.indices.to_pylist()):
         hub, places = hub_tokens[code], zip(pair["anchors"][::2], pair["anchors"][1::2])
         anchors = [(here, there) for here, there in places if here < len(own) and there < len(hub)]
-        for *bounds, score in similar_spans(own, hub, anchors, rule.span, rule.similarity):
-            own_span = pair["doc_id"], bounds[0], bounds[1] + rule.width - 1
-            hub_span = pair["hub"], bounds[2], bounds[3] + rule.width - 1
-            yield *max(own_span, hub_span), *min(own_span, hub_span), pair["hub"], score
+        for runs, score in similar_spans(own, hub, anchors, rule.span, rule.similarity):
+            runs = runs.tolist()
+            own_span = pair["doc_id"], runs[0][0], runs[-1][1] + rule.width - 1
+            hub_span = pair["hub"], runs[0][2], runs[-1][3] + rule.width - 1
+            later = slice(0, 2) if own_span > hub_span else slice(2, 4)
+            equal = [run[later] for run in runs if run[1] - run[0] >= rule.span]
+            yield *max(own_span, hub_span), *min(own_span, hub_span), pair["hub"], score, equal

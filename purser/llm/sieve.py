@@ -18,6 +18,12 @@ from purser.llm.exchange import BATCH_BYTES, BLOCK_SCHEMA, Exchange, gathered
 from purser.llm.frames import chunks
 
 
+def record_rows(records: np.ndarray, _counts: np.ndarray) -> pa.RecordBatch:
+    """A `finish` step that gives a row for each record, with its `key` as a signed number."""
+    columns = {name: np.ascontiguousarray(records[name]) for name in records.dtype.names}
+    return pa.record_batch(columns | {"key": columns["key"].view(np.int64)})
+
+
 @dataclass(frozen=True)
 class Sieve:
     """Counts the records of an exchange by their address, which serves as their key."""

@@ -1,3 +1,4 @@
+import random
 from collections import defaultdict
 
 import numpy as np
@@ -27,6 +28,19 @@ def cartesian_tree(values, left, right, span):
         yield from cartesian_tree(values, centre + 1, right, span)
 
 
+def uncovered_words(words, passages):
+    """Per document, how many words of its exact 50-word repeats no passage holds."""
+    first, repeated = {}, defaultdict(set)
+    for doc in sorted(words):
+        for i in range(len(words[doc]) - 49):
+            if first.setdefault(hash(tuple(words[doc][i : i + 50])), doc) < doc:
+                repeated[doc].update(range(i, i + 50))
+    assert repeated
+    for row in passages:
+        repeated[row.doc_id].difference_update(range(row.start, row.end))
+    return {doc: len(missed) for doc, missed in repeated.items() if missed}
+
+
 @given(st.lists(st.integers(1, 10**6), unique=True, max_size=80), st.integers(1, 12))
 @settings(deadline=None)
 def test_windows_are_the_wide_nodes_of_the_cartesian_tree(values, span):
@@ -52,10 +66,34 @@ def test_exact_and_edited_passages_are_found_and_shorter_ones_are_not(spark):
 def test_a_passage_is_found_although_the_first_document_has_only_part_of_it(spark):
     passage = prose(1, 55)
     texts = [prose(2, 30) + passage[3:50]] + [prose(i, 9) + passage for i in range(3, 303)]
-    found = repeated_passages(documents(spark, texts)).collect()
-    assert {row.doc_id for row in found} == set(range(2, 301))
-    assert {row.source_doc_id for row in found} == {1}
-    assert len(found) == 299
+    expected = [(doc, 9, 64, 1, 9, 64, 1.0) for doc in range(2, 301)]
+    # A few documents happen to share the word before the passage too.
+    first = {}
+    for doc in range(1, 301):
+        if (source := first.setdefault(texts[doc][8], doc)) < doc:
+            expected.append((doc, 8, 64, source, 8, 64, 1.0))
+    assert_rows(repeated_passages(documents(spark, texts)), expected)
+
+
+def test_a_passage_is_found_although_both_hubs_have_all_its_shingles_in_other_contexts(spark):
+    passage = prose(1, 50)
+
+    def scattered(seed):
+        return [w for i in range(0, 45, 5) for w in passage[i : i + 10] + prose(seed + i, 60)]
+
+    texts = [scattered(100), prose(2, 9) + passage, passage + prose(3, 9), scattered(200)]
+    assert_rows(repeated_passages(documents(spark, texts)), [(2, 0, 50, 1, 9, 59, 1.0)])
+
+
+def test_every_exact_repeat_is_covered_in_texts_made_of_a_few_stock_phrases(spark):
+    rng = random.Random(0)
+    stock = [prose(seed, 8 + 5 * seed) for seed in range(8)] + [["ha"] * 17, ["to", "and"] * 11]
+    words = {
+        doc: [word for phrase in rng.choices([*stock, prose(50 + doc, 30)], k=8) for word in phrase]
+        for doc in range(80)
+    }
+    found = repeated_passages(documents(spark, words.values())).collect()
+    assert uncovered_words(words, found) == {}
 
 
 def test_cutting_keeps_the_first_occurrence_and_every_row(spark):
@@ -74,16 +112,10 @@ def test_an_empty_table(spark):
 def test_the_query_covers_every_exact_repeat_and_reports_true_similarities(spark, data_dir):
     docs = read_pandas(data_dir, "documents")
     words = dict(zip(docs.doc_id, map(lower_words, docs.text)))
-    first, repeated, covered = {}, defaultdict(set), defaultdict(set)
-    for doc in sorted(words):
-        for i in range(len(words[doc]) - 49):
-            if first.setdefault(hash(tuple(words[doc][i : i + 50])), doc) < doc:
-                repeated[doc].update(range(i, i + 50))
-    for row in queries.shared_passages(spark, data_dir).where("is_repeat").collect():
+    found = queries.shared_passages(spark, data_dir).where("is_repeat").collect()
+    for row in found:
         own = shingle_set(words[row.doc_id][row.start : row.end])
         other = shingle_set(words[row.other_doc_id][row.other_start : row.other_end])
         assert row.similarity == len(own & other) / len(own | other) >= 0.8
         assert row.end - row.start >= 50 and row.other_doc_id < row.doc_id
-        covered[row.doc_id].update(range(row.start, row.end))
-    assert repeated
-    assert {doc: len(missed) for doc in repeated if (missed := repeated[doc] - covered[doc])} == {}
+    assert uncovered_words(words, found) == {}
