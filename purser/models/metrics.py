@@ -81,6 +81,16 @@ def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> Da
     return _exact_auc(_scored(df, label, score, by), by)
 
 
+def counts_and_auc(
+    df: DataFrame, label: str, score: str, by: Sequence[str] = (), threshold: float = THRESHOLD
+) -> DataFrame:
+    """The columns of `roc_auc` and of `confusion_counts`, from one count per distinct score."""
+    predicted = predict_class(F.col("_score"), threshold)
+    by_label = F.col("_negatives"), F.col("_positives")
+    cells = {name: F.when(predicted == p, by_label[a]) for name, (a, p) in CELLS.items()}
+    return _exact_auc(_scored(df, label, score, by), by, **cells)
+
+
 def roc_auc_approx(
     df: DataFrame, label: str, score: str, by: Sequence[str] = (), tolerance: float = 0.002
 ) -> DataFrame:
@@ -134,7 +144,8 @@ def _score_cell(score: Column) -> Column:
     return F.nanvl((F.floor(digits) + F.ceil(digits)) * unit, score)
 
 
-def _exact_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
+def _exact_auc(scored: DataFrame, by: Sequence[str], **tallies: Column) -> DataFrame:
+    """The exact area, and the sum of each of `tallies` over the counts per distinct score."""
     keys = [column(name) for name in by]
     positives, negatives = F.col("_positives"), F.col("_negatives")
     counts = scored.groupBy(*keys, "_score").agg(
@@ -145,8 +156,10 @@ def _exact_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     so_far = Window.partitionBy(*keys, "_part").orderBy("_score")
     beaten = F.sum(negatives).over(so_far.rowsBetween(Window.unboundedPreceding, 0)) - negatives / 2
     parts = ranged.withColumn("_wins", positives * beaten).groupBy(*keys, "_part")
-    totals = (F.sum(name).alias(name) for name in ("_positives", "_negatives", "_wins"))
-    return _combine_parts(parts.agg(*totals), by)
+    totals = [F.sum(name).alias(name) for name in ("_positives", "_negatives", "_wins")]
+    totals += [F.sum(tally).alias(name) for name, tally in tallies.items()]
+    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in tallies)
+    return _combine_parts(parts.agg(*totals), by, *sums)
 
 
 def _combine_parts(parts: DataFrame, by: Sequence[str], *extra: Column) -> DataFrame:

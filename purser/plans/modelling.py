@@ -31,7 +31,7 @@ MODEL_DOCUMENT = "classifier"
 _COMPARISON_JOB = "model comparison"
 _DERIVED_FEATURES = {"familysize", "isalone", "title"}
 _RELATIVES = ["sibsp", "parch"]
-_MEASURES = [*metrics.CELLS, "accuracy", "precision", "recall", "f1"]
+_MEASURES = [*metrics.CELLS, "accuracy", "precision", "recall", "f1", "auc"]
 _COMPARISON_SCHEMA = (
     "model string, target string, n_features int, n_train bigint, n_test bigint, tn bigint, "
     "fp bigint, fn bigint, tp bigint, accuracy double, precision double, recall double, f1 double, "
@@ -171,17 +171,11 @@ def evaluate(classifier: Classifier, held_out: DataFrame) -> DataFrame:
     scores = classifier.predict(held_out).select(
         column(label).alias("label"), F.stack(F.lit(len(fits)), *cells).alias("model", "score")
     )
-    counts = metrics.confusion_counts(scores, "label", "score", ["model"])
-    measured, ranked = together(
-        spark,
-        lambda: metrics.classification_metrics(counts).collect(),
-        lambda: metrics.roc_auc(scores, "label", "score", ["model"]).collect(),
-    )
-    areas, n_features = {row.model: row.auc for row in ranked}, len(classifier.design.features)
+    counts = metrics.counts_and_auc(scores, "label", "score", ["model"])
+    n_features = len(classifier.design.features)
     rows = [
-        (row.model, label, n_features, fits[row.model].n, row.n)
-        + (*(row[name] for name in _MEASURES), areas[row.model])
-        for row in sorted(measured)
+        (row.model, label, n_features, fits[row.model].n, row.n, *(row[name] for name in _MEASURES))
+        for row in sorted(metrics.classification_metrics(counts).collect())
     ]
     return small_table(spark, rows, _COMPARISON_SCHEMA)
 

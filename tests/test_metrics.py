@@ -19,6 +19,8 @@ def test_a_worked_example(spark):
     assert_rows(measures(df), [(1, 1, 0, 2, 4, 0.75, 2 / 3, 1, 0.8)])
     assert_rows(measures(df, threshold=0.95), [(2, 0, 2, 0, 4, 0.5, 0, 0, 0)])
     assert_rows(metrics.roc_auc(df, "y", "score"), [(2, 2, 0.875)])
+    assert_rows(metrics.counts_and_auc(df, "y", "score"), [(2, 2, 0.875, 1, 1, 0, 2)])
+    assert_rows(metrics.counts_and_auc(df.limit(0), "y", "score"), [(0, 0, None, 0, 0, 0, 0)])
 
 
 @pytest.mark.parametrize("area", [metrics.roc_auc, metrics.roc_auc_approx])
@@ -41,6 +43,9 @@ def test_exact_area_per_group_across_partitions(spark, many_partitions):
         for g, own in enumerate(group == np.arange(3)[:, None])
     ]
     assert_rows(metrics.roc_auc(df, "y", "score", ["g"]), expected)
+    cells = np.bincount(4 * group + 2 * y + (score >= 0.5)).reshape(3, 4)
+    with_cells = [(*row, *counts) for row, counts in zip(expected, cells.tolist())]
+    assert_rows(metrics.counts_and_auc(df, "y", "score", ["g"]), with_cells)
 
 
 def test_estimated_area_per_segment(spark, any_dir):
