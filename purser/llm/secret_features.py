@@ -5,14 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+_ASSIGNMENT = r"""(?:[=:]|=>)[ \t]{0,16}["']?"""
+# White space between the lines of a key, which is escaped where the key stands in a JSON string.
+_LINE_BREAK = r"(?:\s|\\[nr])++"
+
 CANDIDATE = "|".join(
     (
-        # A private key block.
-        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s\\]++-----END [A-Z ]{1,32}-----",
+        # A private key block with any header lines, up to its end line or as far as it goes.
+        r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----"
+        rf"(?:{_LINE_BREAK}[A-Z][\w-]{{1,30}}: [^\n\\]{{0,200}}+)*+"
+        r"(?:[A-Za-z0-9+/=\s\\]++-----END [A-Z ]{1,32}-----"
+        rf"|(?:{_LINE_BREAK}[A-Za-z0-9+/=]{{20,}}+)++)",
         # The password in a URL.
-        r"(?<=:)(?<=://[\w.-]{1,40}:)[^\s@/]{6,128}+(?=@)",
-        # An assigned value.
-        r"""(?<=[=:] ?["']?)(?!//)[\w+/!@#$%^&*.~-]{8,}+(?:={1,2}+(?![\w"']))?(?!\p{L})""",
+        r"(?<=:)(?<=://[\w.-]{0,40}:)[^\s@/]{6,128}+(?=@)",
+        # An assigned value. The first two conditions spare most places the long look behind.
+        rf"(?<!\w)(?=\S{{8}})(?<={_ASSIGNMENT})"
+        r"""(?!//)[\w+/!@#$%^&*.~-]{8,}+(?:={1,2}+(?![\w"']))?(?!\p{L})""",
         # A web token, or any other long unbroken string.
         r"""(?<![\p{L}\w+/-])(?:eyJ[\w-]++\.[\w-]++\.[\w-]++|[\w+/-]{16,}+(?:={1,2}+(?![\w"']))?)"""
         r"(?!\p{L})",
@@ -52,7 +60,7 @@ def features(value: Column, before: Column, after: Column, path: Column) -> Colu
         return 1 - F.length(F.regexp_replace(value, pattern, "")) / length
 
     def named(words: list[str]) -> Column:
-        return before.rlike(rf"(?i)({'|'.join(words)})\w{{0,12}}( is)?\W{{1,6}}\z")
+        return before.rlike(rf"(?i)({'|'.join(words)})\w{{0,12}}( is)?(\W[ \t]*+){{1,6}}\z")
 
     described = {
         "length": length,
@@ -65,9 +73,9 @@ def features(value: Column, before: Column, after: Column, path: Column) -> Colu
         "issuer prefix": value.rlike(f"^({'|'.join(ISSUER_PREFIXES)})"),
         "sample path": path.rlike(r"(?i)(^|[/_.-])(tests?|examples?|samples?|fixtures?|docs?)\b"),
         "settings path": path.rlike(r"(?i)\.(env|ini|cfg|conf|ya?ml|toml|properties)\b|config"),
-        "secret word": named(SECRET_WORDS) | before.rlike(r"://[\w.-]+:\z") & after.startswith("@"),
+        "secret word": named(SECRET_WORDS) | before.rlike(r"://[\w.-]*:\z") & after.startswith("@"),
         "harmless word": named(HARMLESS_WORDS),
-        "assigned": before.rlike(r"""[=:] ?["']?\z"""),
+        "assigned": before.rlike(rf"{_ASSIGNMENT}\z"),
         "called": after.rlike(r"^[(\[]"),
     }
     return F.array(*(feature.cast("double") for feature in described.values()))
