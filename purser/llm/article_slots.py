@@ -40,9 +40,10 @@ class Slot:
         self.landmark = self.tag in ("article", "main") or any(child.landmark for child in kept)
         self.is_header = "header" in (self.tag, *names)
         named = self.tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(names)
-        # Names such as "with-sidebar", and forms, are also put around the whole article.
+        # Names such as "sidebar-left", and forms, are also put around the whole article.
         titled_body = self.headline and self.prose > self.title_prose
-        wraps = titled_body and 2 * _all_prose(term) / term.seen > page_prose
+        holds_article = titled_body or self.tag == "form" and self.landmark
+        wraps = holds_article and 2 * _all_prose(term) / term.seen > page_prose
         self.furniture = named and not wraps
 
     def article(self, node: Node) -> Iterator[str]:

@@ -23,25 +23,31 @@ ENDED_BY |= {"td": {"td", "th"}, "th": {"td", "th"}}
 
 # Inline elements whose content is no prose, and the words by which sites name page furniture.
 SILENT = frozenset("audio button canvas object select svg video".split())
-FURNITURE_WORDS = frozenset(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb
-    breadcrumbs comment commentlist comments complementary consent contentinfo cookie cookies dialog
-    discussion disqus foot footer gdpr header hidden masthead menu modal nav navbar navigation
-    newsletter notice pager pagination popup promo recommended related replies reply respond search
-    share sharing side sidebar signup social sponsor sponsored subscribe toolbar topbar
+ADVERT_WORDS = frozenset(
+    "ad ads adsbygoogle advert advertisement advertising adverts promo sponsor sponsored".split()
+)
+FURNITURE_WORDS = ADVERT_WORDS | frozenset(
+    """alert banner breadcrumb breadcrumbs comment commentlist comments complementary consent
+    contentinfo cookie cookies dialog discussion disqus foot footer gdpr header hidden masthead menu
+    modal nav navbar navigation newsletter notice pager pagination popup recommended related replies
+    reply respond search share sharing side sidebar signup social subscribe toolbar topbar
     widget""".split()
 )
+# Names that tell an element's topic or surroundings, and elements that head a section or a table.
+DESCRIPTIVE_NAMES = ("category-", "tag-", "topic-", "has-", "with-", "without-", "no-")
+HEADINGS = frozenset("caption dt h1 h2 h3 h4 h5 h6 th thead tr".split())
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
     r"<!--(?:-?>|.*?(?:--!?>|\Z))|<[!?][^>]*+>?"
-    r"|<(?P<raw>script|style|title|textarea|noscript|template|iframe)(?=[\s/>])"
+    r"|<(?P<raw>script|style|title|textarea|noscript|template|iframe)(?=[\s/>])(?![^>]*+(?<=/)>)"
     r".*?(?:</(?P=raw)(?=[\s/>])[^>]*+>?|\Z)"
     rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>{_ATTRIBUTES})>?",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+")
+_INVISIBLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 
 @dataclass
@@ -78,10 +84,11 @@ def _name_words(tag: str, attributes: str) -> list[str]:
     for name, value in _ATTRIBUTE.findall(attributes if tag != "body" else ""):
         name = name.lower()
         if name in ("class", "role") or name == "id" and not tag[-1].isdigit():
-            words += map(str.lower, _NAME_PART.findall(value))
-        elif name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
+            own = (n for n in value.strip("\"'").split() if not n.startswith(DESCRIPTIVE_NAMES))
+            words += map(str.lower, _NAME_PART.findall(" ".join(own)))
+        elif name == "hidden" or name == "style" and _INVISIBLE.search(value):
             words.append("hidden")
-    return words
+    return [word for word in words if word != "header" or tag not in HEADINGS]
 
 
 class _Builder:
@@ -91,7 +98,9 @@ class _Builder:
         self._open: Counter[str] = Counter()
         self._run: list[str] = []
         self._link_chars, self._in_link = 0, False
+        # Text is skipped until these inline tags close, or the block at this depth does.
         self._muted: list[str] = []
+        self._muted_depth = 0
 
     def text(self, raw: str) -> None:
         if raw and not self._muted:
@@ -108,12 +117,12 @@ class _Builder:
             self._open_block(tag, attributes)
         elif tag in ("br", "hr"):
             self.end_run()
-        elif tag in VOID or tag == "html" or attributes.endswith(("'/", '"/', " /")):
+        elif tag in VOID or tag == "html" or f" {attributes}".endswith(("'/", '"/', " /")):
             return
         elif self._muted:
             self._muted += [tag] * (tag == self._muted[0])
         elif tag in SILENT or self._is_named_furniture(tag, attributes):
-            self._muted = [tag]
+            self._muted, self._muted_depth = [tag], len(self._stack)
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
 
@@ -124,17 +133,23 @@ class _Builder:
             self._in_link = False
         elif tag in BLOCKS:
             self.end_run()
-            self._muted, self._in_link = [], False
+            self._in_link = False
             while self._open[tag] and self._pop() != tag:
                 pass
 
     def _is_named_furniture(self, tag: str, attributes: str) -> bool:
-        """Within preformatted text, a name such as `comment` only colours code."""
-        return not (self._open["pre"] or FURNITURE_WORDS.isdisjoint(_name_words(tag, attributes)))
+        """Whether an inline element's names rule it out.
+
+        Within preformatted text, a name such as `comment` only colours code. A link that continues
+        a sentence belongs to it, unless it is hidden or an advert.
+        """
+        named = FURNITURE_WORDS.intersection(_name_words(tag, attributes))
+        if named and tag == "a" and any(map(str.strip, reversed(self._run))):
+            named &= ADVERT_WORDS | {"hidden"}
+        return bool(named) and not self._open["pre"]
 
     def _open_block(self, tag: str, attributes: str) -> None:
         self.end_run()
-        self._muted = []
         while self._stack[-1][0] == "p" or self._stack[-1][0] in ENDED_BY.get(tag, ()):
             self._pop()
         node = self._stack[-1][1]
@@ -154,4 +169,6 @@ class _Builder:
     def _pop(self) -> str:
         tag, _ = self._stack.pop()
         self._open[tag] -= 1
+        if len(self._stack) < self._muted_depth:
+            self._muted = []
         return tag

@@ -24,7 +24,7 @@ LAYOUTS = {
         <main><article><header><h1>{title}
         </h1></header>{body}<form><p>{aside}</p></form><footer>{aside}</footer></article>
         <section id=comments>{comments}</section></main><aside>{aside}</aside>""",
-    "names": """<div class="page with-sidebar"><div id=topMenu>{menu}</div><div class=cookie-notice>
+    "names": """<div class="page sidebar-left"><div id=topMenu>{menu}</div><div class=cookie-notice>
         {aside}</div><div class="post post-{number}"><h1>{title}</h1><div class=entry>{body}
         <div class=ad_slot>{aside}</div></div></div>
         <div class=comment-list>{comments}</div></div>""",
@@ -99,6 +99,38 @@ def test_markup_of_any_quality(markup, expected):
     assert article_text(markup) == expected
 
 
+@pytest.mark.parametrize(
+    "markup",
+    [
+        "<article><h2 class=section-header>a</h2><p>b c d</p></article>",
+        "<article><table><tr class=header><th>a</table><p>b c d</p></article>",
+        "<nav>no</nav><article class='post category-social tag-search'><h2>a</h2><p>b c d",
+        "<div class='page has-sidebar'><main><h2>a</h2><p>b c d</main><aside>no</aside></div>",
+        "<form><article><h2>a</h2><p>b c d</article></form>",
+        "<p>a<p>b <a class=related-link href=/c>c</a> <a class=ad href=/buy>no</a> d",
+        "<script src=x.js /><p>a<p>b <svg/>c d",
+    ],
+    ids=["heading", "table head", "topics", "surroundings", "form", "link", "self-closed"],
+)
+def test_article_text_that_only_looks_like_furniture_stays(markup):
+    assert article_text(markup) == "a\nb c d"
+
+
+@pytest.mark.parametrize(
+    "furniture",
+    [
+        "<button><div>no</div></button><video><p>no</p>no</video>",
+        "<ins class=adsbygoogle><div>no</div></ins><a class=ad href=/buy><p>no</p></a>",
+        "<div><span class=ad>never <p>closed</div>",
+        "<p><span class=ad>never closed",
+        "<p style='DISPLAY: none'>no</p>",
+    ],
+    ids=["silent", "advert", "ended by its box", "ended by a paragraph", "invisible"],
+)
+def test_furniture_takes_its_own_blocks_with_it_and_no_others(furniture):
+    assert article_text(f"<article><p>a</p>{furniture}<p>b</p></article>") == "a\nb"
+
+
 def test_a_site_that_repeats_one_article_still_gives_it():
     markup, article = page("landmarks", 3)
     wrapper = Slot(wrapper_of(f"{markup}<!-- visit {i} -->" for i in range(9)))
