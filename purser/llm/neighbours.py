@@ -1,8 +1,9 @@
 """Approximate Euclidean nearest neighbours over the leaves of a k-means tree.
 
 The tree is fitted on a bounded sample and broadcast. All rows are stored by leaf, in packs of
-bounded size, so that a leaf full of copies is spread over many tasks. Queries are packed by the
-leaves they visit in the same way, and each pair of packs is compared exactly.
+bounded size, so that a leaf of very many rows is spread over many tasks. Queries are packed by the
+leaves they visit in the same way, and each pair of packs is compared exactly. Of a crowd of equal
+vectors only those that can win a tie are compared, so the work does not grow with its square.
 """
 
 from __future__ import annotations
@@ -11,7 +12,6 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -51,10 +51,11 @@ def usable_vectors(
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """A tree, and every indexed `vec_id` and `vector` with its `leaf`."""
+    """A tree, every indexed `vec_id` and `vector` with its `leaf`, and the rows per leaf."""
 
     tree: KMeansTree
     rows: DataFrame
+    sizes: dict[int, int]
 
     @classmethod
     def build(
@@ -83,15 +84,15 @@ class NeighbourIndex:
         def assign(chunk: pa.Array) -> list[pa.Array]:
             return [pa.array(shared.value.assign(_matrix(chunk)))]
 
-        placed = with_computed(vectors, F.col("vector"), lambda: assign, "leaf int")
-        return cls(tree, staged(placed))
+        placed = staged(with_computed(vectors, F.col("vector"), lambda: assign, "leaf int"))
+        return cls(tree, placed, dict(placed.groupBy("leaf").count().collect()))
 
     def calibrate(self, k: int = 10, recall: float = 0.97, probe_rows: int = 256) -> int:
         """The leaf visits, widened by tenths, at which searches find `recall` of the `k` nearest.
 
         Recall is measured on `probe_rows` indexed rows, against brute force over all rows.
         """
-        probes = _drawn(self.rows, probe_rows, self.rows.count()).toArrow()
+        probes = _drawn(self.rows, probe_rows, sum(self.sizes.values())).toArrow()
         if len(probes) < 2:
             return self.tree.n_leaves
         ids, matrix = probes["vec_id"].to_numpy(), _matrix(probes["vector"].combine_chunks())
@@ -119,12 +120,13 @@ class NeighbourIndex:
         """The `k` nearest rows in each query's `visits` best leaves, but for that with its own id.
 
         `queries` are `usable_vectors`; those of another length find nothing. Returns `query_id`,
-        `rank` from 1, `vec_id` and `score`, the exact distance. Ties go to the smaller id.
+        `rank` from 1, `vec_id` and `score`, the exact distance. Ties go to the smaller id. A query
+        whose leaves hold too few rows visits more, so it finds `k`, or all there are.
         """
-        shared = queries.sparkSession.sparkContext.broadcast(self.tree)
+        shared = queries.sparkSession.sparkContext.broadcast((self.tree, self.sizes))
 
         def traverse(chunk: pa.Array) -> list[pa.Array]:
-            bins = [list(islice(shared.value.best_bins(query), visits)) for query in _matrix(chunk)]
+            bins = [_visited(*shared.value, query, visits, k + 1) for query in _matrix(chunk)]
             return [pa.array(bins, pa.list_(pa.int32()))]
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -139,15 +141,40 @@ class NeighbourIndex:
         def pack_counts(df: DataFrame, name: str) -> DataFrame:
             return df.groupBy("leaf").agg(F.ceil(F.count("*") / pack_rows).alias(name))
 
+        rows = self._first_copies(k + 1, pack_rows)
         # One row per leaf of the tree, whose size the sample bounds.
-        counts = pack_counts(routed, "n_queries").join(pack_counts(self.rows, "n_rows"), "leaf")
+        counts = pack_counts(routed, "n_queries").join(pack_counts(rows, "n_rows"), "leaf")
         counts = F.broadcast(staged(counts))
         pairs = _packs(routed.join(counts, "leaf"), "queries", "rows").join(
-            _packs(self.rows.join(counts, "leaf"), "rows", "queries"),
+            _packs(rows.join(counts, "leaf"), "rows", "queries"),
             ["leaf", "queries_pack", "rows_pack"],
         )
         return _ranked(pairs.select("queries", "rows").mapInArrow(compare, _CANDIDATES), k)
 
+    def _first_copies(self, count: int, pack_rows: int) -> DataFrame:
+        """The rows, with just the `count` smallest ids of a vector in leaves of several packs."""
+        leaves = ", ".join(str(leaf) for leaf, size in self.sizes.items() if size > pack_rows)
+        if not leaves:
+            return self.rows
+        crowded = F.expr(f"leaf IN ({leaves})")
+        # Spark applies this limit in every task before the shuffle, so no task gets a whole crowd.
+        turn = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
+        firsts = self.rows.where(crowded).withColumn("turn", turn).where(F.col("turn") <= count)
+        return self.rows.where(~crowded).union(staged(firsts.drop("turn")))
+
+
+def _visited(
+    tree: KMeansTree, sizes: dict[int, int], query: np.ndarray, visits: int, min_rows: int
+) -> list[int]:
+    """A query's `visits` best leaves, and as many more as it takes to hold `min_rows`."""
+    leaves, held = [], 0
+    for leaf in tree.best_bins(query):
+        leaves.append(leaf)
+        held += sizes.get(leaf, 0)
+        if len(leaves) >= visits and held >= min_rows:
+            break
+    return leaves
+
 
 def _drawn(rows: DataFrame, count: int, total: int) -> DataFrame:
     """The `count` rows of lowest hash; the filter spares the final merge most of the others."""

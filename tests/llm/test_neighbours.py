@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pytest
 
@@ -5,6 +7,7 @@ from purser.llm import queries
 from purser.llm.kmeans_tree import KMeansTree
 from purser.llm.neighbours import NeighbourIndex, usable_vectors
 from tests.llm.corpora import with_clashes
+from tests.plan_checks import record_plans
 from tests.support import INF, NAN, assert_rows, read_pandas, table
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -57,6 +60,24 @@ def test_visiting_every_leaf_is_exact_even_with_a_crowd_of_copies(spark):
     assert_rows(found, brute_force(matrix, range(60)))
 
 
+@pytest.mark.parametrize(("count", "expected"), [(300, 10), (10, 9)])
+def test_small_leaves_still_give_every_query_all_its_neighbours(spark, count, expected):
+    index = index_of(spark, clustered(count), leaf_rows=8)
+    found = index.search(index.rows, visits=1).groupBy("query_id").count()
+    assert index.tree.n_leaves > 1
+    assert_rows(found, [(query, expected) for query in range(count)])
+
+
+def test_a_crowd_of_copies_is_thinned_before_it_is_shuffled(spark, monkeypatch):
+    matrix = clustered(3_300)
+    matrix[::3] = matrix[0]
+    index = index_of(spark, matrix)
+    plans = record_plans(monkeypatch)
+    found = index.search(index.rows.where("vec_id IN (0, 30, 3000)"), visits=1)
+    assert_rows(found, brute_force(matrix, [0, 30, 3_000]))
+    assert re.search(r"WindowGroupLimit .*vector#.*Partial", "\n".join(plans))
+
+
 def test_unusable_vectors_take_no_part(spark):
     bad = [None, [], [0.0, -0.0], [1.0, None], [NAN, 1.0], [1.0, -INF], [1.0, 2.0, 3.0]]
     rows = [(0, [1.0, 0.0])] * 2 + [(1, [4.0, 4.0]), (None, [1.0, 1.0]), *enumerate(bad, 2)]
