@@ -2,28 +2,37 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from purser.llm.frames import IDS_PER_TASK, Workspace, salted_join
 
 
-def connected_components(links: DataFrame, work: Workspace) -> DataFrame:
+def connected_components(
+    links: DataFrame, work: Workspace, per_task: int = IDS_PER_TASK
+) -> DataFrame:
     """`doc_id` and `component_id`, the smallest id it can reach, for every id but those smallest.
 
-    `links` has two columns of ids. Each round is stored in `work`, and so is the result.
+    `links` has two columns of ids. Each round is stored in `work`, and so is the result. An id
+    with more than `per_task` links, which must be at least 2, has them split over several tasks.
     """
     ends = F.greatest(*links.columns).alias("child"), F.least(*links.columns).alias("parent")
     edges = work.stage(links.select(*ends).where("child != parent").distinct())
     while True:
         tangled = Observation()
         is_tangled = F.col("parents") + (F.col("uses") > 0).cast("int") > 1
-        nodes = _nodes(edges).observe(tangled, F.count_if(is_tangled).alias("nodes"))
+        nodes = _nodes(edges).observe(
+            tangled, F.count_if(is_tangled).alias("nodes"), F.max("parents").alias("most_parents")
+        )
         parents = work.stage(nodes.where("uses > 0").drop("parents"))
         if not tangled.get["nodes"]:
             return edges.toDF("doc_id", "component_id")
-        lifted = salted_join(edges, parents, "parent", "child", IDS_PER_TASK)
-        edges = work.stage(_small_star(lifted.select("child", F.col("lowest").alias("parent"))))
+        lifted = salted_join(edges, parents, "parent", "child", per_task)
+        shares = math.ceil(tangled.get["most_parents"] / per_task)
+        dealt = lifted.select("child", "lowest", F.pmod(F.xxhash64("parent"), F.lit(shares)))
+        edges = work.stage(_small_star(dealt.toDF("child", "parent", "share")))
 
 
 def _nodes(edges: DataFrame) -> DataFrame:
@@ -39,7 +48,10 @@ def _nodes(edges: DataFrame) -> DataFrame:
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
-    """Point every child, and all its other parents, at its lowest parent."""
-    lowest = F.min("parent").over(Window.partitionBy("child"))
+    """Point every child, and all its other parents, at its lowest parent in their `share`.
+
+    A child whose parents were split keeps one per share, and the next round joins those.
+    """
+    lowest = F.min("parent").over(Window.partitionBy("child", "share"))
     moved = F.when(F.col("parent") == lowest, F.col("child")).otherwise(F.col("parent"))
     return edges.select(moved.alias("child"), lowest.alias("parent")).distinct()

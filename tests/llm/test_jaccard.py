@@ -93,6 +93,14 @@ def test_components_of_a_shuffled_chain_and_a_star(spark):
         assert_rows(connected_components(table(spark, "a long, b long", *links), work), expected)
 
 
+def test_the_links_of_a_busy_id_are_split_without_losing_any(spark):
+    links = [(900, leaf) for leaf in range(60)] + [(100, leaf) for leaf in range(101, 160)]
+    expected = [(i, 0) for i in [*range(1, 60), 900]] + [(i, 100) for i in range(101, 160)]
+    with Workspace(spark, "test") as work:
+        found = connected_components(table(spark, "a long, b long", *links), work, per_task=8)
+        assert_rows(found, expected)
+
+
 def test_classes_match_all_pairs_on_groups_chains_ties_and_odd_texts(spark):
     crowd, chain, tie = prose(1, 70), prose(2, 400), prose(3, 14)
     texts = [edited(crowd, seed, seed % 4) for seed in range(1, 150)]
