@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from datetime import UTC, datetime
 from functools import partial
 from typing import Any
 
@@ -17,6 +18,7 @@ from purser.sources import csv_files, storage
 
 SUMMARY = "summary"
 UNFINISHED = {"status": "running"}
+EARLIER = "_earlier"
 
 _OWNER_NOTE = "_PURSER"
 _LATEST = "_LATEST"
@@ -41,7 +43,8 @@ class OutputFolder:
 
     Only an empty folder or one that the same job has used before is accepted, and the folder itself
     is never replaced, so a mistyped path cannot cost anybody their files. The summary of an earlier
-    run is marked `UNFINISHED` at once, so it never describes results that are being replaced.
+    run is marked `UNFINISHED` at once, so it never describes results that are being replaced. No
+    table is deleted: one that is replaced is kept under `EARLIER`, by its name and the time.
     """
 
     def __init__(self, spark: SparkSession, root: str, job: str) -> None:
@@ -64,8 +67,7 @@ class OutputFolder:
 
     def write_table(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Save a Parquet table and return the saved rows."""
-        writer = df.write.option("partitionOverwriteMode", "static").partitionBy(*partition_by)
-        writer.parquet(self.path(name), mode="overwrite")
+        df.write.partitionBy(*partition_by).parquet(self._vacated(name))
         return self.read_table(name, df.schema)
 
     def read_table(self, name: str, schema: StructType) -> DataFrame:
@@ -75,7 +77,7 @@ class OutputFolder:
 
     def write_csv(self, name: str, df: DataFrame, quote_empty: bool = True) -> DataFrame:
         """Save a folder of CSV parts and return what reading them back gives."""
-        csv_files.write_csv(df, self.path(name), "overwrite", quote_empty)
+        csv_files.write_csv(df, self._vacated(name), quote_empty=quote_empty)
         return csv_files.read_back(self.spark, self.path(name), df.schema)
 
     def write_reports(self, reports: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -94,6 +96,14 @@ class OutputFolder:
             self.write_document(name, learn())
         return read_document(self.spark, self.root, name)
 
+    def _vacated(self, name: str) -> str:
+        """The path of a result, once whatever an earlier run left there has been set aside."""
+        path = self.path(name)
+        if storage.exists(self.spark, path):
+            version = f"{datetime.now(UTC):%Y%m%dT%H%M%SZ}-{uuid.uuid4().hex[:8]}"
+            storage.move(self.spark, path, self.path(f"{EARLIER}/{name}/{version}"))
+        return path
+
 
 class NumberedWrites:
     """Parquet writes numbered by batch or version, each visible whole or not at all.

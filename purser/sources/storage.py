@@ -49,6 +49,19 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"could not write {path}")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or a folder lies at the path."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder an unused path on the same file system."""
+    (file_system, location), (_, target) = _locate(spark, path), _locate(spark, new_path)
+    if not (file_system.mkdirs(target.getParent()) and file_system.rename(location, target)):
+        raise OSError(f"could not move {path} to {new_path}")
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -4,7 +4,7 @@ from types import SimpleNamespace
 import pytest
 
 from purser import runtime
-from purser.sources.output import NumberedWrites, OutputFolder, read_document
+from purser.sources.output import EARLIER, NumberedWrites, OutputFolder, read_document
 from tests.support import assert_rows, table
 
 
@@ -34,6 +34,15 @@ def test_a_result_replaces_only_its_own_earlier_self(spark, output):
     assert Path(output.path("mine.txt")).read_text() == "kept"
 
 
+def test_replaced_tables_are_kept_even_if_the_new_write_fails(spark, output):
+    for run in 1, 2:
+        output.write_table("reports/t", table(spark, "run int", run))
+    with pytest.raises(Exception, match="stopped"):
+        output.write_table("reports/t", spark.range(1).selectExpr("int(raise_error('stopped')) x"))
+    assert_rows(output.write_table("reports/t", table(spark, "run int", 3)), [(3,)])
+    assert_rows(spark.read.parquet(output.path(f"{EARLIER}/reports/t/*")), [(1,), (2,)])
+
+
 def test_what_was_learned_once_is_not_learned_again(output):
     assert output.learn_once("value", lambda: 1) == output.learn_once("value", pytest.fail) == 1
 
