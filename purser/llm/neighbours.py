@@ -1,9 +1,10 @@
 """Approximate Euclidean nearest neighbours over the leaves of a k-means tree.
 
-The tree is fitted on a bounded sample and broadcast. All rows are stored by leaf, in packs of
-bounded size, so that a leaf of very many rows is spread over many tasks. Queries are packed by the
-leaves they visit in the same way, and each pair of packs is compared exactly. Of a crowd of equal
-vectors only those that can win a tie are compared, so the work does not grow with its square.
+The tree is fitted on a bounded sample and broadcast. Neighbouring leaves form shards, and a query
+travels once to each shard with leaves that it visits. The rows and the queries of a shard are cut
+into packs of bounded size, so that a crowded leaf is spread over many tasks, and each pair of packs
+is compared exactly, leaf by leaf. Of a crowd of equal vectors only those that can win a tie take
+part, so the work does not grow with its square.
 """
 
 from __future__ import annotations
@@ -12,26 +13,31 @@ import logging
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from purser.functions.columns import column
-from purser.llm.arrays import rank_in_run
+from purser.llm.arrays import from_lists, owners, rank_in_run
 from purser.llm.frames import chunks, with_computed
 from purser.llm.kmeans_tree import KMeansTree
-from purser.runtime import across_cores, staged
+from purser.runtime import across_cores, small_table, staged
 
 log = logging.getLogger(__name__)
 
-PACK_ROWS = 1024
+PACK_NUMBERS = 1 << 19
+CROWDED_LEAF_ROWS = 1024
+PROBED_ROWS = 1024
 MIN_SAMPLE_PER_LEAF = 8
 HELD_CANDIDATES = 1 << 18
 NUMBERS_AT_ONCE = 1 << 20
 
 _CANDIDATES = "query_id long, vec_id long, score double"
+_ARROW_CANDIDATES = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
 def usable_vectors(
@@ -85,7 +91,7 @@ class NeighbourIndex:
             return [pa.array(shared.value.assign(_matrix(chunk)))]
 
         placed = staged(with_computed(vectors, F.col("vector"), lambda: assign, "leaf int"))
-        return cls(tree, placed, dict(placed.groupBy("leaf").count().collect()))
+        return cls(tree, placed, _leaf_sizes(placed))
 
     def calibrate(self, k: int = 10, recall: float = 0.97, probe_rows: int = 256) -> int:
         """The leaf visits, widened by tenths, at which searches find `recall` of the `k` nearest.
@@ -98,7 +104,7 @@ class NeighbourIndex:
         ids, matrix = probes["vec_id"].to_numpy(), _matrix(probes["vector"].combine_chunks())
 
         def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            packs = chunks(batches, "vector", PACK_ROWS * matrix.shape[1])
+            packs = chunks(batches, "vector", PROBED_ROWS * matrix.shape[1])
             pairs = ((ids, matrix, p["vec_id"].to_numpy(), _matrix(p["vector"])) for p in packs)
             return _nearest_of_packs(pairs, k)
 
@@ -115,52 +121,68 @@ class NeighbourIndex:
         return visits
 
     def search(
-        self, queries: DataFrame, visits: int, k: int = 10, pack_rows: int = PACK_ROWS
+        self, queries: DataFrame, visits: int, k: int = 10, pack_rows: int | None = None
     ) -> DataFrame:
         """The `k` nearest rows in each query's `visits` best leaves, but for that with its own id.
 
         `queries` are `usable_vectors`; those of another length find nothing. Returns `query_id`,
         `rank` from 1, `vec_id` and `score`, the exact distance. Ties go to the smaller id. A query
         whose leaves hold too few rows visits more, so it finds `k`, or all there are.
+        A pack has about `pack_rows` vectors, by default as many as hold `PACK_NUMBERS` numbers.
         """
-        shared = queries.sparkSession.sparkContext.broadcast((self.tree, self.sizes))
+        spark, length = queries.sparkSession, self.tree.centres.shape[1]
+        pack_rows = pack_rows or math.ceil(PACK_NUMBERS / length)
+        index = self._with_first_copies(k + 1, min(pack_rows, CROWDED_LEAF_ROWS))
+        shards = _shards(index.sizes, pack_rows)
+        shared = spark.sparkContext.broadcast((index.tree, index.sizes))
+
+        def route(query: np.ndarray) -> list[list[int]]:
+            leaves = sorted(shards.keys() & _visited(*shared.value, query, visits, k + 1))
+            return [list(own) for _, own in groupby(leaves, shards.get)]
 
         def traverse(chunk: pa.Array) -> list[pa.Array]:
-            bins = [_visited(*shared.value, query, visits, k + 1) for query in _matrix(chunk)]
-            return [pa.array(bins, pa.list_(pa.int32()))]
+            return [pa.array(map(route, _matrix(chunk)), pa.list_(pa.list_(pa.int32())))]
 
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            packs = (pair for batch in batches for pair in zip(batch["queries"], batch["rows"]))
-            return _nearest_of_packs(((*_unpacked(q), *_unpacked(r)) for q, r in packs), k)
+        def compare(tile: pa.Table) -> pa.Table:
+            return pa.Table.from_batches(_nearest_of_packs(_leaf_pairs(tile), k), _ARROW_CANDIDATES)
 
-        queries = queries.where(F.size("vector") == self.tree.centres.shape[1])
+        queries = queries.where(F.size("vector") == length)
         queries = across_cores(queries.select("vec_id", "vector"), "vec_id")
-        routed = with_computed(queries, F.col("vector"), lambda: traverse, "bins array<int>")
-        routed = staged(routed).select("vec_id", "vector", F.explode("bins").alias("leaf"))
-
-        def pack_counts(df: DataFrame, name: str) -> DataFrame:
-            return df.groupBy("leaf").agg(F.ceil(F.count("*") / pack_rows).alias(name))
-
-        rows = self._first_copies(k + 1, pack_rows)
+        routed = with_computed(queries, F.col("vector"), lambda: traverse, "bins array<array<int>>")
+        routed = staged(routed).select("vec_id", "vector", F.explode("bins").alias("leaves"))
+        rows = index.rows.select("vec_id", "vector", F.array("leaf"), F.lit(False))
+        both = routed.withColumn("is_query", F.lit(True)).union(rows)
         # One row per leaf of the tree, whose size the sample bounds.
-        counts = pack_counts(routed, "n_queries").join(pack_counts(rows, "n_rows"), "leaf")
-        counts = F.broadcast(staged(counts))
-        pairs = _packs(routed.join(counts, "leaf"), "queries", "rows").join(
-            _packs(rows.join(counts, "leaf"), "rows", "queries"),
-            ["leaf", "queries_pack", "rows_pack"],
-        )
-        return _ranked(pairs.select("queries", "rows").mapInArrow(compare, _CANDIDATES), k)
-
-    def _first_copies(self, count: int, pack_rows: int) -> DataFrame:
-        """The rows, with just the `count` smallest ids of a vector in leaves of several packs."""
-        leaves = ", ".join(str(leaf) for leaf, size in self.sizes.items() if size > pack_rows)
+        layout = F.broadcast(small_table(spark, shards.items(), "leaf int, shard int"))
+        tiles = _tiles(both.join(layout, F.col("leaves")[0] == F.col("leaf")), pack_rows)
+        return _ranked(tiles.applyInArrow(compare, _CANDIDATES), k)
+
+    def _with_first_copies(self, count: int, leaf_rows: int) -> NeighbourIndex:
+        """The index with only a vector's `count` smallest ids in leaves of over `leaf_rows`."""
+        leaves = ", ".join(str(leaf) for leaf, size in self.sizes.items() if size > leaf_rows)
         if not leaves:
-            return self.rows
+            return self
         crowded = F.expr(f"leaf IN ({leaves})")
         # Spark applies this limit in every task before the shuffle, so no task gets a whole crowd.
         turn = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
         firsts = self.rows.where(crowded).withColumn("turn", turn).where(F.col("turn") <= count)
-        return self.rows.where(~crowded).union(staged(firsts.drop("turn")))
+        rows = self.rows.where(~crowded).union(staged(firsts.drop("turn")))
+        return NeighbourIndex(self.tree, rows, _leaf_sizes(rows))
+
+
+def _leaf_sizes(rows: DataFrame) -> dict[int, int]:
+    return dict(rows.groupBy("leaf").count().collect())
+
+
+def _shards(sizes: dict[int, int], pack_rows: int) -> dict[int, int]:
+    """Each leaf's shard: siblings share one as far as a pack goes, and a large leaf has its own."""
+    shards, shard, held = {}, 0, 0
+    for leaf, size in sorted(sizes.items()):
+        if held + size > pack_rows:
+            shard, held = shard + 1, 0
+        shards[leaf] = shard
+        held += size
+    return shards
 
 
 def _visited(
@@ -182,14 +204,21 @@ def _drawn(rows: DataFrame, count: int, total: int) -> DataFrame:
     return rows.where(lot < 2 * count + 100).orderBy(lot, "vec_id").limit(count)
 
 
-def _packs(rows: DataFrame, side: str, other: str) -> DataFrame:
-    """One side's rows in packs per leaf, each repeated for every pack of the other side."""
-    pack = F.pmod(F.xxhash64("vec_id"), F.col(f"n_{side}")).alias(f"{side}_pack")
-    packs = rows.groupBy("leaf", f"n_{other}", pack).agg(
-        F.collect_list(F.struct("vec_id", "vector")).alias(side)
+def _tiles(vectors: DataFrame, pack_rows: int) -> GroupedData:
+    """The queries and rows of each shard in packs, grouped by pairs of one pack of either kind."""
+    is_query = F.col("is_query")
+    counts = vectors.groupBy("shard").agg(
+        F.ceil(F.count_if(is_query) / pack_rows).alias("query_packs"),
+        F.ceil(F.count_if(~is_query) / pack_rows).alias("row_packs"),
     )
-    partners = F.sequence(F.lit(0).cast("long"), F.col(f"n_{other}") - 1)
-    return packs.select("leaf", f"{side}_pack", side, F.explode(partners).alias(f"{other}_pack"))
+    # There are no more shards than leaves.
+    dealt = vectors.join(F.broadcast(staged(counts.where("query_packs > 0"))), "shard")
+    for side, is_own in ("query", is_query), ("row", ~is_query):
+        packs = F.col(f"{side}_packs")
+        one, every = F.array(F.pmod(F.xxhash64("vec_id"), packs)), F.sequence(F.lit(0), packs - 1)
+        dealt = dealt.withColumn(f"{side}_pack", F.explode(F.when(is_own, one).otherwise(every)))
+    keys = ["shard", "query_pack", "row_pack"]
+    return dealt.select(*keys, "is_query", "vec_id", "vector", "leaves").groupBy(*keys)
 
 
 def _ranked(candidates: DataFrame, k: int) -> DataFrame:
@@ -202,9 +231,27 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
     return vectors.flatten().to_numpy().reshape(len(vectors), -1)
 
 
-def _unpacked(pack: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
-    ids, vectors = pack.values.flatten()
-    return ids.to_numpy(), _matrix(vectors)
+def _leaf_pairs(tile: pa.Table) -> Iterator[tuple]:
+    """The ids and vectors of each leaf's visitors, a bounded block at a time, and of its rows."""
+    packs = tile.filter(tile["is_query"]), tile.filter(pc.invert(tile["is_query"]))
+    if not all(map(len, packs)):
+        return
+    (query_ids, queries, visitors), (row_ids, rows, residents) = map(_unpacked, packs)
+    for leaf in visitors.keys() & residents.keys():
+        ids, vectors = row_ids[residents[leaf]], rows[residents[leaf]]
+        step = math.ceil(NUMBERS_AT_ONCE / len(ids))
+        for low in range(0, len(visitors[leaf]), step):
+            block = visitors[leaf][low : low + step]
+            yield query_ids[block], queries[block], ids, vectors
+
+
+def _unpacked(pack: pa.Table) -> tuple[np.ndarray, np.ndarray, dict[int, np.ndarray]]:
+    """A pack's ids and vectors, and for each leaf the positions of those that name it."""
+    leaves, offsets = from_lists(pack["leaves"].combine_chunks())
+    order = np.argsort(leaves)
+    named, starts = np.unique(leaves[order], return_index=True)
+    by_leaf = dict(zip(named.tolist(), np.split(owners(offsets)[order], starts[1:])))
+    return pack["vec_id"].to_numpy(), _matrix(pack["vector"].combine_chunks()), by_leaf
 
 
 def _nearest_of_packs(pairs: Iterator[tuple], k: int) -> Iterator[pa.RecordBatch]:

@@ -68,6 +68,18 @@ def test_small_leaves_still_give_every_query_all_its_neighbours(spark, count, ex
     assert_rows(found, [(query, expected) for query in range(count)])
 
 
+@pytest.mark.parametrize("pack_rows", [7, None])
+def test_only_the_visited_leaves_are_searched_however_they_are_packed(spark, pack_rows):
+    matrix = np.random.default_rng(0).normal(size=(400, 8))
+    index = index_of(spark, matrix, leaf_rows=30)
+    homes, expected = index.tree.assign(matrix), []
+    for query in range(100):
+        rows = np.flatnonzero(np.isin(homes, list(index.tree.best_bins(matrix[query]))[:3]))
+        found = brute_force(matrix[rows], [np.searchsorted(rows, query)], k=5)
+        expected += [(query, rank, rows[row], score) for _, rank, row, score in found]
+    assert_rows(index.search(index.rows.where("vec_id < 100"), 3, 5, pack_rows), expected)
+
+
 def test_a_crowd_of_copies_is_thinned_before_it_is_shuffled(spark, monkeypatch):
     matrix = clustered(3_300)
     matrix[::3] = matrix[0]
