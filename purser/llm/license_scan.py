@@ -1,8 +1,9 @@
 """Identify licenses by conditional compression, and confirm them by their exact wording.
 
 A block that restates a template compresses far better with that template as a Zstandard raw
-dictionary. The templates that save most are compared with the block word by word, because
-compression cannot tell "version 2" from "version 3", or notice a "not".
+dictionary. That saving only ranks the templates: all that the block has enough words of are
+compared with it word by word, because compression cannot tell "version 2" from "version 3" or
+notice a "not", and may save next to nothing on a short notice.
 """
 
 from __future__ import annotations
@@ -36,8 +37,6 @@ DECISIVE = NEGATIONS | frozenset(
 )
 SPELLINGS = {"licence": "license", "licenced": "licensed"}
 
-WINNERS = 12
-MIN_REDUCTION = 0.35
 MAX_DIFFERENCE = 0.15
 CACHED_BLOCKS = 1024
 
@@ -115,16 +114,20 @@ class _Match:
 class _Template:
     def __init__(self, license_: str, text: str, plain: zstandard.ZstdCompressor) -> None:
         self.license, self.words = license_, _words(text)
+        self.allowed = int(MAX_DIFFERENCE * len(self.words))
         own = _as_bytes(self.words)
         self.compress = _compressor(own).compress
         self.own_saving = max(1, len(plain.compress(own)) - len(self.compress(own)))
 
+    def may_match(self, vocabulary: set[str]) -> bool:
+        """False only if a block of these words lacks more of the wording than `compare` allows."""
+        return sum(word not in vocabulary for word in self.words) <= self.allowed
+
     def compare(self, words: Sequence[str]) -> _Match | None:
         """The wording differences around the longest shared run, unless they are too many."""
-        allowed = int(MAX_DIFFERENCE * len(self.words))
         anchor = SequenceMatcher(None, self.words, words, autojunk=False).find_longest_match()
-        low = max(0, anchor.b - anchor.a - allowed)
-        near = words[low : anchor.b - anchor.a + len(self.words) + allowed]
+        low = max(0, anchor.b - anchor.a - self.allowed)
+        near = words[low : anchor.b - anchor.a + len(self.words) + self.allowed]
         edits = SequenceMatcher(None, self.words, near, autojunk=False).get_opcodes()
         equal = [(start, end) for kind, _, _, start, end in edits if kind == "equal"]
         if not equal:
@@ -134,7 +137,7 @@ class _Template:
         missing = [word for start, end, _, _ in edits for word in self.words[start:end]]
         inside = (near[max(start, first) : min(end, last)] for _, _, start, end in edits)
         added = [word for run in inside for word in run]
-        if max(len(missing), len(added)) > allowed:
+        if max(len(missing), len(added)) > self.allowed:
             return None
         return _Match(low + first, low + last, len(self.words) - len(missing), missing, added)
 
@@ -206,14 +209,15 @@ class LicenseMatcher:
         return _apart(findings)
 
     def _winner(self, words: list[str]) -> tuple[_Template, float, _Match] | None:
-        """Of the templates that compress the words best, that whose wording explains the most."""
+        """The template whose wording explains the most; of equals, that which compresses best."""
         if not self._cues.search(" ".join(words)):
             return None
-        data = _as_bytes(words)
+        data, vocabulary = _as_bytes(words), set(words)
+        possible = [template for template in self._templates if template.may_match(vocabulary)]
         alone = len(self._plain.compress(data))
-        reductions = [(t, (alone - len(t.compress(data))) / t.own_saving) for t in self._templates]
-        ranked = sorted(reductions, key=lambda entry: -entry[1])[:WINNERS]
-        compared = [(t, share, t.compare(words)) for t, share in ranked if share >= MIN_REDUCTION]
+        reductions = [(t, (alone - len(t.compress(data))) / t.own_saving) for t in possible]
+        ranked = sorted(reductions, key=lambda entry: -entry[1])
+        compared = [(t, share, t.compare(words)) for t, share in ranked]
         return max(
             (entry for entry in compared if entry[2]),
             key=lambda entry: entry[2].equal - len(entry[2].missing) - len(entry[2].added),

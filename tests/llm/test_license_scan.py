@@ -30,6 +30,31 @@ def test_every_template_is_told_from_its_relatives(matcher, frame):
     assert found == {text: [(name, True, [], [])] for name, text in standard_templates()}
 
 
+def test_every_template_is_found_whatever_the_length_of_the_next_sentence(matcher):
+    missed = [
+        (text, n_words)
+        for name, text in standard_templates()
+        for n_words in range(41)
+        if verdicts(matcher, f"{text.rstrip('.')}. {' '.join(prose(n_words, n_words))}.")
+        != [(name, True, [], [])]
+    ]
+    assert len(missed) == 0, missed[:5]
+
+
+@pytest.mark.parametrize(
+    ("name", "text"),
+    [
+        (
+            "MIT",
+            "Released under the MIT License. See the file in the project root for more details.",
+        ),
+        (RESERVED, "All rights reserved. No part of this page may be copied without our consent."),
+    ],
+)
+def test_a_notice_that_compresses_badly_is_found(matcher, name, text):
+    assert verdicts(matcher, text) == [(name, True, [], [])]
+
+
 def test_comment_marks_case_and_wrapping_do_not_matter(matcher):
     header = f"/* ALL RIGHTS\n * RESERVED. {FILLER}. And. More.\n * " + TEXTS["BSD-3-Clause"]
     found = verdicts(matcher, header.replace("\n", "\r\n * "))
