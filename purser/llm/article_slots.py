@@ -15,6 +15,7 @@ MIN_CONSTANT_MATCHES = 3
 CONSTANT_WEIGHT = 0.05
 LANDMARK_WEIGHT = 6
 CORE_LEAD = 1.5
+LINK_SHARE = 0.8
 
 
 class Slot:
@@ -25,11 +26,13 @@ class Slot:
     `landmark` an `article` or `main`.
     """
 
-    def __init__(self, term: Term, page_prose: float | None = None) -> None:
-        page_prose = _all_prose(term) / term.seen if page_prose is None else page_prose
+    def __init__(self, term: Term, discount: float | None = None) -> None:
+        # What template text takes off the prose of an average page.
+        if discount is None:
+            discount = (term.page_chars - _all_prose(term)) / term.seen
         self.term = term
         self.tag, *names = term.label.split()
-        self.children = {label: Slot(child, page_prose) for label, child in term.children.items()}
+        self.children = {label: Slot(child, discount) for label, child in term.children.items()}
         kept = [child for child in self.children.values() if not child.furniture]
         self.prose = _own_prose(term) + sum(child._prose_within(term) for child in kept)
         self.title_prose = self.prose if self.tag == "h1" else sum(c.title_prose for c in kept)
@@ -43,6 +46,7 @@ class Slot:
         # Names such as "sidebar-left", and forms, are also put around the whole article.
         titled_body = self.headline and self.prose > self.title_prose
         holds_article = titled_body or self.tag == "form" and self.landmark
+        page_prose = term.page_chars / term.seen - discount
         wraps = holds_article and 2 * _all_prose(term) / term.seen > page_prose
         self.furniture = named and not wraps
 
@@ -99,11 +103,26 @@ class Slot:
             listed = boxed or slot.tag in ("ul", "ol")
             if slot.furniture:
                 yield from slot._headlines(child) if keep_titles and slot.is_header else ()
-            elif listed and slot.link_chars > 0.8 * slot.chars:
+            elif listed and slot._is_link_list(child):
                 continue
             elif not (boxed and self.varies and not slot.varies):
                 yield from slot._blocks(child, keep_titles)
 
+    def _is_link_list(self, node: Node) -> bool:
+        """Whether the slot is mostly links. A list of prose in such a slot is no link list."""
+        if self.link_chars <= LINK_SHARE * self.chars:
+            return False
+        runs = list(self._runs(node))
+        linked = sum(run.link_chars for run in runs) > LINK_SHARE * sum(len(r.text) for r in runs)
+        return linked or self.tag not in ("ul", "ol")
+
+    def _runs(self, node: Node) -> Iterator[Node]:
+        if node.text:
+            yield node
+        for child, slot in self._parts(node):
+            if not slot.furniture:
+                yield from slot._runs(child)
+
     def _headlines(self, node: Node) -> Iterator[str]:
         if self.tag == "h1":
             yield from self._blocks(node, False)

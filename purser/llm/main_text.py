@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
-from functools import lru_cache, reduce
+import math
+from collections.abc import Callable, Iterator
+from functools import lru_cache, partial, reduce
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from purser.llm.article_slots import Slot
@@ -17,28 +20,44 @@ from purser.llm.wrappers import Term
 from purser.operators.joins import Lookup
 
 CACHED_WRAPPERS = 256
+PAGES_PER_PART = 128
+BYTES_PER_PART = 8 << 20
+PARTS_PER_MERGE = 64
 
+_PART_SCHEMA = "host string, part long, wrapper string"
 
-def infer_wrappers(pages: DataFrame, sample_pages: int = 24, max_bytes: int = 1 << 20) -> DataFrame:
+
+def infer_wrappers(pages: DataFrame) -> DataFrame:
     """Per `host`: its `wrapper` as JSON, and the same as a readable `expression`.
 
-    A wrapper is aligned with up to `sample_pages` pages of at most `max_bytes`, chosen by hash.
-    Each task passes on only that many per host, so a host may hold any share of the table. A host
-    with a single page has nothing to align, and gets no wrapper.
+    A wrapper is aligned with every distinct page of its host, and counts each once. Pages are dealt
+    into parts by hash and the parts' wrappers merged level by level, so a host may hold any share
+    of the table. A host with a single distinct page has nothing to align, and gets no wrapper.
     """
+    size = F.octet_length("html")
     hosted = pages.select(_host().alias("host"), valid_text("html").alias("html"))
-    hosted = hosted.where((F.col("host") != "") & F.octet_length("html").between(1, max_bytes))
-    turn = F.row_number().over(Window.partitionBy("host").orderBy(F.xxhash64("html")))
-    sample = hosted.withColumn("turn", turn).where(F.col("turn") <= sample_pages)
-
-    def infer(site: pa.Table) -> pa.Table:
-        distinct = dict.fromkeys(site.sort_by("turn")["html"].to_pylist())
-        wrapper = reduce(Term.merged, (Term.literal(parse_page(html)) for html in distinct))
-        stored = {"wrapper": [json.dumps(wrapper.to_lists())], "expression": [str(wrapper)]}
-        return pa.table({"host": site["host"][:1]} | stored).filter([len(distinct) > 1])
-
-    schema = "host string, wrapper string, expression string"
-    return sample.groupBy("host").applyInArrow(infer, schema)
+    hosted = hosted.where((F.col("host") != "") & (size > 0))
+    n_parts = F.ceil(F.greatest(F.count("*") / PAGES_PER_PART, F.sum(size) / BYTES_PER_PART))
+    hosts = Lookup.of(hosted.groupBy("host").agg(n_parts.alias("n_parts")).toDF("site", "n_parts"))
+    part = F.pmod(F.xxhash64("html"), F.col("n_parts")).alias("part")
+    dealt = hosts.join(hosted, {"site": F.col("host")}).select("host", part, "html")
+
+    def literals(ordered: Iterator[str]) -> Iterator[Term]:
+        return (Term.literal(parse_page(html)) for html, _ in groupby(ordered))
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches, "wrapper"):
+            terms = list(map(_stored_term, chunk["wrapper"].to_pylist()))
+            described = chunk.append_column("expression", pa.array(map(str, terms), pa.string()))
+            yield described.drop_columns("part").filter([term.seen > 1 for term in terms])
+
+    parts = _merged_parts(dealt, "html", literals)
+    most = hosts.table.agg(F.max("n_parts")).first()[0] or 1
+    while most > 1:
+        parts = parts.withColumn("part", F.expr(f"part DIV {PARTS_PER_MERGE}"))
+        parts = _merged_parts(parts, "wrapper", partial(map, _stored_term))
+        most = math.ceil(most / PARTS_PER_MERGE)
+    return parts.mapInArrow(describe, "host string, wrapper string, expression string")
 
 
 def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> DataFrame:
@@ -46,7 +65,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
 
     The whole `html` is matched against its host's wrapper, from `infer_wrappers` unless given. A
     page that does not match is first aligned with the wrapper, and one without a wrapper or a
-    usable url is its own, so nothing is lost to the sample. Null or empty html gives empty text.
+    usable url is its own. Null or empty html gives empty text.
     Repeated rows and null ids stay as they are, and other columns are ignored.
     """
     wrappers = infer_wrappers(pages) if wrappers is None else wrappers
@@ -56,7 +75,7 @@ def extract_main_text(pages: DataFrame, wrappers: DataFrame | None = None) -> Da
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         @lru_cache(CACHED_WRAPPERS)
         def load(stored: str | None) -> Slot | None:
-            return Slot(Term.from_lists(json.loads(stored))) if stored else None
+            return Slot(_stored_term(stored)) if stored else None
 
         for chunk in chunks(batches, "html"):
             slots = (load(stored.as_py()) for stored in chunk["wrapper"])
@@ -76,6 +95,26 @@ def article_text(html: str | None, wrapper: Slot | None = None) -> str:
     return "\n".join(wrapper.article(page))
 
 
+def _merged_parts(
+    rows: DataFrame, name: str, terms: Callable[[Iterator[str]], Iterator[Term]]
+) -> DataFrame:
+    """One wrapper per host and part, from the `terms` of its sorted values in column `name`."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        records = (record for chunk in chunks(batches, name) for record in chunk.to_pylist())
+        for (host, part), group in groupby(records, itemgetter("host", "part")):
+            wrapper = reduce(Term.merged, terms(map(itemgetter(name), group)))
+            stored = json.dumps(wrapper.to_lists())
+            yield pa.record_batch({"host": [host], "part": [part], "wrapper": [stored]})
+
+    ordered = rows.repartition("host", "part").sortWithinPartitions("host", "part", name)
+    return ordered.mapInArrow(merge, _PART_SCHEMA)
+
+
+def _stored_term(stored: str) -> Term:
+    return Term.from_lists(json.loads(stored))
+
+
 def _host() -> Column:
     pattern = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
     return F.lower(F.regexp_extract(valid_text("url"), pattern, 1))

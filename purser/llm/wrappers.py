@@ -37,6 +37,7 @@ class Term:
     """An element with an expression for its content, or text that is `constant` or else a slot.
 
     `seen` counts the matches so far, `chars` their own text, and `link_chars` that inside links.
+    `page_chars` adds up, for every match, the text outside links of the page that it was on.
     """
 
     label: str
@@ -46,6 +47,7 @@ class Term:
     seen: int = 1
     chars: int = 0
     link_chars: int = 0
+    page_chars: int = 0
     children: dict[str, Term] = field(init=False, repr=False, compare=False)
 
     def __post_init__(self) -> None:
@@ -53,10 +55,12 @@ class Term:
         self._matcher: tuple[dict[str, str], re.Pattern] | None = None
 
     @classmethod
-    def literal(cls, node: Node) -> Term:
+    def literal(cls, node: Node, page_chars: int | None = None) -> Term:
         """The expression of one page or element, with its repeats folded."""
-        groups = _fold([Group([cls.literal(child)]) for child in node.children])
-        return cls(node.label, groups, False, node.text, 1, len(node.text), node.link_chars)
+        page_chars = _unlinked_chars(node) if page_chars is None else page_chars
+        groups = _fold([Group([cls.literal(child, page_chars)]) for child in node.children])
+        counts = 1, len(node.text), node.link_chars, page_chars
+        return cls(node.label, groups, False, node.text, *counts)
 
     def merged(self, other: Term) -> Term:
         """An expression that matches whatever either does. Both have the same label."""
@@ -68,6 +72,7 @@ class Term:
             self.seen + other.seen,
             self.chars + other.chars,
             self.link_chars + other.link_chars,
+            self.page_chars + other.page_chars,
         )
 
     def matches(self, node: Node) -> bool:
@@ -92,7 +97,7 @@ class Term:
     def to_lists(self) -> list:
         """The expression as plain lists, to store as JSON."""
         groups = [[[term.to_lists() for term in g.terms], g.repeated] for g in self.groups]
-        counts = [self.seen, self.chars, self.link_chars]
+        counts = [self.seen, self.chars, self.link_chars, self.page_chars]
         return [self.label, groups, self.optional, self.constant, *counts]
 
     @classmethod
@@ -111,6 +116,10 @@ class Term:
         return f"({body})?" if self.optional else body
 
 
+def _unlinked_chars(node: Node) -> int:
+    return len(node.text) - node.link_chars + sum(map(_unlinked_chars, node.children))
+
+
 def _align(ours: Sequence[Group], theirs: Sequence[Group]) -> Iterator[Group]:
     """Walk two sequences in step. At a mismatch, the side that can catch up skips an optional."""
     places = {label: place for place, group in enumerate(ours) for label in group.labels()}

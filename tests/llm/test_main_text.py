@@ -1,6 +1,7 @@
 """All pages in this file are made up for the tests."""
 
 import html
+import json
 import re
 from functools import reduce
 
@@ -144,12 +145,39 @@ def test_pages_beyond_the_sample_and_odd_rows(spark):
     urls = None, "no url", *["//same.invalid"] * 5
     rows += [(None, url, *page("landmarks", 2)) for url in urls]
     pages = with_clashes(table(spark, PAGES, *(row[:3] for row in rows)))
-    wrappers = infer_wrappers(pages, sample_pages=5)
-    assert [row.host for row in wrappers.collect()] == ["big.invalid"]
-    assert_rows(extract_main_text(pages, wrappers), [(i, url, text) for i, url, _, text in rows])
+    expected = [(i, url, text) for i, url, _, text in rows]
+    for known in pages.where("page_id IS NULL OR page_id < 5"), pages:
+        wrappers = infer_wrappers(known)
+        assert [row.host for row in wrappers.collect()] == ["big.invalid"]
+        assert_rows(extract_main_text(pages, wrappers), expected)
     assert_rows(extract_main_text(table(spark, PAGES)), [])
 
 
+def site(spark, markups):
+    return table(spark, PAGES, *((i, f"//site.invalid/{i}", m) for i, m in enumerate(markups)))
+
+
+def test_a_wrapper_counts_every_distinct_page_once_whatever_its_size(spark):
+    texts = [f"page {i}" for i in range(9_000)] + ["x" * (2 << 20)]
+    pages = site(spark, (f"<p>{text}" for text in texts + texts[:1] * 500))
+    (row,) = infer_wrappers(pages).collect()
+    slot = Slot(Term.from_lists(json.loads(row.wrapper)))
+    assert (slot.term.seen, slot.chars) == (len(texts), sum(map(len, texts)))
+
+
+def test_rare_boxes_and_lists_are_judged_by_all_pages_of_the_host(spark):
+    markups, articles = [], []
+    for i in range(600):
+        blocks = [" ".join(prose(3 * i + k, 20)) for k in range(2 + (i % 100 == 1))]
+        markup = f"<article><h1>{blocks[0]}</h1><p>{blocks[1]}</p>"
+        markup += "".join(f"<ul><li>{block}</ul>" for block in blocks[2:])
+        markup += f"<ul><li><a href=/{i}>see {blocks[0]}</a></ul>" * (i % 10 == 2)
+        markups.append(markup + "<div>Tell a friend about us</div>" * (i % 200 == 3))
+        articles.append("\n".join(blocks))
+    found = extract_main_text(site(spark, markups))
+    assert_rows(found.select("page_id", "text"), list(enumerate(articles)))
+
+
 def test_the_query_returns_the_article_elements(spark, data_dir):
     def article(markup):
         blocks = re.split("<[^>]*>", re.search("(?s)<article>(.*)</article>", markup)[1])
