@@ -1,18 +1,19 @@
 """Find and cut passages that repeat, exactly or nearly, across documents.
 
 Every document is reduced to its compact windows under several hash functions, and a sieve drops
-those whose min-hash occurs nowhere else. Each remaining window is paired with only two hubs, the
+those whose min-hash occurs nowhere else. Each remaining window is first paired with two hubs, the
 first and the last document with its min-hash, so a passage in a million documents makes two
 million pairs. Pairs that collide on one subsequence under enough functions are verified on their
 texts. Passages that match only the last document go through the same steps among themselves.
-Exact repeats that no hub has are then found in the `leftovers` of the windows.
+Exact repeats that no hub has are then found in the `leftovers` of the windows, and edited
+ones by `edited_repeats`, which tries every earlier document that could be a source.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import itemgetter
 
 import numpy as np
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from purser.llm.alignment import similar_spans
 from purser.llm.arrays import from_lists, run_offsets, slices, to_lists
 from purser.llm.compact_windows import WINDOW, agreeing_functions, compact_windows
+from purser.llm.edited_repeats import with_edited_repeats
 from purser.llm.exchange import Exchange, tasks_for
 from purser.llm.frames import (
     CHUNK_BYTES,
@@ -99,7 +101,9 @@ def repeated_passages(
         found = _shared_with_hubs(windows, texts, rule, work)
         stretches = leftover_stretches(windows, found, rule.min_words, rule.span, rule.functions)
         pairs = work.stage(leftover_pairs(work.stage(stretches), texts, rule.min_words, work))
-        found = found.union(_verified(pairs, texts, rule, work))
+        verified = partial(_verified, texts=texts, rule=rule, work=work)
+        found = found.union(work.stage(verified(pairs)))
+        found = with_edited_repeats(found, windows, texts, rule, work, verified)
         source = F.min(F.struct(*_SOURCE_SPAN, "similarity")).alias("source")
         return staged(found.groupBy(*_SPAN).agg(source).select(*_SPAN, "source.*"))
 

@@ -96,6 +96,33 @@ def test_every_exact_repeat_is_covered_in_texts_made_of_a_few_stock_phrases(spar
     assert uncovered_words(words, found) == {}
 
 
+def test_edited_repeats_among_frequent_shingles_equal_those_of_all_pairs(spark):
+    rng, notices = random.Random(0), []
+    for doc in range(150):
+        notice = prose(1, 70)
+        notice[23], notice[46] = f"name{rng.randrange(120)}", f"town{doc}"
+        notices.append(notice)
+    texts = [[f"head{doc}"] * 9 + words + [f"tail{doc}"] * 9 for doc, words in enumerate(notices)]
+    sets = list(map(shingle_set, notices))
+    similar = {
+        (doc, source): score
+        for doc, own in enumerate(sets)
+        for source, other in enumerate(sets[:doc])
+        if (score := len(own & other) / len(own | other)) >= 0.8
+    }
+    found = repeated_passages(documents(spark, texts)).collect()
+    assert similar and {row[:3] for row in found} == {(doc, 9, 79) for doc, _ in similar}
+    assert all(row.similarity == similar[row.doc_id, row.source_doc_id] for row in found)
+
+
+def test_the_only_source_is_found_among_many_documents_that_have_its_shingles(spark):
+    passage = prose(1, 60)
+    copy = passage[:30] + ["changed"] + passage[31:]
+    texts = [passage[:35] + prose(10 + doc, 60) + passage[25:] for doc in range(200)]
+    texts[100], texts[150] = passage, copy
+    assert_rows(repeated_passages(documents(spark, texts)), [(150, 0, 60, 100, 0, 60, 51 / 61)])
+
+
 def test_cutting_keeps_the_first_occurrence_and_every_row(spark):
     passage = " ".join(prose(1, 60))
     rows = [(1, passage), (1, passage), (2, f" start\n{passage}  end"), (None, passage), (3, None)]
