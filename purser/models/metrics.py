@@ -2,6 +2,10 @@
 
 Every metric uses the rows whose label is 0 or 1 and whose score is present, and gives one result
 per group of the `by` columns, or a single one without them.
+
+Where a metric takes `each`, those groups are broken down by each of these columns in turn, as
+`group_column` and its non-null `group_value` in text. A `weight` column says how many rows each
+row stands for.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from pyspark.sql import functions as F
 
 from purser.functions.columns import column, is_present
 from purser.models.roles import label_value, labelled_rows
+from purser.models.score_ranges import BREAKDOWN, breakdown_parts
 from purser.operators.joins import Lookup
 from purser.runtime import checkpoint
 
@@ -36,12 +41,23 @@ def confusion_counts(
     by: Sequence[str] = (),
     threshold: float = THRESHOLD,
     expected: bool = False,
+    each: Sequence[str] = (),
+    weight: str | None = None,
 ) -> DataFrame:
     """The counts `tn`, `fp`, `fn` and `tp`, and on request the `expected` number of positives."""
     cell = F.col("_positive") * 2 + predict_class(F.col("_score"), threshold)
-    counts = [F.count_if(cell == 2 * a + p).alias(name) for name, (a, p) in CELLS.items()]
-    counts += [F.sum("_score").alias("expected")] if expected else []
-    return _scored(df, label, score, by).groupBy(*map(column, by)).agg(*counts)
+    totals = {
+        name: F.coalesce(F.sum(F.when(cell == 2 * a + p, F.col("_rows"))), F.lit(0))
+        for name, (a, p) in CELLS.items()
+    }
+    totals |= {"expected": F.sum(F.col("_score") * F.col("_rows"))} if expected else {}
+    groups = _scored(df, label, score, by, each, weight).groupBy(*map(column, [*by, *each]))
+    counts = groups.agg(*(total.alias(name) for name, total in totals.items()))
+    if not each:
+        return counts
+    counts = counts.unpivot([*map(column, by), *totals], [*map(column, each)], *BREAKDOWN)
+    groups = counts.dropna(subset="group_value").groupBy(*map(column, by), *BREAKDOWN)
+    return groups.agg(*(F.sum(name).alias(name) for name in totals))
 
 
 def confusion_matrix(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -72,13 +88,24 @@ def classification_metrics(counts: DataFrame) -> DataFrame:
     )
 
 
-def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = ()) -> DataFrame:
+def roc_auc(
+    df: DataFrame,
+    label: str,
+    score: str,
+    by: Sequence[str] = (),
+    each: Sequence[str] = (),
+    weight: str | None = None,
+) -> DataFrame:
     """`n_positive`, `n_negative` and the exact `auc`; ties count half, one class gives null.
 
     Counts per distinct score are cut into ranges. Each range counts the pairs that its positives
-    win within it, and the pairs between ranges follow from the ranges' totals.
+    win within it, and the pairs between ranges follow from the ranges' totals. All breakdowns by
+    `each` share one sort of the rows as they are, so equal rows are best folded into a `weight`.
     """
-    return _exact_auc(_scored(df, label, score, by), by)
+    scored = _scored(df, label, score, by, each, weight)
+    if each:
+        return _combine_parts(breakdown_parts(scored, by, each), [*by, *BREAKDOWN])
+    return _exact_auc(scored, by)
 
 
 def counts_and_auc(
@@ -122,14 +149,23 @@ def roc_auc_approx(
     return estimates.where(~unsure).drop("_doubt").union(_exact_auc(scored, by))
 
 
-def _scored(df: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame:
+def _scored(
+    df: DataFrame,
+    label: str,
+    score: str,
+    by: Sequence[str],
+    each: Sequence[str] = (),
+    weight: str | None = None,
+) -> DataFrame:
     return (
         labelled_rows(df, label)
         .where(is_present(df, score))
         .select(
             *map(column, by),
+            *(column(name).cast("string").alias(name) for name in each),
             label_value(df, label).cast("int").alias("_positive"),
             column(score).cast("double").alias("_score"),
+            (F.zeroifnull(column(weight)) if weight else F.lit(1)).cast("long").alias("_rows"),
         )
     )
 
@@ -149,8 +185,8 @@ def _exact_auc(scored: DataFrame, by: Sequence[str], **tallies: Column) -> DataF
     keys = [column(name) for name in by]
     positives, negatives = F.col("_positives"), F.col("_negatives")
     counts = scored.groupBy(*keys, "_score").agg(
-        F.sum("_positive").alias("_positives"),
-        F.count_if(F.col("_positive") == 0).alias("_negatives"),
+        F.sum(F.col("_positive") * F.col("_rows")).alias("_positives"),
+        F.sum((1 - F.col("_positive")) * F.col("_rows")).alias("_negatives"),
     )
     ranged = counts.repartitionByRange(*keys, "_score").withColumn("_part", F.spark_partition_id())
     so_far = Window.partitionBy(*keys, "_part").orderBy("_score")

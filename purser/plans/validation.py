@@ -21,6 +21,7 @@ from purser.sources.output import OutputFolder
 from purser.sources.tables import read_table
 
 _GROUP = ["model", "group_column", "group_value"]
+_BREAKDOWNS = ["all", "pclass", "sex", SHIP]
 _MEASURES = ["n", "survivors", "expected_survivors", "accuracy", "precision", "recall", "f1", "auc"]
 
 
@@ -50,11 +51,12 @@ def validate_models(study: DataFrame, passengers: DataFrame, output_path: str) -
     )
     is_labelled = F.col("outcome").isin(0, 1).eqNullSafe(True)
     scores = _scores_by_group(classifier, cleaning.cleaned.where(is_labelled))
-    counts = metrics.confusion_counts(scores, "outcome", "probability", _GROUP, expected=True)
+    groups = {"by": ["model"], "each": _BREAKDOWNS, "weight": "count"}
+    counts = metrics.confusion_counts(scores, "outcome", "probability", expected=True, **groups)
     report = metrics.classification_metrics(counts).withColumns(
         {"survivors": F.col("tp") + F.col("fn"), "expected_survivors": F.col("expected")}
     )
-    report = report.join(metrics.roc_auc(scores, "outcome", "predictor", _GROUP), _GROUP)
+    report = report.join(metrics.roc_auc(scores, "outcome", "predictor", **groups), _GROUP)
 
     dropped = cleaning.cleaner.is_impossible()
     left_out = cleaning.filled.agg(
@@ -71,16 +73,12 @@ def validate_models(study: DataFrame, passengers: DataFrame, output_path: str) -
 
 
 def _scores_by_group(classifier: Classifier, rows: DataFrame) -> DataFrame:
-    """Each row's `outcome`, `predictor` and `probability`, per model and group that it is in."""
+    """Per model, the `count` of rows alike in groups, `outcome`, `predictor` and `probability`."""
     terms, fits = classifier.design.terms(rows), classifier.fits
-    groups = {
-        "all": F.lit("all"),
-        "pclass": F.col("recorded_class"),
-        "sex": F.col("sex"),
-        SHIP: upper_key(SHIP),
-    }
+    groups = {"pclass": F.col("recorded_class"), "sex": F.col("sex"), SHIP: upper_key(SHIP)}
     columns = groups | {model: fit.predictor(terms) for model, fit in fits.items()}
-    scored = staged(rows.select("outcome", *(value.alias(name) for name, value in columns.items())))
+    scored = rows.select("outcome", *(value.alias(name) for name, value in columns.items()))
+    scored = staged(scored.groupBy(*scored.columns).count())
     models = (
         F.struct(
             F.lit(model).alias("model"),
@@ -89,6 +87,5 @@ def _scores_by_group(classifier: Classifier, rows: DataFrame) -> DataFrame:
         )
         for model, fit in fits.items()
     )
-    by_model = scored.select("outcome", *groups, F.inline(F.array(*models)))
-    kept = ["outcome", "model", "predictor", "probability"]
-    return by_model.unpivot(kept, list(groups), *_GROUP[1:]).dropna(subset="group_value")
+    everyone = F.lit("all").alias("all")
+    return scored.select("outcome", "count", everyone, *groups, F.inline(F.array(*models)))

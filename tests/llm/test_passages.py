@@ -1,12 +1,15 @@
 import random
+import time
 from collections import defaultdict
+from pathlib import Path
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from purser.llm import queries
+from purser.llm import passages, queries
 from purser.llm.compact_windows import wide_nodes
+from purser.llm.frames import Workspace
 from purser.llm.passages import cut_passages, repeated_passages
 from tests.llm.corpora import (
     DOCS,
@@ -123,6 +126,36 @@ def test_the_only_source_is_found_among_many_documents_that_have_its_shingles(sp
     assert_rows(repeated_passages(documents(spark, texts)), [(150, 0, 60, 100, 0, 60, 51 / 61)])
 
 
+def test_what_the_first_hubs_leave_is_verified_without_reading_the_corpus(spark, monkeypatch):
+    passage, sizes, verified = prose(1, 50), [], passages._verified
+
+    def counting(pairs, texts, rule, work):
+        sizes.append(texts.count())
+        return verified(pairs, texts, rule, work)
+
+    monkeypatch.setattr(passages, "_verified", counting)
+    halves = passage[:30] + prose(2, 60) + passage[20:]
+    texts = [halves, *[passage] * 3, *(prose(seed, 60) for seed in range(10, 30))]
+    found = repeated_passages(documents(spark, texts))
+    assert_rows(found, [(doc, 0, 50, 1, 0, 50, 1.0) for doc in (2, 3)])
+    assert sizes[:2] == [24, 2]
+
+
+def test_a_stored_step_leaves_no_shuffle_files(spark):
+    def shuffle_files():
+        disks = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+        return {file for top in disks.localDirsString() for file in Path(top).rglob("shuffle_*")}
+
+    before, settings_before = shuffle_files(), spark.conf.getAll
+    with Workspace(spark, "test") as work:
+        stored = work.stage(spark.range(100).repartition(3, "id"))
+        deadline = time.monotonic() + 5
+        while shuffle_files() - before and time.monotonic() < deadline:
+            time.sleep(0.1)
+        assert not shuffle_files() - before
+        assert stored.count() == 100 and spark.conf.getAll == settings_before
+
+
 def test_cutting_keeps_the_first_occurrence_and_every_row(spark):
     passage = " ".join(prose(1, 60))
     rows = [(1, passage), (1, passage), (2, f" start\n{passage}  end"), (None, passage), (3, None)]

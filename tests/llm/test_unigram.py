@@ -5,7 +5,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
-from purser.llm import queries, unigram
+from purser.llm import memo, queries, unigram
 from purser.llm.double_array import DoubleArrayTrie
 from purser.llm.unigram import UnigramModel
 from tests.llm.corpora import DOCS, ODD_TEXTS, prose, with_clashes
@@ -54,6 +54,23 @@ def test_scores_beat_greed_ties_take_the_longest_last_piece_and_bytes_fill_in():
     assert encoded.to_pylist() == [[257, 258], [257, 260, 261], [257, 0xC3, 0xA9]]
 
 
+def test_a_known_word_is_looked_up_without_going_through_all_the_others():
+    encode, plain = toy_model({"▁a": -1.0}).encoder(), pa.default_memory_pool()
+    encode(pa.array([" ".join(map(str, range(100_000)))]))
+    encode(pa.array(["a"]))
+    before = plain.total_bytes_allocated()
+    assert encode(pa.array(["a a"])).to_pylist() == [[256, 256]]
+    assert plain.total_bytes_allocated() - before < 100_000
+
+
+def test_words_that_share_a_slot_keep_their_own_ids(monkeypatch):
+    model, texts = toy_model({"▁a": -1.0}), pa.array([" ".join(prose(i, 300)) for i in range(3)])
+    expected = model.encoder()(texts)
+    monkeypatch.setattr(memo, "MEMO_SLOTS", 3)
+    encode = model.encoder()
+    assert encode(texts) == encode(texts) == expected
+
+
 def test_odd_rows_make_an_exact_round_trip(spark):
     model, texts = queries.piece_model(), [*ODD_TEXTS * 2, " ".join(prose(1, 300_000, 10**6))]
     docs = with_clashes(table(spark, DOCS, *((None, text) for text in texts)))

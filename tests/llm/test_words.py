@@ -1,8 +1,10 @@
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from purser.llm.arrays import stable_order
 from purser.llm.words import LOWER_BY_PUNCTUATION, LOWER_BY_SPACE, Words
 from tests.llm.corpora import lower_words
 
@@ -40,6 +42,13 @@ def test_shingles_never_reach_into_the_next_text(texts):
     assert_one_to_one(hashes.tolist(), expected)
 
 
+@given(st.lists(st.integers(0, 9) | st.integers(0, 2**64 - 1)))
+@settings(deadline=None)
+def test_hashes_are_put_in_stable_order_even_if_only_their_lowest_bits_differ(keys):
+    expected = sorted(range(len(keys)), key=keys.__getitem__)
+    assert stable_order(np.array(keys, np.uint64)).tolist() == expected
+
+
 def test_long_words_differ_by_the_order_of_their_parts():
     texts = pa.array(["a" * 8 + "b" * 8 + "c" * 8, "a" * 8 + "c" * 8 + "b" * 8])
     assert len(set(Words.of(texts, LOWER_BY_SPACE).hashes())) == 2

@@ -4,7 +4,7 @@ import pytest
 from purser.models import metrics
 from purser.queries import features
 from tests import brute_force
-from tests.support import INF, NAN, assert_rows, read_pandas, table
+from tests.support import INF, NAN, assert_rows, read_pandas, setting, table
 
 SCHEMA = "y int, score double"
 
@@ -48,6 +48,28 @@ def test_exact_area_per_group_across_partitions(spark, many_partitions):
     assert_rows(metrics.counts_and_auc(df, "y", "score", ["g"]), with_cells)
 
 
+def test_weighted_breakdowns_with_ties_that_span_ranges(spark, many_partitions):
+    rng, n = np.random.default_rng(7), 1500
+    model, y, weight = rng.integers(0, 2, n), rng.integers(0, 2, n), rng.integers(1, 4, n)
+    tied = rng.choice([-0.0, 0.0, 0.5], n)
+    score = np.where(rng.random(n) < 0.4, tied, rng.normal(y * 0.7).round(2))
+    each = {"a": rng.choice(["x", "", None], n), "b": rng.integers(0, 5, n)}
+    columns = (values.tolist() for values in (model, *each.values(), weight, y, score))
+    df = table(spark, f"model int, a string, b int, w int, {SCHEMA}", *zip(*columns))
+    areas, cells = [], []
+    for name, values in each.items():
+        for m, value in {pair for pair in zip(model.tolist(), values) if pair[1] is not None}:
+            own = np.arange(n).repeat(weight * (model == m) * (values == value))
+            group, area = (m, name, str(value)), brute_force.auc(y[own], score[own])
+            areas.append((*group, y[own].sum(), (1 - y[own]).sum(), area))
+            cells.append((*group, *np.bincount(2 * y[own] + (score[own] >= 0.5)), score[own].sum()))
+    groups = {"by": ["model"], "each": list(each), "weight": "w"}
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "3"):
+        assert_rows(metrics.roc_auc(df, "y", "score", **groups), areas)
+    assert_rows(metrics.confusion_counts(df, "y", "score", expected=True, **groups), cells)
+    assert_rows(metrics.roc_auc(df.limit(0), "y", "score", **groups), [])
+
+
 def test_estimated_area_per_segment(spark, any_dir):
     forms = read_pandas(any_dir, "passenger_survey").dropna(subset=["rebooked", "agency_score"])
     found = {row.trip_purpose: row for row in features.roc_auc_approx(spark, any_dir).collect()}
