@@ -7,10 +7,11 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from purser.llm import passages, queries
+from purser.llm import edited_repeats, passages, queries
 from purser.llm.compact_windows import wide_nodes
 from purser.llm.frames import Workspace
-from purser.llm.passages import cut_passages, repeated_passages
+from purser.llm.open_subsequences import OpenSubsequences
+from purser.llm.passages import PassageRule, cut_passages, repeated_passages
 from tests.llm.corpora import (
     DOCS,
     ODD_TEXTS,
@@ -126,6 +127,38 @@ def test_the_only_source_is_found_among_many_documents_that_have_its_shingles(sp
     assert_rows(repeated_passages(documents(spark, texts)), [(150, 0, 60, 100, 0, 60, 51 / 61)])
 
 
+def test_many_pairs_are_worked_off_in_passes_that_lose_none(spark, monkeypatch):
+    passes, promising = [], edited_repeats._promising
+
+    def recording(pairs, *rest):
+        passes.append({row.doc_id for row in pairs.collect()})
+        return promising(pairs, *rest)
+
+    monkeypatch.setattr(edited_repeats, "_promising", recording)
+    monkeypatch.setattr(edited_repeats, "PAIRS_PER_PASS", 30)
+    monkeypatch.setattr(edited_repeats, "SHINGLES_PER_PAIR", 10**9)
+    texts = []
+    for passage in (prose(seed, 60) for seed in range(6)):
+        hubs = [passage[:35] + prose(10 + len(texts) + i, 60) + passage[25:] for i in range(2)]
+        texts += hubs[0], passage, passage[:30] + ["changed"] + passage[31:], hubs[1]
+    expected = [(doc + 1, 0, 60, doc, 0, 60, 51 / 61) for doc in range(1, 24, 4)]
+    assert_rows(repeated_passages(documents(spark, texts)), expected)
+    first, second = passes
+    assert first and second and not first & second
+
+
+def test_only_the_shingles_of_open_stretches_are_carried_on():
+    reported, short, unreported = np.arange(60), np.arange(100, 110), np.arange(200, 260)
+
+    def shingles(places):
+        return np.stack([places, places + 1_000, np.full(len(places), 2)], axis=1).ravel()
+
+    every = shingles(np.concatenate([reported, short, unreported]))
+    needed = OpenSubsequences(every, [[0, 64]], PassageRule()).needed_shingles()
+    assert needed.tolist() == shingles(unreported).tolist()
+    assert not OpenSubsequences(needed, [[0, 64], [200, 264]], PassageRule())
+
+
 def test_what_the_first_hubs_leave_is_verified_without_reading_the_corpus(spark, monkeypatch):
     passage, sizes, verified = prose(1, 50), [], passages._verified
 
