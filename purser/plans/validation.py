@@ -50,13 +50,21 @@ def validate_models(study: DataFrame, passengers: DataFrame, output_path: str) -
         lambda: Cleaning(raw, RECIPE),
     )
     is_labelled = F.col("outcome").isin(0, 1).eqNullSafe(True)
-    scores = _scores_by_group(classifier, cleaning.cleaned.where(is_labelled))
+    predictors = _predictors_by_group(classifier, cleaning.cleaned.where(is_labelled))
+    probabilities = predictors.withColumns(
+        {model: LINKS[fit.link].probability(F.col(model)) for model, fit in classifier.fits.items()}
+    )
+    # Stacked last: inside a generator, Spark would not share the common parts of a link function.
+    predictors, probabilities = (
+        scores.unpivot(["outcome", "count", *_BREAKDOWNS], list(classifier.fits), "model", "score")
+        for scores in (predictors, probabilities)
+    )
     groups = {"by": ["model"], "each": _BREAKDOWNS, "weight": "count"}
-    counts = metrics.confusion_counts(scores, "outcome", "probability", expected=True, **groups)
+    counts = metrics.confusion_counts(probabilities, "outcome", "score", expected=True, **groups)
     report = metrics.classification_metrics(counts).withColumns(
         {"survivors": F.col("tp") + F.col("fn"), "expected_survivors": F.col("expected")}
     )
-    report = report.join(metrics.roc_auc(scores, "outcome", "predictor", **groups), _GROUP)
+    report = report.join(metrics.roc_auc(predictors, "outcome", "score", **groups), _GROUP)
 
     dropped = cleaning.cleaner.is_impossible()
     left_out = cleaning.filled.agg(
@@ -72,20 +80,10 @@ def validate_models(study: DataFrame, passengers: DataFrame, output_path: str) -
     return finish(output, saved, {**left_out.asDict(), "problems": problems})
 
 
-def _scores_by_group(classifier: Classifier, rows: DataFrame) -> DataFrame:
-    """Per model, the `count` of rows alike in groups, `outcome`, `predictor` and `probability`."""
+def _predictors_by_group(classifier: Classifier, rows: DataFrame) -> DataFrame:
+    """The `count` of rows alike in groups, `outcome` and the linear predictor of each model."""
     terms, fits = classifier.design.terms(rows), classifier.fits
     groups = {"pclass": F.col("recorded_class"), "sex": F.col("sex"), SHIP: upper_key(SHIP)}
     columns = groups | {model: fit.predictor(terms) for model, fit in fits.items()}
     scored = rows.select("outcome", *(value.alias(name) for name, value in columns.items()))
-    scored = staged(scored.groupBy(*scored.columns).count())
-    models = (
-        F.struct(
-            F.lit(model).alias("model"),
-            F.col(model).alias("predictor"),
-            LINKS[fit.link].probability(F.col(model)).alias("probability"),
-        )
-        for model, fit in fits.items()
-    )
-    everyone = F.lit("all").alias("all")
-    return scored.select("outcome", "count", everyone, *groups, F.inline(F.array(*models)))
+    return staged(scored.groupBy(*scored.columns).count()).withColumn("all", F.lit("all"))

@@ -6,11 +6,12 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from purser.models.metrics import roc_auc
 from purser.queries import features, loading, modelling, streams
 from purser.queries.shared_sql import ANALYSIS_LIST, SAME_SHIP, cleaning_stages
 from tests import brute_force
 from tests.brute_force import PROBABILITY
-from tests.support import assert_rows, read_pandas, run_sql
+from tests.support import assert_rows, physical_plan, read_pandas, run_sql
 
 NUMERIC, CATEGORICAL = ["pclass", "age", "sibsp", "parch", "fare"], ["sex", "embarked"]
 LINKS = ["logit", "probit"]
@@ -158,6 +159,19 @@ def test_validation_by_group(spark, any_dir):
     assert_rows(modelling.validate_models(spark, any_dir), expected, rel=1e-7)
 
 
+def test_validation_ranks_without_computing_probabilities(spark, awkward_dir, monkeypatch):
+    plans = []
+
+    def recording(*arguments, **options):
+        areas = roc_auc(*arguments, **options)
+        plans.append(physical_plan(areas))
+        return areas
+
+    monkeypatch.setattr("purser.models.metrics.roc_auc", recording)
+    modelling.validate_models(spark, awkward_dir)
+    assert plans and not any("EXP(" in plan for plan in plans)
+
+
 def test_value_of_the_weather(spark, any_dir):
     sql = f"FROM passengers JOIN ship_weather ON {SAME_SHIP} WHERE sex IN ('male', 'female')"
     pairs = labelled(run_sql(any_dir, sql).to_pandas().query("age >= 0 and fare >= 0"))
