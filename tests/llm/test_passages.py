@@ -8,6 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from purser.llm import edited_repeats, passages, queries
+from purser.llm.alignment import MAX_GAP, Aligner
+from purser.llm.arrays import offsets_of
 from purser.llm.compact_windows import wide_nodes
 from purser.llm.frames import Workspace
 from purser.llm.open_subsequences import OpenSubsequences
@@ -147,6 +149,66 @@ def test_many_pairs_are_worked_off_in_passes_that_lose_none(spark, monkeypatch):
     assert first and second and not first & second
 
 
+def test_the_pairs_within_a_group_of_near_copies_are_never_stored(spark, monkeypatch):
+    stored_pairs, stage = [], Workspace.stage
+
+    def counting(work, df):
+        stored = stage(work, df)
+        if "hub" in stored.columns:
+            stored_pairs.append(stored.count())
+        return stored
+
+    def watched(*arguments):
+        monkeypatch.setattr(Workspace, "stage", counting)
+        return edited_repeats.with_edited_repeats(*arguments)
+
+    monkeypatch.setattr(passages, "with_edited_repeats", watched)
+    notices = [prose(1, 70) for _ in range(400)]
+    for doc, notice in enumerate(notices):
+        notice[23], notice[46] = f"name{doc % 20}", f"town{doc // 20}"
+    found = repeated_passages(documents(spark, notices))
+    expected = [(doc, 0, 70, 61 / 71) for doc in range(1, 400)]
+    assert_rows(found.select("doc_id", "start", "end", "similarity"), expected)
+    assert max(stored_pairs) <= 2 * len(notices)
+
+
+HELD = st.dictionaries(st.integers(0, 150), st.tuples(*[st.integers(1, 3)] * 2), min_size=1)
+
+
+@given(st.lists(HELD, min_size=1, max_size=4), st.integers(1, 60))
+@settings(deadline=None)
+def test_a_hub_is_kept_if_a_probe_lies_in_a_long_stretch_of_a_cohorts_shingles(hubs, span):
+    def kept(hub, mark):
+        places = np.array(sorted(place for place in hub if hub[place][0] & mark))
+        stretches = np.split(places, np.flatnonzero(np.diff(places) > MAX_GAP) + 1)
+        return any(hub[i][1] & mark and np.ptp(run) + 1 >= span for run in stretches for i in run)
+
+    held = [(place, has, has & probes) for hub in hubs for place, (has, probes) in hub.items()]
+    marks = edited_repeats._anchored_marks(np.ravel(held), 3 * offsets_of([*map(len, hubs)]), span)
+    assert marks.tolist() == [kept(hub, 1) + 2 * kept(hub, 2) for hub in hubs]
+
+
+@given(st.integers(0, 10**6), st.sampled_from([2, 30, 10**6]))
+@settings(deadline=None, max_examples=30)
+def test_pairs_aligned_together_give_the_true_similarities_that_each_gives_alone(seed, kinds):
+    rng, rule = np.random.default_rng(seed), PassageRule(min_words=10, width=1)
+    noise = rng.integers(kinds, size=(5, 80))
+    texts = np.where(rng.random((4, 80)) < 0.1, noise[1:], noise[0]).astype(np.uint64) << 20
+    aligner = Aligner(np.arange(4), texts.ravel(), 80 * np.arange(5), rule)
+
+    def aligned(pairs):
+        anchors = np.tile(np.arange(0, 80, 8), (2, len(pairs)))
+        batches = aligner.passages(np.array(pairs).T, np.arange(len(pairs)).repeat(10), anchors)
+        return sorted(tuple(row.values()) for batch in batches for row in batch.to_pylist())
+
+    pairs = [(doc, hub) for doc in range(4) for hub in range(4) if doc != hub]
+    found = aligned(pairs)
+    assert found == sorted(row for pair in pairs for row in aligned([pair]))
+    for doc, start, end, source, low, high, _, similarity, _ in found:
+        own, other = set(texts[doc, start:end]), set(texts[source, low:high])
+        assert source < doc and similarity == len(own & other) / len(own | other) >= 0.8
+
+
 def test_only_the_shingles_of_open_stretches_are_carried_on():
     reported, short, unreported = np.arange(60), np.arange(100, 110), np.arange(200, 260)
 
