@@ -4,10 +4,11 @@ from collections import defaultdict
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from purser.llm import edited_repeats, passages, queries
+from purser.llm import bundles, edited_repeats, passages, queries, shared_shingles
 from purser.llm.alignment import MAX_GAP, Aligner
 from purser.llm.arrays import offsets_of
 from purser.llm.compact_windows import wide_nodes
@@ -18,6 +19,7 @@ from tests.llm.corpora import (
     DOCS,
     ODD_TEXTS,
     documents,
+    edited,
     lower_words,
     prose,
     shingle_set,
@@ -172,6 +174,57 @@ def test_the_pairs_within_a_group_of_near_copies_are_never_stored(spark, monkeyp
     assert max(stored_pairs) <= 2 * len(notices)
 
 
+def test_a_small_group_of_near_copies_sends_each_holder_to_one_cohort(spark, monkeypatch):
+    meetings, searched = [], edited_repeats._searched
+
+    def recording(docs, hubs, *rest):
+        meetings.append([row.doc_id for row in hubs.collect()])
+        return searched(docs, hubs, *rest)
+
+    monkeypatch.setattr(edited_repeats, "_searched", recording)
+    notices = [prose(1, 70) for _ in range(30)]
+    for doc, notice in enumerate(notices):
+        notice[23], notice[46] = f"name{doc % 6}", f"town{doc // 6}"
+    found = repeated_passages(documents(spark, notices))
+    assert_rows(found.select("doc_id", "start", "end"), [(doc, 0, 70) for doc in range(1, 30)])
+    (holders,) = meetings
+    assert holders and len(holders) == len(set(holders))
+
+
+def test_frequent_keys_are_shared_among_tasks_with_the_same_passages(spark, monkeypatch):
+    docs = documents(spark, [edited(prose(i % 2, 200), i, i % 7) for i in range(30)])
+    expected = repeated_passages(docs).collect()
+    monkeypatch.setattr(passages, "FREQUENT_WINDOWS", 12)
+    monkeypatch.setattr(shared_shingles, "FREQUENT_USES", 4)
+    assert len(expected) >= 28
+    assert_rows(repeated_passages(docs), expected)
+
+
+def test_cohorts_that_share_a_mark_meet_only_the_holders_of_their_own_probes():
+    def shingles(first_key):
+        return [number for place in range(50) for number in (place, first_key + place, 2)]
+
+    cohorts = [3, 3 + edited_repeats._MARKS, 5 + 2 * edited_repeats._MARKS]
+    docs = {"doc_id": [10, 11, 12], "cohort": cohorts, "probed": [[0], [7], [0]]}
+    docs = pa.record_batch(docs | {"shingles": [*map(shingles, (-20, 100, -20))]})
+    keys = np.concatenate([np.arange(-20, 30), np.arange(100, 150), np.arange(-60, -10)])
+    places = {"key": keys, "doc_id": np.arange(3).repeat(50), "place": np.tile(np.arange(50), 3)}
+    held = edited_repeats._held(edited_repeats._wanted(docs), places, range(2))
+    met = edited_repeats._meetings(held, 46).to_pydict()
+    assert sorted(zip(met["cohort"], met["doc_id"])) == list(zip(cohorts, (0, 1, 0)))
+
+
+def test_bundles_keep_every_record_in_few_rows():
+    layout = bundles.Bundles(key="<i8", odd="?")
+    for size in 0, 1, 10_000:
+        keys = np.arange(size) - 5
+        packed = layout.pack({"key": keys, "odd": keys % 2 == 1}, keys % 3)
+        records = layout.unpack(packed)
+        assert len(packed) <= 8 and sum(packed["size"].to_pylist()) == size
+        assert records["key"].tolist() == sorted(keys, key=lambda key: key % 3)
+        assert (records["odd"] == records["key"] % 2).all()
+
+
 HELD = st.dictionaries(st.integers(0, 150), st.tuples(*[st.integers(1, 3)] * 2), min_size=1)
 
 
